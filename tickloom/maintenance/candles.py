@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,21 @@ def backfill_candles(
     table.create().replace_days(candles)
 
 
+def backfill_from_table(
+    trades: Table, table: Table, *, window: str = WINDOW, slide: str = SLIDE, days: tuple[date, date] | None = None
+) -> None:
+    """``backfill_candles`` from a trade table, of which only the days needed are listed.
+
+    Stored trades have no number. Those of one instant are ordered by when they were processed and
+    then by a hash of the price, so that every run gives the same candles.
+    """
+    stored = trades.create().read().withColumn("price_hash", F.hash("price"))
+    if days:
+        reach = timedelta(days=1, microseconds=micros(window))
+        stored = stored.where(F.col("day").between(days[0], days[1] + reach))
+    backfill_candles(stored, table, window=window, slide=slide, days=days, tie_break=("processed_at", "price_hash"))
+
+
 def merge_candles(candles: DataFrame, table: Table, journal: Journal) -> DataFrame:
     """Upsert candles: each replaces all stored rows of its ticker and window, or is added.
 

@@ -4,3 +4,24 @@ Those that write tables do so in a new scratch warehouse and return what they re
 can state a query's result, a constant beside it does so in DuckDB's dialect, over views named
 like the datasets; the tests hold each query to its statement.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("feed", "topics", "ingest", "candles", "streams", "market", "indicators", "monitoring", "models")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named query, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -216,7 +216,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.trades.create().append(ticks.select(*schemas.TRADE_FIELDS, F.col("received_at").alias("processed_at")))
     rules = quality.listed_rules(datasets.read(spark, data_dir, "instruments"))
     letters = datasets.read(spark, data_dir, "dead_letters")
-    return trades.replay_dead_letters(letters, rules, warehouse.trades, warehouse.dead_letters)
+    return trades.replay_dead_letters(letters, rules, warehouse.trades, warehouse.rejected_trades)
 
 
 DEAD_LETTER_REPLAY_SQL = f"""

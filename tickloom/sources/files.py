@@ -20,6 +20,12 @@ def as_glob(path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its file system's scheme."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = resolve(spark, path)
     return system.exists(target)

@@ -19,6 +19,7 @@ from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 _FILE_FORMATS = ("parquet", "orc")
 _PARTITION_TYPES = {"day": "date", "ticker_key": "string"}
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _COPIES_PER_ROW = 100_000
 
 
@@ -78,8 +79,13 @@ class Table:
         return self.spark.table(self.name)
 
     def rows(self) -> DataFrame:
-        """The current rows without the partition columns."""
-        return self.read().select(*self.columns)
+        """All current rows, without the partition columns."""
+        rows = self.read().select(*self.columns)
+        if self.by_ticker:
+            # Left to itself, Spark would start a task for each of the many folders just to list it.
+            with scoped_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+                rows.isEmpty()
+        return rows
 
     def is_empty(self) -> bool:
         if self.partition_columns and self.format in _FILE_FORMATS:
@@ -157,13 +163,13 @@ class Table:
 
     def _insert(self, rows: DataFrame, rebalance: bool, overwrite: bool) -> None:
         rows = self.with_partitions(rows)
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partition_columns)
         # Stateful streams turn adaptive execution off, but rebalancing needs it to split a day.
         settings = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
         if overwrite and self.partition_columns:
             settings[_OVERWRITE_MODE] = "DYNAMIC"
         with scoped_settings(rows.sparkSession, settings):
+            if rebalance:
+                rows = rows.hint("rebalance", *self.partition_columns)
             rows.write.insertInto(self.name, overwrite=overwrite)
 
 

@@ -35,7 +35,8 @@ class Warehouse:
         return cls(spark, folder.path(), f"raw_zone_{folder.id}", f"cleaned_zone_{folder.id}")
 
     def path(self, *names: object) -> str:
-        return files.join(self.root, *names)
+        # The catalog would take a relative location as relative to its own folder.
+        return files.join(files.qualified(self.spark, self.root), *names)
 
     def checkpoint(self, job: str) -> str:
         return self.path("checkpoints", job)
@@ -57,6 +58,11 @@ class Warehouse:
         """Trades of the batches that failed it, sound ones included."""
         return self.table(self.raw, "dead_letter_trades", schemas.STORED_TRADE, "timestamp")
 
+    @property
+    def rejected_trades(self) -> Table:
+        """Dead letters that failed again when they were judged on their own."""
+        return self.table(self.raw, "rejected_dead_letters", schemas.STORED_TRADE, "timestamp")
+
     @property
     def diverted_batches(self) -> Table:
         """One row per failed batch, with its violations by rule."""
