@@ -23,8 +23,9 @@ _MIN_LEVEL_TRADES = 5
 _MIN_SPREAD = {"price": 0.0005, "size": 0.25, "delay": 0.5}
 # The range from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
-# Degrees of freedom of the Student-t distribution that turns a deviation into a surprise.
-_TAIL = 4
+# Degrees of freedom of the Student-t distribution that turns a deviation into a surprise. Price
+# moves and delays have heavy tails, while log sizes are close to normal.
+_TAILS = {"price": 4, "size": 30, "delay": 4}
 
 
 def anomaly_scores(trades: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -106,4 +107,4 @@ def _habits(trades: DataFrame) -> DataFrame:
 
 def _surprise(measure: str) -> Column:
     deviation = (F.col(f"{measure}_measure") - F.col(f"{measure}_centre")) / F.col(f"{measure}_spread")
-    return (_TAIL + 1) / 2 * F.log1p(deviation**2 / _TAIL)
+    return (_TAILS[measure] + 1) / 2 * F.log1p(deviation**2 / _TAILS[measure])

@@ -97,8 +97,9 @@ def start_news_candles(
 ) -> StreamingQuery:
     """Append price, volume and sentiment for each ticker and hour with both trades and headlines.
 
-    An hour is final once both streams are ``delay`` past it. The streams meet in one aggregation
-    rather than a join, so the state is one row per ticker and open hour.
+    An hour is final once both streams are ``delay`` past it. After a restart, Spark judges that
+    only when each stream has delivered again. The streams meet in one aggregation rather than a
+    join, so the state is one row per ticker and open hour.
     """
     traded = usable_trades(ticks).withWatermark("timestamp", delay).select("timestamp", "ticker", "seq", "price", "size")
     named = news.mentions(headlines.withWatermark("created_at", delay), instruments).select(
