@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import NAN, START, Deliveries, at, message, news_value, tick, trade_value
 from tickloom import schemas
 from tickloom.operators import records
+from tickloom.sources import topics
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import candles, trades
 from tickloom.streaming.drills import await_crash, crashing_after_write
@@ -202,6 +203,22 @@ def test_the_start_position_applies_only_to_a_new_checkpoint(spark, warehouse, t
     assert stored(warehouse.news, "headline") == [(headline,) for headline in expected]
 
 
+@pytest.mark.parametrize("max_listed", [0, 10])
+def test_a_file_that_arrives_after_the_first_start_counts_however_old_it_is(
+    spark, warehouse, topic, tmp_path, checkpoint, monkeypatch, max_listed
+):
+    monkeypatch.setattr(topics, "_MAX_LISTED_FILES", max_listed)
+    elsewhere = Deliveries(spark, tmp_path / "elsewhere", schemas.RECORD)
+    elsewhere.add_values([news_value(START, "moved in")])
+    topic.add_values([news_value(START, "backlog")])
+    if max_listed:
+        Path(topic.path, "never opened.parquet").write_bytes(b"made-up garbage")
+    subscription = FolderTopic(spark, topic.path).subscribe(checkpoint, "latest")
+    Path(elsewhere.path).rename(Path(topic.path, "later"))
+    run(start_landing, subscription, warehouse.news, warehouse.undecodable_news, checkpoint, schema=schemas.NEWS_AVRO)
+    assert stored(warehouse.news, "headline") == [("moved in",)]
+
+
 def test_deduplication_remembers_across_restarts_and_forgets_old_trades(warehouse, topic, checkpoint):
     table, unpriced = warehouse.distinct_trades, trade_value(at(1), price=NAN)
     topic.add_values([trade_value(at(0)), trade_value(at(0), schema_id=271) + b"\x00", unpriced])

@@ -205,6 +205,7 @@ def _warehouse_options(command: ArgumentParser) -> None:
 def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help="a folder, or a topic name with --kafka-servers")
     command.add_argument("--kafka-servers")
+    command.add_argument("--partition-id", type=int, default=0, help="of a folder topic; one per publisher")
 
 
 def _trigger_options(command: ArgumentParser) -> None:
@@ -264,7 +265,9 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> str:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return KafkaTopic(spark, args.kafka_servers, args.topic) if args.kafka_servers else FolderTopic(spark, args.topic)
+    if args.kafka_servers:
+        return KafkaTopic(spark, args.kafka_servers, args.topic)
+    return FolderTopic(spark, args.topic, args.partition_id)
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> DataFrame:

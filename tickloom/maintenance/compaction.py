@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.sources.journal import Journal
@@ -19,55 +21,63 @@ class CompactionError(RuntimeError):
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` per day. No column is read."""
-    listed = table.read().select("day", "_metadata.file_path", "_metadata.file_size").distinct()
-    return listed.groupBy("day").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """The number of ``files`` and their ``bytes`` per day, from a listing; no file is opened."""
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.location)
+    day = F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).try_cast("date")
+    return listing.groupBy(day.alias("day")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: Table, journal: Journal, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Row]:
-    """Rewrite, one at a time, the days that have more files than their size calls for.
+def compact(
+    table: Table, journal: Journal, target_file_bytes: int = TARGET_FILE_BYTES, days_at_once: int = 4
+) -> list[Row]:
+    """Rewrite, day by day, the days that have more files than their size calls for.
 
     A day is copied to ``journal`` and compared with the copy before its files are replaced. If
     the job dies while replacing them, the next run restores whatever is missing and carries on.
     Returns the ``file_counts`` from before.
     """
-    if table.partition_columns != ["day"]:
-        raise ValueError(f"{table.name} is not partitioned by day alone")
+    if table.partition_columns != ["day"] or not table.location:
+        raise ValueError(f"{table.name} is not a folder of files partitioned by day alone")
     table.create()
     for unfinished in journal.open_entries(_COMPACTION):
         table.append_missing(unfinished.rows(), compare=table.columns)
         unfinished.close()
 
     before = file_counts(table).collect()
-    for day, files, size in before:
-        wanted = math.ceil(size / target_file_bytes)
-        if files > wanted:
-            _compact_day(table, journal, F.isnull("day") if day is None else F.col("day") == day, wanted)
+    with ThreadPoolExecutor(days_at_once) as pool:
+        rewrites = [
+            pool.submit(_compact_day, table, journal, day, wanted)
+            for day, files, size in before
+            if files > (wanted := math.ceil(size / target_file_bytes))
+        ]
+    for rewrite in rewrites:
+        rewrite.result()
     return before
 
 
 def day_summary(table: Table, before: list[Row]) -> DataFrame:
     """What a table of ticks holds per day, with its file counts ``before`` compaction and now."""
-    files_before = table.spark.createDataFrame([row[:2] for row in before], "old_day date, files_before bigint")
-    return (
+    summary = (
         table.read()
-        .groupBy("day", "ticker", F.col("_metadata.file_path").alias("file"))
-        .agg(F.count("*").alias("trades"), F.sum("size").alias("size"), F.min("seq").alias("low"), F.max("seq").alias("high"))
         .groupBy("day")
         .agg(
-            F.sum("trades").alias("trades"),
+            F.count("*").alias("trades"),
             F.count_distinct("ticker").alias("tickers"),
             F.sum("size").alias("total_size"),
-            F.min("low").alias("first_seq"),
-            F.max("high").alias("last_seq"),
-            F.count_distinct("file").alias("files_after"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
         )
-        .join(files_before, F.col("day").eqNullSafe(F.col("old_day")), "left")
-        .select("day", "trades", "tickers", "total_size", "first_seq", "last_seq", "files_before", "files_after")
     )
+    earlier = table.spark.createDataFrame(before, "day date, files bigint, bytes bigint")
+    for name, counts in (("files_before", earlier), ("files_after", file_counts(table))):
+        counts = counts.select(F.col("day").alias("counted_day"), F.col("files").alias(name))
+        summary = summary.join(counts, F.col("day").eqNullSafe(F.col("counted_day")), "left").drop("counted_day")
+    return summary
 
 
-def _compact_day(table: Table, journal: Journal, on_day: Column, files: int) -> None:
+def _compact_day(table: Table, journal: Journal, day: date | None, files: int) -> None:
+    on_day = F.isnull("day") if day is None else F.col("day") == day
+
     def current() -> DataFrame:
         return table.read().where(on_day).select(*table.columns)
 
@@ -75,7 +85,7 @@ def _compact_day(table: Table, journal: Journal, on_day: Column, files: int) ->
     # Listing the day again also catches rows that were appended while it was being copied.
     if not same_rows(current(), entry.rows()):
         entry.close()
-        raise CompactionError(f"{table.name} changed while being compacted")
+        raise CompactionError(f"{table.name} changed on {day} while being compacted")
     entry.seal()
     table.replace_partitions(entry.rows().repartition(files), rebalance=False)
     entry.close()

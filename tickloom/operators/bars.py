@@ -10,6 +10,44 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import interval_start, micros, shifted
 
 
+class TradeOrder:
+    """Orders the trades of a bar by timestamp and then by ``tie_break``, without sorting them.
+
+    An aggregate ordered by a struct makes Spark sort all its input. Here the time into the bar and
+    the low bits of the last tie-breaker, an integer, share one long that a hash aggregate can
+    hold. The other tie-break bits join the grouping key, so a bar comes out in a few parts, which
+    are then merged by the places of their first and last trades.
+    """
+
+    def __init__(self, bar_length: str, tie_break: Sequence[str]):
+        *self._coarse, self._fine = tie_break
+        self._low_bits = 63 - (micros(bar_length) - 1).bit_length()
+        self._low_mask = (1 << self._low_bits) - 1
+
+    def parts(self, trades: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+        """Reduce trades to parts of the bars ``keys``, which begin at the time in column ``start``."""
+        number = F.col(self._fine).cast("bigint")
+        into_bar = F.unix_micros("timestamp") - F.unix_micros(start)
+        return (
+            trades.withColumn("rank", F.shiftleft(into_bar, self._low_bits) + number.bitwiseAND(self._low_mask))
+            .groupBy(*keys, *self._coarse, F.shiftright(number, self._low_bits).alias("high_bits"))
+            .agg(
+                *ohlcv(F.col("rank")),
+                F.count("*").alias("trades"),
+                F.sum(F.col("price") * F.col("size")).alias("turnover"),
+                F.min("rank").alias("first_rank"),
+                F.max("rank").alias("last_rank"),
+            )
+            .withColumns({f"{end}_trade": self._place(f"{end}_rank", start) for end in ("first", "last")})
+            .drop(*self._coarse, "high_bits", "first_rank", "last_rank")
+        )
+
+    def _place(self, rank: str, start: str) -> Column:
+        number = F.shiftleft("high_bits", self._low_bits) + F.col(rank).bitwiseAND(self._low_mask)
+        timestamp = shifted(start, F.shiftright(rank, self._low_bits))
+        return F.struct(timestamp.alias("timestamp"), *self._coarse, number.alias(self._fine))
+
+
 def time_bars(
     trades: DataFrame,
     interval: str,
@@ -21,59 +59,19 @@ def time_bars(
 
     Gives ``bar_start``, ``open``, ``high``, ``low``, ``close``, ``volume``, ``trades``,
     ``turnover`` and the places ``first_trade`` and ``last_trade``; Spark skips whatever a caller
-    does not select. Trades are ordered by timestamp and then by ``tie_break``, whose last column
-    is an integer, so the result does not depend on input order.
+    does not select. The result does not depend on input order.
 
-    The bars come partitioned by ticker and ``block``, the start of a longer interval. Grouping or
-    windowing by those two needs no further shuffle, and a block holds a bounded number of bars
-    however busy the ticker is.
+    ``block`` is the start of a longer interval, for work that needs a stretch of a ticker's bars
+    together. A block holds a bounded number of bars however busy the ticker is.
     """
-    # A struct as ordering key would force Spark to sort all trades. Instead, the time into the bar
-    # and the low bits of the last tie-breaker share one long, which a hash aggregate can hold.
-    # The remaining tie-break bits join the grouping key, and the few parts per bar are merged.
-    *coarse, fine = tie_break
-    width = micros(interval)
-    low_bits = 63 - (width - 1).bit_length()
-    low_mask = (1 << low_bits) - 1
-    number = F.col(fine).cast("bigint")
-    rank = F.shiftleft(F.pmod(F.unix_micros("timestamp"), F.lit(width)), low_bits) + number.bitwiseAND(low_mask)
-
-    parts = (
-        trades.where(F.isnotnull("timestamp"))
-        .withColumn("rank", rank)
-        .groupBy(
-            "ticker",
-            *by,
-            interval_start("timestamp", interval).alias("bar_start"),
-            *coarse,
-            F.shiftright(number, low_bits).alias("high_bits"),
-        )
-        .agg(
-            F.min_by("price", "rank").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "rank").alias("close"),
-            F.sum("size").alias("volume"),
-            F.count("*").alias("trades"),
-            F.sum(F.col("price") * F.col("size")).alias("turnover"),
-            F.min("rank").alias("first_rank"),
-            F.max("rank").alias("last_rank"),
-        )
-    )
-
-    def place(rank: str) -> Column:
-        return F.struct(
-            shifted("bar_start", F.shiftright(rank, low_bits)).alias("timestamp"),
-            *coarse,
-            (F.shiftleft("high_bits", low_bits) + F.col(rank).bitwiseAND(low_mask)).alias(fine),
-        )
-
+    timed = trades.where(F.isnotnull("timestamp")).withColumn("bar_start", interval_start("timestamp", interval))
+    keys = ["ticker", *by, "bar_start"]
     return (
-        parts.withColumn("block", interval_start("bar_start", block))
-        .repartition("ticker", "block")
-        .withColumns({"first_trade": place("first_rank"), "last_trade": place("last_rank")})
-        .groupBy("ticker", "block", *by, "bar_start")
-        .agg(*merged_bars("first_trade", "last_trade"), *merged_activity(), F.sum("turnover").alias("turnover"))
+        TradeOrder(interval, tie_break)
+        .parts(timed, keys, "bar_start")
+        .groupBy(*keys)
+        .agg(*merged_parts(), F.sum("turnover").alias("turnover"))
+        .withColumn("block", interval_start("bar_start", block))
     )
 
 
@@ -82,8 +80,19 @@ def closes(trades: DataFrame, interval: str, block: str = "1 day") -> DataFrame:
     return time_bars(trades, interval, block=block).select("ticker", "block", "bar_start", "close")
 
 
+def ohlcv(order: Column) -> list[Column]:
+    """Aggregates that turn trades into the prices and volume of a bar."""
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("size").alias("volume"),
+    ]
+
+
 def merged_bars(opens_by: str = "bar_start", closes_by: str = "bar_start") -> list[Column]:
-    """Aggregates that merge the prices and volumes of several bars into one."""
+    """Aggregates that merge the prices and volumes of several bars, by default successive ones."""
     return [
         F.min_by("open", opens_by).alias("open"),
         F.max("high").alias("high"),
@@ -102,12 +111,6 @@ def merged_activity() -> list[Column]:
     ]
 
 
-def ohlcv(order: Column) -> list[Column]:
-    """Aggregates that turn trades into a bar in one step, as a streaming aggregation must."""
-    return [
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"),
-    ]
+def merged_parts() -> list[Column]:
+    """Aggregates that merge bars of the same time, each made from some of its trades."""
+    return [*merged_bars("first_trade", "last_trade"), *merged_activity()]

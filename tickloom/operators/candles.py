@@ -61,21 +61,19 @@ def with_window_bounds(windows: DataFrame) -> DataFrame:
 
 def multi_resolution(trades: DataFrame, resolutions: Mapping[str, str] = RESOLUTIONS) -> DataFrame:
     """Bars at several resolutions, with trade counts and volume-weighted prices, from one scan."""
-    lengths = [micros(interval) for interval in resolutions.values()]
-    finest, block = math.gcd(*lengths), math.lcm(*lengths, micros("1 day"))
+    finest = math.gcd(*map(micros, resolutions.values()))
     return (
-        time_bars(trades, f"{finest // 1000} milliseconds", block=f"{block // 1000} milliseconds")
+        time_bars(trades, f"{finest // 1000} milliseconds")
         .select("*", F.inline(_coarser_starts("bar_start", resolutions)))
-        .groupBy("resolution", "ticker", "block", "coarse_start")
+        .groupBy("resolution", "ticker", "coarse_start")
         .agg(*merged_bars(), F.sum("trades").alias("trades"), (F.sum("turnover") / F.sum("volume")).alias("vwap"))
         .withColumnRenamed("coarse_start", "bar_start")
-        .drop("block")
     )
 
 
 def by_exchange(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
     """Bars per ticker and venue, with the venue's share of the ticker's volume in that bar."""
-    pooled = F.sum("volume").over(Window.partitionBy("ticker", "block", "bar_start"))
+    pooled = F.sum("volume").over(Window.partitionBy("ticker", "bar_start"))
     return time_bars(trades, interval, by=["exchange"]).select(
         "ticker", "exchange", "bar_start", *PRICES, "volume", (F.col("volume") / pooled).alias("volume_share")
     )

@@ -33,37 +33,43 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
     one unit gets size 0; ``quantity`` keeps the fraction. ``trade_number`` and ``seller_started``
     are optional. With ``strict``, a bad message fails the job.
     """
-    parsed = messages.select("*", evaluate_once(_parse_object(F.col("payload"))).alias("_parsed"))
-    message = _sole_object(F.col("_parsed"))
-    quantity = _decimal(message["q"])
-    millis = _typed(message["E"], "bigint")
-    trade = F.struct(
-        F.timestamp_millis(F.when(millis.between(*_MILLIS_RANGE), millis)).alias("timestamp"),
+    # Each step is evaluated once, which also keeps the generated code small enough to be compiled.
+    message, read = F.col("_message"), F.col("_read")
+    values = F.struct(
+        _typed(message["E"], "bigint").alias("millis"),
         _typed(message["s"], "string").alias("ticker"),
         _decimal(message["p"]).alias("price"),
-        _whole_units(message["q"], quantity).alias("size"),
-        F.lit(exchange).alias("exchange"),
-        quantity.alias("quantity"),
+        _decimal(message["q"]).alias("quantity"),
     )
-    typed = parsed.select("*", evaluate_once(trade).alias("_trade"))
-
-    absent = [message[key].isNull() | F.is_variant_null(message[key]) for key in ("s", "E")]
-    unusable = [F.col("_trade")[name].isNull() for name in ("timestamp", "ticker", "price", "size")]
-    fault = (
-        F.when(message.isNull(), "not_object")
-        .when(absent[0] | absent[1] | message["p"].isNull() | message["q"].isNull(), "missing_key")
-        .otherwise("bad_value")
+    parsed = (
+        messages.withColumn("_parsed", evaluate_once(_parse_wrapped(F.col("payload"))))
+        .withColumn("_message", evaluate_once(_sole_object(F.col("_parsed"))))
+        .withColumn("_read", evaluate_once(values))
+        .withColumn("size", evaluate_once(_whole_units(message["q"], read["quantity"])))
     )
+
+    usable = (
+        read["ticker"].isNotNull()
+        & read["millis"].between(*_MILLIS_RANGE)
+        & (F.abs(read["price"]) < float("inf"))
+        & F.isnotnull("size")
+    )
+    has_keys = _is_set(message["s"]) & _is_set(message["E"]) & message["p"].isNotNull() & message["q"].isNotNull()
+    fault = F.when(message.isNull(), "not_object").when(~has_keys, "missing_key").otherwise("bad_value")
     if strict:
         fault = F.raise_error(F.concat_ws(" ", F.lit("bad message:"), fault, "msg_id"))
-    status = F.when(unusable[0] | unusable[1] | unusable[2] | unusable[3], fault).otherwise(OK)
-    values = {
-        **{name: F.col("_trade")[name] for name in ("timestamp", "ticker", "price", "size", "exchange", "quantity")},
+    trade = {
+        "timestamp": F.timestamp_millis(read["millis"]),
+        "ticker": read["ticker"],
+        "price": read["price"],
+        "size": F.col("size"),
+        "exchange": F.lit(exchange),
+        "quantity": read["quantity"],
         "trade_number": _typed(message["t"], "bigint"),
         "seller_started": _typed(message["m"], "boolean"),
     }
-    return typed.withColumn("status", status).select(
-        *messages.columns, "status", *(F.when(is_ok(), value).alias(name) for name, value in values.items())
+    return parsed.withColumn("status", evaluate_once(F.when(usable, OK).otherwise(fault))).select(
+        *messages.columns, "status", *(F.when(is_ok(), value).alias(name) for name, value in trade.items())
     )
 
 
@@ -117,7 +123,7 @@ def _priced_trades(messages: DataFrame) -> DataFrame:
     return normalize(messages).where("price > 0 AND quantity > 0")
 
 
-def _parse_object(payload: Column) -> Column:
+def _parse_wrapped(payload: Column) -> Column:
     """Parse a payload inside a wrapper, since Spark alone ignores whatever follows a JSON value."""
     wrapped = F.concat(F.lit('{"values":['), payload, F.lit('],"ended":true}'))
     return F.from_json(wrapped, f"values array<{_MESSAGE}>, ended boolean, malformed string", _STRICT_JSON)
@@ -133,12 +139,15 @@ def _typed(value: Column, spark_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == spark_type.upper(), value.cast(spark_type))
 
 
+def _is_set(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def _decimal(text: Column) -> Column:
-    number = F.when(text.rlike(_DECIMAL), text).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(text.rlike(_DECIMAL), text).cast("double")
 
 
 def _whole_units(text: Column, quantity: Column) -> Column:
-    """Cut toward zero. Only beyond 2^53, where doubles skip integers, is the text read again."""
+    """Cut toward zero. Only from 2^53 on, where doubles skip integers, is the text read again."""
     exact = text.try_cast("decimal(38, 19)").try_cast("bigint")
-    return F.when(F.abs(quantity) < 2.0**53, quantity.cast("bigint")).when(quantity.isNotNull(), exact)
+    return F.when(F.abs(quantity) < 2.0**53, quantity.cast("bigint")).when(F.abs(quantity) <= 2.0**63, exact)

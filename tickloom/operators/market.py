@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div, interval_start, micros, utc_day
+from tickloom.functions.clock import interval_start, utc_day
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
+from tickloom.operators.trailing import TrailingSums
 from tickloom.sources.scratch import Scratch
 
 # A price counts as stray, or as a jump, outside these ratios to the price it is compared with.
 PRICE_BAND = (0.95, 1.05)
 
+_MAX_PER_CELL = 250_000
+_SALTS = 16
+
 
 def is_outside(ratio: Column, band: tuple[float, float]) -> Column:
     return (ratio < band[0]) | (ratio > band[1])
@@ -60,7 +64,7 @@ def cross_exchange_spread(trades: DataFrame) -> DataFrame:
     low, high = F.col("low_price"), F.col("high_price")
     return (
         time_bars(trades.where(F.isnotnull("exchange")), "1 minute", by=["exchange"])
-        .groupBy("ticker", "block", "bar_start")
+        .groupBy("ticker", "bar_start")
         .agg(
             F.count("*").alias("venues"),
             F.min(F.struct("close", "exchange"))["exchange"].alias("low_exchange"),
@@ -71,7 +75,6 @@ def cross_exchange_spread(trades: DataFrame) -> DataFrame:
         .where("venues >= 2")
         .withColumn("spread_bps", 10_000 * (high - low) / low)
         .withColumnRenamed("bar_start", "minute_start")
-        .drop("block")
     )
 
 
@@ -107,66 +110,23 @@ def bad_ticks(trades: DataFrame, band: tuple[float, float] = PRICE_BAND, min_tra
     )
 
 
-def rolling_vwap(trades: DataFrame, span: str = "5 minutes") -> DataFrame:
-    """Each trade against its ticker's volume-weighted price over the trailing ``span``, ends included."""
-    instants = trades.groupBy("ticker", "timestamp").agg(
-        F.sum("size").alias("volume"), F.sum(F.col("price") * F.col("size")).alias("turnover")
-    )
-    vwap = F.col("turnover") / F.col("volume")
-    return trades.join(trailing_sums(instants, ["volume", "turnover"], span), ["ticker", "timestamp"]).select(
-        "seq",
-        "ticker",
-        "timestamp",
-        F.col("volume").alias("span_volume"),
-        vwap.alias("vwap"),
-        (F.col("price") / vwap).alias("price_ratio"),
-    )
-
-
-def trailing_sums(instants: DataFrame, amounts: list[str], span: str) -> DataFrame:
-    """Replace ``amounts`` by their sums over the trailing ``span``; one row per ticker and timestamp.
+def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int = _MAX_PER_CELL) -> DataFrame:
+    """Each trade against its ticker's volume-weighted price over the trailing ``span``, ends included.
 
-    A sliding frame would add up the whole span again for each row, and differences of running
-    totals lose precision after one huge trade. So time is cut into periods as long as the span,
-    and each row appears twice: where it enters, and one span later where it leaves. A row's sum
-    is what entered in its period up to it, plus what leaves in that period from it on. Both are
-    running sums, taken within one-second cells and then across the cells of a period.
+    If a ticker has more than ``max_per_cell`` trades within a few seconds, trades are first added
+    up per instant, which the clock bounds, and the result is joined back to them. A salt spreads
+    that join for an instant with very many trades.
     """
-    length, second = micros(span), micros("1 second")
-    if length % second:
-        raise ValueError("the span must be a whole number of seconds")
-    enters = F.col("enters")
-    events = (
-        instants.withColumn("enters", F.explode(F.lit([True, False])))
-        .withColumn("at", F.unix_micros("timestamp") + F.when(enters, 0).otherwise(length))
-        .select(
-            "ticker",
-            floor_div(F.col("at"), second).alias("cell"),
-            "at",
-            "enters",
-            *(F.when(enters, F.col(name)).otherwise(0).alias(f"{name}_in") for name in amounts),
-            *(F.when(~enters, F.col(name)).otherwise(0).alias(f"{name}_out") for name in amounts),
-        )
-    )
-
-    def running(name: str, partition: list, order: str, end: int) -> Column:
-        rows = Window.partitionBy(*partition).rangeBetween(Window.unboundedPreceding, end)
-        entered = F.sum(f"{name}_in").over(rows.orderBy(order))
-        leaving = F.sum(f"{name}_out").over(rows.orderBy(F.desc(order)))
-        return F.coalesce(entered, F.lit(0)) + F.coalesce(leaving, F.lit(0))
-
-    period = ["ticker", floor_div(F.col("cell"), length // second)]
-    from_other_cells = (
-        events.groupBy("ticker", "cell")
-        .agg(F.bool_or(enters).alias("needed"), *(F.sum(f"{n}_{way}").alias(f"{n}_{way}") for n in amounts for way in ("in", "out")))
-        .select("ticker", "cell", "needed", *(running(name, period, "cell", -1).alias(f"{name}_in") for name in amounts))
-        .where("needed")
-        .drop("needed")
-    )
-    # These rows have no time, so they sort before the first entry of their cell.
-    return (
-        events.unionByName(from_other_cells, allowMissingColumns=True)
-        .select("ticker", "at", "enters", *(running(name, ["ticker", "cell"], "at", 0).alias(name) for name in amounts))
-        .where(enters)
-        .select("ticker", F.timestamp_micros("at").alias("timestamp"), *amounts)
+    sums, keys = TrailingSums(span, ["volume", "turnover"]), ["ticker", "timestamp"]
+    rows = trades.select("seq", *keys, "price", F.col("size").alias("volume"), (F.col("price") * F.col("size")).alias("turnover"))
+    cells = Scratch(trades.sparkSession).materialize(sums.cells(rows))
+    if cells.where(F.col("rows") > max_per_cell).isEmpty():
+        spans = sums.apply(rows, cells)
+    else:
+        salted = rows.withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS)))
+        instants = salted.groupBy(*keys, "salt").agg(*(F.sum(name).alias(name) for name in sums.amounts))
+        spans = salted.drop(*sums.amounts).join(sums.apply(instants, cells), [*keys, "salt"])
+    vwap = F.col("turnover") / F.col("volume")
+    return spans.select(
+        "seq", *keys, F.col("volume").alias("span_volume"), vwap.alias("vwap"), (F.col("price") / vwap).alias("price_ratio")
     )

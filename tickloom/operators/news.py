@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import interval_start, micros, shifted, utc_day
 from tickloom.functions.columns import ascii_upper, ascii_words
 from tickloom.operators.bars import time_bars
-from tickloom.operators.series import with_preceding
+from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.sources.scratch import Scratch
 
 
@@ -72,7 +72,7 @@ def price_reaction(
         .withColumn("at", shifted("created_at", F.when(is_end, micros(span)).otherwise(0)))
     )
 
-    def at_end(value: str | Column, end: bool) -> Column:
+    def at_end(value: Column, end: bool) -> Column:
         return F.max(F.when(is_end == end, value))
 
     volume_after = at_end(F.col("volume_to_date"), True) - at_end(F.col("volume_to_date"), False)
@@ -106,21 +106,24 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
     earlier = trades.withColumn("timestamp", shifted("timestamp", -1))
     second = interval_start("at", "1 second")
     cut_seconds = moments.where(F.col("at") != second).select("ticker", second.alias("second"), F.lit(True).alias("cut"))
-    if cut_seconds.isEmpty():
+    whole_seconds = cut_seconds.isEmpty()
+    if whole_seconds:
         earlier = earlier.withColumn("cut", F.lit(False))
     else:
         earlier = earlier.withColumn("second", interval_start("timestamp", "1 second"))
         earlier = earlier.join(cut_seconds.distinct(), ["ticker", "second"], "left")
 
     instants = earlier.withColumn("instant", F.when(F.col("cut"), shifted("timestamp", 1)))
-    steps = time_bars(instants, "1 second", by=["instant"], block="1 hour").select(
+    steps = time_bars(instants, "1 second", by=["instant"]).select(
         "ticker", F.coalesce("instant", shifted("bar_start", micros("1 second"))).alias("at"), "close", "volume"
     )
-    timeline = (
-        steps.withColumn("asked", F.lit(False))
-        .unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .withColumn("block", interval_start("at", "1 hour"))
+    timeline = steps.withColumn("asked", F.lit(False)).unionByName(
+        moments.withColumn("asked", F.lit(True)), allowMissingColumns=True
     )
+    if whole_seconds:
+        timeline = timeline.withColumn("block", interval_start("at", "1 day"))
+    else:
+        timeline = ranged_blocks(timeline, ["ticker"], ["at", "asked"], Scratch(trades.sparkSession))
     traded = F.when(~F.col("asked"), F.struct("at", "close"))
     return (
         with_preceding(timeline, ["ticker"], ["at", "asked"], last=(F.max, traded), before=(F.sum, F.col("volume")))

@@ -9,7 +9,7 @@ from tickloom.functions.clock import interval_start, utc_day
 from tickloom.sources.scratch import materialize
 
 # Quantile positions are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_COUNT_BITS = 14
 _SKETCH_MERGERS = 256

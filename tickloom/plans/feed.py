@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.clock import utc_day
 from tickloom.operators import feed, records
 from tickloom.plans import sql_parts as sql
 from tickloom.sources import datasets
@@ -51,7 +52,9 @@ def feed_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, warehouse.path("topics", "trades"))
     run_platform(datasets.read_stream(spark, data_dir, "feed_messages"), topic, warehouse, trigger=AVAILABLE_NOW)
 
-    candles = warehouse.candles.read().select("day", "ticker", F.col("volume").alias("size"), F.col("high").alias("price"))
+    candles = warehouse.candles.rows().select(
+        utc_day("window_start").alias("day"), "ticker", F.col("volume").alias("size"), F.col("high").alias("price")
+    )
     stored = candles.withColumn("destination", F.lit("market_candles"))
     for table in (warehouse.trades, warehouse.dead_letters):
         stored = stored.unionByName(table.read().select(*candles.columns, F.lit(table.short_name).alias("destination")))

@@ -52,6 +52,7 @@ def gated_ingest_restart(spark: SparkSession, data_dir: str, crash_at: datetime
     """Rehearse a crash of the ingest job between a write and its checkpoint, and summarize the tables.
 
     The job dies while storing what came before ``crash_at`` and is restarted with the rest waiting.
+    A further restart finds nothing to do.
     """
     warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, crash_at)
     tables, checkpoint = IngestTables.of(warehouse), warehouse.checkpoint("ingest")
@@ -61,7 +62,8 @@ def gated_ingest_restart(spark: SparkSession, data_dir: str, crash_at: datetime
     replay.release(0)
     drills.await_crash(start_ingest(replay.stream(), doomed, checkpoint, trigger=AVAILABLE_NOW))
     replay.release(1)
-    start_ingest(replay.stream(), tables, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    for _ in range(2):
+        start_ingest(replay.stream(), tables, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
     return _per_day_and_ticker(_both_tables(tables))
 
 

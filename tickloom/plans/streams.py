@@ -14,6 +14,7 @@ from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at, ticks_by_arrival
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
+from tickloom.sources.scratch import Scratch
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import candles, trades
@@ -185,7 +186,8 @@ HAVING max(us) + {5 * sql.MINUTE} <= (SELECT {sql.floor_to("max(us)", 1000)} FRO
 
 def _run(start_job: Callable[..., StreamingQuery], stream: DataFrame, table: Table, deliveries: Iterable = (0,)) -> DataFrame:
     """Run a job to its end after each delivery, always from the same checkpoint."""
+    checkpoint = Scratch(table.spark, "checkpoint").path()
     table.create()
     for _ in deliveries:
-        start_job(stream, table, f"{table.location}-checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+        start_job(stream, table, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
     return table.rows()

@@ -28,7 +28,10 @@ def get_session(
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block, then put the old values back."""
+    """Apply SQL settings for the duration of a block, then put the old values back.
+
+    Other threads of the session see them too, so this is for tuning and never for semantics.
+    """
     before = {key: spark.conf.get(key) for key in settings}
     changed = [key for key in settings if before[key] != settings[key]]
     for key in changed:

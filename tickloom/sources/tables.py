@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -16,10 +16,15 @@ from tickloom.session import scoped_settings
 from tickloom.sources import files
 from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 
-_FILE_FORMATS = ("parquet", "orc")
+# Formats whose tables are plain folders of files, with no table log of their own.
+FILE_FORMATS = ("parquet", "orc")
+
 _PARTITION_TYPES = {"day": "date", "ticker_key": "string"}
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Stateful streams turn adaptive execution off, but rebalancing needs it to split a huge day.
+_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
+_WRITERS_PER_DAY = 8
 _COPIES_PER_ROW = 100_000
 
 
@@ -68,9 +73,10 @@ class Table:
         )
         if self.location and not files.exists(self.spark, self.location):
             files.make_folder(self.spark, self.location)
-        elif partitions and self.format in _FILE_FORMATS:
+        elif partitions and self.format in FILE_FORMATS:
             # Files may predate this catalog, or a writer may have died before registering them.
-            self.spark.catalog.recoverPartitions(self.name)
+            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def read(self) -> DataFrame:
@@ -88,7 +94,7 @@ class Table:
         return rows
 
     def is_empty(self) -> bool:
-        if self.partition_columns and self.format in _FILE_FORMATS:
+        if self.partition_columns and self.format in FILE_FORMATS:
             return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
         return self.read().isEmpty()
 
@@ -120,7 +126,7 @@ class Table:
         return stored
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows. Rebalancing gives each partition few files and still splits a huge one."""
+        """Add rows, by default rebalanced so that each partition gets few files."""
         self._insert(rows, rebalance, overwrite=False)
 
     def append_missing(self, rows: DataFrame, compare: Sequence[str] = ()) -> None:
@@ -155,22 +161,32 @@ class Table:
 
     def _clear_partition(self, day: str, key: str) -> None:
         nothing = ", ".join(["NULL"] * len(self.columns))
-        with scoped_settings(self.spark, {_OVERWRITE_MODE: "STATIC"}):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION (day = '{day}', ticker_key = '{key}') "
-                f"SELECT {nothing} WHERE false"
-            )
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
+            f"PARTITION (day = '{day}', ticker_key = '{key}') SELECT {nothing} WHERE false"
+        )
 
     def _insert(self, rows: DataFrame, rebalance: bool, overwrite: bool) -> None:
-        rows = self.with_partitions(rows)
-        # Stateful streams turn adaptive execution off, but rebalancing needs it to split a day.
-        settings = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
-        if overwrite and self.partition_columns:
-            settings[_OVERWRITE_MODE] = "DYNAMIC"
-        with scoped_settings(rows.sparkSession, settings):
+        spark, rows = rows.sparkSession, self.with_partitions(rows)
+        # Many small folders cost per file rather than per byte, so even few rows should use all cores.
+        with scoped_settings(spark, {**_WRITE_SETTINGS, _SMALLEST_TASK: "32k"} if self.by_ticker else _WRITE_SETTINGS):
             if rebalance:
-                rows = rows.hint("rebalance", *self.partition_columns)
-            rows.write.insertInto(self.name, overwrite=overwrite)
+                rows = self._rebalanced(rows)
+            if not overwrite:
+                rows.write.insertInto(self.name)
+            elif self.format in FILE_FORMATS:
+                # The mode is part of the statement, so that no session setting can empty the table.
+                target = f"{self.name} WITH (partitionOverwriteMode = 'dynamic')"
+                spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+            else:
+                rows.writeTo(self.name).overwritePartitions()
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows for a few writers. Spark merges small shares and splits huge ones."""
+        if self.partition_columns != ["day"]:
+            return rows.hint("rebalance", *self.partition_columns)
+        writer = F.pmod(F.spark_partition_id(), F.lit(_WRITERS_PER_DAY))
+        return rows.withColumn("_writer", writer).hint("rebalance", "day", "_writer").drop("_writer")
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame, compare: Sequence[str]) -> DataFrame:
@@ -187,7 +203,7 @@ def missing_rows(rows: DataFrame, stored: DataFrame, compare: Sequence[str]) ->
     chunks = owed.where("_copies > 0").withColumn(
         "_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_ROW)))
     )
-    copies: Column = F.array_repeat(F.lit(0), F.least("_left", F.lit(_COPIES_PER_ROW)).cast("int"))
+    copies = F.array_repeat(F.lit(0), F.least("_left", F.lit(_COPIES_PER_ROW)).cast("int"))
     return chunks.hint("rebalance").withColumn("_copy", F.explode(copies)).select(*rows.columns)
 
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -20,6 +20,7 @@ from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import PARQUET_SETTINGS
 
 START_POSITIONS = ("latest", "earliest")
+_MAX_LISTED_FILES = 5_000
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,17 @@ class FolderTopic:
         return reader.parquet(self._existing_path())
 
     def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
-        """Stream the records. From ``"latest"``, files present at the first start are never opened."""
+        """Stream the records. From ``"latest"``, the files present at the first start are left out."""
         records = stream_files(self.spark, self._existing_path(), schemas.RECORD, self.max_files_per_batch)
-        backlog_end = self._backlog_end(checkpoint, _checked(start))
-        if backlog_end is not None:
-            records = records.where(F.col("_metadata.file_modification_time") > backlog_end)
-        return records
+        backlog = self._backlog(checkpoint, _checked(start))
+        if backlog is None:
+            return records
+        file = F.col("_metadata.file_path")
+        listed = [row.backlog_file for row in backlog.take(_MAX_LISTED_FILES + 1)]
+        if len(listed) <= _MAX_LISTED_FILES:
+            # As a literal list, the filter keeps Spark from even opening them.
+            return records.where(~file.isin(listed))
+        return records.withColumn("backlog_file", file).join(backlog, "backlog_file", "left_anti").drop("backlog_file")
 
     def publish(self, records: DataFrame, skip_published: bool = False) -> None:
         """Add records given as ``log_offset``, ``appended_at`` and ``value``.
@@ -85,18 +91,16 @@ class FolderTopic:
             files.make_folder(self.spark, self.path)
         return self.path
 
-    def _backlog_end(self, checkpoint: str, start: str) -> Column | None:
-        """When the newest file of the backlog was written, kept with the checkpoint for restarts."""
-        marks = Journal(self.spark, files.join(checkpoint, "subscription"))
-        entries = marks.open_entries("backlog")
-        if not entries:
-            if start == "earliest" or files.exists(self.spark, files.join(checkpoint, "offsets")):
-                return None
-            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
-            newest = listing.agg(F.unix_micros(F.max("modificationTime")).alias("micros"))
-            entries = [marks.write("backlog", newest).seal()]
-        micros = entries[0].rows().first().micros
-        return None if micros is None else F.timestamp_micros(F.lit(micros))
+    def _backlog(self, checkpoint: str, start: str) -> DataFrame | None:
+        """The files that the job skips, if any. The list is kept with its checkpoint for restarts."""
+        saved = Journal(self.spark, files.join(checkpoint, "subscription"))
+        entries = saved.open_entries("backlog")
+        if entries:
+            return entries[0].rows()
+        if start == "earliest" or files.exists(self.spark, files.join(checkpoint, "offsets")):
+            return None
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return saved.write("backlog", listing.select(F.col("_metadata.file_path").alias("backlog_file"))).seal().rows()
 
 
 Topic = KafkaTopic | FolderTopic

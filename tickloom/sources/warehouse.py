@@ -10,7 +10,7 @@ from tickloom import schemas
 from tickloom.sources import files
 from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import Scratch
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import FILE_FORMATS, Table
 
 _TRADE_PLACE = "struct<timestamp: timestamp, partition_id: bigint, log_offset: bigint>"
 
@@ -19,7 +19,8 @@ _TRADE_PLACE = "struct<timestamp: timestamp, partition_id: bigint, log_offset: b
 class Warehouse:
     """Names, layouts and locations of the tables under ``root``. Jobs create the ones they use.
 
-    ``raw`` and ``cleaned`` are namespaces and may start with a catalog name.
+    ``raw`` and ``cleaned`` are namespaces and may start with a catalog name. Tables in a format
+    such as Iceberg are placed by their catalog.
     """
 
     spark: SparkSession
@@ -45,7 +46,7 @@ class Warehouse:
         return Journal(self.spark, self.path("journals", job))
 
     def table(self, namespace: str, name: str, schema: str, day_of: str | None = None, **layout) -> Table:
-        location = self.path(namespace, name)
+        location = self.path(namespace, name) if self.format in FILE_FORMATS else None
         return Table(self.spark, f"{namespace}.{name}", schema, day_of, location=location, format=self.format, **layout)
 
     @property

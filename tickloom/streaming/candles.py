@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.operators import news, records
-from tickloom.operators.bars import merged_activity, merged_bars, ohlcv
+from tickloom.operators.bars import TradeOrder, merged_bars, merged_parts, ohlcv
 from tickloom.operators.candles import SLIDE, WINDOW, detailed_candles, with_window_bounds
 from tickloom.operators.quality import usable_trades
 from tickloom.sources.tables import Table
@@ -33,13 +33,17 @@ def start_candles(
     still counts in those of its windows that are open. Trades are not filtered; undecodable
     records are skipped, or stop the job with ``strict``.
     """
-    candles = (
+    windowed = (
         records.trades_in(topic_records, schema, strict)
         .withWatermark("timestamp", delay)
-        .groupBy(F.window("timestamp", window, slide), "ticker")
-        .agg(*ohlcv(F.struct("timestamp", *schemas.LOG_POSITION)))
+        .withColumn("window", F.window("timestamp", window, slide))
+    )
+    # All parts of a window leave the state in the same micro-batch and are merged on the way out.
+    parts = TradeOrder(window, schemas.LOG_POSITION).parts(windowed, ["window", "ticker"], "window.start").drop("turnover")
+    table.create()
+    return runner.start(
+        with_window_bounds(parts), lambda batch: batch.append(table, _whole_candles(batch.rows)), checkpoint, trigger
     )
-    return runner.append_to(table, with_window_bounds(candles), checkpoint, trigger)
 
 
 def start_live_candles(
@@ -58,12 +62,8 @@ def start_live_candles(
     def summarize(trades: DataFrame) -> DataFrame:
         return detailed_candles(trades, window, slide, schemas.LOG_POSITION)
 
-    def combine(candles: DataFrame) -> DataFrame:
-        merged = *merged_bars("first_trade", "last_trade"), *merged_activity()
-        return candles.groupBy("window_start", "window_end", "ticker").agg(*merged)
-
     trades = records.trades_in(topic_records, schema, strict)
-    return runner.merge_into(table, trades, summarize, combine, checkpoint, trigger)
+    return runner.merge_into(table, trades, summarize, _whole_candles, checkpoint, trigger)
 
 
 def start_hourly_candles(
@@ -114,3 +114,7 @@ def start_news_candles(
         .withColumn("hour_start", F.col("window.start"))
     )
     return runner.append_to(table, hours, checkpoint, trigger)
+
+
+def _whole_candles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "window_end", "ticker").agg(*merged_parts())
