@@ -99,12 +99,16 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
 
     def moment():
         around = chance.choice([datetime(2025, 3, 6), datetime(2025, 3, 9), datetime(2025, 3, 5, 12)])
-        return around + timedelta(seconds=chance.randint(-90, 90) * 10, microseconds=chance.choice([0, 0, 0, 1, -1, 4321]))
+        return around + timedelta(
+            seconds=chance.randint(-90, 90) * 10, microseconds=chance.choice([0, 0, 0, 1, -1, 4321])
+        )
 
     def trade():
         if chance.random() < 1 / 3:
             return datetime(2025, 3, 5, 12), "BTCUSDT", 100.0, 7, "A"
-        price = chance.choice([94.0, 99.5, 100.0, 100.0, 101.25, 105.0, 120.0] * 6 + [0.0, -1.0, NAN, INF, 1e-6, 1e6, 2e6])
+        price = chance.choice(
+            [94.0, 99.5, 100.0, 100.0, 101.25, 105.0, 120.0] * 6 + [0.0, -1.0, NAN, INF, 1e-6, 1e6, 2e6]
+        )
         size = chance.choice([1, 2, 300, 999, 1000] * 4 + [0, -5, 3_000_000_000])
         return moment(), chance.choice(symbols), price, size, chance.choice(venues)
 
@@ -130,12 +134,29 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         return [(offset % 2 * 2**33, offset, appended, value) for offset, (appended, value) in zip(offsets, values)]
 
     def payload(number, row):
-        extras = chance.choice([{"t": number, "m": number % 3 == 0}] * 6 + [{"T": number, "M": True}, {"t": "1", "m": 1}])
+        extras = chance.choice(
+            [{"t": number, "m": number % 3 == 0}] * 6 + [{"T": number, "M": True}, {"t": "1", "m": 1}]
+        )
         good = message(row[0], row[1], chance.choice([str(row[2]), "1.5e2", 7]), row[3] * 0.75, **extras)
-        bad = [None, "", good[:20], f"[{good}]", good + "}", good.replace('"q"', '"Q"'), good.replace('"s": "', '"s": 1, "x": "')]
+        bad = [
+            None,
+            "",
+            good[:20],
+            f"[{good}]",
+            good + "}",
+            good.replace('"q"', '"Q"'),
+            good.replace('"s": "', '"s": 1, "x": "'),
+        ]
         return chance.choice(bad) if chance.random() < 0.05 else good
 
-    titles = ["$btc and BTCUSDT rally", "Eth/usdt slips\tas SOL soars", "BTCX is no match", "", "ſol 📈 adausdt", "btc btc"]
+    titles = [
+        "$btc and BTCUSDT rally",
+        "Eth/usdt slips\tas SOL soars",
+        "BTCX is no match",
+        "",
+        "ſol 📈 adausdt",
+        "btc btc",
+    ]
     scores = [None, NAN, -1.0, 1.0, 1.5, 0.25, -0.5, 0.0]
     news = [(chance.choice("ab"), chance.choice(titles), chance.choice(scores), moment()) for _ in range(120)]
     # The newest item names nothing, yet it tells a stream how far the news has come.
@@ -148,12 +169,15 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         return start, end, *with_nulls((chance.choice(symbols), *prices, chance.choice([5, 5, 9, 0, -1])))
 
     candles = [candle() for _ in range(400)]
-    letters = [(*row, datetime(2025, 3, 9, chance.randint(0, 9))) for row in trades[:200] + [trade() for _ in range(100)]]
+    letters = [
+        (*row, datetime(2025, 3, 9, chance.randint(0, 9))) for row in trades[:200] + [trade() for _ in range(100)]
+    ]
     return {
         "trade_ticks": tick_rows,
         "trade_records": log([(arrival(row[0]), damaged(trade_value(*row))) for row in trades]),
         "feed_messages": [
-            (place, arrival(row[0]), payload(chance.randint(2**20 - 200, 2**20 + 200), row)) for place, row in enumerate(trades)
+            (place, arrival(row[0]), payload(chance.randint(2**20 - 200, 2**20 + 200), row))
+            for place, row in enumerate(trades)
         ],
         "dead_letters": letters + letters[:20],
         "stored_candles": candles + candles[:30],

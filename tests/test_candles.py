@@ -26,13 +26,21 @@ def candles_by_hand(rows, window, slide):
 
 
 @pytest.mark.parametrize(
-    "window, slide", [("1 minute", "10 seconds"), ("1 minute", "1 minute"), ("25 seconds", "10 seconds"), ("2 days", "1 day")]
+    "window, slide",
+    [("1 minute", "10 seconds"), ("1 minute", "1 minute"), ("25 seconds", "10 seconds"), ("2 days", "1 day")],
 )
 def test_sliding_candles_equal_those_made_by_hand(spark, window, slide):
     chance = random.Random(1)
-    numbers = [-(2**63), -1, 0, 2**63 - 1] + [chance.randrange(-(2**63), 2**63) for _ in range(150)] + list(range(1, 150))
-    moments = [at(chance.randint(-9, 9) * 5 - chance.choice([0, 0, 1e-6]), start) for start in (START, EPOCH) for _ in range(20)]
-    rows = [tick(seq, chance.choice(moments), chance.random(), chance.randint(1, 9), chance.choice("AB")) for seq in numbers]
+    numbers = [-(2**63), -1, 0, 2**63 - 1]
+    numbers += [*range(1, 150), *(chance.randrange(-(2**63), 2**63) for _ in range(150))]
+    moments = [
+        at(chance.randint(-9, 9) * 5 - chance.choice([0, 0, 1e-6]), start)
+        for start in (START, EPOCH)
+        for _ in range(20)
+    ]
+    rows = [
+        tick(seq, chance.choice(moments), chance.random(), chance.randint(1, 9), chance.choice("AB")) for seq in numbers
+    ]
     result = candles.sliding_candles(ticks(spark, rows).repartition(5), window, slide)
     assert sorted(map(tuple, result.collect())) == candles_by_hand(rows, window, slide)
 

@@ -14,7 +14,14 @@ def site(spark, tmp_path):
     """A warehouse, and a function that runs a job on it."""
     name = uuid.uuid4().hex
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"raw_{name}", f"cleaned_{name}")
-    options = ["--warehouse", warehouse.root, "--raw-namespace", warehouse.raw, "--cleaned-namespace", warehouse.cleaned]
+    options = [
+        "--warehouse",
+        warehouse.root,
+        "--raw-namespace",
+        warehouse.raw,
+        "--cleaned-namespace",
+        warehouse.cleaned,
+    ]
     return warehouse, lambda *arguments: cli.main([*map(str, arguments), *options])
 
 

@@ -36,7 +36,10 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
         "bad_value": [
             *(payload(s=s) for s in ("5", "true", "{}", '["X"]')),
             *(payload(E=E) for E in ('"1000"', "1000.0", "1e3", "true", "9223372036854775807", "1" + "0" * 30)),
-            *(payload(p=p) for p in ('"abc"', '""', '"NaN"', '"Infinity"', '"1e999"', '"1d"', '"0x1p3"', "true", "[1]")),
+            *(
+                payload(p=p)
+                for p in ('"abc"', '""', '"NaN"', '"Infinity"', '"1e999"', '"1d"', '"0x1p3"', "true", "[1]")
+            ),
             *(payload(q=q) for q in ('"1e19"', '"9223372036854775808"', '"1\\n"', '"1,5"')),
         ],
         "ok": [

@@ -42,7 +42,9 @@ def test_garch_beats_the_whole_grid_and_recovers_known_parameters(spark):
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     for ticker, fit in fits.items():
         assert fit.return_count == len(series[ticker]) and min(fit.a, fit.b) >= 0 and fit.a + fit.b <= 0.99
-        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(garch_by_hand(series[ticker], fit.a, fit.b), rel=1e-9)
+        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(
+            garch_by_hand(series[ticker], fit.a, fit.b), rel=1e-9
+        )
         assert fit.log_likelihood >= max(garch_by_hand(series[ticker], *pair)[0] for pair in grid) - 1e-6
     assert (fits["LONG"].a, fits["LONG"].b) == pytest.approx((0.12, 0.81), abs=0.06)
 
@@ -50,7 +52,8 @@ def test_garch_beats_the_whole_grid_and_recovers_known_parameters(spark):
 @pytest.mark.parametrize("count", [0, 1, 9])
 def test_the_market_factor_is_the_leading_eigenvector(spark, count):
     names = [f"T{number}" for number in range(count)]
-    rows = random_walks([*names, "UNLISTED"], 80, 3600, seed=1) + [tick(0, at(hour * 3600), ticker="FLAT") for hour in range(30)]
+    rows = random_walks([*names, "UNLISTED"], 80, 3600, seed=1)
+    rows += [tick(0, at(hour * 3600), ticker="FLAT") for hour in range(30)]
     instruments = spark.createDataFrame([(name,) for name in [*names, "FLAT", "UNTRADED"]], "ticker string")
     result = factors.market_factor(ticks(spark, rows), instruments).orderBy("ticker").collect()
     assert [row.ticker for row in result] == names
@@ -59,7 +62,9 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, count):
         table = returns.pivot(index="hour", columns="ticker", values="value")[names]
         standardized = ((table - table.mean()) / table.std()).fillna(0).to_numpy()
         values, vectors = np.linalg.eigh(standardized.T @ standardized)
-        assert [row.loading for row in result] == pytest.approx(vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-8)
+        assert [row.loading for row in result] == pytest.approx(
+            vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-8
+        )
         assert [row.explained for row in result] == pytest.approx([values[-1] / values.sum()] * count)
 
 
@@ -97,7 +102,11 @@ def test_sentiment_beats_the_mean_and_a_saved_model_scores_new_text(spark, data_
 def test_test_scores_do_not_reach_the_sentiment_model(spark, tmp_path):
     def predictions(test_score, name):
         rows = [(n, "wire", ["up", "down"][n % 2], [0.5, -0.5][n % 2], at(-1)) for n in range(8)]
-        rows += [(8, "wire", "up", test_score, START), (9, "wire", "down", NAN, at(-1)), (10, "wire", "up", 1.5, at(-1))]
+        rows += [
+            (8, "wire", "up", test_score, START),
+            (9, "wire", "down", NAN, at(-1)),
+            (10, "wire", "up", 1.5, at(-1)),
+        ]
         fit = sentiment.train_and_score(spark.createDataFrame(rows, schemas.HEADLINE), START, str(tmp_path / name))
         return fit.predictions.orderBy("news_id").collect()
 
@@ -117,13 +126,18 @@ def test_the_direction_model_beats_chance(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "model, column, hours_needed", [(forecasts.forecast_volume, "predicted", None), (forecasts.predict_direction, "up_probability", 2)]
+    "model, column, hours_needed",
+    [(forecasts.forecast_volume, "predicted", None), (forecasts.predict_direction, "up_probability", 2)],
 )
 def test_a_prediction_ignores_its_own_hour_and_the_future(spark, model, column, hours_needed):
     walks, cutoff, now = random_walks(["A", "B", "C"], 150, 3600, seed=2), at(100 * 3600), at(120 * 3600)
     rows = ticks(spark, walks)
-    changed = rows.withColumns({name: F.when(F.col("timestamp") >= now, F.col(name) * 50).otherwise(F.col(name)) for name in ("price", "size")})
-    one, other = ({row[:2]: row[column] for row in model(trades, cutoff).predictions.collect()} for trades in (rows, changed))
+    changed = rows.withColumns(
+        {name: F.when(F.col("timestamp") >= now, F.col(name) * 50).otherwise(F.col(name)) for name in ("price", "size")}
+    )
+    one, other = (
+        {row[:2]: row[column] for row in model(trades, cutoff).predictions.collect()} for trades in (rows, changed)
+    )
 
     hours = defaultdict(set)
     for row in walks:
@@ -141,7 +155,13 @@ def test_a_prediction_ignores_its_own_hour_and_the_future(spark, model, column,
 def test_planted_anomalies_rank_first_with_the_right_reason(spark):
     chance = np.random.default_rng(3)
     usual = [
-        tick(seq, at(seq * 10), 100 * math.exp(chance.normal(0, 0.002)), int(chance.integers(5, 50)), received=at(seq * 10 + 0.1))
+        tick(
+            seq,
+            at(seq * 10),
+            100 * math.exp(chance.normal(0, 0.002)),
+            int(chance.integers(5, 50)),
+            received=at(seq * 10 + 0.1),
+        )
         for seq in range(3000)
     ]
     planted = {

@@ -45,6 +45,13 @@ def awkward(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    builders.write_datasets(spark, folder, {})
+    return folder
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_matches_its_statement_on_sample_data(spark, data_root, name):
     check(spark, name, data_root / ("sf0.001" if name in MANY_FOLDERS else "sf0.01"))
@@ -61,5 +68,11 @@ def test_runs_on_awkward_data(spark, awkward, name):
     assert QUERIES[name](spark, str(awkward)).toArrow().num_rows > 0
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_datasets_give_an_empty_result(spark, empty, name):
+    # The delay report has a row per candidate delay whatever the data.
+    assert QUERIES[name](spark, str(empty)).count() == (6 if name == "watermark_delay_loss" else 0)
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -39,6 +39,10 @@ def values(spark, rows):
     return spark.createDataFrame([(value,) for value in rows], "value binary")
 
 
+def double(number):
+    return struct.pack("<d", math.nan if math.isnan(number) else number)
+
+
 def record_schema(*types):
     return json.dumps({"type": "record", "fields": [{"name": f"f{n}", "type": kind} for n, kind in enumerate(types)]})
 
@@ -85,7 +89,8 @@ def test_strict_decoding_fails_even_if_no_field_is_selected(spark):
 def test_a_row_with_a_null_required_field_is_reported_not_encoded(spark):
     rows = spark.createDataFrame([(START, None, 1.0, None, "X"), (START, "", 0.0, 0, "")], schemas.TRADE)
     assert [row.value is None for row in records.encode(rows, schemas.TRADE_AVRO, 1).collect()] == [True, False]
-    assert [row.missing_fields for row in records.unfit_rows(rows, schemas.TRADE_AVRO).collect()] == [["ticker", "size"]]
+    unfit = records.unfit_rows(rows, schemas.TRADE_AVRO).collect()
+    assert [row.missing_fields for row in unfit] == [["ticker", "size"]]
 
 
 def test_null_may_be_either_branch_of_a_union(spark):
@@ -113,7 +118,7 @@ def test_a_batch_encodes_like_single_rows_and_decodes_back(rows):
     columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
     bodies = avro._encode(columns, TRADE_FIELDS)
     assert bodies.to_pylist() == [
-        text(ticker) + struct.pack("<d", math.nan if price != price else price) + varint(size) + text(venue) + varint(time)
+        text(ticker) + double(price) + varint(size) + text(venue) + varint(time)
         for ticker, price, size, venue, time in rows
     ]
     again = avro._encode(avro._decode(bodies, TRADE_FIELDS).flatten(), TRADE_FIELDS)

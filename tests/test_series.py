@@ -26,7 +26,10 @@ def walks():
         *random_walks(["BUSY"], 3500, 60, seed=1, skip=0.05),
         *random_walks(["RARE"], 90, 3 * 86400, seed=2),
         *(tick(0, at(minute * 60), 7.1, ticker="FLAT") for minute in range(60)),
-        *(tick(0, at(minute * 600), 1e12 if minute == 20 else 0.001 + minute * 1e-6, ticker="SPIKE") for minute in range(400)),
+        *(
+            tick(0, at(minute * 600), 1e12 if minute == 20 else 0.001 + minute * 1e-6, ticker="SPIKE")
+            for minute in range(400)
+        ),
         tick(0, at(0), 3.0, ticker="LONE"),
     ]
     return [(seq, *row[1:]) for seq, row in enumerate(rows)]
@@ -57,7 +60,9 @@ def test_macd_follows_the_recursion(spark, walks, spans):
         fast, slow = exponential(prices, spans[0]), exponential(prices, spans[1])
         differences = [one - other for one, other in zip(fast, slow)]
         assert found[ticker][0][2:] == (0.0, 0.0)
-        for row, expected in zip(found[ticker], zip(fast, slow, differences, exponential(differences, spans[2])), strict=True):
+        for row, expected in zip(
+            found[ticker], zip(fast, slow, differences, exponential(differences, spans[2])), strict=True
+        ):
             assert row[:2] == pytest.approx(expected[:2], rel=1e-11)
             assert row[2:] == pytest.approx(expected[2:], rel=1e-11, abs=1e-11 * expected[1])
 
@@ -90,7 +95,9 @@ def test_backtest_carries_positions_across_blocks(spark):
     result = {row.ticker: row for row in indicators.crossover_backtest(ticks(spark, rows), [(3, 12)]).collect()}
     for ticker, prices in prices_by_ticker(rows).items():
         ends = range(12, len(prices))
-        held = [n for n in ends if statistics.fmean(prices[n - 3 : n]) > 1.000000001 * statistics.fmean(prices[n - 12 : n])]
+        held = [
+            n for n in ends if statistics.fmean(prices[n - 3 : n]) > 1.000000001 * statistics.fmean(prices[n - 12 : n])
+        ]
         growth = math.prod(prices[n] / prices[n - 1] for n in held)
         expected = len(held), sum(n - 1 not in held for n in held), growth, prices[-1] / prices[11]
         assert result[ticker][3:] == pytest.approx(expected)
@@ -115,9 +122,13 @@ def test_a_single_instant_is_spread_over_blocks_and_still_sums_in_order(spark):
 def test_medians_are_exact_across_blocks(spark):
     chance = random.Random(4)
     counts = {"ONE": 1, "TWO": 2, "EVEN": 300, "ODD": 301}
-    rows = [tick(0, at(1), float(chance.randint(1, 150)), ticker=ticker) for ticker, n in counts.items() for _ in range(n)]
+    rows = [
+        tick(0, at(1), float(chance.randint(1, 150)), ticker=ticker) for ticker, n in counts.items() for _ in range(n)
+    ]
     with scoped_settings(spark, MANY_BLOCKS):
-        found = {row.ticker: row.median_price for row in market.hourly_medians(ticks(spark, rows), Scratch(spark)).collect()}
+        found = {
+            row.ticker: row.median_price for row in market.hourly_medians(ticks(spark, rows), Scratch(spark)).collect()
+        }
     assert found == {ticker: statistics.median(prices) for ticker, prices in prices_by_ticker(rows).items()}
 
 
@@ -125,7 +136,10 @@ def test_medians_are_exact_across_blocks(spark):
 def test_vwap_equals_a_sum_over_each_span_whether_or_not_cells_are_crowded(spark, max_per_cell):
     chance = random.Random(8)
     moments = [at(chance.randint(-40, 40) * 2.5 + chance.choice([0, 0, 1e-6, -1e-6])) for _ in range(300)]
-    rows = [tick(seq, moment, chance.random(), chance.randint(1, 9), chance.choice("AB")) for seq, moment in enumerate(moments)]
+    rows = [
+        tick(seq, moment, chance.random(), chance.randint(1, 9), chance.choice("AB"))
+        for seq, moment in enumerate(moments)
+    ]
     result = market.rolling_vwap(ticks(spark, rows), "30 seconds", max_per_cell).orderBy("seq").collect()
     for found, (_, moment, ticker, *_) in zip(result, rows, strict=True):
         span = [row[3:5] for row in rows if row[2] == ticker and at(-30, moment) <= row[1] <= moment]
@@ -134,7 +148,12 @@ def test_vwap_equals_a_sum_over_each_span_whether_or_not_cells_are_crowded(spark
 
 
 def test_vwap_keeps_its_precision_after_a_huge_trade_has_left_the_span(spark):
-    rows = [tick(1, at(0), 1e6, 10**12), tick(2, at(300), 0.3), tick(3, at(300.000001), 0.1), tick(4, at(300.000001), 0.2)]
+    rows = [
+        tick(1, at(0), 1e6, 10**12),
+        tick(2, at(300), 0.3),
+        tick(3, at(300.000001), 0.1),
+        tick(4, at(300.000001), 0.2),
+    ]
     result = market.rolling_vwap(ticks(spark, rows)).orderBy("seq").collect()
     assert [row.span_volume for row in result] == [10**12, 10**12 + 1, 3, 3]
     assert result[2].vwap == pytest.approx(0.2, rel=1e-15)
@@ -150,7 +169,9 @@ def test_as_of_is_exact_inside_a_second_and_long_after_the_last_trade(spark):
 
 def test_gaps_are_found_within_and_between_blocks(spark):
     numbers = sorted(random.Random(5).sample(range(-200, 200), 150))
-    rows = spark.createDataFrame([("k", number, at(number)) for number in numbers], "key string, n bigint, time timestamp")
+    rows = spark.createDataFrame(
+        [("k", number, at(number)) for number in numbers], "key string, n bigint, time timestamp"
+    )
     expected = [("k", a + 1, b - 1, b - a - 1, at(a), at(b)) for a, b in itertools.pairwise(numbers) if b - a > 1]
     assert sorted(map(tuple, number_gaps(rows, "key", "n", "time", block_bits=2).collect())) == expected
 
@@ -168,7 +189,9 @@ def test_correlations_do_not_depend_on_tiles_or_periods(spark):
     for one, other, hours, correlation in result:
         common = [(value, returns[other][hour]) for hour, value in returns[one].items() if hour in returns[other]]
         assert hours == len(common)
-        assert correlation == (None if one == "FLAT" else pytest.approx(statistics.correlation(*zip(*common)), abs=1e-12))
+        assert correlation == (
+            None if one == "FLAT" else pytest.approx(statistics.correlation(*zip(*common)), abs=1e-12)
+        )
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):

@@ -20,7 +20,9 @@ def trades(spark):
         (1 + F.pmod(F.xxhash64(number), F.lit(90_000)) / 8).alias("price"),
         F.when(number % 7 < 2, F.floor(F.log(1.03, number + 1))).otherwise(rare_size).alias("size"),
         F.when(number % 2 == 0, "VENUE").alias("exchange"),
-        F.timestamp_micros(F.unix_micros(moment) + F.pmod(F.xxhash64(number, F.lit(2)), F.lit(10**9)) - 10**6).alias("received_at"),
+        F.timestamp_micros(
+            F.unix_micros(moment) + F.pmod(F.xxhash64(number, F.lit(2)), F.lit(10**9)) - 10**6
+        ).alias("received_at"),
     )
     return rows.unionByName(ticks(spark, [tick(-1, START, ticker="LONE", exchange="OTHER")]))
 

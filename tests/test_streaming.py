@@ -97,7 +97,9 @@ def test_candles_written_just_before_a_crash_are_not_written_again(warehouse, to
     for path in commits.glob(f"*{last}*"):
         path.unlink()
     run(candles.start_candles, topic.stream(), warehouse.candles, checkpoint)
-    assert stored(warehouse.candles, "window_start") == [(at(start + step),) for start in (-50, 950) for step in range(0, 60, 10)]
+    assert stored(warehouse.candles, "window_start") == [
+        (at(start + step),) for start in (-50, 950) for step in range(0, 60, 10)
+    ]
 
 
 def test_a_timed_job_keeps_running_and_takes_its_window_as_a_parameter(warehouse, topic, checkpoint):
@@ -174,7 +176,8 @@ def test_ingest_completes_a_write_that_was_only_partly_committed(warehouse, topi
 
 
 def test_the_feed_sets_bad_messages_aside_and_publishes_once_across_a_crash(spark, warehouse, tmp_path, checkpoint):
-    landed, out = Deliveries(spark, tmp_path / "landed", schemas.FEED_MESSAGE), FolderTopic(spark, str(tmp_path / "out"))
+    landed = Deliveries(spark, tmp_path / "landed", schemas.FEED_MESSAGE)
+    out = FolderTopic(spark, str(tmp_path / "out"))
     rejected = warehouse.rejected_messages
     landed.add([(1, START, message(START)), (2, START, "{"), (3, START, message(START))])
     options = {"exchange": "VENUE", "schema_id": 9, "trigger": AVAILABLE_NOW}
@@ -187,19 +190,29 @@ def test_the_feed_sets_bad_messages_aside_and_publishes_once_across_a_crash(spar
 
 
 def test_a_strict_feed_publishes_nothing_of_a_batch_with_a_bad_message(spark, warehouse, tmp_path, checkpoint):
-    landed, out = Deliveries(spark, tmp_path / "landed", schemas.FEED_MESSAGE), FolderTopic(spark, str(tmp_path / "out"))
+    landed = Deliveries(spark, tmp_path / "landed", schemas.FEED_MESSAGE)
+    out = FolderTopic(spark, str(tmp_path / "out"))
     landed.add([(1, START, message(START)), (2, START, "{")])
     with pytest.raises(StreamingQueryException, match="bad message: not_object 2"):
         run(start_feed, landed.stream(), out, warehouse.rejected_messages, checkpoint, strict=True)
     assert out.read().isEmpty()
 
 
-@pytest.mark.parametrize("start, expected", [("latest", ["second", "third"]), ("earliest", ["first", "second", "third"])])
+@pytest.mark.parametrize(
+    "start, expected", [("latest", ["second", "third"]), ("earliest", ["first", "second", "third"])]
+)
 def test_the_start_position_applies_only_to_a_new_checkpoint(spark, warehouse, topic, checkpoint, start, expected):
     for headline, position in (("first", start), ("second", "latest"), ("third", "earliest")):
         topic.add_values([news_value(START, headline)])
         subscription = FolderTopic(spark, topic.path).subscribe(checkpoint, position)
-        run(start_landing, subscription, warehouse.news, warehouse.undecodable_news, checkpoint, schema=schemas.NEWS_AVRO)
+        run(
+            start_landing,
+            subscription,
+            warehouse.news,
+            warehouse.undecodable_news,
+            checkpoint,
+            schema=schemas.NEWS_AVRO,
+        )
     assert stored(warehouse.news, "headline") == [(headline,) for headline in expected]
 
 
@@ -223,7 +236,9 @@ def test_deduplication_remembers_across_restarts_and_forgets_old_trades(warehous
     table, unpriced = warehouse.distinct_trades, trade_value(at(1), price=NAN)
     topic.add_values([trade_value(at(0)), trade_value(at(0), schema_id=271) + b"\x00", unpriced])
     crash_then_recover(trades.start_deduplication, topic.stream(), table, checkpoint)
-    topic.add_values([trade_value(at(0)), trade_value(at(0), size=2), unpriced.replace(b"\x00\xf8\x7f", b"\x01\xf8\xff")])
+    topic.add_values(
+        [trade_value(at(0)), trade_value(at(0), size=2), unpriced.replace(b"\x00\xf8\x7f", b"\x01\xf8\xff")]
+    )
     run(trades.start_deduplication, topic.stream(), table, checkpoint)
     topic.add_values([trade_value(at(600))])
     job = run(trades.start_deduplication, topic.stream(), table, checkpoint)

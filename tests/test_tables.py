@@ -65,7 +65,8 @@ def test_reading_one_day_opens_no_other(spark, warehouse):
 
 
 def test_a_load_adds_only_the_copies_that_are_missing(spark, warehouse):
-    table, rows = warehouse.trades, [tick(1, at(0)), tick(2, at(0)), tick(3, None, exchange=None), tick(4, at(0), size=0)]
+    table = warehouse.trades
+    rows = [tick(1, at(0)), tick(2, at(0)), tick(3, None, exchange=None), tick(4, at(0), size=0)]
     trades.load_trades(ticks(spark, rows), table)
     before = contents(table)
     trades.load_trades(ticks(spark, rows), table)
@@ -80,7 +81,8 @@ def test_very_many_copies_are_restored_exactly(spark):
 
 
 def test_quarantine_can_be_repeated(spark, warehouse):
-    rows, tables = ticks(spark, [tick(1, at(0)), tick(2, None, 2e6, ticker="X")]), (warehouse.accepted_ticks, warehouse.quarantined_ticks)
+    rows = ticks(spark, [tick(1, at(0)), tick(2, None, 2e6, ticker="X")])
+    tables = warehouse.accepted_ticks, warehouse.quarantined_ticks
     for _ in range(2):
         trades.quarantine_offenders(rows, quality.DEFAULT_RULES, *tables)
     assert contents(tables[0], "seq") == [(1,)]
@@ -91,7 +93,9 @@ def test_a_second_dead_letter_replay_changes_neither_table(spark, warehouse):
     tables = warehouse.trades, warehouse.rejected_trades
     trades.load_trades(ticks(spark, [tick(1, at(0))]), tables[0])
     letters = [(0, "btc/usdt"), (1, " BTC-USDT"), (1, "BTCUSDT"), (2, "aapl"), (2, "aapl")]
-    letters = spark.createDataFrame([(at(time), name, 100.0, 1, "VENUE", START) for time, name in letters], schemas.STORED_TRADE)
+    letters = spark.createDataFrame(
+        [(at(time), name, 100.0, 1, "VENUE", START) for time, name in letters], schemas.STORED_TRADE
+    )
 
     def replay():
         outcomes = trades.replay_dead_letters(letters, quality.DEFAULT_RULES, *tables).orderBy("timestamp").collect()
@@ -135,7 +139,8 @@ def test_a_merge_leaves_other_partitions_untouched_and_can_be_repeated(spark, wa
 
 
 def test_a_merge_that_dies_while_replacing_a_partition_loses_no_neighbour(spark, warehouse):
-    table, journal, fresh = warehouse.candles.create(), warehouse.journal("candles"), candle_rows(spark, candle(0, price=5.0))
+    table, journal = warehouse.candles.create(), warehouse.journal("candles")
+    fresh = candle_rows(spark, candle(0, price=5.0))
     table.append(candle_rows(spark, candle(0), candle(10)))
     with pytest.raises(RehearsedCrash):
         candles.merge_candles(fresh, crashing_after_write(table), journal)
@@ -160,7 +165,8 @@ def test_compaction_changes_no_row_and_a_second_run_no_file(warehouse, fragmente
     before, journal = contents(fragmented), warehouse.journal("ticks")
     counts = compaction.compact(fragmented, journal)
     assert contents(fragmented) == before
-    assert {(row.files_before, row.files_after) for row in compaction.day_summary(fragmented, counts).collect()} == {(3, 1)}
+    summary = compaction.day_summary(fragmented, counts).collect()
+    assert [(row.files_before, row.files_after) for row in summary] == [(3, 1)] * 3
     compacted = data_files(fragmented)
     compaction.compact(fragmented, journal)
     assert data_files(fragmented) == compacted
@@ -190,7 +196,8 @@ def test_a_rerun_restores_a_day_lost_halfway_and_keeps_rows_appended_since(spark
 def test_a_copy_that_differs_leaves_the_files_alone(warehouse, fragmented):
     journal, before = warehouse.journal("ticks"), data_files(fragmented)
     lossy = SimpleNamespace(
-        open_entries=journal.open_entries, write=lambda label, rows: journal.write(label, rows.withColumn("price", F.lit(0.5)))
+        open_entries=journal.open_entries,
+        write=lambda label, rows: journal.write(label, rows.withColumn("price", F.lit(0.5))),
     )
     with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented, lossy)

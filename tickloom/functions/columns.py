@@ -15,6 +15,11 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def sum_where(condition: Column, value: Column) -> Column:
+    """An aggregate that sums ``value`` over the rows that meet ``condition``; 0 if none of a group does."""
+    return F.sum(F.when(condition, value).otherwise(0))
+
+
 def is_finite_positive(number: Column) -> Column:
     """False for NaN too, which Spark ranks above infinity."""
     return (number > 0) & (number < float("inf"))

@@ -20,7 +20,7 @@ def publish_table(rows: DataFrame, topic: Topic, schema: str, schema_id: int, id
     ``id_column`` as the offset.
     """
     encoded = records.encode(rows, schema, schema_id).where(F.isnotnull("value"))
-    topic.publish(encoded.select(F.col(id_column).alias("log_offset"), F.current_timestamp().alias("appended_at"), "value"))
+    topic.publish(encoded.withColumns({"log_offset": F.col(id_column), "appended_at": F.current_timestamp()}))
     unfit = records.unfit_rows(rows, schema).select(id_column, "missing_fields")
     if count := unfit.count():
         logger.warning("%d rows lack a required field and were not published", count)

@@ -62,8 +62,10 @@ def anomaly_scores(trades: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
         )
     )
     total = sum((F.col(f"{part}_score") for part in PARTS), F.lit(0.0))
-    largest = F.greatest(*(F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("part")) for part in PARTS))
-    return scored.withColumns({"score": total, "main_reason": largest["part"], "is_anomaly": total > threshold})
+    parts = [F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("part")) for part in PARTS]
+    return scored.withColumns(
+        {"score": total, "main_reason": F.greatest(*parts)["part"], "is_anomaly": total > threshold}
+    )
 
 
 def _price_levels(trades: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from tickloom.sources.scratch import materialize
 FEATURES = ("log_trades", "log_value", "mean_range")
 _MAX_STARTS = 20
 _MAX_ITERATIONS = 500
+# Centres that move less than this differ only by the order in which their points were summed.
+_STANDSTILL = 1e-12
 
 
 def ticker_profiles(trades: DataFrame, min_trades: int = 10) -> DataFrame:
@@ -25,9 +27,13 @@ def ticker_profiles(trades: DataFrame, min_trades: int = 10) -> DataFrame:
             F.log(F.max("price") / F.min("price")).alias("range"),
         )
         .groupBy("ticker")
-        .agg(F.sum("trades").alias("trades"), F.sum("log_values").alias("log_values"), F.avg("range").alias("mean_range"))
+        .agg(
+            F.sum("trades").alias("trades"),
+            (F.sum("log_values") / F.sum("trades")).alias("log_value"),
+            F.avg("range").alias("mean_range"),
+        )
         .where(F.col("trades") >= min_trades)
-        .select("ticker", F.log("trades").alias("log_trades"), (F.col("log_values") / F.col("trades")).alias("log_value"), "mean_range")
+        .select("ticker", F.log("trades").alias("log_trades"), "log_value", "mean_range")
     )
 
 
@@ -50,8 +56,9 @@ def cluster_tickers(trades: DataFrame, clusters: int = 4, min_trades: int = 10,
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     wanted = min(clusters, different)
+    k_means = KMeans(k=wanted, predictionCol="cluster", tol=_STANDSTILL, maxIter=_MAX_ITERATIONS)
     for attempt in range(_MAX_STARTS):
-        model = KMeans(k=wanted, predictionCol="cluster", tol=0.0, maxIter=_MAX_ITERATIONS, seed=seed + attempt).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means did not find {wanted} clusters in {_MAX_STARTS} starts")

@@ -32,27 +32,27 @@ def market_factor(trades: DataFrame, instruments: DataFrame, min_returns: int =
         )
         .where((F.col("return_count") >= min_returns) & F.col("varies"))
     )
-    members = sorted(stats.take(MAX_INSTRUMENTS + 1))
-    if len(members) > MAX_INSTRUMENTS:
+    tickers = sorted(row.ticker for row in stats.take(MAX_INSTRUMENTS + 1))
+    if len(tickers) > MAX_INSTRUMENTS:
         raise ValueError(f"the market factor takes at most {MAX_INSTRUMENTS} instruments")
 
-    loadings, explained = [], None
-    if members:
-        standardized = (value - F.col("mean")) / F.col("deviation")
-        tickers = F.lit([member.ticker for member in members])
-        hours = (
-            returns.join(stats, "ticker")
-            .groupBy("bar_start")
-            .agg(F.map_from_entries(F.collect_list(F.struct("ticker", standardized))).alias("by_ticker"))
-            .select(array_to_vector(F.transform(tickers, lambda name: F.coalesce(F.col("by_ticker")[name], F.lit(0.0)))).alias("features"))
-        )
-        # Every column has mean 0, so its covariances are the sums of products up to a constant.
-        model = PCA(k=1, inputCol="features").fit(hours)
-        component = model.pc.toArray()[:, 0]
-        loadings = (component if component.sum() >= 0 else -component).tolist()
-        explained = float(model.explainedVariance[0])
-
-    by_ticker = F.map_from_arrays(F.lit([member.ticker for member in members]), F.lit(loadings)).cast("map<string, double>")
+    standardized = returns.join(stats, "ticker").withColumn("value", (value - F.col("mean")) / F.col("deviation"))
+    loadings, explained = _first_component(standardized, tickers) if tickers else ([], 0.0)
+    by_ticker = F.map_from_arrays(F.lit(tickers), F.lit(loadings)).cast("map<string, double>")
     return stats.select(
-        "ticker", "return_count", by_ticker[F.col("ticker")].alias("loading"), F.lit(explained).cast("double").alias("explained")
+        "ticker", "return_count", by_ticker[F.col("ticker")].alias("loading"), F.lit(explained).alias("explained")
+    )
+
+
+def _first_component(standardized: DataFrame, tickers: list[str]) -> tuple[list[float], float]:
+    """Loadings in the order of ``tickers``, and the share of variance explained."""
+    vector = F.transform(F.lit(tickers), lambda ticker: F.coalesce(F.col("by_ticker")[ticker], F.lit(0.0)))
+    hours = (
+        standardized.groupBy("bar_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("ticker", "value"))).alias("by_ticker"))
+        .select(array_to_vector(vector).alias("features"))
     )
+    # Every column has mean 0, so its covariances are the sums of products up to a constant.
+    model = PCA(k=1, inputCol="features").fit(hours)
+    component = model.pc.toArray()[:, 0]
+    return (component if component.sum() >= 0 else -component).tolist(), float(model.explainedVariance[0])

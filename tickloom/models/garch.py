@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import interval_start
 from tickloom.operators.comovement import hourly_returns
 from tickloom.operators.indicators import HOURLY_BLOCK
-from tickloom.operators.series import carried_in
+from tickloom.operators.series import carried_in, in_time_order
 from tickloom.sources.scratch import materialize
 
 # The parameters are searched in whole hundredths, and their sum stays below one.
 _SCALE = 100
-_MAX_PERSISTENCE = 99
+_MAX_PERSISTENCE = 0.99
 _COARSE_STEP = 5
 
 
@@ -30,7 +30,7 @@ def fit_garch(trades: DataFrame, min_returns: int = 30) -> DataFrame:
         hourly_returns(trades)
         .groupBy("ticker", interval_start("bar_start", HOURLY_BLOCK).alias("block"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("bar_start", square.alias("square"))))["square"].alias("squares"),
+            in_time_order(square.alias("square"))["square"].alias("squares"),
             F.sum(square).alias("sum_of_squares"),
         )
     )
@@ -41,7 +41,7 @@ def fit_garch(trades: DataFrame, min_returns: int = 30) -> DataFrame:
         .select("ticker", "return_count", (F.col("total") / F.col("return_count")).alias("mean_square"))
     )
 
-    grid = F.lit(list(range(0, _MAX_PERSISTENCE + 1, _COARSE_STEP)))
+    grid = F.lit(list(range(0, _SCALE, _COARSE_STEP)))
     coarse = _best_pair(blocks, tickers, grid, grid)
     fine = _best_pair(blocks, coarse, _around("a"), _around("b"))
     return fine.select(
@@ -63,9 +63,8 @@ def _best_pair(blocks: DataFrame, tickers: DataFrame, a_choices: Column, b_choic
     """Per ticker, the likeliest ``a`` and ``b`` among the choices, with the variance that follows."""
     per_ticker = ["ticker", "return_count", "mean_square"]
     a, b, mean_square = F.col("a") / _SCALE, F.col("b") / _SCALE, F.col("mean_square")
-    trials = blocks.join(
-        tickers.select(*per_ticker, a_choices.alias("a_choices"), F.explode(b_choices).alias("b")), "ticker"
-    )
+    choices = tickers.select(*per_ticker, a_choices.alias("a_choices"), F.explode(b_choices).alias("b"))
+    trials = blocks.join(choices.where(b <= _MAX_PERSISTENCE), "ticker")
 
     # A variance is mean_square plus a times a sum of past surprises that depends on b alone.
     surprises = F.transform("squares", lambda square: square - mean_square)
@@ -82,7 +81,7 @@ def _best_pair(blocks: DataFrame, tickers: DataFrame, a_choices: Column, b_choic
     return (
         trials.withColumn("entering", entering)
         .withColumn("a", F.explode("a_choices"))
-        .where(F.col("a") + F.col("b") <= _MAX_PERSISTENCE)
+        .where(a + b <= _MAX_PERSISTENCE)
         .withColumn("end", F.aggregate("squares", start, advance))
         .groupBy(*per_ticker, "a", "b")
         .agg(F.sum("end.log_likelihood").alias("log_likelihood"), F.max_by("end.variance", "block").alias("variance"))

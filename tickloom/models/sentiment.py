@@ -24,20 +24,24 @@ SELECT *, concat(
 ) AS terms
 FROM (SELECT *, regexp_extract_all(lower(coalesce(headline, '')), '\\p{L}+', 0) AS words FROM __THIS__)
 """
-_VOCABULARY_LIMIT = 1 << 18
-_RIDGE_ROWS = 10.0
+_MAX_TERMS = 1 << 18
+# A term needs this many training headlines to get a weight.
+_MIN_HEADLINES = 3
+_RIDGE = 0.1
 
 
 def train(scored: DataFrame) -> PipelineModel:
     """Fit a ridge regression of ``score`` on the terms of ``headline``. Needs at least one row."""
     rows = scored.count()
-    stages = [
-        SQLTransformer(statement=_TERMS),
-        CountVectorizer(inputCol="terms", outputCol="counts", binary=True, minDF=min(rows, 3), vocabSize=_VOCABULARY_LIMIT),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LinearRegression(labelCol="score", regParam=0.1 / rows, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(scored)
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", binary=True, minDF=min(rows, _MIN_HEADLINES), vocabSize=_MAX_TERMS
+    )
+    # Unit length keeps a digest of many headlines from scoring many times as much as one.
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    regression = LinearRegression(
+        labelCol="score", regParam=_RIDGE / rows, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
+    )
+    return Pipeline(stages=[SQLTransformer(statement=_TERMS), counter, scaler, regression]).fit(scored)
 
 
 def load(path: str) -> PipelineModel:
@@ -67,5 +71,6 @@ def train_and_score(headlines: DataFrame, cutoff: datetime, model_path: str) ->
         model.save(model_path)
         scored = score(model, items)
     scored = Scratch(headlines.sparkSession).materialize(scored.drop("headline"))
-    report = error_report(scored.where("role = 'test'"), F.col("score"), F.col("predicted_score"), F.lit(mean_score or 0.0))
+    tested = scored.where("role = 'test'")
+    report = error_report(tested, F.col("score"), F.col("predicted_score"), F.lit(mean_score or 0.0))
     return evaluated("headline sentiment", scored.drop("score"), report)

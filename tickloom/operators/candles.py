@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import floor_div, interval_start, micros, shifted, utc_day
+from tickloom.functions.columns import sum_where
 from tickloom.operators.bars import merged_activity, merged_bars, ohlcv, time_bars
 from tickloom.operators.quality import is_sane
 from tickloom.operators.series import bar_order, ranged_blocks, with_preceding
@@ -177,20 +178,16 @@ def audit_candles(candles: DataFrame, window: str = WINDOW, slide: str = SLIDE)
         "bad_range": ~bad_price & outside,
         "bad_volume": F.col("volume") < 0,
     }
-    complete = _is_complete()
-
-    def copies_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    complete, copies = _is_complete(), F.col("copies")
     per_key = (
         candles.groupBy(*schemas.CANDLE_FIELDS)
         .agg(F.count("*").alias("copies"))
         .groupBy("ticker", "window_start")
         .agg(
             F.sum("copies").alias("candles"),
-            copies_where(~complete).alias("with_null"),
-            *(copies_where(complete & fault).alias(name) for name, fault in faults.items()),
-            F.greatest(copies_where(complete) - 1, F.lit(0)).alias("extra_copies"),
+            sum_where(~complete, copies).alias("with_null"),
+            *(sum_where(complete & fault, copies).alias(name) for name, fault in faults.items()),
+            F.greatest(sum_where(complete, copies) - 1, F.lit(0)).alias("extra_copies"),
             (F.count_if(complete) > 1).cast("bigint").alias("conflicts"),
         )
     )

@@ -64,18 +64,20 @@ def correlations(
     )
 
     hours, pair = F.col("hours"), Window.partitionBy("ticker_a", "ticker_b")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}") - F.sum(hours * F.col(f"mean_{side}")).over(pair) / F.sum(hours).over(pair)
-        for side in "ab"
-    }
+
+    def offset(side: str) -> Column:
+        """How far a period's mean lies from the pair's mean over all periods."""
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(hours * mean).over(pair) / F.sum(hours).over(pair)
 
     def merged(name: str, one: str, other: str) -> Column:
         return F.sum(F.col(name) + hours * F.col(f"offset_{one}") * F.col(f"offset_{other}"))
 
     varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    pearson = F.try_divide(merged("cospread", "a", "b"), F.sqrt(merged("spread_a", "a", "a") * merged("spread_b", "b", "b")))
+    spreads = merged("spread_a", "a", "a") * merged("spread_b", "b", "b")
+    pearson = F.try_divide(merged("cospread", "a", "b"), F.sqrt(spreads))
     return (
-        moments.withColumns(offsets)
+        moments.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("ticker_a", "ticker_b")
         .agg(
             F.sum(hours).alias("hours"),
@@ -117,7 +119,7 @@ def smallest_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     smallest = F.least(node, F.min(parent).over(Window.partitionBy("node")))
 
     def both_ways(rows: DataFrame) -> DataFrame:
-        return rows.select(F.inline(F.array(F.struct(node, parent), F.struct(parent.alias("node"), node.alias("parent")))))
+        return rows.unionByName(rows.select(parent.alias("node"), node.alias("parent")))
 
     def all_stars(rows: DataFrame) -> bool:
         ties = both_ways(rows).groupBy(node).agg(F.count("*").alias("ties"), F.min(parent).alias("parent"))
@@ -146,7 +148,11 @@ def _pair_moments(rows: pd.DataFrame) -> pd.DataFrame:
         common = present[:, [first]] & present
         others = np.flatnonzero((tickers > tickers[first]) & (one_tile | (tile != tile[first])) & common.any(axis=0))
         common = common[:, others]
-        part = {"ticker_a": np.full(len(others), tickers[first], object), "ticker_b": tickers[others], "hours": common.sum(axis=0)}
+        part = {
+            "ticker_a": np.full(len(others), tickers[first], object),
+            "ticker_b": tickers[others],
+            "hours": common.sum(axis=0),
+        }
         centred = {}
         for side, columns in (("a", [first]), ("b", others)):
             series = np.broadcast_to(values[:, columns], common.shape)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, utc_day
-from tickloom.functions.columns import evaluate_once
+from tickloom.functions.columns import evaluate_once, sum_where
 from tickloom.operators.gaps import number_gaps
 from tickloom.operators.records import OK, is_ok
 
@@ -85,7 +85,7 @@ def truncation_loss(messages: DataFrame) -> DataFrame:
             F.sum("quantity").alias("quantity"),
             F.sum("size").alias("kept_size"),
             (F.sum("size") / F.sum("quantity")).alias("kept_share"),
-            F.sum(F.when(zeroed, F.col("price") * F.col("quantity")).otherwise(0.0)).alias("zeroed_turnover"),
+            sum_where(zeroed, F.col("price") * F.col("quantity")).alias("zeroed_turnover"),
         )
     )
 
@@ -101,8 +101,8 @@ def order_flow(messages: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~sell).alias("buys"),
             F.count_if(sell).alias("sells"),
-            F.sum(F.when(~sell, F.col("quantity")).otherwise(0.0)).alias("buy_quantity"),
-            F.sum(F.when(sell, F.col("quantity")).otherwise(0.0)).alias("sell_quantity"),
+            sum_where(~sell, F.col("quantity")).alias("buy_quantity"),
+            sum_where(sell, F.col("quantity")).alias("sell_quantity"),
         )
         .withColumn("buy_share", bought / (bought + sold))
     )

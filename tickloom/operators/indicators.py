@@ -56,7 +56,8 @@ def relative_strength(trades: DataFrame, length: int = 14, interval: str = "1 mi
     bars = with_history(closes(trades, interval, smoothing_block(alpha, micros(interval))), first_rated)
     number = F.row_number().over(bar_order())
     # The first moves are scaled up by the decay they are about to suffer, leaving their plain mean.
-    move = (F.col("close") - F.lag("close").over(bar_order())) * F.pow(1 - alpha, F.least(number - first_rated, F.lit(0)))
+    scale = F.pow(1 - alpha, F.least(number - first_rated, F.lit(0)))
+    move = scale * (F.col("close") - F.lag("close").over(bar_order()))
     moves = (
         bars.withColumns({"rated": number >= first_rated, "move": move})
         .where("own")
@@ -143,9 +144,8 @@ def crossover_backtest(trades: DataFrame, pairs: Sequence[tuple[int, int]] = CRO
     def position(fast: int, slow: int) -> Column:
         signals = (number >= slow) & (F.col(f"mean_{fast}") > _SIGNAL_MARGIN * F.col(f"mean_{slow}"))
         held, held_before = (F.lag(signals, back, False).over(bar_order()) for back in (1, 2))
-        return F.struct(
-            F.lit(fast).alias("fast"), F.lit(slow).alias("slow"), held.alias("held"), (held & ~held_before).alias("entered")
-        )
+        pair = F.lit(fast).alias("fast"), F.lit(slow).alias("slow")
+        return F.struct(*pair, held.alias("held"), (held & ~held_before).alias("entered"))
 
     first_close = F.max(F.when(number == F.col("slow") + 1, F.col("previous")))
     return (

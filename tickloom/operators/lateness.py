@@ -36,7 +36,10 @@ def delay_loss(
     # Trades of one delivery and one slide share their fate, so they are counted together.
     groups = materialize(
         ticks.where(F.isnotnull("timestamp"))
-        .groupBy(interval_number("received_at", trigger).alias("delivery"), interval_number("timestamp", slide).alias("slide"))
+        .groupBy(
+            interval_number("received_at", trigger).alias("delivery"),
+            interval_number("timestamp", slide).alias("slide"),
+        )
         .agg(F.count("*").alias("trades"), F.max(F.unix_micros("timestamp")).alias("newest"))
     )
     deliveries = (

@@ -36,7 +36,8 @@ def daily_summary(trades: DataFrame) -> DataFrame:
         )
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in totals))
-        .select("level", *keys, *totals, F.when(F.col("level") != "day", F.col("turnover") / F.col("volume")).alias("vwap"))
+        .select("level", *keys, *totals)
+        .withColumn("vwap", F.when(F.col("level") != "day", F.col("turnover") / F.col("volume")))
     )
 
 
@@ -54,8 +55,9 @@ def top_movers(trades: DataFrame, instruments: DataFrame, places: int = 5) -> Da
                 "ratio": F.col("close") / F.col("open"),
             }
         )
-        .select("day", "side", F.row_number().over(ranking).alias("place"), "ticker", "open", "close", "ratio", "volume")
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .select("day", "side", "place", "ticker", "open", "close", "ratio", "volume")
     )
 
 
@@ -105,7 +107,8 @@ def bad_ticks(trades: DataFrame, band: tuple[float, float] = PRICE_BAND, min_tra
     return (
         trades.withColumn("hour_start", interval_start("timestamp", "1 hour"))
         .join(medians, ["ticker", "hour_start"])
-        .select("seq", "ticker", "timestamp", "price", "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))
+        .select("seq", "ticker", "timestamp", "price", "median_price")
+        .withColumn("ratio", F.col("price") / F.col("median_price"))
         .where(is_outside(F.col("ratio"), band))
     )
 
@@ -118,7 +121,8 @@ def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int =
     that join for an instant with very many trades.
     """
     sums, keys = TrailingSums(span, ["volume", "turnover"]), ["ticker", "timestamp"]
-    rows = trades.select("seq", *keys, "price", F.col("size").alias("volume"), (F.col("price") * F.col("size")).alias("turnover"))
+    price, size = F.col("price"), F.col("size")
+    rows = trades.select("seq", *keys, price, size.alias("volume"), (price * size).alias("turnover"))
     cells = Scratch(trades.sparkSession).materialize(sums.cells(rows))
     if cells.where(F.col("rows") > max_per_cell).isEmpty():
         spans = sums.apply(rows, cells)
@@ -128,5 +132,5 @@ def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int =
         spans = salted.drop(*sums.amounts).join(sums.apply(instants, cells), [*keys, "salt"])
     vwap = F.col("turnover") / F.col("volume")
     return spans.select(
-        "seq", *keys, F.col("volume").alias("span_volume"), vwap.alias("vwap"), (F.col("price") / vwap).alias("price_ratio")
+        "seq", *keys, F.col("volume").alias("span_volume"), vwap.alias("vwap"), (price / vwap).alias("price_ratio")
     )

@@ -105,13 +105,13 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
     # One microsecond earlier, a trade on a whole second belongs to the second that it ends.
     earlier = trades.withColumn("timestamp", shifted("timestamp", -1))
     second = interval_start("at", "1 second")
-    cut_seconds = moments.where(F.col("at") != second).select("ticker", second.alias("second"), F.lit(True).alias("cut"))
+    cut_seconds = moments.where(F.col("at") != second).select("ticker", second.alias("second")).distinct()
     whole_seconds = cut_seconds.isEmpty()
     if whole_seconds:
         earlier = earlier.withColumn("cut", F.lit(False))
     else:
         earlier = earlier.withColumn("second", interval_start("timestamp", "1 second"))
-        earlier = earlier.join(cut_seconds.distinct(), ["ticker", "second"], "left")
+        earlier = earlier.join(cut_seconds.withColumn("cut", F.lit(True)), ["ticker", "second"], "left")
 
     instants = earlier.withColumn("instant", F.when(F.col("cut"), shifted("timestamp", 1)))
     steps = time_bars(instants, "1 second", by=["instant"]).select(
@@ -128,5 +128,6 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
     return (
         with_preceding(timeline, ["ticker"], ["at", "asked"], last=(F.max, traded), before=(F.sum, F.col("volume")))
         .where("asked")
-        .select(*moments.columns, F.col("last.close").alias("last_price"), F.coalesce("before", F.lit(0)).alias("volume_to_date"))
+        .withColumns({"last_price": F.col("last.close"), "volume_to_date": F.coalesce("before", F.lit(0))})
+        .select(*moments.columns, "last_price", "volume_to_date")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import interval_start, utc_day
-from tickloom.functions.columns import is_finite_positive
+from tickloom.functions.columns import is_finite_positive, sum_where
 from tickloom.operators.records import is_ok
 
 BATCH_SLOT = "10 seconds"
+CANDIDATE_SLOTS = (1, 5, 10, 30, 60, 600)
 
 
 class Rule(Protocol):
@@ -160,13 +162,36 @@ def reconciliation(decoded: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sl
         F.sum("rows").alias("records"),
         F.sum("undecodable").alias("undecodable"),
         F.sum(F.col("rows") - F.col("undecodable") - checked).alias("dropped"),
-        F.sum(F.when(passed, checked).otherwise(0)).alias("accepted"),
-        F.sum(F.when(~passed, checked).otherwise(0)).alias("dead_lettered"),
-        F.sum(F.when(~passed, checked - F.col("offenders")).otherwise(0)).alias("sound_diverted"),
+        sum_where(passed, checked).alias("accepted"),
+        sum_where(~passed, checked).alias("dead_lettered"),
+        sum_where(~passed, checked - F.col("offenders")).alias("sound_diverted"),
         F.count_if(~passed).alias("failed_batches"),
     )
 
 
+def slot_loss(
+    trades: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, slots_seconds: Sequence[int] = CANDIDATE_SLOTS
+) -> DataFrame:
+    """Per candidate length of an audit batch, the batches that would fail and the sound trades in them."""
+    finest = audit(with_batch_start(trades, f"{math.gcd(*slots_seconds)} seconds"), rules, ["batch_start"])
+    second, slot = F.unix_seconds("batch_start"), F.col("slot_seconds")
+    checked, offenders = F.col("checked"), F.col("offenders")
+    return (
+        finest.where(checked > 0)
+        .withColumn("slot_seconds", F.explode(F.lit(list(slots_seconds))))
+        .groupBy(slot, second - F.pmod(second, slot))
+        .agg(F.sum(checked).alias("checked"), F.sum(offenders).alias("offenders"))
+        .groupBy(slot)
+        .agg(
+            F.count("*").alias("batches"),
+            F.count_if(offenders > 0).alias("failed_batches"),
+            F.sum(checked).alias("trades"),
+            sum_where(offenders > 0, checked).alias("dead_lettered"),
+            sum_where(offenders > 0, checked - offenders).alias("sound_diverted"),
+        )
+    )
+
+
 def filter_report(ticks: DataFrame) -> DataFrame:
     """Per arrival day and venue, what the sanity filter keeps and why it drops the rest."""
     outcome = (
@@ -186,10 +211,7 @@ def filter_report(ticks: DataFrame) -> DataFrame:
 
 def triage(dead_letters: DataFrame, price_rule: Rule = PRICE_RANGE, ticker_rule: Rule = TICKER_ALLOWED) -> DataFrame:
     """Explain each dead-lettered batch: rules broken, the ticker most to blame, replayed rows."""
-
-    def copies_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    copies = F.col("copies")
     per_ticker = (
         dead_letters.groupBy("processed_at", *schemas.TRADE_FIELDS)
         .agg(F.count("*").alias("copies"))
@@ -197,9 +219,9 @@ def triage(dead_letters: DataFrame, price_rule: Rule = PRICE_RANGE, ticker_rule:
         .agg(
             F.sum("copies").alias("trades"),
             F.count("*").alias("distinct_trades"),
-            copies_where(price_rule.violated()).alias("price_violations"),
-            copies_where(ticker_rule.violated()).alias("ticker_violations"),
-            copies_where(breaks_any([price_rule, ticker_rule])).alias("offenders"),
+            sum_where(price_rule.violated(), copies).alias("price_violations"),
+            sum_where(ticker_rule.violated(), copies).alias("ticker_violations"),
+            sum_where(breaks_any([price_rule, ticker_rule]), copies).alias("offenders"),
         )
     )
     offenders = F.col("offenders")

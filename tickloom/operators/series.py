@@ -63,11 +63,11 @@ def with_history(bars: DataFrame, count: int) -> DataFrame:
     def last(values: Column) -> Column:
         return F.slice(values, -F.least(F.size(values), F.lit(count)), count)
 
-    fields = ["bar_start", *(name for name in bars.columns if name not in ("ticker", "block", "bar_start"))]
+    fields = [name for name in bars.columns if name not in ("ticker", "block", "bar_start")]
     earlier_blocks = Window.partitionBy("ticker").orderBy("block").rowsBetween(-count, -1)
     history = (
         bars.groupBy("ticker", "block")
-        .agg(last(F.sort_array(F.collect_list(F.struct(*fields)))).alias("tail"))
+        .agg(last(in_time_order(*fields)).alias("tail"))
         .withColumn("past", F.flatten(F.collect_list("tail").over(earlier_blocks)))
         .where(F.size("past") > 0)
         .select("ticker", "block", F.inline(last(F.col("past"))))
@@ -75,6 +75,11 @@ def with_history(bars: DataFrame, count: int) -> DataFrame:
     return _joined_past(bars, history)
 
 
+def in_time_order(*fields: Column | str) -> Column:
+    """An aggregate that lists a block's bars, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("bar_start", *fields)))
+
+
 def bar_order() -> WindowSpec:
     """A ticker's bars within one block, oldest first."""
     return Window.partitionBy("ticker", "block").orderBy("bar_start")
@@ -101,7 +106,7 @@ def smooth(bars: DataFrame, from_zero: bool = False, **averages: tuple[str, floa
     ``(1 - alpha) ** n`` plus a weighted running sum. Take blocks from ``smoothing_block``.
     """
     sources = sorted({column for column, _ in averages.values()})
-    blocks = bars.groupBy("ticker", "block").agg(F.sort_array(F.collect_list(F.struct("bar_start", *sources))).alias("run"))
+    blocks = bars.groupBy("ticker", "block").agg(in_time_order(*sources).alias("run"))
     run, block_order = F.col("run"), Window.partitionBy("ticker").orderBy("block")
     entering = {}
     for name, (column, alpha) in averages.items():

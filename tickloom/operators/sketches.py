@@ -79,7 +79,8 @@ def frequent_sizes(trades: DataFrame, share: float = 0.001) -> DataFrame:
     tracked, most = round(32 / share), round(2 / share)
     # Sketches are merged in two steps, so that no task receives one from every input split.
     partial = (
-        trades.select(F.concat_ws(":", "size", "ticker").alias("pair"), F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger"))
+        trades.withColumn("pair", F.concat_ws(":", "size", "ticker"))
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
         .groupBy("merger")
         .agg(F.count("*").alias("trades"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"))
     )

@@ -40,9 +40,9 @@ class TrailingSums:
         period = ["ticker", floor_div(F.col("at"), self._span)]
         from_other_cells = (
             self._events(cells.select("ticker", "timestamp", *self.amounts))
-            .select("ticker", "cell", "enters", *(self._sum(name, period, -1).alias(f"{name}_in") for name in self.amounts))
+            .withColumns({f"{name}_in": self._sum(name, period, -1) for name in self.amounts})
             .where("enters")
-            .drop("enters")
+            .select("ticker", "cell", *(f"{name}_in" for name in self.amounts))
         )
         # These have no time, so they sort before the first row of their cell and count as entered.
         return (

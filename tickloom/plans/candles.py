@@ -42,7 +42,8 @@ def candle_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANDLE_TABLE_MERGE_SQL = f"""
 WITH fresh AS ({SLIDING_CANDLES_SQL}), stored AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(window_start)) AS window_start, make_timestamp(epoch_us(window_end)) AS window_end)
+    SELECT * REPLACE (make_timestamp(epoch_us(window_start)) AS window_start,
+        make_timestamp(epoch_us(window_end)) AS window_end)
     FROM stored_candles
 )
 SELECT *, 'kept' AS action FROM stored ANTI JOIN fresh USING (window_start, window_end, ticker)
@@ -59,21 +60,26 @@ def candle_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STORED = """stored AS (
-    SELECT epoch_us(window_start) AS start_us, epoch_us(window_end) AS end_us, ticker, "open", high, low, "close", volume,
+    SELECT epoch_us(window_start) AS start_us, epoch_us(window_end) AS end_us, ticker, "open", high, low, "close",
+        volume,
         ticker IS NOT NULL AND list_count(["open", high, low, "close", volume]) = 5 AS complete
     FROM stored_candles
 )"""
 
 CANDLE_TABLE_AUDIT_SQL = f"""
 WITH {_STORED}, judged AS (
-    SELECT *, list_bool_or(list_transform(["open", high, low, "close"], lambda p: NOT isfinite(p) OR p <= 0)) AS unpriced,
-        count(DISTINCT (end_us, "open", high, low, "close", volume)) OVER (PARTITION BY ticker, start_us, complete) AS versions
+    SELECT *, list_bool_or(list_transform(["open", high, low, "close"], lambda p: NOT isfinite(p) OR p <= 0))
+        AS unpriced,
+        count(DISTINCT (end_us, "open", high, low, "close", volume))
+            OVER (PARTITION BY ticker, start_us, complete) AS versions
     FROM stored
 )
 SELECT {sql.day_of("start_us")} AS day, count(*) AS candles, count(*) FILTER (NOT complete) AS with_null,
-    count(*) FILTER (complete AND (start_us % {10 * sql.SECOND} <> 0 OR end_us <> start_us + {sql.MINUTE})) AS bad_window,
+    count(*) FILTER (complete
+        AND (start_us % {10 * sql.SECOND} <> 0 OR end_us <> start_us + {sql.MINUTE})) AS bad_window,
     count(*) FILTER (complete AND unpriced) AS bad_price,
-    count(*) FILTER (complete AND NOT unpriced AND NOT ("open" BETWEEN low AND high AND "close" BETWEEN low AND high)) AS bad_range,
+    count(*) FILTER (complete AND NOT unpriced
+        AND NOT ("open" BETWEEN low AND high AND "close" BETWEEN low AND high)) AS bad_range,
     count(*) FILTER (complete AND volume < 0) AS bad_volume,
     count(*) FILTER (complete) - count(DISTINCT (ticker, start_us)) FILTER (complete) AS extra_copies,
     count(DISTINCT (ticker, start_us)) FILTER (complete AND versions > 1) AS conflicts
@@ -93,7 +99,8 @@ WITH {_STORED}, counted AS (
         PARTITION BY ticker, start_us ORDER BY volume DESC, high DESC, low DESC, "open" DESC, "close" DESC) = 1
 )
 SELECT resolution, ticker, make_timestamp({sql.floor_to("start_us", "width")}) AS bar_start,
-    first("open" ORDER BY start_us) AS "open", max(high) AS high, min(low) AS low, last("close" ORDER BY start_us) AS "close",
+    first("open" ORDER BY start_us) AS "open", max(high) AS high, min(low) AS low,
+    last("close" ORDER BY start_us) AS "close",
     CAST(sum(volume) AS BIGINT) AS volume, count(*) AS minutes
 FROM (SELECT *, unnest(['1h', '1d']) AS resolution, unnest([{sql.HOUR}, {sql.DAY}]) AS width FROM counted)
 GROUP BY ALL
@@ -145,7 +152,8 @@ WITH {sql.bars(5 * sql.MINUTE)}, grid AS (
     SELECT bars.*, slot_us, slot_us <> bar_us AS filled
     FROM grid ASOF JOIN bars ON grid.ticker = bars.ticker AND slot_us >= bar_us
 )
-SELECT ticker, make_timestamp(slot_us) AS bar_start, if(filled, "close", "open") AS "open", if(filled, "close", high) AS high,
+SELECT ticker, make_timestamp(slot_us) AS bar_start, if(filled, "close", "open") AS "open",
+    if(filled, "close", high) AS high,
     if(filled, "close", low) AS low, "close", if(filled, 0, volume) AS volume, filled
 FROM matched
 """
@@ -163,8 +171,10 @@ WITH {sql.DECODED}, raw AS (
 ), clean AS (
     SELECT ticker, start_us, {sql.ohlcv(sql.LOG_ORDER)} FROM {sql.in_windows("decoded")} WHERE {sql.SANE} GROUP BY ALL
 )
-SELECT ticker, {sql.day_of("start_us")} AS day, count(*) AS raw_candles, count(*) FILTER (clean.volume IS NULL) AS vanished,
-    count(*) FILTER (raw.open <> clean.open OR raw.high <> clean.high OR raw.low <> clean.low OR raw.close <> clean.close)
+SELECT ticker, {sql.day_of("start_us")} AS day, count(*) AS raw_candles,
+    count(*) FILTER (clean.volume IS NULL) AS vanished,
+    count(*) FILTER (raw.open <> clean.open OR raw.high <> clean.high OR raw.low <> clean.low
+        OR raw.close <> clean.close)
         AS price_changed,
     count(*) FILTER (raw.volume <> clean.volume) AS volume_changed
 FROM raw LEFT JOIN clean USING (ticker, start_us) GROUP BY ALL
@@ -178,7 +188,8 @@ def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLUME_BARS_SQL = f"""
 WITH {sql.USABLE}, numbered AS (
-    SELECT *, CAST((sum(size) OVER (PARTITION BY ticker ORDER BY us, seq) - size) // 1000 AS BIGINT) AS bar_no FROM usable
+    SELECT *, CAST((sum(size) OVER (PARTITION BY ticker ORDER BY us, seq) - size) // 1000 AS BIGINT) AS bar_no
+    FROM usable
 )
 SELECT ticker, bar_no, make_timestamp(min(us)) AS first_at, make_timestamp(max(us)) AS last_at, {sql.ohlcv()},
     count(*) AS trades

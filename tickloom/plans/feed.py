@@ -19,7 +19,8 @@ from tickloom.streaming.runner import AVAILABLE_NOW
 
 def feed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed message as a trade, or the reason why it cannot be used."""
-    return feed.normalize(datasets.read(spark, data_dir, "feed_messages")).select("msg_id", "status", *schemas.TRADE_FIELDS)
+    messages = datasets.read(spark, data_dir, "feed_messages")
+    return feed.normalize(messages).select("msg_id", "status", *schemas.TRADE_FIELDS)
 
 
 FEED_NORMALIZE_SQL = f"""
@@ -35,8 +36,10 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     topic = FolderTopic(spark, warehouse.path("topics", "trades"))
     messages = datasets.read_stream(spark, data_dir, "feed_messages")
-    start_feed(messages, topic, warehouse.rejected_messages, warehouse.checkpoint("feed"), trigger=AVAILABLE_NOW).awaitTermination()
-    return records.decode_trades(topic.read(), strict=True).select(*schemas.TRADE_FIELDS, F.hex("value").alias("value_hex"))
+    checkpoint = warehouse.checkpoint("feed")
+    start_feed(messages, topic, warehouse.rejected_messages, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    published = records.decode_trades(topic.read(), strict=True)
+    return published.select(*schemas.TRADE_FIELDS, F.hex("value").alias("value_hex"))
 
 
 FEED_TO_TOPIC_SQL = f"""
@@ -101,7 +104,8 @@ def feed_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_TRUNCATION_LOSS_SQL = f"""
 WITH {sql.MESSAGES}
 SELECT ticker, {sql.day_of("us")} AS day, count(*) AS trades, count(*) FILTER (good.quantity < 1) AS zeroed,
-    sum(good.quantity) AS quantity, CAST(sum(size) AS BIGINT) AS kept_size, sum(size) / sum(good.quantity) AS kept_share,
+    sum(good.quantity) AS quantity, CAST(sum(size) AS BIGINT) AS kept_size,
+    sum(size) / sum(good.quantity) AS kept_share,
     sum(if(good.quantity < 1, price * good.quantity, 0)) AS zeroed_turnover
 FROM good WHERE price > 0 AND good.quantity > 0 GROUP BY ALL
 """

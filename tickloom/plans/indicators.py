@@ -20,7 +20,8 @@ MOVING_BANDS_SQL = f"""
 WITH {sql.bars(sql.MINUTE)}
 SELECT ticker, make_timestamp(bar_us) AS bar_start, "close",
     CASE WHEN count(*) OVER recent = 20 THEN avg("close") OVER recent END AS average,
-    average + 2 * stddev_pop("close") OVER recent AS upper_band, average - 2 * stddev_pop("close") OVER recent AS lower_band
+    average + 2 * stddev_pop("close") OVER recent AS upper_band,
+    average - 2 * stddev_pop("close") OVER recent AS lower_band
 FROM bars WINDOW recent AS ({_IN_ORDER} ROWS 19 PRECEDING)
 """
 
@@ -46,7 +47,8 @@ WITH {sql.bars(5 * sql.MINUTE)}, moves AS (
         ln("close" / lag("close") OVER (PARTITION BY ticker, {sql.day_of("bar_us")} ORDER BY bar_us)) AS change
     FROM bars
 )
-SELECT ticker, day, count(change) AS return_count, sqrt(sum(change * change)) AS volatility, max(abs(change)) AS largest_move
+SELECT ticker, day, count(change) AS return_count, sqrt(sum(change * change)) AS volatility,
+    max(abs(change)) AS largest_move
 FROM moves GROUP BY ALL
 """
 
@@ -58,7 +60,8 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAX_DRAWDOWN_SQL = f"""
 WITH {sql.bars(sql.MINUTE)}, peaks AS (SELECT *, max("close") OVER ({_IN_ORDER}) AS peak FROM bars), troughs AS (
-    SELECT ticker, peak, 1 - "close" / peak AS drawdown, CASE WHEN "close" < peak THEN bar_us END AS trough_us FROM peaks
+    SELECT ticker, peak, 1 - "close" / peak AS drawdown, CASE WHEN "close" < peak THEN bar_us END AS trough_us
+    FROM peaks
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "close" / peak, bar_us) = 1
 )
 SELECT ticker, drawdown, make_timestamp(min(bar_us) FILTER ("close" = peak AND trough_us IS NOT NULL)) AS peak_at,
@@ -81,7 +84,8 @@ WITH {sql.bars(sql.HOUR)}, series AS (
     SELECT *, list_avg(closes[n - fast + 1:n]) > 1.000000001 * list_avg(closes[n - slow + 1:n]) AS signals
     FROM (SELECT *, unnest(range(slow, length(closes))) AS n FROM series)
 ), marked AS (
-    SELECT *, signals AND NOT lag(signals, 1, false) OVER (PARTITION BY ticker, fast, slow ORDER BY n) AS enters FROM steps
+    SELECT *, signals AND NOT lag(signals, 1, false) OVER (PARTITION BY ticker, fast, slow ORDER BY n) AS enters
+    FROM steps
 )
 SELECT ticker, fast, slow, count(*) FILTER (signals) AS bars_held, count(*) FILTER (enters) AS entries,
     product(if(signals, closes[n + 1] / closes[n], 1)) AS growth, any_value(closes[-1] / closes[slow]) AS hold_growth

@@ -57,7 +57,9 @@ def gated_ingest_restart(spark: SparkSession, data_dir: str, crash_at: datetime
     warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, crash_at)
     tables, checkpoint = IngestTables.of(warehouse), warehouse.checkpoint("ingest")
     doomed = replace(
-        tables, trades=drills.crashing_after_write(tables.trades), dead_letters=drills.crashing_after_write(tables.dead_letters)
+        tables,
+        trades=drills.crashing_after_write(tables.trades),
+        dead_letters=drills.crashing_after_write(tables.dead_letters),
     )
     replay.release(0)
     drills.await_crash(start_ingest(replay.stream(), doomed, checkpoint, trigger=AVAILABLE_NOW))
@@ -110,6 +112,24 @@ FROM fates GROUP BY ALL
 """
 
 
+def audit_slot_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound trades that each candidate length of an audit batch would send to the dead letters."""
+    return quality.slot_loss(records.trades_in(datasets.read(spark, data_dir, "trade_records")))
+
+
+AUDIT_SLOT_LOSS_SQL = f"""
+WITH {sql.DECODED}, batches AS (
+    SELECT slot_seconds, count(*) AS size, count(*) FILTER ({sql.BAD_PRICE} OR {sql.BAD_TICKER}) AS offenders
+    FROM (SELECT *, unnest([1, 5, 10, 30, 60, 600]) AS slot_seconds FROM decoded WHERE {sql.SANE})
+    GROUP BY slot_seconds, {sql.floor_to("appended_us", f"(slot_seconds * {sql.SECOND})")}
+)
+SELECT slot_seconds, count(*) AS batches, count(*) FILTER (offenders > 0) AS failed_batches,
+    CAST(sum(size) AS BIGINT) AS trades, CAST(sum(if(offenders > 0, size, 0)) AS BIGINT) AS dead_lettered,
+    CAST(sum(if(offenders > 0, size - offenders, 0)) AS BIGINT) AS sound_diverted
+FROM batches GROUP BY ALL
+"""
+
+
 def sanity_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sanity filter drops without a trace, by day, venue and reason."""
     return quality.filter_report(datasets.read(spark, data_dir, "trade_ticks"))
@@ -146,7 +166,8 @@ ROW_LEVEL_QUARANTINE_SQL = f"""
 SELECT seq, if(reasons IS NULL, 'accepted', 'quarantine') AS destination, reasons, ticker, price
 FROM (
     SELECT *, nullif(concat_ws(',', CASE WHEN {sql.BAD_PRICE} THEN 'price_range' END,
-        CASE WHEN ticker NOT IN (SELECT ticker FROM instruments WHERE is_active) THEN 'ticker_allowed' END), '') AS reasons
+        CASE WHEN ticker NOT IN (SELECT ticker FROM instruments WHERE is_active) THEN 'ticker_allowed' END
+    ), '') AS reasons
     FROM trade_ticks WHERE {sql.SANE}
 )
 """
@@ -184,7 +205,8 @@ def trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRADE_DEDUP_SQL = f"""
 WITH {sql.TICKS}
-SELECT seq, make_timestamp(us) AS "timestamp", ticker, price, size, exchange, make_timestamp(received_us) AS received_at,
+SELECT seq, make_timestamp(us) AS "timestamp", ticker, price, size, exchange,
+    make_timestamp(received_us) AS received_at,
     count(*) OVER same AS copies
 FROM ticks WINDOW same AS (PARTITION BY us, ticker, price, size, exchange)
 QUALIFY row_number() OVER (same ORDER BY received_us, seq) = 1
@@ -198,7 +220,8 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEAD_LETTER_TRIAGE_SQL = f"""
 WITH blamed AS (
-    SELECT processed_at, ticker FROM dead_letters WHERE {sql.BAD_PRICE} OR {sql.BAD_TICKER} GROUP BY processed_at, ticker
+    SELECT processed_at, ticker FROM dead_letters WHERE {sql.BAD_PRICE} OR {sql.BAD_TICKER}
+    GROUP BY processed_at, ticker
     QUALIFY row_number() OVER (PARTITION BY processed_at ORDER BY count(*) DESC, ticker) = 1
 )
 SELECT make_timestamp(epoch_us(letters.processed_at)) AS processed_at, count(*) AS trades,
@@ -223,15 +246,18 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEAD_LETTER_REPLAY_SQL = f"""
 WITH {sql.TICKS}, repaired AS (
-    SELECT epoch_us("timestamp") AS us, translate(regexp_replace(ticker, '[ /-]', '', 'g'), {sql.ASCII_CASES}) AS ticker,
+    SELECT epoch_us("timestamp") AS us,
+        translate(regexp_replace(ticker, '[ /-]', '', 'g'), {sql.ASCII_CASES}) AS ticker,
         price, size, exchange, count(*) AS copies
     FROM dead_letters GROUP BY 1, 2, 3, 4, 5
 )
 SELECT make_timestamp(us) AS "timestamp", ticker, price, size, exchange, copies,
-    CASE WHEN size <= 0 OR {sql.BAD_PRICE} OR ticker NOT IN (SELECT ticker FROM instruments WHERE is_active) THEN 'rejected'
+    CASE WHEN size <= 0 OR {sql.BAD_PRICE} OR ticker NOT IN (SELECT ticker FROM instruments WHERE is_active)
+        THEN 'rejected'
         WHEN EXISTS (
             SELECT 1 FROM ticks t
-            WHERE t.us = r.us AND t.ticker = r.ticker AND t.price = r.price AND t.size = r.size AND t.exchange = r.exchange
+            WHERE t.us = r.us AND t.ticker = r.ticker AND t.price = r.price AND t.size = r.size
+                AND t.exchange = r.exchange
         ) THEN 'present' ELSE 'inserted' END AS outcome
 FROM repaired r
 """
@@ -240,13 +266,15 @@ FROM repaired r
 def _ingested(spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables, topic_records = IngestTables.of(warehouse), datasets.read_stream(spark, data_dir, "trade_records")
-    start_ingest(topic_records, tables, warehouse.checkpoint("ingest"), rules=rules, trigger=AVAILABLE_NOW).awaitTermination()
+    checkpoint = warehouse.checkpoint("ingest")
+    start_ingest(topic_records, tables, checkpoint, rules=rules, trigger=AVAILABLE_NOW).awaitTermination()
     return _both_tables(tables)
 
 
 def _both_tables(tables: IngestTables) -> DataFrame:
     accepted, diverted = (
-        table.read().select(F.lit(table.short_name).alias("destination"), "*") for table in (tables.trades, tables.dead_letters)
+        table.read().select(F.lit(table.short_name).alias("destination"), "*")
+        for table in (tables.trades, tables.dead_letters)
     )
     return accepted.unionByName(diverted)
 

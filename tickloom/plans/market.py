@@ -36,7 +36,8 @@ WITH {sql.bars(sql.DAY)}, moves AS (
     FROM bars WHERE "close" <> "open" AND ticker IN (SELECT ticker FROM instruments WHERE is_active)
 )
 SELECT {sql.day_of("bar_us")} AS day, side,
-    CAST(row_number() OVER (PARTITION BY bar_us, side ORDER BY if(side = 'gainer', -ratio, ratio), ticker) AS INT) AS place,
+    CAST(row_number() OVER (PARTITION BY bar_us, side ORDER BY if(side = 'gainer', -ratio, ratio), ticker) AS INT)
+        AS place,
     ticker, "open", "close", ratio, volume
 FROM moves QUALIFY place <= 5
 """
@@ -92,7 +93,9 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.correlations(usable_ticks(spark, data_dir), datasets.read(spark, data_dir, "instruments"))
 
 
-_PAIRS = f"""{sql.HOURLY_RETURNS}, listed AS (SELECT * FROM hourly_returns SEMI JOIN instruments USING (ticker)), pairs AS (
+_PAIRS = f"""{sql.HOURLY_RETURNS}, listed AS (
+    SELECT * FROM hourly_returns SEMI JOIN instruments USING (ticker)
+), pairs AS (
     SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS hours,
         CASE WHEN min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return)
             THEN corr(a.log_return, b.log_return) END AS correlation
@@ -124,7 +127,8 @@ FROM reached GROUP BY ticker
 
 def news_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines, sources and sentiment per instrument and day."""
-    return news.daily_sentiment(datasets.read(spark, data_dir, "news_headlines"), datasets.read(spark, data_dir, "instruments"))
+    headlines, instruments = (datasets.read(spark, data_dir, name) for name in ("news_headlines", "instruments"))
+    return news.daily_sentiment(headlines, instruments)
 
 
 NEWS_TICKER_SENTIMENT_SQL = f"""
@@ -147,9 +151,11 @@ WITH {sql.USABLE}, {sql.MENTIONS}, instants AS (
 ), spans AS (
     SELECT news_id, m.ticker, sentiment_score, created_us, last(price ORDER BY us, seq) AS price_after,
         CAST(coalesce(sum(size), 0) AS BIGINT) AS volume_after
-    FROM mentions m LEFT JOIN usable t ON t.ticker = m.ticker AND us > created_us AND us <= created_us + {15 * sql.MINUTE}
+    FROM mentions m LEFT JOIN usable t
+        ON t.ticker = m.ticker AND us > created_us AND us <= created_us + {15 * sql.MINUTE}
     GROUP BY ALL
 )
-SELECT news_id, spans.ticker, sentiment_score, price AS price_before, price_after, volume_after, price_after / price AS ratio
+SELECT news_id, spans.ticker, sentiment_score, price AS price_before, price_after, volume_after,
+    price_after / price AS ratio
 FROM spans ASOF LEFT JOIN instants ON spans.ticker = instants.ticker AND created_us >= us
 """

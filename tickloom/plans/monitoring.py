@@ -19,11 +19,13 @@ def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 WATERMARK_DELAY_LOSS_SQL = f"""
 WITH {sql.TICKS}, arrivals AS (
     SELECT us, max(us) OVER (
-        ORDER BY {sql.floor_to("received_us", 10 * sql.SECOND)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+        ORDER BY {sql.floor_to("received_us", 10 * sql.SECOND)}
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
     FROM ticks WHERE us IS NOT NULL
 ), losses AS (
     SELECT delay_seconds, us, length(list_filter(range(1, 7), lambda ahead:
-        {sql.floor_to("us", 10 * sql.SECOND)} + ahead * {10 * sql.SECOND} <= seen - CAST(delay_seconds AS BIGINT) * {sql.SECOND})) AS missed
+        {sql.floor_to("us", 10 * sql.SECOND)} + ahead * {10 * sql.SECOND}
+            <= seen - CAST(delay_seconds AS BIGINT) * {sql.SECOND})) AS missed
     FROM (SELECT unnest([0, 10, 30, 120, 600, 3600]) AS delay_seconds) LEFT JOIN arrivals ON true
 )
 SELECT delay_seconds, count(us) AS trades, count(*) FILTER (missed = 6) AS fully_lost,

@@ -115,7 +115,8 @@ def _read_long(rows: str, name: str) -> str:
             CASE WHEN zigzag < 18446744073709551616 THEN substr(rest, length(digits) + 1) END AS rest
         FROM (
             SELECT *, list_sum(list_transform(range(length(digits) // 2),
-                lambda i: CAST(CAST('0x' || substr(digits, 2 * i + 1, 2) AS INT) & 127 AS HUGEINT) << (7 * i))) AS zigzag
+                lambda i: CAST(CAST('0x' || substr(digits, 2 * i + 1, 2) AS INT) & 127 AS HUGEINT) << (7 * i)))
+                    AS zigzag
             FROM (SELECT *, regexp_extract(rest, '^([89A-F].){{0,9}}[0-7].') AS digits FROM {rows})
         ))"""
 
@@ -187,5 +188,12 @@ def float_hex(number: str, sql_type: str) -> str:
 
 
 TRADE_HEX = " || ".join(
-    ["'0000000107'", text_hex("ticker"), float_hex("price", "DOUBLE"), long_hex("size"), text_hex("exchange"), long_hex("us")]
+    [
+        "'0000000107'",
+        text_hex("ticker"),
+        float_hex("price", "DOUBLE"),
+        long_hex("size"),
+        text_hex("exchange"),
+        long_hex("us"),
+    ]
 )

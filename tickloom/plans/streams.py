@@ -34,7 +34,8 @@ def _final_candles_sql(delivery: str) -> str:
     return f"""
 WITH {sql.DECODED}, delivered AS (SELECT *, {delivery} AS delivery FROM decoded), marks AS (
     SELECT delivery,
-        max(max(us)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {2 * sql.MINUTE} AS mark
+        max(max(us)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - {2 * sql.MINUTE} AS mark
     FROM delivered GROUP BY delivery
 )
 SELECT {sql.WINDOW_BOUNDS}, ticker, {sql.ohlcv(sql.LOG_ORDER)}
@@ -88,7 +89,8 @@ def stream_candle_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CANDLE_CASCADE_SQL = f"""
 WITH {sql.bars(sql.HOUR)}, per_minute AS (
-    SELECT ticker, {sql.floor_to("us", sql.HOUR)} AS bar_us, {sql.floor_to("us", sql.MINUTE)}, sum(size) AS minute_volume
+    SELECT ticker, {sql.floor_to("us", sql.HOUR)} AS bar_us, {sql.floor_to("us", sql.MINUTE)},
+        sum(size) AS minute_volume
     FROM usable GROUP BY ALL
 )
 SELECT ticker, make_timestamp(bar_us) AS bar_start, "open", high, low, "close", volume,
@@ -115,7 +117,8 @@ def stream_news_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_NEWS_CANDLES_SQL = f"""
 WITH {sql.bars(sql.HOUR)}, {sql.MENTIONS}
-SELECT bars.ticker, make_timestamp(bar_us) AS hour_start, "open", "close", volume, count(*) AS headlines, avg(score) AS mean_score
+SELECT bars.ticker, make_timestamp(bar_us) AS hour_start, "open", "close", volume, count(*) AS headlines,
+    avg(score) AS mean_score
 FROM bars JOIN mentions ON bars.ticker = mentions.ticker AND bar_us = {sql.floor_to("created_us", sql.HOUR)}
 WHERE bar_us + {sql.HOUR + 2 * sql.MINUTE}
     <= least((SELECT max(us) FROM usable), (SELECT max(epoch_us(created_at)) FROM news_headlines))
@@ -184,7 +187,9 @@ HAVING max(us) + {5 * sql.MINUTE} <= (SELECT {sql.floor_to("max(us)", 1000)} FRO
 """
 
 
-def _run(start_job: Callable[..., StreamingQuery], stream: DataFrame, table: Table, deliveries: Iterable = (0,)) -> DataFrame:
+def _run(
+    start_job: Callable[..., StreamingQuery], stream: DataFrame, table: Table, deliveries: Iterable = (0,)
+) -> DataFrame:
     """Run a job to its end after each delivery, always from the same checkpoint."""
     checkpoint = Scratch(table.spark, "checkpoint").path()
     table.create()

@@ -73,7 +73,9 @@ def trades_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, Scratch(spark, "topic").path())
     ticks = datasets.read(spark, data_dir, "trade_ticks")
     unfit = publish_table(ticks, topic, schemas.TRADE_AVRO, schemas.TRADE_SCHEMA_ID, "seq")
-    published = topic.read().select(F.col("log_offset").alias("seq"), F.lit(True).alias("published"), F.hex("value").alias("value_hex"))
+    published = topic.read().select(
+        F.col("log_offset").alias("seq"), F.lit(True).alias("published"), F.hex("value").alias("value_hex")
+    )
     return published.unionByName(unfit.select("seq", F.lit(False).alias("published")), allowMissingColumns=True)
 
 

@@ -195,11 +195,11 @@ def missing_rows(rows: DataFrame, stored: DataFrame, compare: Sequence[str]) ->
     Like ``exceptAll``, except that copies are restored in chunks, so a row that is repeated
     billions of times does not come out of a single task.
     """
-    others = [name for name in rows.columns if name not in compare]
+    others = [F.max(name).alias(name) for name in rows.columns if name not in compare]
     signed = rows.withColumn("_copies", F.lit(1)).unionByName(
         stored.select(*compare, F.lit(-1).alias("_copies")), allowMissingColumns=True
     )
-    owed = signed.groupBy(*compare).agg(F.sum("_copies").alias("_copies"), *(F.max(name).alias(name) for name in others))
+    owed = signed.groupBy(*compare).agg(F.sum("_copies").alias("_copies"), *others)
     chunks = owed.where("_copies > 0").withColumn(
         "_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_ROW)))
     )

@@ -39,11 +39,10 @@ def start_candles(
         .withColumn("window", F.window("timestamp", window, slide))
     )
     # All parts of a window leave the state in the same micro-batch and are merged on the way out.
-    parts = TradeOrder(window, schemas.LOG_POSITION).parts(windowed, ["window", "ticker"], "window.start").drop("turnover")
+    parts = TradeOrder(window, schemas.LOG_POSITION).parts(windowed, ["window", "ticker"], "window.start")
+    final = with_window_bounds(parts.drop("turnover"))
     table.create()
-    return runner.start(
-        with_window_bounds(parts), lambda batch: batch.append(table, _whole_candles(batch.rows)), checkpoint, trigger
-    )
+    return runner.start(final, lambda batch: batch.append(table, _whole_candles(batch.rows)), checkpoint, trigger)
 
 
 def start_live_candles(
@@ -67,7 +66,12 @@ def start_live_candles(
 
 
 def start_hourly_candles(
-    ticks: DataFrame, table: Table, checkpoint: str, *, delay: str = runner.LATENESS, trigger: str | None = runner.TRIGGER
+    ticks: DataFrame,
+    table: Table,
+    checkpoint: str,
+    *,
+    delay: str = runner.LATENESS,
+    trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Append final hourly candles, built from final one-minute candles in the same query."""
     minutes = (
@@ -101,7 +105,7 @@ def start_news_candles(
     only when each stream has delivered again. The streams meet in one aggregation rather than a
     join, so the state is one row per ticker and open hour.
     """
-    traded = usable_trades(ticks).withWatermark("timestamp", delay).select("timestamp", "ticker", "seq", "price", "size")
+    traded = usable_trades(ticks).withWatermark("timestamp", delay)
     named = news.mentions(headlines.withWatermark("created_at", delay), instruments).select(
         F.col("created_at").alias("timestamp"), "ticker", "news_id", news.valid_score().alias("score")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.functions.columns import sum_where
 from tickloom.operators import quality, records
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
@@ -96,8 +97,8 @@ def _audit_and_store(batch: runner.MicroBatch, tables: IngestTables, rules: Sequ
     ).persist()
     try:
         totals = verdicts.agg(
-            F.sum(F.when(passed, checked).otherwise(0)).alias("accepted"),
-            F.sum(F.when(~passed, checked).otherwise(0)).alias("diverted"),
+            sum_where(passed, checked).alias("accepted"),
+            sum_where(~passed, checked).alias("diverted"),
             F.count_if(~passed).alias("failed_batches"),
             F.sum("undecodable").alias("undecodable"),
             F.sum(F.col("rows") - F.col("undecodable") - checked).alias("dropped"),
@@ -111,7 +112,8 @@ def _audit_and_store(batch: runner.MicroBatch, tables: IngestTables, rules: Sequ
             batch.append(tables.diverted_batches, verdicts.where(~passed))
         if totals.undecodable:
             batch.append(tables.undecodable, batch.rows.where(~records.is_ok()))
-        logger.log(logging.WARNING if totals.diverted else logging.INFO, "micro-batch %d: %s", batch.id, totals.asDict())
+        level = logging.WARNING if totals.diverted else logging.INFO
+        logger.log(level, "micro-batch %d: %s", batch.id, totals.asDict())
     finally:
         verdicts.unpersist()
 

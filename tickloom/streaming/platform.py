@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,8 @@ from tickloom.streaming.candles import start_candles
 from tickloom.streaming.feed import start_feed
 from tickloom.streaming.ingest import IngestTables, start_ingest
 
+_POLL_SECONDS = 1
+
 
 def run_platform(
     messages: DataFrame,
@@ -30,26 +32,22 @@ def run_platform(
     Each job has its own checkpoint and reads the topic from its beginning. Without a trigger, this
     returns when the available messages have reached the tables; with one, when a job stops.
     """
-    jobs: list[StreamingQuery] = []
+    for_feed, for_ingest, for_candles = map(warehouse.checkpoint, ("feed", "ingest", "candles"))
+    jobs = [start_feed(messages, topic, warehouse.rejected_messages, for_feed, exchange=exchange, trigger=trigger)]
     try:
-        checkpoint = warehouse.checkpoint("feed")
-        jobs.append(start_feed(messages, topic, warehouse.rejected_messages, checkpoint, exchange=exchange, trigger=trigger))
         if not trigger:
             jobs[0].awaitTermination()
-
-        checkpoint = warehouse.checkpoint("ingest")
-        tables = IngestTables.of(warehouse)
-        jobs.append(start_ingest(topic.subscribe(checkpoint, "earliest"), tables, checkpoint, rules=rules, trigger=trigger))
-
-        checkpoint = warehouse.checkpoint("candles")
-        jobs.append(start_candles(topic.subscribe(checkpoint, "earliest"), warehouse.candles, checkpoint, trigger=trigger))
-
-        if trigger:
-            while not any(job.awaitTermination(1) for job in jobs):
-                continue
-        else:
-            for job in jobs:
-                job.awaitTermination()
+        to_audit, to_chart = (topic.subscribe(checkpoint, "earliest") for checkpoint in (for_ingest, for_candles))
+        jobs.append(start_ingest(to_audit, IngestTables.of(warehouse), for_ingest, rules=rules, trigger=trigger))
+        jobs.append(start_candles(to_chart, warehouse.candles, for_candles, trigger=trigger))
+        _await(jobs, any if trigger else all)
     finally:
         for job in jobs:
             job.stop()
+
+
+def _await(jobs: list[StreamingQuery], enough: Callable[[list[bool]], bool]) -> None:
+    """Wait until ``enough`` of the jobs have ended. A job's failure is raised at once."""
+    ended = [False]
+    while not enough(ended):
+        ended = [job.awaitTermination(_POLL_SECONDS) for job in jobs]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources import files
@@ -85,14 +85,15 @@ def merge_into(
     replayed batch stores that again instead of being counted twice.
     """
     table.create()
-    journal = BatchJournal(table, checkpoint)
+    journal = BatchJournal(table.spark, checkpoint)
 
     def merge(batch: MicroBatch) -> None:
         entry = journal.find(batch.id) if batch.replayed else None
         if not entry:
             changes = summarize(batch.rows).select(*table.columns).persist()
             try:
-                entry = journal.write(batch.id, combine(changes.unionByName(table.near(changes).select(*table.columns))))
+                stored = table.near(changes).select(*table.columns)
+                entry = journal.write(batch.id, combine(changes.unionByName(stored)))
             finally:
                 changes.unpersist()
         table.replace_partitions(entry.rows())
@@ -103,8 +104,8 @@ def merge_into(
 class BatchJournal:
     """Rows saved per micro-batch in a job's checkpoint. A run keeps only its latest two copies."""
 
-    def __init__(self, table: Table, checkpoint: str):
-        self._journal = Journal(table.spark, files.join(checkpoint, "journal"))
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._journal = Journal(spark, files.join(checkpoint, "journal"))
         self._written: list[Entry] = []
 
     def find(self, batch_id: int) -> Entry | None:

@@ -76,7 +76,7 @@ def start_price_alerts(
     a running maximum over blocks, and each ticker's newest trade is journaled between batches.
     """
     table.create()
-    journal = runner.BatchJournal(table, checkpoint)
+    journal = runner.BatchJournal(table.spark, checkpoint)
     arrival = ["received_at", "seq"]
     # Among the arrivals so far, the greatest of these is the last one that was not ignored.
     trade = F.struct("timestamp", *arrival, "price")
@@ -89,7 +89,8 @@ def start_price_alerts(
                 trades = trades.unionByName(known.rows().withColumn("block", F.lit(-1)))
             jumps = (
                 with_preceding(trades, ["ticker"], arrival, previous=(F.max, trade))
-                .withColumns({"previous_price": F.col("previous.price"), "ratio": F.col("price") / F.col("previous.price")})
+                .withColumn("previous_price", F.col("previous.price"))
+                .withColumn("ratio", F.col("price") / F.col("previous_price"))
                 .where((F.col("timestamp") >= F.col("previous.timestamp")) & is_outside(F.col("ratio"), band))
             )
             batch.append(table, jumps)
