@@ -205,6 +205,8 @@ def _warehouse_options(command: ArgumentParser) -> None:
 def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help="a folder, or a topic name with --kafka-servers")
     command.add_argument("--kafka-servers")
+    command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    command.add_argument("--max-files", type=int, help="of a folder topic, per micro-batch")
     command.add_argument("--partition-id", type=int, default=0, help="of a folder topic; one per publisher")
 
 
@@ -266,8 +268,8 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> str:
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.kafka_servers:
-        return KafkaTopic(spark, args.kafka_servers, args.topic)
-    return FolderTopic(spark, args.topic, args.partition_id)
+        return KafkaTopic(spark, args.kafka_servers, args.topic, dict(args.kafka_option))
+    return FolderTopic(spark, args.topic, args.partition_id, args.max_files)
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -64,11 +64,17 @@ def _best_pair(blocks: DataFrame, tickers: DataFrame, a_choices: Column, b_choic
     per_ticker = ["ticker", "return_count", "mean_square"]
     a, b, mean_square = F.col("a") / _SCALE, F.col("b") / _SCALE, F.col("mean_square")
     choices = tickers.select(*per_ticker, a_choices.alias("a_choices"), F.explode(b_choices).alias("b"))
-    trials = blocks.join(choices.where(b <= _MAX_PERSISTENCE), "ticker")
 
     # A variance is mean_square plus a times a sum of past surprises that depends on b alone.
     surprises = F.transform("squares", lambda square: square - mean_square)
     entering = carried_in(surprises, b, F.lit(1.0), F.lit(0.0), Window.partitionBy("ticker", "b").orderBy("block"))
+    trials = (
+        blocks.join(choices.where(b <= _MAX_PERSISTENCE), "ticker")
+        .select(*per_ticker, "block", "a_choices", "b", entering.alias("entering"))
+        # Each row is small but stands for much arithmetic, so Spark must not merge them into one task.
+        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "ticker", "block", "b")
+        .join(blocks, ["ticker", "block"])
+    )
 
     def advance(state: Column, square: Column) -> Column:
         variance = state["variance"]
@@ -79,8 +85,7 @@ def _best_pair(blocks: DataFrame, tickers: DataFrame, a_choices: Column, b_choic
 
     start = F.struct((mean_square + a * F.col("entering")).alias("variance"), F.lit(0.0).alias("log_likelihood"))
     return (
-        trials.withColumn("entering", entering)
-        .withColumn("a", F.explode("a_choices"))
+        trials.withColumn("a", F.explode("a_choices"))
         .where(a + b <= _MAX_PERSISTENCE)
         .withColumn("end", F.aggregate("squares", start, advance))
         .groupBy(*per_ticker, "a", "b")

@@ -32,7 +32,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
     Other threads of the session see them too, so this is for tuning and never for semantics.
     """
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     changed = [key for key in settings if before[key] != settings[key]]
     for key in changed:
         spark.conf.set(key, settings[key])
@@ -40,4 +40,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
         yield
     finally:
         for key in changed:
-            spark.conf.set(key, before[key])
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -66,14 +66,15 @@ class Table:
         if namespace:
             folder = self.location and self.location.rstrip("/").rpartition("/")[0]
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {_location_clause(folder)}")
+        is_new = self.location and not files.exists(self.spark, self.location)
+        if is_new:
+            files.make_folder(self.spark, self.location)
         partitions = ", ".join(f"{name} {_PARTITION_TYPES[name]}" for name in self.partition_columns)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) USING {self.format} "
             f"{f'PARTITIONED BY ({partitions})' if partitions else ''} {_location_clause(self.location)}"
         )
-        if self.location and not files.exists(self.spark, self.location):
-            files.make_folder(self.spark, self.location)
-        elif partitions and self.format in FILE_FORMATS:
+        if partitions and self.format in FILE_FORMATS and not is_new:
             # Files may predate this catalog, or a writer may have died before registering them.
             with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 self.spark.catalog.recoverPartitions(self.name)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.session import scoped_settings
 from tickloom.sources import files
 from tickloom.sources.journal import Entry, Journal
 from tickloom.sources.tables import Table
@@ -17,6 +18,8 @@ TRIGGER = "10 seconds"
 AVAILABLE_NOW = None
 LATENESS = "2 minutes"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -55,7 +58,21 @@ def start(
             rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    # A query keeps the settings that it was started with.
+    with scoped_settings(stream.sparkSession, {_PARTITIONS: _partition_count(stream.sparkSession)}):
+        return writer.start()
+
+
+def _partition_count(spark: SparkSession) -> str:
+    """The session's choice if it made one, else Spark's default cut down to the cores of a lone machine.
+
+    Every partition of a stateful query commits a store of its own at each trigger, even if empty.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(_PARTITIONS, None) is None and context.master.startswith("local"):
+        return str(context.defaultParallelism)
+    return spark.conf.get(_PARTITIONS)
 
 
 def append_to(

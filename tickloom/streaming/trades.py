@@ -123,6 +123,5 @@ def start_sessions(
         )
         .withColumn("first_at", F.col("session_window.start"))
     )
-    # A query keeps the settings that it was started with.
     with scoped_settings(ticks.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return runner.append_to(table, sessions, checkpoint, trigger)
