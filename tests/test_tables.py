@@ -75,6 +75,24 @@ def test_a_load_adds_only_the_copies_that_are_missing(spark, warehouse):
     assert table.rows().count() == 5
 
 
+def test_output_that_a_killed_writer_left_uncommitted_never_joins_the_table(spark, warehouse):
+    table = warehouse.trades
+    trades.load_trades(ticks(spark, [tick(1, at(0))]), table)
+    # What Hadoop's committer has on disk when a task has finished and its job has not.
+    shutil.copytree(
+        folder_of(table) / "day=2025-03-05", folder_of(table) / "_temporary/0/task_1_0001_m_000000/day=2025-03-06"
+    )
+    trades.load_trades(ticks(spark, [tick(2, at(1))]), table)
+    assert table.create().rows().count() == 2
+
+
+def test_a_name_that_belongs_to_a_table_elsewhere_is_refused(warehouse, tmp_path):
+    here = replace(warehouse, root=str(tmp_path / "a folder"))
+    here.trades.create().create()
+    with pytest.raises(ValueError, match="already exists"):
+        warehouse.trades.create()
+
+
 def test_very_many_copies_are_restored_exactly(spark):
     rows = spark.range(250_003).select(F.lit("same").alias("name"))
     assert missing_rows(rows, rows.limit(2), ["name"]).count() == 250_001

@@ -25,7 +25,7 @@ def load_trades(trades: DataFrame, table: Table) -> None:
 
 
 def quarantine_offenders(ticks: DataFrame, rules: Sequence[quality.Rule], accepted: Table, quarantine: Table) -> None:
-    """Judge each sane tick on its own, and store it as accepted or, with ``reasons``, in quarantine."""
+    """Check each sane tick on its own, and store it as accepted or, with ``reasons``, in quarantine."""
     judged = quality.sane_trades(ticks).withColumn("reasons", quality.broken_rules(rules))
     accepted.create().append_missing(judged.where("reasons = ''"))
     quarantine.create().append_missing(judged.where("reasons != ''"))
@@ -39,7 +39,7 @@ def repaired_ticker(ticker: Column | str = "ticker") -> Column:
 def replay_dead_letters(
     dead_letters: DataFrame, rules: Sequence[quality.Rule], trades: Table, rejected: Table
 ) -> DataFrame:
-    """Repair tickers, judge each dead letter on its own and add the recovered trades once each.
+    """Repair tickers, check each dead letter on its own and add the recovered trades once each.
 
     Returns each distinct repaired trade with its number of ``copies`` and its ``outcome``:
     ``rejected``, already ``present`` or ``inserted``. Rejected letters go to ``rejected`` as they

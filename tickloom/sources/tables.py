@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ FILE_FORMATS = ("parquet", "orc")
 
 _PARTITION_TYPES = {"day": "date", "ticker_key": "string"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # Stateful streams turn adaptive execution off, but rebalancing needs it to split a huge day.
 _WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
@@ -62,6 +65,8 @@ class Table:
 
     def create(self) -> Table:
         """Create the namespace and the table if they are missing."""
+        if self.location and self.spark.catalog.tableExists(self.name):
+            self._check_location()
         namespace = self.name.rpartition(".")[0]
         if namespace:
             folder = self.location and self.location.rstrip("/").rpartition("/")[0]
@@ -160,6 +165,12 @@ class Table:
         for day, key in stale:
             self._clear_partition(day, key)
 
+    def _check_location(self) -> None:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        found = next(row.data_type for row in reversed(details) if row.col_name == "Location")
+        if files.qualified(self.spark, unquote(found)) != files.qualified(self.spark, unquote(self.location)):
+            raise ValueError(f"{self.name} already exists at {found}, not at {self.location}")
+
     def _clear_partition(self, day: str, key: str) -> None:
         nothing = ", ".join(["NULL"] * len(self.columns))
         self.spark.sql(
@@ -173,14 +184,19 @@ class Table:
         with scoped_settings(spark, {**_WRITE_SETTINGS, _SMALLEST_TASK: "32k"} if self.by_ticker else _WRITE_SETTINGS):
             if rebalance:
                 rows = self._rebalanced(rows)
-            if not overwrite:
-                rows.write.insertInto(self.name)
-            elif self.format in FILE_FORMATS:
-                # The mode is part of the statement, so that no session setting can empty the table.
-                target = f"{self.name} WITH (partitionOverwriteMode = 'dynamic')"
-                spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
-            else:
+            if self.format in FILE_FORMATS:
+                self._insert_files(rows, overwrite)
+            elif overwrite:
                 rows.writeTo(self.name).overwritePartitions()
+            else:
+                rows.writeTo(self.name).append()
+
+    def _insert_files(self, rows: DataFrame, overwrite: bool) -> None:
+        # The mode is part of the statement, so that no session setting can empty the table. Without
+        # an attempt id of its own, a write would commit the files that a killed one left behind.
+        options = f"partitionOverwriteMode = 'dynamic', '{_ATTEMPT_ID}' = '{secrets.randbelow(2**31 - 1) + 1}'"
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
+        rows.sparkSession.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for a few writers. Spark merges small shares and splits huge ones."""
