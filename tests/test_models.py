@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, START, at, random_walks, tick, ticks
+from tests.builders import EPOCH, NAN, START, at, random_walks, tick, ticks
 from tickloom import schemas
 from tickloom.models import anomalies, clusters, factors, forecasts, garch, sentiment
 from tickloom.operators.comovement import hourly_returns
@@ -120,6 +120,22 @@ def test_the_volume_forecast_beats_repeating_the_last_hour(spark, data_root):
     assert report["test_rows"] >= 1000 and report["rmse"] <= 0.9 * report["baseline_rmse"]
 
 
+def test_the_models_find_planted_patterns_despite_stray_trades(spark):
+    chance, rows = np.random.default_rng(4), []
+    for ticker in "ABCDEF":
+        level = move = 0.0
+        for hour in range(300):
+            move = -0.6 * move + chance.normal(0, 0.01)
+            level += move
+            size = round(math.exp(5 + math.sin(hour * math.pi / 12) + chance.normal(0, 0.3)))
+            rows.append(tick(len(rows), at(hour * 3600), math.exp(level), size, ticker))
+    rows += [tick(-1, at(50 * 3600 + 1), 1e9, 3 * 10**9, "A"), tick(-2, EPOCH, ticker="B")]
+    trades, cutoff = ticks(spark, rows), at(200 * 3600)
+    volume = forecasts.forecast_volume(trades, cutoff).report
+    assert volume["test_rows"] == 600 and volume["rmse"] < 0.8 * volume["baseline_rmse"]
+    assert forecasts.predict_direction(trades, cutoff).report["area_under_roc"] > 0.7
+
+
 def test_the_direction_model_beats_chance(spark, data_root):
     report = forecasts.predict_direction(usable_ticks(spark, str(data_root / "sf0.1")), TEST_FROM).report
     assert report["test_rows"] >= 2000 and report["area_under_roc"] >= 0.52

@@ -5,7 +5,7 @@ import sys
 import pytest
 
 from tests import builders
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_table
 from tickloom.plans import named_queries
 from tickloom.session import scoped_settings
 
@@ -20,6 +20,14 @@ MANY_FOLDERS = {
     "stream_candles_late",
     "stream_candles_restart",
 }
+# These do not work on usable trades, or their result may vary with the order of the input.
+NOT_COMPARABLE = {
+    "approx_latency_quantiles",
+    "approx_price_bounds",
+    "headline_sentiment_model",
+    "ticker_clusters",
+    "trade_anomaly_scores",
+}
 
 
 def statement(name):
@@ -45,6 +53,17 @@ def awkward(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def cleaned(spark, tmp_path_factory):
+    """The awkward data without the ticks that analyses are to ignore."""
+    folder, rows = tmp_path_factory.mktemp("cleaned"), builders.awkward_datasets()
+    rows["trade_ticks"] = [
+        row for row in rows["trade_ticks"] if None not in row[1:5] and 0 < row[3] < builders.INF and row[4] > 0
+    ]
+    builders.write_datasets(spark, folder, rows)
+    return folder
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -64,8 +83,11 @@ def test_matches_its_statement_on_awkward_data_in_another_time_zone(spark, awkwa
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_runs_on_awkward_data(spark, awkward, name):
-    assert QUERIES[name](spark, str(awkward)).toArrow().num_rows > 0
+def test_unusable_trades_do_not_change_the_result(spark, awkward, cleaned, name):
+    result = QUERIES[name](spark, str(awkward)).toArrow()
+    assert result.num_rows > 0
+    if name not in NOT_COMPARABLE:
+        assert_same_table(result, QUERIES[name](spark, str(cleaned)).toArrow(), atol=1e-6)
 
 
 @pytest.mark.parametrize("name", QUERIES)

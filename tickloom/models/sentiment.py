@@ -32,16 +32,12 @@ _RIDGE = 0.1
 
 def train(scored: DataFrame) -> PipelineModel:
     """Fit a ridge regression of ``score`` on the terms of ``headline``. Needs at least one row."""
-    rows = scored.count()
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", binary=True, minDF=min(rows, _MIN_HEADLINES), vocabSize=_MAX_TERMS
-    )
-    # Unit length keeps a digest of many headlines from scoring many times as much as one.
-    scaler = Normalizer(inputCol="counts", outputCol="features")
-    regression = LinearRegression(
-        labelCol="score", regParam=_RIDGE / rows, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
-    )
-    return Pipeline(stages=[SQLTransformer(statement=_TERMS), counter, scaler, regression]).fit(scored)
+    splitter = SQLTransformer(statement=_TERMS)
+    examples = splitter.transform(scored).select("terms", "score").persist()
+    try:
+        return PipelineModel([splitter, *_regression_on_terms(examples.count()).fit(examples).stages])
+    finally:
+        examples.unpersist()
 
 
 def load(path: str) -> PipelineModel:
@@ -74,3 +70,15 @@ def train_and_score(headlines: DataFrame, cutoff: datetime, model_path: str) ->
     tested = scored.where("role = 'test'")
     report = error_report(tested, F.col("score"), F.col("predicted_score"), F.lit(mean_score or 0.0))
     return evaluated("headline sentiment", scored.drop("score"), report)
+
+
+def _regression_on_terms(rows: int) -> Pipeline:
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", binary=True, minDF=min(rows, _MIN_HEADLINES), vocabSize=_MAX_TERMS
+    )
+    # Unit length keeps a digest of many headlines from scoring many times as much as one.
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    regression = LinearRegression(
+        labelCol="score", regParam=_RIDGE / rows, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
+    )
+    return Pipeline(stages=[counter, scaler, regression])
