@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NAN, START, Deliveries, at, message, news_value, tick, trade_value
+from tests.builders import EPOCH, NAN, START, Deliveries, at, message, news_value, tick, trade_value
 from tickloom import schemas
 from tickloom.operators import records
 from tickloom.sources import topics
@@ -246,6 +246,13 @@ def test_deduplication_remembers_across_restarts_and_forgets_old_trades(warehous
     assert state_rows(job) == 1
 
 
+def test_deduplication_keeps_trades_dated_at_or_before_the_epoch(warehouse, topic, checkpoint):
+    moments = [at(-1000, EPOCH), EPOCH, START]
+    topic.add_values([trade_value(moment) for moment in moments * 2])
+    run(trades.start_deduplication, topic.stream(), warehouse.distinct_trades, checkpoint)
+    assert stored(warehouse.distinct_trades, "timestamp") == [(moment,) for moment in moments]
+
+
 def test_live_candles_are_readable_early_and_count_a_replay_once(warehouse, topic, checkpoint):
     table, columns = warehouse.live_candles, ("open", "close", "volume", "trades")
     topic.add_values([trade_value(at(5), price=2.0), trade_value(at(5 * 86400), price=9.0)])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SALTS = 16
+
 
 def evaluate_once(expression: Column) -> Column:
     """Keep a costly expression from being copied into every filter on its result.
@@ -15,6 +17,11 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def salt(unique: Column | str) -> Column:
+    """A small number to add to a join key, so that rows sharing the key spread over several tasks."""
+    return F.pmod(F.hash(unique), F.lit(_SALTS))
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """An aggregate that sums ``value`` over the rows that meet ``condition``; 0 if none of a group does."""
     return F.sum(F.when(condition, value).otherwise(0))

@@ -53,7 +53,8 @@ def replay_dead_letters(
 
     candidates = scratch.materialize(letters.groupBy(*fields, "is_rejected").agg(F.count("*").alias("copies")))
     sound = candidates.where("NOT is_rejected")
-    present = trades.create().near(sound).join(sound, fields, "left_semi").select(*fields).distinct()
+    # Copies are combined before the join. Spark moves the join first if it can broadcast the letters.
+    present = trades.create().near(sound).select(*fields).distinct().join(sound, fields, "left_semi")
     outcome = F.when(F.col("is_rejected"), "rejected").when(F.col("is_present"), "present").otherwise("inserted")
     outcomes = scratch.materialize(
         candidates.join(present.withColumn("is_present", F.lit(True)), fields, "left").select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, utc_day
+from tickloom.functions.columns import salt
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.operators.trailing import TrailingSums
@@ -15,7 +16,6 @@ from tickloom.sources.scratch import Scratch
 PRICE_BAND = (0.95, 1.05)
 
 _MAX_PER_CELL = 250_000
-_SALTS = 16
 
 
 def is_outside(ratio: Column, band: tuple[float, float]) -> Column:
@@ -46,7 +46,8 @@ def top_movers(trades: DataFrame, instruments: DataFrame, places: int = 5) -> Da
     ratio, gained = F.col("ratio"), F.col("close") > F.col("open")
     ranking = Window.partitionBy("day", "side").orderBy(F.when(gained, -ratio).otherwise(ratio), "ticker")
     return (
-        time_bars(trades.join(instruments.where("is_active"), "ticker", "left_semi"), "1 day")
+        time_bars(trades, "1 day")
+        .join(instruments.where("is_active"), "ticker", "left_semi")
         .where("close != open")
         .withColumns(
             {
@@ -89,11 +90,16 @@ def hourly_medians(trades: DataFrame, scratch: Scratch) -> DataFrame:
     keys = ["ticker", "hour_start"]
     counts = trades.groupBy("ticker", interval_start("timestamp", "1 hour").alias("hour_start"), "price").count()
     levels = ranged_blocks(counts, keys, ["price"], scratch)
-    sizes = levels.groupBy(*keys).agg(F.sum("count").alias("trades"))
+    # Each block gets its group's size, so that the join keeps a large group spread over its blocks.
+    sizes = (
+        levels.groupBy(*keys, "block")
+        .agg(F.sum("count").alias("trades"))
+        .withColumn("trades", F.sum("trades").over(Window.partitionBy(*keys)))
+    )
     twice_below = 2 * F.coalesce("below", F.lit(0))
     return (
         with_preceding(levels, keys, ["price"], below=(F.sum, F.col("count")))
-        .join(sizes, keys)
+        .join(sizes, [*keys, "block"])
         .where(F.col("trades").between(twice_below, twice_below + 2 * F.col("count")))
         .groupBy(*keys, "trades")
         .agg((F.min("price") / 2 + F.max("price") / 2).alias("median_price"))
@@ -127,7 +133,7 @@ def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int =
     if cells.where(F.col("rows") > max_per_cell).isEmpty():
         spans = sums.apply(rows, cells)
     else:
-        salted = rows.withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS)))
+        salted = rows.withColumn("salt", salt("seq"))
         instants = salted.groupBy(*keys, "salt").agg(*(F.sum(name).alias(name) for name in sums.amounts))
         spans = salted.drop(*sums.amounts).join(sums.apply(instants, cells), [*keys, "salt"])
     vwap = F.col("turnover") / F.col("volume")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, micros, shifted, utc_day
-from tickloom.functions.columns import ascii_upper, ascii_words
+from tickloom.functions.columns import ascii_upper, ascii_words, salt
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.sources.scratch import Scratch
@@ -63,10 +63,10 @@ def price_reaction(
     the volume to date are looked up at both ends of each span.
     """
     named = mentions(headlines, instruments).select("news_id", "ticker", "sentiment_score", "created_at")
-    named = Scratch(trades.sparkSession).materialize(named)
-    is_end = F.col("is_end")
+    named = Scratch(trades.sparkSession).materialize(named.withColumn("salt", salt("news_id")))
+    keys, is_end = ["ticker", "created_at", "salt"], F.col("is_end")
     moments = (
-        named.select("ticker", "created_at")
+        named.select(*keys)
         .distinct()
         .withColumn("is_end", F.explode(F.lit([False, True])))
         .withColumn("at", shifted("created_at", F.when(is_end, micros(span)).otherwise(0)))
@@ -78,14 +78,14 @@ def price_reaction(
     volume_after = at_end(F.col("volume_to_date"), True) - at_end(F.col("volume_to_date"), False)
     reactions = (
         as_of(moments, trades)
-        .groupBy("ticker", "created_at")
+        .groupBy(*keys)
         .agg(
             at_end(F.col("last_price"), False).alias("price_before"),
             F.when(volume_after > 0, at_end(F.col("last_price"), True)).alias("price_after"),
             volume_after.alias("volume_after"),
         )
     )
-    return named.join(reactions, ["ticker", "created_at"]).select(
+    return named.join(reactions, keys).select(
         "news_id",
         "ticker",
         "sentiment_score",
@@ -121,7 +121,7 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
         moments.withColumn("asked", F.lit(True)), allowMissingColumns=True
     )
     if whole_seconds:
-        timeline = timeline.withColumn("block", interval_start("at", "1 day"))
+        timeline = timeline.withColumn("block", interval_start("at", "6 hours"))
     else:
         timeline = ranged_blocks(timeline, ["ticker"], ["at", "asked"], Scratch(trades.sparkSession))
     traded = F.when(~F.col("asked"), F.struct("at", "close"))

@@ -34,11 +34,13 @@ def start_deduplication(
     ``dropDuplicates`` would send every copy of a trade to one task. An aggregation combines them
     before the shuffle, and a trade is new if a single micro-batch has seen it.
     """
+    # Spark's watermark starts at the epoch, and would take a trade of that time for late at once.
+    expiry_clock = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
     fresh = (
         records.trades_in(topic_records, schema)
-        .withWatermark("timestamp", delay)
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*schemas.TRADE_FIELDS)
+        .withColumns({"expiry_clock": expiry_clock, "seen_at": F.current_timestamp()})
+        .withWatermark("expiry_clock", delay)
+        .groupBy("expiry_clock", *schemas.TRADE_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
