@@ -12,7 +12,7 @@ from tickloom.functions.clock import micros, utc_day
 from tickloom.operators.candles import SLIDE, WINDOW, sliding_candles
 from tickloom.operators.quality import usable_trades
 from tickloom.sources.journal import Journal
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import Scratch, materialize
 from tickloom.sources.tables import Table
 
 _EPOCH = date(1970, 1, 1)
@@ -73,12 +73,12 @@ def merge_candles(candles: DataFrame, table: Table, journal: Journal) -> DataFra
         _upsert(unfinished.rows(), _stored_with(unfinished.rows(), table), table, journal)
         unfinished.close()
 
-    scratch = Scratch(table.spark)
-    candles = scratch.materialize(candles.select(*table.columns))
-    stored = scratch.materialize(_stored_with(candles, table))
-    _upsert(candles, stored, table, journal)
-    matched = stored.select(*key).distinct().withColumn("action", F.lit("updated"))
-    return candles.select(*key).join(matched, key, "left").fillna({"action": "inserted"})
+    with Scratch(table.spark) as scratch:
+        candles = scratch.materialize(candles.select(*table.columns))
+        stored = scratch.materialize(_stored_with(candles, table))
+        _upsert(candles, stored, table, journal)
+        matched = stored.select(*key).distinct().withColumn("action", F.lit("updated"))
+        return materialize(candles.select(*key).join(matched, key, "left").fillna({"action": "inserted"}))
 
 
 def _stored_with(candles: DataFrame, table: Table) -> DataFrame:

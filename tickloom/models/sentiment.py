@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models.evaluation import Evaluated, error_report, evaluated, is_before
 from tickloom.operators.news import valid_score
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import materialize
 
 # Lower-case words, adjacent pairs of words (which catch negations), and one term that every
 # headline has, so that the vocabulary is never empty.
@@ -66,7 +66,7 @@ def train_and_score(headlines: DataFrame, cutoff: datetime, model_path: str) ->
         model = train(training)
         model.save(model_path)
         scored = score(model, items)
-    scored = Scratch(headlines.sparkSession).materialize(scored.drop("headline"))
+    scored = materialize(scored.drop("headline"))
     tested = scored.where("role = 'test'")
     report = error_report(tested, F.col("score"), F.col("predicted_score"), F.lit(mean_score or 0.0))
     return evaluated("headline sentiment", scored.drop("score"), report)

@@ -10,7 +10,7 @@ from tickloom.functions.columns import salt
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.operators.trailing import TrailingSums
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import Scratch, materialize
 
 # A price counts as stray, or as a jump, outside these ratios to the price it is compared with.
 PRICE_BAND = (0.95, 1.05)
@@ -108,8 +108,8 @@ def hourly_medians(trades: DataFrame, scratch: Scratch) -> DataFrame:
 
 def bad_ticks(trades: DataFrame, band: tuple[float, float] = PRICE_BAND, min_trades: int = 5) -> DataFrame:
     """Trades priced outside ``band`` times their ticker's median of that hour."""
-    scratch = Scratch(trades.sparkSession)
-    medians = scratch.materialize(hourly_medians(trades, scratch).where(F.col("trades") >= min_trades))
+    with Scratch(trades.sparkSession) as scratch:
+        medians = materialize(hourly_medians(trades, scratch).where(F.col("trades") >= min_trades))
     return (
         trades.withColumn("hour_start", interval_start("timestamp", "1 hour"))
         .join(medians, ["ticker", "hour_start"])
@@ -129,7 +129,7 @@ def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int =
     sums, keys = TrailingSums(span, ["volume", "turnover"]), ["ticker", "timestamp"]
     price, size = F.col("price"), F.col("size")
     rows = trades.select("seq", *keys, price, size.alias("volume"), (price * size).alias("turnover"))
-    cells = Scratch(trades.sparkSession).materialize(sums.cells(rows))
+    cells = materialize(sums.cells(rows))
     if cells.where(F.col("rows") > max_per_cell).isEmpty():
         spans = sums.apply(rows, cells)
     else:

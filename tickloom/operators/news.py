@@ -9,7 +9,7 @@ from tickloom.functions.clock import interval_start, micros, shifted, utc_day
 from tickloom.functions.columns import ascii_upper, ascii_words, salt
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import Scratch, materialize
 
 
 def valid_score() -> Column:
@@ -63,7 +63,7 @@ def price_reaction(
     the volume to date are looked up at both ends of each span.
     """
     named = mentions(headlines, instruments).select("news_id", "ticker", "sentiment_score", "created_at")
-    named = Scratch(trades.sparkSession).materialize(named.withColumn("salt", salt("news_id")))
+    named = materialize(named.withColumn("salt", salt("news_id")))
     keys, is_end = ["ticker", "created_at", "salt"], F.col("is_end")
     moments = (
         named.select(*keys)
