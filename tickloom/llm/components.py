@@ -1,0 +1,36 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.llm import frames
+from tickloom.sources.scratch import Scratch
+
+
+def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node`` and ``root``, the smallest node that it reaches, for the linked nodes that are not roots.
+
+    ``links`` has two columns of nodes. Every link points from a node to a smaller one. In each pass a
+    node's other targets are hooked onto its smallest, and then links skip one node ahead, until the
+    links form stars. Hubs are only aggregated and joined, and each pass is stored.
+    """
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    edges = frames.store(links.select(*ends).where("node != root").distinct(), scratch)
+    while True:
+        lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+        moved = F.col("root") != F.col("lowest")
+        hooked = edges.join(lowest, "node").select(
+            F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
+            F.col("lowest").alias("root"),
+            moved.alias("moved"),
+        )
+        skipped = hooked.join(lowest.toDF("root", "above"), "root", "left")
+        changes = skipped.groupBy("node", F.coalesce("above", "root").alias("root")).agg(
+            F.max(F.col("moved") | F.col("above").isNotNull()).alias("moved")
+        )
+        changes = frames.store(changes, scratch)
+        edges = changes.drop("moved")
+        if changes.where("moved").isEmpty():
+            return edges
