@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact_dedup, frames, packing, quality_classifier, simhash, substring_dedup
+from tickloom.llm import (
+    exact_dedup,
+    fertility,
+    frames,
+    line_dedup,
+    packing,
+    quality_classifier,
+    sentence_pieces,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from tickloom.sources import datasets
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
+SHARDS = 24
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -58,3 +73,53 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and which of them stays."""
     return exact_dedup.exact_duplicates(read(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that share four fifths of their five-word shingles with an earlier line."""
+    return line_dedup.remove_similar_lines(read(spark, data_dir), threshold=0.8, shingle_words=5)
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, with equal texts in one shard."""
+    placed = sharding.assign(sharding.measure(read(spark, data_dir)), shards=SHARDS)
+    unused = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", unused)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    model = sentence_pieces.PieceModel(frames.read_vocabulary(PIECE_MODEL))
+    return sentence_pieces.encode(read(spark, data_dir), model).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def public_vocabularies() -> dict[str, fertility.Vocabulary]:
+    return {
+        "pieces": fertility.Vocabulary.of_sentencepiece(frames.read_vocabulary(PIECE_MODEL)),
+        "bytes": fertility.Vocabulary.of_byte_level_bpe(frames.read_vocabulary(BYTE_VOCABULARY)),
+    }
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts, and whether two tokenizers find it usual for its language."""
+    judged = fertility.apply_rules(read(spark, data_dir), public_vocabularies())
+    return judged.drop("measures").withColumn("out_of_band", F.array_join("out_of_band", ","))
+
+
+def held_out() -> Column:
+    """Marks the third of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. Labels of clean documents serve only to estimate the class prior."""
+    docs = read(spark, data_dir)
+    labels = read(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isin(0, 1))
+    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+    model = toxicity.train(docs.where(~held_out()), labels.where("toxic = 1"), prior=(toxic + 0.5) / (labelled + 5))
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
