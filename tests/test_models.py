@@ -68,6 +68,24 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, count):
         assert [row.explained for row in result] == pytest.approx([values[-1] / values.sum()] * count)
 
 
+def test_the_market_factor_of_thousands_of_tickers(spark):
+    chance = np.random.default_rng(0)
+    returns = chance.normal(size=(40, 1)) * chance.uniform(0, 0.3, 4200) + chance.normal(size=(40, 4200))
+    prices = pd.DataFrame(np.exp(0.01 * np.vstack([np.zeros(4200), returns]).cumsum(0))).stack().reset_index()
+    trades = spark.createDataFrame(prices, "hour long, number long, price double").selectExpr(
+        "0L AS seq", "timestamp_seconds(3600 * hour) AS timestamp", "string(number) AS ticker", "price", "1L AS size"
+    )
+    result = factors.market_factor(trades, trades.select("ticker").distinct()).orderBy(F.col("ticker").cast("int"))
+    leading = np.linalg.svd((returns - returns.mean(0)) / returns.std(0, ddof=1), full_matrices=False)[2][0]
+    assert [row.loading for row in result.collect()] == pytest.approx(leading * np.sign(leading.sum()), abs=1e-8)
+
+
+def test_the_eigenvector_search_survives_a_narrow_gap_and_restarts():
+    spectrum = np.linspace(0, 1, 3000)
+    value, vector = factors.leading_eigenpair(lambda vectors: spectrum[:, None] * vectors, len(spectrum))
+    assert value == pytest.approx(1) and abs(vector[-1]) == pytest.approx(1)
+
+
 def test_every_ticker_is_nearest_to_its_own_cluster(spark, data_root):
     result = clusters.cluster_tickers(usable_ticks(spark, str(data_root / "sf0.01"))).toArrow().to_pandas()
     features = result[list(clusters.FEATURES)]

@@ -1,17 +1,27 @@
-"""The market factor: the first principal component of the instruments' hourly returns."""
+"""The market factor: the first principal component of the instruments' hourly returns.
+
+With returns as a matrix of hours by tickers, the leading eigenvalue is found on the side of the hours,
+whose number the calendar bounds. Each step of the search is one pass over the tickers, and no ticker
+or ticker-by-ticker matrix ever reaches the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import interval_number
 from tickloom.operators.comovement import hourly_returns
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Scratch, materialize
 
-# Spark sums the covariance matrix across the cluster but decomposes it on one machine.
-MAX_INSTRUMENTS = 4_000
+_VECTORS_PER_PASS = 32
+_LARGEST_BASIS = 256
+_TOLERANCE = 1e-10
+_MAX_PASSES = 500
 
 
 def market_factor(trades: DataFrame, instruments: DataFrame, min_returns: int = 10) -> DataFrame:
@@ -20,39 +30,72 @@ def market_factor(trades: DataFrame, instruments: DataFrame, min_returns: int =
     Returns are standardized per ticker, and a missing hour then counts as 0. Loadings form a unit
     vector whose sum is not negative.
     """
-    returns = materialize(hourly_returns(trades).join(instruments, "ticker", "left_semi"))
-    value = F.col("log_return")
-    stats = (
-        returns.groupBy("ticker")
-        .agg(
-            F.count("*").alias("return_count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("deviation"),
-            (F.min(value) < F.max(value)).alias("varies"),
+    value, hour = F.col("log_return"), interval_number("bar_start", "1 hour").alias("hour")
+    with Scratch(trades.sparkSession) as scratch:
+        series = scratch.materialize(
+            hourly_returns(trades)
+            .join(instruments, "ticker", "left_semi")
+            .groupBy("ticker")
+            .agg(
+                F.count("*").alias("return_count"),
+                F.avg(value).alias("mean"),
+                F.stddev_samp(value).alias("deviation"),
+                (F.min(value) < F.max(value)).alias("varies"),
+                F.collect_list(F.struct(hour, value)).alias("returns"),
+            )
+            .where((F.col("return_count") >= min_returns) & F.col("varies"))
+            .select(
+                "ticker",
+                "return_count",
+                F.col("returns.hour").alias("hours"),
+                F.transform("returns.log_return", lambda one: (one - F.col("mean")) / F.col("deviation")).alias("values"),
+            )
         )
-        .where((F.col("return_count") >= min_returns) & F.col("varies"))
-    )
-    tickers = sorted(row.ticker for row in stats.take(MAX_INSTRUMENTS + 1))
-    if len(tickers) > MAX_INSTRUMENTS:
-        raise ValueError(f"the market factor takes at most {MAX_INSTRUMENTS} instruments")
-
-    standardized = returns.join(stats, "ticker").withColumn("value", (value - F.col("mean")) / F.col("deviation"))
-    loadings, explained = _first_component(standardized, tickers) if tickers else ([], 0.0)
-    by_ticker = F.map_from_arrays(F.lit(tickers), F.lit(loadings)).cast("map<string, double>")
-    return stats.select(
-        "ticker", "return_count", by_ticker[F.col("ticker")].alias("loading"), F.lit(explained).alias("explained")
-    )
-
-
-def _first_component(standardized: DataFrame, tickers: list[str]) -> tuple[list[float], float]:
-    """Loadings in the order of ``tickers``, and the share of variance explained."""
-    vector = F.transform(F.lit(tickers), lambda ticker: F.coalesce(F.col("by_ticker")[ticker], F.lit(0.0)))
-    hours = (
-        standardized.groupBy("bar_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ticker", "value"))).alias("by_ticker"))
-        .select(array_to_vector(vector).alias("features"))
-    )
-    # Every column has mean 0, so its covariances are the sums of products up to a constant.
-    model = PCA(k=1, inputCol="features").fit(hours)
-    component = model.pc.toArray()[:, 0]
-    return (component if component.sum() >= 0 else -component).tolist(), float(model.explainedVariance[0])
+        hours = np.sort(series.select(F.explode("hours")).distinct().toArrow()[0].to_numpy())
+        eigenvalue, factor = leading_eigenpair(lambda vectors: _multiply(series, hours, vectors), len(hours))
+
+        @F.arrow_udf("double")
+        def loading(at: pa.Array, values: pa.Array) -> pa.Array:
+            terms = values.flatten().to_numpy() * factor[np.searchsorted(hours, at.flatten())] / eigenvalue**0.5
+            return pa.array(np.bincount(at.value_parent_indices(), terms, len(at)))
+
+        loaded = materialize(series.select("ticker", "return_count", loading("hours", "values").alias("loading")))
+    # A standardized series has a sum of squares of its length less one.
+    total, trace = loaded.agg(F.sum("loading"), F.sum(F.col("return_count") - 1)).first()
+    sign = -1 if (total or 0) < 0 else 1
+    return loaded.withColumns({"loading": sign * F.col("loading"), "explained": F.lit(eigenvalue / (trace or 1))})
+
+
+def leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
+    """The largest eigenvalue of a symmetric matrix and its vector, by restarted block Lanczos iteration."""
+    if not size:
+        return 0.0, np.zeros(0)
+    basis = images = np.zeros((size, 0))
+    fresh = np.random.default_rng(0).normal(size=(size, _VECTORS_PER_PASS))
+    for _ in range(_MAX_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        best = mixes[:, -_VECTORS_PER_PASS:]
+        fresh = images @ best - basis @ best * values[-_VECTORS_PER_PASS:]
+        if np.linalg.norm(fresh[:, -1]) <= _TOLERANCE * values[-1]:
+            return float(values[-1]), basis @ best[:, -1]
+        if basis.shape[1] >= _LARGEST_BASIS:
+            basis, images = basis @ best, images @ best
+    raise ArithmeticError(f"the leading eigenvector did not settle in {_MAX_PASSES} passes")
+
+
+def _multiply(series: DataFrame, hours: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The hour-by-hour matrix of products, summed over tickers, times ``vectors``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(vectors)
+        for batch in batches:
+            ticker, values = batch["hours"].value_parent_indices().to_numpy(), batch["values"].flatten().to_numpy()
+            at = np.searchsorted(hours, batch["hours"].flatten())
+            for column, vector in enumerate(vectors.T):
+                total[:, column] += np.bincount(at, values * np.bincount(ticker, values * vector[at])[ticker], len(hours))
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = series.select("hours", "values").mapInArrow(add_up, "cell long, part double")
+    return parts.groupBy("cell").sum("part").toArrow().sort_by("cell")[1].to_numpy().reshape(vectors.shape)

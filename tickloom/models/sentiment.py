@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tickloom.operators.news import valid_score
 from tickloom.sources.scratch import materialize
 
 # Lower-case words, adjacent pairs of words (which catch negations), and one term that every
-# headline has, so that the vocabulary is never empty.
+# headline has, so that its vector is never zero.
 _TERMS = r"""
 SELECT *, concat(
     array(''),
@@ -24,9 +24,8 @@ SELECT *, concat(
 ) AS terms
 FROM (SELECT *, regexp_extract_all(lower(coalesce(headline, '')), '\\p{L}+', 0) AS words FROM __THIS__)
 """
-_MAX_TERMS = 1 << 18
-# A term needs this many training headlines to get a weight.
-_MIN_HEADLINES = 3
+# Terms are hashed, so every one counts however many the headlines have.
+_FEATURES = 1 << 18
 _RIDGE = 0.1
 
 
@@ -73,9 +72,7 @@ def train_and_score(headlines: DataFrame, cutoff: datetime, model_path: str) ->
 
 
 def _regression_on_terms(rows: int) -> Pipeline:
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", binary=True, minDF=min(rows, _MIN_HEADLINES), vocabSize=_MAX_TERMS
-    )
+    counter = HashingTF(inputCol="terms", outputCol="counts", binary=True, numFeatures=_FEATURES)
     # Unit length keeps a digest of many headlines from scoring many times as much as one.
     scaler = Normalizer(inputCol="counts", outputCol="features")
     regression = LinearRegression(
