@@ -102,6 +102,29 @@ def test_null_may_be_either_branch_of_a_union(spark):
     assert records.decode(values(spark, [b"\x00" * 5 + b"\x04\x00"]), schema).first().status == "bad_body"
 
 
+@pytest.mark.parametrize(
+    "kind, spark_type, known, damaged",
+    [
+        ("int", "int", {-(2**31): "ffffffff0f", 1: "02"}, "8080808010"),
+        ("boolean", "boolean", {False: "00", True: "01"}, "02"),
+        (["null", "bytes"], "binary", {None: "00", b"": "0200", b"\xff\x00": "0204ff00"}, "0204ff"),
+        (
+            {"type": "long", "logicalType": "timestamp-millis"},
+            "timestamp",
+            {datetime(1969, 12, 31, 23, 59, 59, 999000): "01", datetime(1970, 1, 1, 0, 0, 1): "d00f"},
+            "feffffffffffffffff01",
+        ),
+    ],
+)
+def test_further_flat_types_make_the_round_trip(spark, kind, spark_type, known, damaged):
+    schema = json.dumps({"type": "record", "name": "One", "fields": [{"name": "field", "type": kind}]})
+    encoded = spark.createDataFrame([(value,) for value in known], f"field {spark_type}").select(avro.to_avro(schema))
+    assert [body.hex() for (body,) in encoded.collect()] == list(known.values())
+    bodies = spark.createDataFrame([(bytes.fromhex(body),) for body in [*known.values(), damaged]], "body binary")
+    decoded = [row for (row,) in bodies.select(avro.from_avro(bodies.body, schema)).collect()]
+    assert decoded == [*((value,) for value in known), None]
+
+
 @pytest.mark.parametrize("kind", [{"type": "array", "items": "long"}, ["long", "string"], "fixed"])
 def test_unsupported_schemas_are_rejected_up_front(kind):
     with pytest.raises(ValueError, match="unsupported"):

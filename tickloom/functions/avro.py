@@ -18,15 +18,23 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import floor_div
+
 # Supported Avro types, each with the Spark type in which it crosses into Python.
 _WIRE_TYPES = {
     "string": "binary",
+    "bytes": "binary",
+    "boolean": "bigint",
+    "int": "bigint",
     "long": "bigint",
+    "timestamp-millis": "bigint",
     "timestamp-micros": "bigint",
     "double": "double",
     "float": "float",
 }
 _FLOAT_TYPES = {"double": np.dtype("<f8"), "float": np.dtype("<f4")}
+# The least and greatest number of the types that are narrower than a long.
+_RANGES = {"int": (-(2**31), 2**31 - 1), "timestamp-millis": (-(2**63 // 1000), 2**63 // 1000)}
 _MAX_VARINT_BYTES = 10
 
 
@@ -71,6 +79,11 @@ def from_avro(body: Column, schema: str) -> Column:
             valid &= value.isNull() | F.is_valid_utf8(value)
         elif field.kind == "timestamp-micros":
             value = F.timestamp_micros(value)
+        elif field.kind == "boolean":
+            value = value == 1
+        elif field.kind in _RANGES:
+            valid &= value.isNull() | value.between(*_RANGES[field.kind])
+            value = value.cast("int") if field.kind == "int" else F.timestamp_millis(value)
         values.append(value.alias(field.name))
     return F.when(valid, F.struct(*values))
 
@@ -78,13 +91,15 @@ def from_avro(body: Column, schema: str) -> Column:
 def to_avro(schema: str) -> Column:
     """Encode the columns that the schema names, or give null where a required one is null."""
     fields = parse_schema(schema)
-    wire = [
-        F.unix_micros(field.name)
-        if field.kind == "timestamp-micros"
-        else F.col(field.name).cast(_WIRE_TYPES[field.kind])
-        for field in fields
-    ]
-    return F.arrow_udf(lambda *columns: _encode(columns, fields), "binary")(*wire)
+    return F.arrow_udf(lambda *columns: _encode(columns, fields), "binary")(*map(_on_the_wire, fields))
+
+
+def _on_the_wire(field: Field) -> Column:
+    if field.kind.startswith("timestamp"):
+        instant = F.unix_micros(field.name)
+        return floor_div(instant, 1000) if field.kind == "timestamp-millis" else instant
+    value = F.col(field.name).cast(field.kind) if field.kind in ("int", "boolean") else F.col(field.name)
+    return value.cast(_WIRE_TYPES[field.kind])
 
 
 class _Reader:
@@ -143,8 +158,12 @@ def _decode(bodies: pa.Array, fields: list[Field]) -> pa.Array:
             branch = reader.long(present)
             reader.ok &= (branch == 0) | (branch == 1)
             present = branch != field.null_branch
-        if field.kind == "string":
+        if field.kind in ("string", "bytes"):
             columns.append(reader.text(present))
+        elif field.kind == "boolean":
+            flags = reader.fixed(present, np.dtype("u1")).astype(np.int64)
+            reader.ok &= ~present | (flags <= 1)
+            columns.append(pa.array(flags, mask=~present))
         elif field.kind in _FLOAT_TYPES:
             columns.append(pa.array(reader.fixed(present, _FLOAT_TYPES[field.kind]), mask=~present))
         else:
@@ -155,8 +174,10 @@ def _decode(bodies: pa.Array, fields: list[Field]) -> pa.Array:
 def _encode(columns: tuple[pa.Array, ...], fields: list[Field]) -> pa.Array:
     encoded = []
     for column, field in zip(columns, fields):
-        if field.kind == "string":
+        if field.kind in ("string", "bytes"):
             piece = _concat(_varints(pc.binary_length(column)), column)
+        elif field.kind == "boolean":
+            piece = _binary_array(np.arange(len(column) + 1), column.fill_null(0).to_numpy().astype(np.uint8))
         elif field.kind in _FLOAT_TYPES:
             piece = _floats(column, _FLOAT_TYPES[field.kind])
         else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,17 +17,15 @@ from tickloom.functions.columns import evaluate_once
 OK = "ok"
 
 
-def decode(records: DataFrame, schema: str, strict: bool = False) -> DataFrame:
+def decode(records: DataFrame, schema: str, strict: bool = False, column: str = "value") -> DataFrame:
     """Add ``status``, ``schema_id`` and the schema's fields to each record.
 
     ``status`` is ``ok``, ``null_value``, ``bad_header`` or ``bad_body``; the fields are null
     unless it is ``ok``. One schema reads every record, whatever id its header carries, and bytes
     after the last field are ignored. With ``strict``, a damaged record fails the job.
     """
-    value, record = F.col("value"), F.col("_record")
-    damage = (
-        F.when(value.isNull(), "null_value").when(~frames.is_framed(value), "bad_header").otherwise("bad_body")
-    )
+    value, record = F.col(column), F.col("_record")
+    damage = _damage(value).otherwise("bad_body")
     decoded = avro.from_avro(frames.unframe(value), schema)
     if strict:
         place = [name for name in schemas.LOG_POSITION if name in records.columns]
@@ -40,6 +38,28 @@ def decode(records: DataFrame, schema: str, strict: bool = False) -> DataFrame:
     )
 
 
+def decode_by_id(records: DataFrame, known: Mapping[int, str]) -> DataFrame:
+    """``decode`` each record under the schema that its header names. Its ``status`` may also be ``unknown_schema``.
+
+    The fields are those of all ``known`` schemas, matched by name, and null where a record's schema lacks one.
+    """
+    value, named, decoded = F.col("value"), frames.schema_id(F.col("value")), records
+    sources: dict[str, list[Column]] = {}
+    for number, schema in known.items():
+        body = F.when(named == number, frames.unframe(value))
+        decoded = decoded.withColumn(f"_{number}", evaluate_once(avro.from_avro(body, schema)))
+        for field in avro.parse_schema(schema):
+            sources.setdefault(field.name, []).append(F.col(f"_{number}")[field.name])
+    good = reduce(or_, (F.isnotnull(f"_{number}") for number in known))
+    status = _damage(value).when(good, OK).when(named.isin(*known), "bad_body").otherwise("unknown_schema")
+    fields = (F.coalesce(*columns).alias(name) for name, columns in sources.items())
+    return decoded.select(*records.columns, status.alias("status"), named.alias("schema_id"), *fields)
+
+
+def _damage(value: Column) -> Column:
+    return F.when(value.isNull(), "null_value").when(~frames.is_framed(value), "bad_header")
+
+
 def decode_trades(records: DataFrame, schema: str = schemas.TRADE_AVRO, strict: bool = False) -> DataFrame:
     """``decode`` for the trade topic, with price and size in the types that the tables store."""
     types = {"price": "double", "size": "bigint"}
@@ -56,9 +76,9 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
-def encode(rows: DataFrame, schema: str, schema_id: int) -> DataFrame:
-    """Add the framed record as ``value``; it is null where a required field is null."""
-    return rows.select("*", evaluate_once(frames.frame(avro.to_avro(schema), schema_id)).alias("value"))
+def encode(rows: DataFrame, schema: str, schema_id: int, name: str = "value") -> DataFrame:
+    """Add the framed record as ``name``; it is null where a required field is null."""
+    return rows.select("*", evaluate_once(frames.frame(avro.to_avro(schema), schema_id)).alias(name))
 
 
 def unfit_rows(rows: DataFrame, schema: str) -> DataFrame:

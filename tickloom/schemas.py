@@ -5,23 +5,22 @@ import json
 # Ids that the frame header of each topic carries.
 TRADE_SCHEMA_ID = 263
 NEWS_SCHEMA_ID = 264
+ENVELOPE_SCHEMA_ID = 265
+SEGMENTED_TRADE_SCHEMA_ID = 271
 
 _TIMESTAMP = {"type": "long", "logicalType": "timestamp-micros"}
 
 # Wire formats of the two topics. Field order and types must match what producers send.
-TRADE_AVRO = json.dumps(
-    {
-        "type": "record",
-        "name": "Trade",
-        "fields": [
-            {"name": "ticker", "type": "string"},
-            {"name": "price", "type": "double"},
-            {"name": "size", "type": "long"},
-            {"name": "exchange", "type": "string"},
-            {"name": "timestamp", "type": _TIMESTAMP},
-        ],
-    }
-)
+_TRADE_AVRO_FIELDS = [
+    {"name": "ticker", "type": "string"},
+    {"name": "price", "type": "double"},
+    {"name": "size", "type": "long"},
+    {"name": "exchange", "type": "string"},
+    {"name": "timestamp", "type": _TIMESTAMP},
+]
+_SEGMENT = {"name": "segment", "type": ["null", "string"], "default": None}
+TRADE_AVRO = json.dumps({"type": "record", "name": "Trade", "fields": _TRADE_AVRO_FIELDS})
+SEGMENTED_TRADE_AVRO = json.dumps({"type": "record", "name": "Trade", "fields": [*_TRADE_AVRO_FIELDS, _SEGMENT]})
 NEWS_AVRO = json.dumps(
     {
         "type": "record",
@@ -34,6 +33,21 @@ NEWS_AVRO = json.dumps(
         ],
     }
 )
+# A record of any topic as it is archived.
+ENVELOPE_AVRO = json.dumps(
+    {
+        "type": "record",
+        "name": "Envelope",
+        "fields": [
+            {"name": "partition_id", "type": "long"},
+            {"name": "log_offset", "type": "long"},
+            {"name": "appended_at", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+            {"name": "framed", "type": "boolean"},
+            {"name": "value_length", "type": "int"},
+            {"name": "value", "type": ["null", "bytes"], "default": None},
+        ],
+    }
+)
 
 TRADE_FIELDS = ("timestamp", "ticker", "price", "size", "exchange")
 NEWS_FIELDS = ("source", "headline", "sentiment_score", "created_at")
