@@ -30,6 +30,7 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
         "not_object": [
             *(None, "", " ", "null", "7", '"text"', "<html>", f"[{good}]", good[:-1], good.replace('"', "'")),
             *(good + tail for tail in ("x", "}", "]", "]}", ",", good, f",{good}")),
+            *(good + tail for tail in ('],"ended":true}', '],"x":[1', f'],"values":[{good},{good}')),
             *(payload(p="NaN"), payload(E="01"), payload(extra=","), payload(extra=',"x":[1,}'), payload(s='"\\q"')),
         ],
         "missing_key": ["{}", good.replace('"p"', '"P"'), good.replace('"E"', '"e"'), payload(s="null", p='"abc"')],
@@ -45,6 +46,7 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
         "ok": [
             f" \n{good}\t",
             payload(s='""', p="-1.5E+2", q="1e-999999999", E="-1"),
+            payload(extra=',"t":{"a":1,"a":2},"m":{"a":1,"a":2}'),
             payload(extra=',"fills":[{"p":null,"s":1,"s":2}],"ended":false,"malformed":"x"'),
         ],
     }
@@ -56,6 +58,8 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
 
 def test_quantities_are_cut_toward_zero(spark):
     sizes = {'"0.75"': 0, '"-1.5"': -1, "2.999": 2, '"1.25e2"': 125, '"9007199254740993.9"': 9007199254740993}
+    sizes |= {'"0.99999999999999999999"': 0, "-2.99999999999999999999": -2, '"0.0199999999999999999999E+3"': 19}
+    sizes |= {'"123456789e10"': 1234567890000000000, '"99999999999999999999e-20"': 0}
     rows = feed.normalize(messages(spark, [payload(q=q) for q in sizes])).orderBy("msg_id").collect()
     assert [row.size for row in rows] == list(sizes.values())
 

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, utc_day
 from tickloom.functions.columns import evaluate_once, sum_where
 from tickloom.operators.gaps import number_gaps
+from tickloom.operators.quality import PRICE_RANGE, RangeRule
 from tickloom.operators.records import OK, is_ok
 
 DEFAULT_EXCHANGE = "BINANCE"
 
-# Message keys: symbol, price, quantity, event time in milliseconds, trade number, and whether
-# the seller started the trade. Variants keep the JSON type, which tells 12 from "12".
-_MESSAGE = "struct<s: variant, p: string, q: string, E: variant, t: variant, m: variant>"
+# Message keys: symbol, price, quantity and event time in milliseconds. Variants keep the JSON type,
+# which tells 12 from "12", and every digit of an unquoted quantity.
+_MESSAGE = "struct<s: variant, p: string, q: variant, E: variant>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
 _DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_PARTS = r"\A([+-]?)(\d*+)\.?(\d*+)[eE]?(.*)"
+# A double tells apart all decimals of up to so many digits.
+_EXACT_DIGITS = 15
 # Epoch milliseconds of the years 1 to 9999, the range of a Spark timestamp.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -34,18 +40,19 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
     are optional. With ``strict``, a bad message fails the job.
     """
     # Each step is evaluated once, which also keeps the generated code small enough to be compiled.
-    message, read = F.col("_message"), F.col("_read")
+    message, read, fence = F.col("_message"), F.col("_read"), secrets.token_hex(8)
+    quantity = message["q"].cast("string")
     values = F.struct(
         _typed(message["E"], "bigint").alias("millis"),
         _typed(message["s"], "string").alias("ticker"),
         _decimal(message["p"]).alias("price"),
-        _decimal(message["q"]).alias("quantity"),
+        _decimal(quantity).alias("quantity"),
     )
     parsed = (
-        messages.withColumn("_parsed", evaluate_once(_parse_wrapped(F.col("payload"))))
-        .withColumn("_message", evaluate_once(_sole_object(F.col("_parsed"))))
+        messages.withColumn("_parsed", evaluate_once(_parse_fenced(F.col("payload"), fence)))
+        .withColumn("_message", evaluate_once(_sole_object(F.col("_parsed"), fence)))
         .withColumn("_read", evaluate_once(values))
-        .withColumn("size", evaluate_once(_whole_units(message["q"], read["quantity"])))
+        .withColumn("size", evaluate_once(_whole_units(quantity, read["quantity"])))
     )
 
     usable = (
@@ -54,7 +61,7 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
         & (F.abs(read["price"]) < float("inf"))
         & F.isnotnull("size")
     )
-    has_keys = _is_set(message["s"]) & _is_set(message["E"]) & message["p"].isNotNull() & message["q"].isNotNull()
+    has_keys = _is_set(message["s"]) & _is_set(message["E"]) & message["p"].isNotNull() & _is_set(message["q"])
     fault = F.when(message.isNull(), "not_object").when(~has_keys, "missing_key").otherwise("bad_value")
     if strict:
         fault = F.raise_error(F.concat_ws(" ", F.lit("bad message:"), fault, "msg_id"))
@@ -65,8 +72,8 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
         "size": F.col("size"),
         "exchange": F.lit(exchange),
         "quantity": read["quantity"],
-        "trade_number": _typed(message["t"], "bigint"),
-        "seller_started": _typed(message["m"], "boolean"),
+        "trade_number": _optional("t", "bigint"),
+        "seller_started": _optional("m", "boolean"),
     }
     return parsed.withColumn("status", evaluate_once(F.when(usable, OK).otherwise(fault))).select(
         *messages.columns, "status", *(F.when(is_ok(), value).alias(name) for name, value in trade.items())
@@ -95,8 +102,7 @@ def order_flow(messages: DataFrame) -> DataFrame:
     sell = F.col("seller_started")
     bought, sold = F.col("buy_quantity"), F.col("sell_quantity")
     return (
-        _priced_trades(messages)
-        .where(sell.isNotNull())
+        _with_side(_priced_trades(messages))
         .groupBy("ticker", interval_start("timestamp", "1 minute").alias("minute_start"))
         .agg(
             F.count_if(~sell).alias("buys"),
@@ -112,6 +118,7 @@ def trade_number_gaps(messages: DataFrame) -> DataFrame:
     """Per ticker, the ranges of the exchange's trade numbers that no good message carried."""
     seen = (
         normalize(messages)
+        .withColumn("trade_number", evaluate_once(F.col("trade_number")))
         .where(F.col("trade_number").isNotNull())
         .groupBy("ticker", "trade_number")
         .agg(F.min("timestamp").alias("timestamp"))
@@ -119,19 +126,35 @@ def trade_number_gaps(messages: DataFrame) -> DataFrame:
     return number_gaps(seen, "ticker", "trade_number", "timestamp")
 
 
+def sided_trades(messages: DataFrame, prices: RangeRule = PRICE_RANGE) -> DataFrame:
+    """The trades of a positive quantity, at a price within ``prices``, whose message says who started them."""
+    return _with_side(_priced_trades(messages).where(F.col("price").between(prices.low, prices.high)))
+
+
+def _with_side(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("seller_started", evaluate_once(F.col("seller_started"))).where("seller_started IS NOT NULL")
+
+
 def _priced_trades(messages: DataFrame) -> DataFrame:
     return normalize(messages).where("price > 0 AND quantity > 0")
 
 
-def _parse_wrapped(payload: Column) -> Column:
-    """Parse a payload inside a wrapper, since Spark alone ignores whatever follows a JSON value."""
-    wrapped = F.concat(F.lit('{"values":['), payload, F.lit('],"ended":true}'))
-    return F.from_json(wrapped, f"values array<{_MESSAGE}>, ended boolean, malformed string", _STRICT_JSON)
+def _parse_fenced(payload: Column, fence: str) -> Column:
+    """Parse a payload between two objects that it cannot guess, since Spark ignores whatever follows a JSON value."""
+    post = f'{{"p":"{fence}"}}'
+    wrapped = F.concat(F.lit(f'{{"values":[{post},'), payload, F.lit(f",{post}]}}"))
+    return F.from_json(wrapped, f"values array<{_MESSAGE}>, malformed string", _STRICT_JSON)
+
+
+def _sole_object(parsed: Column, fence: str) -> Column:
+    before, message, after = (F.get(parsed["values"], place) for place in range(3))
+    return F.when(parsed["malformed"].isNull() & (before["p"] == fence) & (after["p"] == fence), message)
 
 
-def _sole_object(parsed: Column) -> Column:
-    whole = parsed["malformed"].isNull() & parsed["ended"] & (F.size(parsed["values"]) == 1)
-    return F.when(whole, F.get(parsed["values"], 0))
+def _optional(key: str, spark_type: str) -> Column:
+    """A key that is read apart, so that it cannot spoil a message and costs nothing unless it is selected."""
+    value = F.array(F.from_json("payload", f"{key} variant")[key])
+    return F.transform(value, lambda once: _typed(once, spark_type))[0]
 
 
 def _typed(value: Column, spark_type: str) -> Column:
@@ -148,6 +171,10 @@ def _decimal(text: Column) -> Column:
 
 
 def _whole_units(text: Column, quantity: Column) -> Column:
-    """Cut toward zero. Only from 2^53 on, where doubles skip integers, is the text read again."""
-    exact = text.try_cast("decimal(38, 19)").try_cast("bigint")
-    return F.when(F.abs(quantity) < 2.0**53, quantity.cast("bigint")).when(F.abs(quantity) <= 2.0**63, exact)
+    """Cut toward zero. A number that a double might have rounded is cut in its text instead."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    cut = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), F.greatest(point, F.lit(0)), "0"))
+    size = F.abs(quantity)
+    safe = (size < 0.5) | ((F.length(text) <= _EXACT_DIGITS) & (size < 10.0**_EXACT_DIGITS))
+    return F.when(safe, quantity.cast("bigint")).when(size <= 2.0**63, cut.try_cast("bigint"))
