@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tickloom.plans import named_queries
+from tickloom.sources.scratch import Scratch
 
 QUERIES = named_queries()
 
@@ -26,11 +27,9 @@ def final_plan(spark, data_root, capsys):
         "candles_multi_resolution",
         "candles_raw_vs_clean",
         "crossover_backtest",
-        "ema_macd",
         "feed_trade_id_gaps",
         "max_drawdown",
         "moving_bands",
-        "relative_strength_index",
         "topic_offset_gaps",
     ],
 )
@@ -40,6 +39,19 @@ def test_the_input_is_scanned_once_and_no_task_gets_all_rows(final_plan, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["ema_macd", "relative_strength_index"])
+def test_indicators_read_the_ticks_only_to_store_the_closes(spark, data_root, monkeypatch, name):
+    scans, write_down = [], Scratch.materialize
+
+    def counted(scratch, rows, *arguments):
+        scans.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return write_down(scratch, rows, *arguments)
+
+    monkeypatch.setattr(Scratch, "materialize", counted)
+    result = QUERIES[name](spark, str(data_root / "sf0.001"))
+    assert scans == [1] and not any("trade_ticks" in path for path in result.inputFiles())
+
+
 def test_candles_push_filters_down_and_reduce_trades_by_hashing(final_plan):
     lines = final_plan("candles_sliding").splitlines()
     scan = next(number for number, line in enumerate(lines) if "FileScan" in line)
@@ -48,6 +60,10 @@ def test_candles_push_filters_down_and_reduce_trades_by_hashing(final_plan):
     assert "HashAggregate" in first_aggregate and "partial_min_by" in first_aggregate
 
 
-@pytest.mark.parametrize("name, step", [("batch_audit_report", "ArrowEvalPython"), ("order_flow", "from_json")])
-def test_a_filter_does_not_repeat_the_parsing(final_plan, name, step):
-    assert final_plan(name).count(step) == 1
+@pytest.mark.parametrize(
+    "name, step, times",
+    [("batch_audit_report", "ArrowEvalPython", 1), ("feed_truncation_loss", "from_json", 1), ("order_flow", "from_json", 2)],
+)
+def test_a_filter_does_not_repeat_the_parsing(final_plan, name, step, times):
+    # The order flow also reads the side of a trade, which is parsed apart from the message.
+    assert final_plan(name).count(step) == times

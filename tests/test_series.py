@@ -132,15 +132,14 @@ def test_medians_are_exact_across_blocks(spark):
     assert found == {ticker: statistics.median(prices) for ticker, prices in prices_by_ticker(rows).items()}
 
 
-@pytest.mark.parametrize("max_per_cell", [1, 1000])
-def test_vwap_equals_a_sum_over_each_span_whether_or_not_cells_are_crowded(spark, max_per_cell):
+def test_vwap_equals_a_sum_over_each_span(spark):
     chance = random.Random(8)
     moments = [at(chance.randint(-40, 40) * 2.5 + chance.choice([0, 0, 1e-6, -1e-6])) for _ in range(300)]
     rows = [
         tick(seq, moment, chance.random(), chance.randint(1, 9), chance.choice("AB"))
         for seq, moment in enumerate(moments)
     ]
-    result = market.rolling_vwap(ticks(spark, rows), "30 seconds", max_per_cell).orderBy("seq").collect()
+    result = market.rolling_vwap(ticks(spark, rows), "30 seconds").orderBy("seq").collect()
     for found, (_, moment, ticker, *_) in zip(result, rows, strict=True):
         span = [row[3:5] for row in rows if row[2] == ticker and at(-30, moment) <= row[1] <= moment]
         assert found.span_volume == sum(size for _, size in span)

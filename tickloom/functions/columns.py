@@ -22,6 +22,11 @@ def salt(unique: Column | str) -> Column:
     return F.pmod(F.hash(unique), F.lit(_SALTS))
 
 
+def every_salt() -> Column:
+    """One row for each value of ``salt``, for the side of a join that has one row per key."""
+    return F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """An aggregate that sums ``value`` over the rows that meet ``condition``; 0 if none of a group does."""
     return F.sum(F.when(condition, value).otherwise(0))

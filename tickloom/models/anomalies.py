@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_number
+from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
 PARTS = ("price", "size", "venue", "timing")
@@ -32,22 +33,24 @@ def anomaly_scores(trades: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """Score every trade, name the part that is most to blame, and flag scores above ``threshold``."""
     scratch = Scratch(trades.sparkSession)
     hour = interval_number("timestamp", "1 hour")
-    timed = trades.withColumns({"hour": hour, "hour_of_day": F.pmod(hour, F.lit(24))})
+    # Unlike the exchange, the venue is never null, so it can be joined on.
+    venue = F.coalesce(F.concat(F.lit("@"), "exchange"), F.lit(""))
+    timed = trades.withColumns({"hour": hour, "hour_of_day": F.pmod(hour, F.lit(24)), "venue": venue})
     delay_seconds = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / 1e6
-    measured = timed.join(scratch.materialize(_price_levels(timed)), ["ticker", "hour"]).withColumns(
-        {
-            "price_measure": F.log(F.col("price") / F.col("level")),
-            "size_measure": F.log("size"),
-            "delay_measure": F.asinh(delay_seconds),
-        }
-    )
-    profiles = scratch.materialize(_profiles(measured))
-    habits = scratch.materialize(_habits(timed))
+    measures = {
+        "price_measure": F.log(F.col("price") / F.col("level")),
+        "size_measure": F.log("size"),
+        "delay_measure": F.asinh(delay_seconds),
+    }
+    levels = scratch.materialize(_price_levels(timed))
+    profiles = _profiles(join_spread(timed, levels, ["ticker", "hour"], "seq").withColumns(measures))
+    # All that is usual for a ticker's hour on a venue is put together first, so trades are joined once more only.
+    usual = levels.withColumn("hour_of_day", F.pmod("hour", F.lit(24))).join(profiles, "ticker")
+    usual = scratch.materialize(usual.join(_habits(timed), ["ticker", "hour_of_day"]).drop("hour_of_day"))
 
-    same_habit = [F.col(name).eqNullSafe(F.col(f"habit_{name}")) for name in ("ticker", "exchange", "hour_of_day")]
     scored = (
-        measured.join(profiles, "ticker")
-        .join(habits, same_habit)
+        join_spread(timed, usual, ["ticker", "hour", "venue"], "seq")
+        .withColumns(measures)
         .select(
             "seq",
             "timestamp",
@@ -94,16 +97,12 @@ def _habits(trades: DataFrame) -> DataFrame:
     def rarity(trait: str) -> Column:
         return F.log(F.max(f"{trait}_trades").over(Window.partitionBy("ticker")) / F.col(f"{trait}_trades"))
 
-    traits = ("exchange", "hour_of_day")
+    traits = ("venue", "hour_of_day")
     return (
         trades.groupBy("ticker", *traits)
         .count()
         .withColumns({f"{trait}_trades": F.sum("count").over(Window.partitionBy("ticker", trait)) for trait in traits})
-        .select(
-            *(F.col(name).alias(f"habit_{name}") for name in ("ticker", *traits)),
-            rarity("exchange").alias("venue_rarity"),
-            rarity("hour_of_day").alias("hour_rarity"),
-        )
+        .select("ticker", *traits, rarity("venue").alias("venue_rarity"), rarity("hour_of_day").alias("hour_rarity"))
     )
 
 

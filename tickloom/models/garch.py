@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start
 from tickloom.operators.comovement import hourly_returns
 from tickloom.operators.indicators import HOURLY_BLOCK
-from tickloom.operators.series import carried_in, in_time_order
+from tickloom.operators.series import Recursion, carried_in, in_time_order
 from tickloom.sources.scratch import materialize
 
 # The parameters are searched in whole hundredths, and their sum stays below one.
@@ -67,10 +67,10 @@ def _best_pair(blocks: DataFrame, tickers: DataFrame, a_choices: Column, b_choic
 
     # A variance is mean_square plus a times a sum of past surprises that depends on b alone.
     surprises = F.transform("squares", lambda square: square - mean_square)
-    entering = carried_in(surprises, b, F.lit(1.0), F.lit(0.0), Window.partitionBy("ticker", "b").orderBy("block"))
+    entering = Recursion(surprises, b, F.lit(1.0), F.lit(0.0))
+    candidates = blocks.join(choices.where(b <= _MAX_PERSISTENCE), "ticker")
     trials = (
-        blocks.join(choices.where(b <= _MAX_PERSISTENCE), "ticker")
-        .select(*per_ticker, "block", "a_choices", "b", entering.alias("entering"))
+        carried_in(candidates, ["ticker", "b"], ["return_count", "mean_square", "a_choices"], entering=entering)
         # Each row is small but stands for much arithmetic, so Spark must not merge them into one task.
         .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "ticker", "block", "b")
         .join(blocks, ["ticker", "block"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_number, micros, shifted
 from tickloom.operators.bars import closes
+from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
 _TICKERS_PER_TILE = 256
@@ -96,16 +97,12 @@ def correlation_groups(
     links = scratch.materialize(linked.select(F.col("ticker_b").alias("node"), F.col("ticker_a").alias("parent")))
     degrees = links.select(F.explode(F.array("node", "parent")).alias("ticker")).groupBy("ticker").count()
     roots = smallest_connected(links, scratch).withColumnRenamed("node", "ticker")
+    grouped = instruments.join(roots, "ticker", "left").select("ticker", F.coalesce("parent", "ticker").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
-        instruments.join(roots, "ticker", "left")
+        join_spread(grouped, sizes, ["group_id"], "ticker")
         .join(degrees, "ticker", "left")
-        .withColumn("group_id", F.coalesce("parent", "ticker"))
-        .select(
-            "ticker",
-            "group_id",
-            F.count("*").over(Window.partitionBy("group_id")).alias("group_size"),
-            F.coalesce("count", F.lit(0)).alias("links"),
-        )
+        .select("ticker", "group_id", "group_size", F.coalesce("count", F.lit(0)).alias("links"))
     )
 
 
@@ -116,7 +113,10 @@ def smallest_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten even long chains in a few passes.
     """
     node, parent = F.col("node"), F.col("parent")
-    smallest = F.least(node, F.min(parent).over(Window.partitionBy("node")))
+
+    def with_smallest(rows: DataFrame) -> DataFrame:
+        smallest = rows.groupBy("node").agg(F.least(node, F.min(parent)).alias("smallest"))
+        return join_spread(rows, smallest, ["node"], "parent")
 
     def both_ways(rows: DataFrame) -> DataFrame:
         return rows.unionByName(rows.select(parent.alias("node"), node.alias("parent")))
@@ -126,9 +126,9 @@ def smallest_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
         return ties.where((parent < node) & (F.col("ties") > 1)).isEmpty()
 
     while not all_stars(edges):
-        large = both_ways(edges).withColumn("smallest", smallest).where(parent > node)
-        large = large.select(parent.alias("node"), F.col("smallest").alias("parent"))
-        small = large.withColumn("smallest", smallest).select(
+        large = with_smallest(both_ways(edges)).where(parent > node)
+        large = scratch.materialize(large.select(parent.alias("node"), F.col("smallest").alias("parent")))
+        small = with_smallest(large).select(
             F.explode(F.array(node, parent)).alias("node"), F.col("smallest").alias("parent")
         )
         edges = scratch.materialize(small.where(node != parent).distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import micros, utc_day
 from tickloom.operators.bars import closes
 from tickloom.operators.series import bar_order, last_bars, smooth, smoothing_block, with_history, with_preceding
+from tickloom.sources.scratch import materialize
 
 CROSSOVER_PAIRS = ((3, 12), (5, 20), (12, 48))
 HOURLY_BLOCK = "32 days"
@@ -41,7 +42,7 @@ def moving_bands(trades: DataFrame, length: int = 20, deviations: float = 2.0, i
 def macd(trades: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, interval: str = "1 minute") -> DataFrame:
     """A fast and a slow exponential average of the closes, their difference, and its own average."""
     fast_alpha, slow_alpha, signal_alpha = alphas = [2 / (span + 1) for span in (fast, slow, signal)]
-    bars = closes(trades, interval, smoothing_block(max(alphas), micros(interval)))
+    bars = materialize(closes(trades, interval, smoothing_block(max(alphas), micros(interval))))
     averaged = smooth(bars, ema_fast=("close", fast_alpha), ema_slow=("close", slow_alpha))
     differences = averaged.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
     return smooth(differences, signal=("macd", signal_alpha)).drop("block")
@@ -53,7 +54,7 @@ def relative_strength(trades: DataFrame, length: int = 14, interval: str = "1 mi
     The averages start as plain means of the first ``length`` moves; until then there is no value.
     """
     alpha, first_rated = 1 / length, length + 1
-    bars = with_history(closes(trades, interval, smoothing_block(alpha, micros(interval))), first_rated)
+    bars = with_history(materialize(closes(trades, interval, smoothing_block(alpha, micros(interval)))), first_rated)
     number = F.row_number().over(bar_order())
     # The first moves are scaled up by the decay they are about to suffer, leaving their plain mean.
     scale = F.pow(1 - alpha, F.least(number - first_rated, F.lit(0)))

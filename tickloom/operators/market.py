@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import interval_start, utc_day
 from tickloom.functions.columns import salt
 from tickloom.operators.bars import time_bars
-from tickloom.operators.series import ranged_blocks, with_preceding
+from tickloom.operators.series import middle_values
+from tickloom.operators.skew import join_spread
 from tickloom.operators.trailing import TrailingSums
 from tickloom.sources.scratch import Scratch, materialize
 
 # A price counts as stray, or as a jump, outside these ratios to the price it is compared with.
 PRICE_BAND = (0.95, 1.05)
 
-_MAX_PER_CELL = 250_000
-
 
 def is_outside(ratio: Column, band: tuple[float, float]) -> Column:
     return (ratio < band[0]) | (ratio > band[1])
@@ -82,60 +81,36 @@ def cross_exchange_spread(trades: DataFrame) -> DataFrame:
 
 
 def hourly_medians(trades: DataFrame, scratch: Scratch) -> DataFrame:
-    """The exact median price and the number of trades per ticker and ``hour_start``.
-
-    Spark's ``median`` holds a group's prices in memory. Here trades are counted per price, and a
-    running count over evenly sized blocks of prices finds the middle ones.
-    """
-    keys = ["ticker", "hour_start"]
-    counts = trades.groupBy("ticker", interval_start("timestamp", "1 hour").alias("hour_start"), "price").count()
-    levels = ranged_blocks(counts, keys, ["price"], scratch)
-    # Each block gets its group's size, so that the join keeps a large group spread over its blocks.
-    sizes = (
-        levels.groupBy(*keys, "block")
-        .agg(F.sum("count").alias("trades"))
-        .withColumn("trades", F.sum("trades").over(Window.partitionBy(*keys)))
-    )
-    twice_below = 2 * F.coalesce("below", F.lit(0))
-    return (
-        with_preceding(levels, keys, ["price"], below=(F.sum, F.col("count")))
-        .join(sizes, [*keys, "block"])
-        .where(F.col("trades").between(twice_below, twice_below + 2 * F.col("count")))
-        .groupBy(*keys, "trades")
-        .agg((F.min("price") / 2 + F.max("price") / 2).alias("median_price"))
-    )
+    """The exact median price and the number of trades per ticker and ``hour_start``."""
+    keys, timed = ["ticker", "hour_start"], trades.withColumn("hour_start", interval_start("timestamp", "1 hour"))
+    median = (F.col("lower") / 2 + F.col("upper") / 2).alias("median_price")
+    return middle_values(timed, keys, "price", scratch).select(*keys, F.col("rows").alias("trades"), median)
 
 
 def bad_ticks(trades: DataFrame, band: tuple[float, float] = PRICE_BAND, min_trades: int = 5) -> DataFrame:
     """Trades priced outside ``band`` times their ticker's median of that hour."""
     with Scratch(trades.sparkSession) as scratch:
         medians = materialize(hourly_medians(trades, scratch).where(F.col("trades") >= min_trades))
+    timed = trades.withColumn("hour_start", interval_start("timestamp", "1 hour"))
     return (
-        trades.withColumn("hour_start", interval_start("timestamp", "1 hour"))
-        .join(medians, ["ticker", "hour_start"])
+        join_spread(timed, medians, ["ticker", "hour_start"], "seq")
         .select("seq", "ticker", "timestamp", "price", "median_price")
         .withColumn("ratio", F.col("price") / F.col("median_price"))
         .where(is_outside(F.col("ratio"), band))
     )
 
 
-def rolling_vwap(trades: DataFrame, span: str = "5 minutes", max_per_cell: int = _MAX_PER_CELL) -> DataFrame:
+def rolling_vwap(trades: DataFrame, span: str = "5 minutes") -> DataFrame:
     """Each trade against its ticker's volume-weighted price over the trailing ``span``, ends included.
 
-    If a ticker has more than ``max_per_cell`` trades within a few seconds, trades are first added
-    up per instant, which the clock bounds, and the result is joined back to them. A salt spreads
-    that join for an instant with very many trades.
+    Trades are first added up per instant, which the clock bounds, and the result is joined back to
+    them. A salt spreads that join for an instant with very many trades.
     """
     sums, keys = TrailingSums(span, ["volume", "turnover"]), ["ticker", "timestamp"]
     price, size = F.col("price"), F.col("size")
-    rows = trades.select("seq", *keys, price, size.alias("volume"), (price * size).alias("turnover"))
-    cells = materialize(sums.cells(rows))
-    if cells.where(F.col("rows") > max_per_cell).isEmpty():
-        spans = sums.apply(rows, cells)
-    else:
-        salted = rows.withColumn("salt", salt("seq"))
-        instants = salted.groupBy(*keys, "salt").agg(*(F.sum(name).alias(name) for name in sums.amounts))
-        spans = salted.drop(*sums.amounts).join(sums.apply(instants, cells), [*keys, "salt"])
+    salted = trades.withColumn("salt", salt("seq"))
+    instants = salted.groupBy(*keys, "salt").agg(F.sum(size).alias("volume"), F.sum(price * size).alias("turnover"))
+    spans = salted.select("seq", *keys, "salt", price).join(sums.apply(instants), [*keys, "salt"])
     vwap = F.col("turnover") / F.col("volume")
     return spans.select(
         "seq", *keys, F.col("volume").alias("span_volume"), vwap.alias("vwap"), (price / vwap).alias("price_ratio")

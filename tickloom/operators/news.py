@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, micros, shifted, utc_day
-from tickloom.functions.columns import ascii_upper, ascii_words, salt
+from tickloom.functions.columns import ascii_upper, ascii_words, every_salt, salt
 from tickloom.operators.bars import time_bars
 from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.sources.scratch import Scratch, materialize
@@ -106,12 +106,9 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
     earlier = trades.withColumn("timestamp", shifted("timestamp", -1))
     second = interval_start("at", "1 second")
     cut_seconds = moments.where(F.col("at") != second).select("ticker", second.alias("second")).distinct()
-    whole_seconds = cut_seconds.isEmpty()
-    if whole_seconds:
-        earlier = earlier.withColumn("cut", F.lit(False))
-    else:
-        earlier = earlier.withColumn("second", interval_start("timestamp", "1 second"))
-        earlier = earlier.join(cut_seconds.withColumn("cut", F.lit(True)), ["ticker", "second"], "left")
+    cut_seconds = materialize(cut_seconds.select("*", every_salt().alias("salt"), F.lit(True).alias("cut")))
+    earlier = earlier.withColumns({"second": interval_start("timestamp", "1 second"), "salt": salt("seq")})
+    earlier = earlier.join(cut_seconds, ["ticker", "second", "salt"], "left")
 
     instants = earlier.withColumn("instant", F.when(F.col("cut"), shifted("timestamp", 1)))
     steps = time_bars(instants, "1 second", by=["instant"]).select(
@@ -120,10 +117,7 @@ def as_of(moments: DataFrame, trades: DataFrame) -> DataFrame:
     timeline = steps.withColumn("asked", F.lit(False)).unionByName(
         moments.withColumn("asked", F.lit(True)), allowMissingColumns=True
     )
-    if whole_seconds:
-        timeline = timeline.withColumn("block", interval_start("at", "6 hours"))
-    else:
-        timeline = ranged_blocks(timeline, ["ticker"], ["at", "asked"], Scratch(trades.sparkSession))
+    timeline = ranged_blocks(timeline, ["ticker"], ["at", "asked"], Scratch(trades.sparkSession))
     traded = F.when(~F.col("asked"), F.struct("at", "close"))
     return (
         with_preceding(timeline, ["ticker"], ["at", "asked"], last=(F.max, traded), before=(F.sum, F.col("volume")))

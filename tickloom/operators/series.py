@@ -8,8 +8,10 @@ each block then gets what it needs from its past as a few extra rows. Results ar
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ Total = tuple[Callable[[str], Column], Column]
 _MAX_WEIGHT_EXPONENT = 100
 
 
+class Recursion(NamedTuple):
+    """``state = decay * state + gain * value`` over a block's ``values``, an array in time order, from ``start``."""
+
+    values: Column
+    decay: Column
+    gain: Column
+    start: Column
+
+
 def ranged_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add a ``block`` that cuts the rows, in the given order, into pieces of about equal size.
 
@@ -53,6 +64,29 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     )
 
 
+def middle_values(rows: DataFrame, keys: Sequence[str], column: str, scratch: Scratch) -> DataFrame:
+    """Per ``keys``, the number of ``rows`` and the ``lower`` and ``upper`` middle value, equal for an odd number.
+
+    Spark's ``median`` holds a group's values in memory. Here rows are counted per value, and a
+    running count over evenly sized blocks of values finds the middle ones.
+    """
+    levels = ranged_blocks(rows.groupBy(*keys, column).count(), keys, [column], scratch)
+    # Each block gets its group's size, so that the join keeps a large group spread over its blocks.
+    sizes = (
+        levels.groupBy(*keys, "block")
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy(*keys)))
+    )
+    twice_below = 2 * F.coalesce("below", F.lit(0))
+    return (
+        with_preceding(levels, keys, [column], below=(F.sum, F.col("count")))
+        .join(sizes, [*keys, "block"])
+        .where(F.col("rows").between(twice_below, twice_below + 2 * F.col("count")))
+        .groupBy(*keys, "rows")
+        .agg(F.min(column).alias("lower"), F.max(column).alias("upper"))
+    )
+
+
 def with_history(bars: DataFrame, count: int) -> DataFrame:
     """Repeat in each block the ``count`` bars that precede it, with ``own`` false.
 
@@ -107,12 +141,11 @@ def smooth(bars: DataFrame, from_zero: bool = False, **averages: tuple[str, floa
     """
     sources = sorted({column for column, _ in averages.values()})
     blocks = bars.groupBy("ticker", "block").agg(in_time_order(*sources).alias("run"))
-    run, block_order = F.col("run"), Window.partitionBy("ticker").orderBy("block")
-    entering = {}
+    recursions = {}
     for name, (column, alpha) in averages.items():
-        start = F.lit(0.0) if from_zero else F.first(run[0][column]).over(block_order)
-        entering[name] = carried_in(run[column], F.lit(1 - alpha), F.lit(alpha), start, block_order)
-    carried = blocks.select("ticker", "block", *(value.alias(name) for name, value in entering.items()))
+        values = F.col("run")[column]
+        recursions[name] = Recursion(values, F.lit(1 - alpha), F.lit(alpha), F.lit(0.0) if from_zero else values[0])
+    carried = carried_in(blocks, ["ticker"], **recursions)
 
     in_block = Window.partitionBy("ticker", "block").orderBy("own", "bar_start")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
@@ -126,18 +159,34 @@ def smooth(bars: DataFrame, from_zero: bool = False, **averages: tuple[str, floa
     return numbered.withColumns(smoothed).where("own").drop("own", "step")
 
 
-def carried_in(values: Column, decay: Column, gain: Column, start: Column, block_order: WindowSpec) -> Column:
-    """The state with which ``state = decay * state + gain * value`` enters a block.
+def carried_in(blocks: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), **recursions: Recursion) -> DataFrame:
+    """The ``keys``, ``block`` and ``keep`` columns, and the state with which each recursion enters the block.
 
-    There is one row per block, whose ``values`` are an array in time order. Each block is reduced
-    to the two numbers of its linear effect on the state, and those are applied to ``start``.
+    Each block is reduced to the two numbers of its linear effect on the state. One pass over those, in
+    order, then carries the state of each series from its first block's ``start``.
     """
-    effect = F.struct(
-        F.pow(decay, F.size(values)).alias("scale"),
-        F.aggregate(values, F.lit(0.0), lambda state, value: decay * state + gain * value).alias("shift"),
-    )
-    earlier = F.collect_list(effect).over(block_order.rowsBetween(Window.unboundedPreceding, -1))
-    return F.aggregate(earlier, start, lambda state, block: block["scale"] * state + block["shift"])
+
+    def effect(values: Column, decay: Column, gain: Column, start: Column) -> Column:
+        shift = F.aggregate(values, F.lit(0.0), lambda state, value: decay * state + gain * value)
+        return F.array(start, F.pow(decay, F.size(values)), shift)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = dict.fromkeys(names, 0.0)
+        for batch in batches:
+            opens, result = batch["_opens"].to_pylist(), batch.select(kept)
+            for name in names:
+                entering = []
+                for first, (start, scale, shift) in zip(opens, batch[name].to_pylist()):
+                    entering.append(start if first else states[name])
+                    states[name] = scale * entering[-1] + shift
+                result = result.append_column(name, pa.array(entering, pa.float64()))
+            yield result
+
+    kept, names = [*keys, "block", *keep], list(recursions)
+    effects = blocks.select(*kept, *(effect(*recursion).alias(name) for name, recursion in recursions.items()))
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy("block")) == 1
+    schema = effects.withColumns(dict.fromkeys(names, F.lit(0.0))).schema.toNullable()
+    return effects.withColumn("_opens", opens).sortWithinPartitions(*keys, "block").mapInArrow(carry, schema)
 
 
 def _joined_past(rows: DataFrame, past: DataFrame) -> DataFrame:

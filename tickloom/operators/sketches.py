@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_start, utc_day
+from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import materialize
 
 # Quantile positions are off by at most one part in this many.
@@ -44,7 +45,7 @@ def price_bounds(trades: DataFrame, tail: float = 0.005) -> DataFrame:
     )
     outside = ~F.col("price").between(F.col("lower_bound"), F.col("upper_bound"))
     return (
-        trades.join(bounds, "ticker")
+        join_spread(trades, bounds, ["ticker"], "seq")
         .groupBy("ticker", *names)
         .agg(F.count("*").alias("trades"), F.count_if(outside).alias("outside"))
         .select("ticker", "trades", *names, "outside")

@@ -28,18 +28,15 @@ class TrailingSums:
         self._span = micros(span)
         self._cell = math.gcd(self._span, micros(_LONGEST_CELL))
 
-    def cells(self, rows: DataFrame) -> DataFrame:
-        """The number of ``rows`` and the total amounts per ticker and cell."""
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace the amounts of ``rows`` by their trailing sums. A task gets a ticker's rows of a few seconds."""
         cell_start = floor_div(F.unix_micros("timestamp"), self._cell) * self._cell
-        return rows.groupBy("ticker", F.timestamp_micros(cell_start).alias("timestamp")).agg(
-            F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in self.amounts)
+        cells = rows.groupBy("ticker", F.timestamp_micros(cell_start).alias("timestamp")).agg(
+            *(F.sum(name).alias(name) for name in self.amounts)
         )
-
-    def apply(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
-        """Replace the amounts of ``rows`` by their trailing sums."""
         period = ["ticker", floor_div(F.col("at"), self._span)]
         from_other_cells = (
-            self._events(cells.select("ticker", "timestamp", *self.amounts))
+            self._events(cells)
             .withColumns({f"{name}_in": self._sum(name, period, -1) for name in self.amounts})
             .where("enters")
             .select("ticker", "cell", *(f"{name}_in" for name in self.amounts))

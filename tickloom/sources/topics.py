@@ -20,7 +20,6 @@ from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import PARQUET_SETTINGS
 
 START_POSITIONS = ("latest", "earliest")
-_MAX_LISTED_FILES = 5_000
 
 
 @dataclass(frozen=True)
@@ -65,12 +64,10 @@ class FolderTopic:
         backlog = self._backlog(checkpoint, _checked(start))
         if backlog is None:
             return records
-        file = F.col("_metadata.file_path")
-        listed = [row.backlog_file for row in backlog.take(_MAX_LISTED_FILES + 1)]
-        if len(listed) <= _MAX_LISTED_FILES:
-            # As a literal list, the filter keeps Spark from even opening them.
-            return records.where(~file.isin(listed))
-        return records.withColumn("backlog_file", file).join(backlog, "backlog_file", "left_anti").drop("backlog_file")
+        # A literal list keeps Spark from opening these files. Its file source holds their names on the driver anyway.
+        digests = backlog.select(F.md5("backlog_file")).toArrow()[0].to_pylist()
+        listed = ", ".join(f"'{digest}'" for digest in ["", *digests])
+        return records.where(f"md5(_metadata.file_path) NOT IN ({listed})")
 
     def publish(self, records: DataFrame, skip_published: bool = False) -> None:
         """Add records given as ``log_offset``, ``appended_at`` and ``value``.
