@@ -11,8 +11,11 @@ from tickloom.session import scoped_settings
 
 QUERIES = named_queries()
 SHARED_STATEMENTS = {"candles_sliding": "SLIDING_CANDLES_SQL", "candles_backfill": "SLIDING_CANDLES_SQL"}
+# These return the time of processing, which no statement can give.
+STAMPED = {"gated_ingest", "ingest_micro_batch_audit"}
 # These write a folder per day and ticker, which takes long on a local disk.
 MANY_FOLDERS = {
+    "candle_stream_drift",
     "candle_table_merge",
     "candles_backfill",
     "feed_to_tables",
@@ -40,7 +43,7 @@ STATED = [name for name in QUERIES if statement(name)]
 
 def check(spark, name, folder):
     result = QUERIES[name](spark, str(folder))
-    if name == "gated_ingest":
+    if name in STAMPED:
         assert result.where("processed_at IS NULL").isEmpty()
         result = result.drop("processed_at")
     assert_matches_sql(result, statement(name), folder)

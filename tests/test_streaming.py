@@ -11,12 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import EPOCH, NAN, START, Deliveries, at, message, news_value, tick, trade_value
 from tickloom import schemas
 from tickloom.operators import records
-from tickloom.sources import topics
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import candles, trades
 from tickloom.streaming.drills import await_crash, crashing_after_write
 from tickloom.streaming.feed import start_feed
-from tickloom.streaming.ingest import IngestTables, start_ingest, start_landing
+from tickloom.streaming.ingest import IngestTables, start_evolving_landing, start_ingest, start_landing
 from tickloom.streaming.runner import AVAILABLE_NOW
 
 
@@ -216,22 +215,30 @@ def test_the_start_position_applies_only_to_a_new_checkpoint(spark, warehouse, t
     assert stored(warehouse.news, "headline") == [(headline,) for headline in expected]
 
 
-@pytest.mark.parametrize("max_listed", [0, 10])
-def test_a_file_that_arrives_after_the_first_start_counts_however_old_it_is(
-    spark, warehouse, topic, tmp_path, checkpoint, monkeypatch, max_listed
-):
-    monkeypatch.setattr(topics, "_MAX_LISTED_FILES", max_listed)
+@pytest.mark.parametrize("unopened", [1, 6000])
+def test_no_backlog_file_is_opened_and_a_later_one_counts_however_old(spark, warehouse, topic, tmp_path, checkpoint, unopened):
     elsewhere = Deliveries(spark, tmp_path / "elsewhere", schemas.RECORD)
     elsewhere.add_values([news_value(START, "moved in")])
     topic.add_values([news_value(START, "backlog")])
-    if max_listed:
-        Path(topic.path, "never opened.parquet").write_bytes(b"made-up garbage")
+    for number in range(unopened):
+        Path(topic.path, f"never opened {number}.parquet").write_bytes(b"made-up garbage")
     subscription = FolderTopic(spark, topic.path).subscribe(checkpoint, "latest")
     Path(elsewhere.path).rename(Path(topic.path, "later"))
     run(start_landing, subscription, warehouse.news, warehouse.undecodable_news, checkpoint, schema=schemas.NEWS_AVRO)
     assert stored(warehouse.news, "headline") == [("moved in",)]
 
 
+def test_a_restart_that_knows_a_newer_schema_widens_the_table(warehouse, topic, checkpoint):
+    table, known = warehouse.versioned_trades, {263: schemas.TRADE_AVRO}
+    older, newer = trade_value(START) + b"\x02\x02x", trade_value(START, schema_id=271)
+    for more in ({}, {271: schemas.SEGMENTED_TRADE_AVRO}):
+        topic.add_values([older, newer + b"\x02\x02x", newer + b"\x00", newer])
+        run(start_evolving_landing, topic.stream(), table, warehouse.undecodable_trades, checkpoint, known=known | more)
+    landed = table.read().orderBy("log_offset").select("log_offset", "schema_id", "segment").collect()
+    assert list(map(tuple, landed)) == [(0, 263, None), (4, 263, None), (5, 271, "x"), (6, 271, None)]
+    assert Counter(stored(warehouse.undecodable_trades, "status")) == {("unknown_schema",): 3, ("bad_body",): 1}
+
+
 def test_deduplication_remembers_across_restarts_and_forgets_old_trades(warehouse, topic, checkpoint):
     table, unpriced = warehouse.distinct_trades, trade_value(at(1), price=NAN)
     topic.add_values([trade_value(at(0)), trade_value(at(0), schema_id=271) + b"\x00", unpriced])
@@ -263,6 +270,34 @@ def test_live_candles_are_readable_early_and_count_a_replay_once(warehouse, topi
     assert Counter(stored(table, *columns)) == {(1.0, 2.0, 5, 2): 6, (9.0, 9.0, 1, 1): 6}
 
 
+def test_a_delivery_of_live_candles_leaves_the_other_hours_of_its_day_untouched(warehouse, topic, checkpoint):
+    table = warehouse.live_candles
+    topic.add_values([trade_value(at(hour * 3600 + 600)) for hour in range(4)])
+    run(candles.start_live_candles, topic.stream(), table, checkpoint)
+    before = set(table.read().inputFiles())
+    topic.add_values([trade_value(at(2 * 3600 + 601))])
+    run(candles.start_live_candles, topic.stream(), table, checkpoint)
+    assert [Path(path).parent.name for path in before - set(table.read().inputFiles())] == ["hour=2"]
+    assert Counter(stored(table, "trades")) == {(1,): 18, (2,): 6}
+
+
+def test_windows_and_sessions_before_the_epoch_are_kept(spark, warehouse, topic, tick_feed, tmp_path):
+    early = at(-7195, EPOCH)
+    topic.add_values([trade_value(early), trade_value(START)])
+    tick_feed.add([tick(1, early), tick(2, START)])
+    headlines = Deliveries(spark, tmp_path / "news", schemas.HEADLINE)
+    headlines.add([(1, "wire", "BTC", 0.5, early), (2, "wire", "", None, START)])
+    instruments = spark.createDataFrame([("BTCUSDT", "BTC", True)], schemas.INSTRUMENT)
+    run(candles.start_candles, topic.stream(), warehouse.candles, warehouse.checkpoint("candles"))
+    run(candles.start_hourly_candles, tick_feed.stream(), warehouse.hourly_candles, warehouse.checkpoint("hours"))
+    run(trades.start_sessions, tick_feed.stream(), warehouse.trading_sessions, warehouse.checkpoint("sessions"))
+    both = tick_feed.stream(), headlines.stream(), instruments
+    run(candles.start_news_candles, *both, warehouse.news_candles, warehouse.checkpoint("news"))
+    assert stored(warehouse.candles, "window_end") == [(at(5 + 10 * step, early),) for step in range(6)]
+    assert stored(warehouse.hourly_candles, "bar_start") == stored(warehouse.news_candles, "hour_start") == [(at(-5, early),)]
+    assert stored(warehouse.trading_sessions, "first_at", "last_at") == [(early, early)]
+
+
 def test_a_late_trade_is_counted_but_does_not_become_the_last_price(warehouse, tick_feed, checkpoint):
     tick_feed.add([tick(1, at(100), 5.0, exchange=None)])
     run(trades.start_last_prices, tick_feed.stream(), warehouse.last_prices, checkpoint)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, at, tick, ticks
 from tickloom import schemas
-from tickloom.maintenance import candles, compaction, trades
+from tickloom.maintenance import candles, compaction, retention, trades
 from tickloom.operators import quality
+from tickloom.operators.candles import volume_bars
 from tickloom.sources import scratch
 from tickloom.sources.tables import missing_rows
 from tickloom.streaming.drills import RehearsedCrash, crashing_after_write
@@ -190,6 +191,17 @@ def test_compaction_changes_no_row_and_a_second_run_no_file(warehouse, fragmente
     assert data_files(fragmented) == compacted
 
 
+def test_compaction_by_day_and_ticker_spares_the_partitions_that_are_fine(spark, warehouse):
+    table, tickers = warehouse.candles.create(), ["BTCUSDT", "btc/usdt", "", None]
+    table.append(candle_rows(spark, candle(0, "LONE")))
+    lone = data_files(table)
+    for start in (0, 10, DAY, DAY + 10):
+        table.append(candle_rows(spark, *(candle(start, ticker) for ticker in tickers)))
+    before = contents(table)
+    compaction.compact(table, warehouse.journal("candles"), bytes_at_once=1)
+    assert contents(table) == before and files_per_day(table) == [1] * 9 and lone <= data_files(table)
+
+
 def test_the_target_size_decides_the_number_of_files(warehouse, fragmented):
     largest = max(row.bytes for row in compaction.file_counts(fragmented).collect())
     compaction.compact(fragmented, warehouse.journal("ticks"), target_file_bytes=largest - 1)
@@ -222,6 +234,23 @@ def test_a_copy_that_differs_leaves_the_files_alone(warehouse, fragmented):
     assert data_files(fragmented) == before
 
 
+def test_expiry_survives_a_stop_merges_late_trades_and_spares_other_days(spark, warehouse):
+    table, history, journal = warehouse.ticks.create(), warehouse.trade_history, warehouse.journal("retention")
+    table.append(ticks(spark, [tick(4, at(2 * DAY)), tick(5, None)]))
+    spared, cutoff = data_files(table), at(2 * DAY).date()
+    table.append(ticks(spark, [tick(1, at(10), 2.0), tick(2, at(20), 3.0), tick(3, at(DAY), size=0)]))
+    with pytest.raises(RehearsedCrash):
+        retention.expire(table, crashing_after_write(history), journal, cutoff)
+    retention.expire(table, history, journal, cutoff)
+    assert data_files(table) == spared and contents(history, "open", "close", "volume") == [(2.0, 3.0, 2)]
+
+    table.append(ticks(spark, [tick(6, at(5), 1.0)]))
+    assert [row.removed for row in retention.expire(table, history, journal, cutoff).collect()] == [1]
+    settled = data_files(history)
+    assert retention.expire(table, history, journal, cutoff).isEmpty() and data_files(history) == settled
+    assert data_files(table) == spared and contents(history, "open", "close", "volume") == [(1.0, 3.0, 3)]
+
+
 def test_scratch_folders_live_in_the_shared_folder(spark):
     with scratch.Scratch(spark) as folder:
         assert folder.materialize(spark.range(3)).count() == 3
@@ -229,6 +258,14 @@ def test_scratch_folders_live_in_the_shared_folder(spark):
     assert not Path(folder.path()).exists()
 
 
+def test_an_owner_removes_the_copies_that_operators_leave(spark):
+    with scratch.owning_scratch(spark):
+        bars = volume_bars(ticks(spark, [tick(1, START)]))
+        copies = [Path(path.removeprefix("file:")) for path in bars.inputFiles()]
+        assert bars.count() == 1 and copies and all(path.exists() for path in copies)
+    assert not any(path.exists() for path in copies)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

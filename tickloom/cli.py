@@ -13,13 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.maintenance import candles, compaction, publishing, trades
+from tickloom.maintenance import candles, compaction, publishing, retention, trades
 from tickloom.operators import quality
 from tickloom.operators.candles import SLIDE, WINDOW
 from tickloom.operators.feed import DEFAULT_EXCHANGE
 from tickloom.plans import named_queries
 from tickloom.session import get_session
 from tickloom.sources.datasets import stream_files
+from tickloom.sources.scratch import owning_scratch
 from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
@@ -134,13 +135,20 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(getattr(warehouse, args.table), warehouse.journal(args.table), args.file_megabytes << 20)
 
 
+def run_expire(spark: SparkSession, args: Namespace) -> None:
+    """Keep the ticks before a day as one-minute candles, and delete them."""
+    warehouse = _warehouse(spark, args)
+    retention.expire(warehouse.ticks, warehouse.trade_history, warehouse.journal("retention"), args.before)
+
+
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of datasets."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    with owning_scratch(spark):
+        result = named_queries()[args.name](spark, args.data)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -178,9 +186,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     command = job("compact", run_compact, _warehouse_options)
-    command.add_argument("--table", choices=("trades", "dead_letters", "news"), default="trades")
+    command.add_argument("--table", choices=("trades", "dead_letters", "news", "candles"), default="trades")
     command.add_argument("--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
 
+    command = job("expire", run_expire, _warehouse_options)
+    command.add_argument("--before", required=True, type=date.fromisoformat, metavar="DAY")
+
     command = job("query", run_query)
     command.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="folder that holds the datasets")

@@ -1,61 +1,71 @@
-"""Rewrite the many small files of a day-partitioned table into a few large ones."""
+"""Rewrite the many small files in the partitions of a table into a few large ones."""
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.journal import Journal
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+BYTES_AT_ONCE = 1024 * TARGET_FILE_BYTES
 _COMPACTION = "compaction"
 
 
 class CompactionError(RuntimeError):
-    """A day's copy differs from the day, so its files were left as they are."""
+    """A copy differs from its partitions, so their files were left as they are."""
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` per day, from a listing; no file is opened."""
+    """The number of ``files`` and their ``bytes`` per partition, from a listing; no file is opened."""
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.location)
-    day = F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).try_cast("date")
-    return listing.groupBy(day.alias("day")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    types = dict(table.read().dtypes)
+    partition = [
+        F.regexp_extract("path", rf".*/{name}=([^/]*)/", 1).try_cast(types[name]).alias(name)
+        for name in table.partition_columns
+    ]
+    return listing.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(
-    table: Table, journal: Journal, target_file_bytes: int = TARGET_FILE_BYTES, days_at_once: int = 4
-) -> list[Row]:
-    """Rewrite, day by day, the days that have more files than their size calls for.
+    table: Table, journal: Journal, target_file_bytes: int = TARGET_FILE_BYTES, bytes_at_once: int = BYTES_AT_ONCE
+) -> DataFrame:
+    """Rewrite the partitions that have more files than their size calls for, some whole days at a time.
 
-    A day is copied to ``journal`` and compared with the copy before its files are replaced. If
+    They are copied to ``journal`` and compared with the copy before their files are replaced. If
     the job dies while replacing them, the next run restores whatever is missing and carries on.
     Returns the ``file_counts`` from before.
     """
-    if table.partition_columns != ["day"] or not table.location:
-        raise ValueError(f"{table.name} is not a folder of files partitioned by day alone")
+    if not table.day_of or not table.location:
+        raise ValueError(f"{table.name} is not a folder of files partitioned by day")
     table.create()
     for unfinished in journal.open_entries(_COMPACTION):
-        table.append_missing(unfinished.rows(), compare=table.columns)
+        table.append_missing(unfinished.rows().select(*table.columns), compare=table.columns)
         unfinished.close()
 
-    before = file_counts(table).collect()
-    with ThreadPoolExecutor(days_at_once) as pool:
-        rewrites = [
-            pool.submit(_compact_day, table, journal, day, wanted)
-            for day, files, size in before
-            if files > (wanted := math.ceil(size / target_file_bytes))
-        ]
-    for rewrite in rewrites:
-        rewrite.result()
+    before = materialize(file_counts(table))
+    due = before.withColumn("_wanted", F.ceil(F.col("bytes") / target_file_bytes)).where("files > _wanted")
+    days = due.groupBy("day").agg(F.sum("bytes").alias("size"), F.max("_wanted").alias("most")).orderBy("day").collect()
+    for batch in _batches(days, bytes_at_once):
+        writers = max(math.ceil(sum(row.size for row in batch) / target_file_bytes), *(row.most for row in batch))
+        _rewrite(table, journal, due, [row.day for row in batch], max(writers, table.spark.sparkContext.defaultParallelism))
     return before
 
 
-def day_summary(table: Table, before: list[Row]) -> DataFrame:
+def with_file_counts(summary: DataFrame, table: Table, before: DataFrame) -> DataFrame:
+    """Add ``files_before`` compaction and ``files_after`` to rows that have the table's partition columns."""
+    for name, counts in (("files_before", before), ("files_after", file_counts(table))):
+        summary = _joined_by_partition(summary, counts.select(*table.partition_columns, F.col("files").alias(name)), table)
+    return summary
+
+
+def day_summary(table: Table, before: DataFrame) -> DataFrame:
     """What a table of ticks holds per day, with its file counts ``before`` compaction and now."""
     summary = (
         table.read()
@@ -68,29 +78,68 @@ def day_summary(table: Table, before: list[Row]) -> DataFrame:
             F.max("seq").alias("last_seq"),
         )
     )
-    earlier = table.spark.createDataFrame(before, "day date, files bigint, bytes bigint")
-    for name, counts in (("files_before", earlier), ("files_after", file_counts(table))):
-        counts = counts.select(F.col("day").alias("counted_day"), F.col("files").alias(name))
-        summary = summary.join(counts, F.col("day").eqNullSafe(F.col("counted_day")), "left").drop("counted_day")
-    return summary
+    return with_file_counts(summary, table, before)
+
+
+def candle_summary(table: Table, before: DataFrame) -> DataFrame:
+    """What a candle table holds per day and ticker, with its file counts ``before`` compaction and now."""
+    summary = (
+        table.read()
+        .groupBy("day", "ticker", "ticker_key")
+        .agg(
+            F.count("*").alias("candles"),
+            F.sum("volume").alias("total_volume"),
+            F.max("high").alias("max_high"),
+            F.min("window_start").alias("first_start"),
+            F.max("window_start").alias("last_start"),
+        )
+    )
+    return with_file_counts(summary, table, before).drop("ticker_key")
+
 
+def _batches(days: Sequence[Row], limit: int) -> Iterator[list[Row]]:
+    batch, size = [], 0
+    for day in days:
+        if batch and size + day.size > limit:
+            yield batch
+            batch, size = [], 0
+        batch.append(day)
+        size += day.size
+    if batch:
+        yield batch
 
-def _compact_day(table: Table, journal: Journal, day: date | None, files: int) -> None:
-    on_day = F.isnull("day") if day is None else F.col("day") == day
+
+def _rewrite(table: Table, journal: Journal, due: DataFrame, days: Sequence[date | None], writers: int) -> None:
+    def on_days() -> Column:
+        dated = F.col("day").isin([day for day in days if day])
+        return dated | F.isnull("day") if None in days else dated
+
+    # A partition's files go to writers in a row, so that no writer gets two of them.
+    first = F.pmod(F.hash("day") + F.sum("_wanted").over(Window.partitionBy("day").orderBy(*table.partition_columns)), writers)
+    plan = due.where(on_days()).select(*table.partition_columns, "_wanted", first.alias("_first"))
 
     def current() -> DataFrame:
-        return table.read().where(on_day).select(*table.columns)
+        return _joined_by_partition(table.read().where(on_days()), plan, table).drop(*table.partition_columns)
 
     entry = journal.write(_COMPACTION, current())
-    # Listing the day again also catches rows that were appended while it was being copied.
+    # Listing the partitions again also catches rows that were appended while they were being copied.
     if not same_rows(current(), entry.rows()):
         entry.close()
-        raise CompactionError(f"{table.name} changed on {day} while being compacted")
+        raise CompactionError(f"{table.name} changed while being compacted")
     entry.seal()
-    table.replace_partitions(entry.rows().repartition(files), rebalance=False)
+    writer = (F.col("_first") + F.monotonically_increasing_id() % F.col("_wanted")) % writers
+    dealt = entry.rows().withColumn("_writer", writer.cast("int")).repartitionById(writers, "_writer")
+    table.replace_partitions(dealt, rebalance=False)
     entry.close()
 
 
+def _joined_by_partition(rows: DataFrame, facts: DataFrame, table: Table) -> DataFrame:
+    """The rows whose partition is in ``facts``, with its other columns. An undated partition matches too."""
+    names = {name: f"_{name}" for name in table.partition_columns}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    return rows.join(facts.withColumnsRenamed(names), same).drop(*names.values())
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two DataFrames agree in their number of rows and in a sum of row hashes."""
     row_hash = F.xxhash64(*one.columns, *(F.isnull(name) for name in one.columns)).cast("decimal(38, 0)")

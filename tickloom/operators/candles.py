@@ -210,3 +210,19 @@ def _lasts(duration: str) -> Column:
 
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in schemas.CANDLE_FIELDS))
+
+
+def drift(streamed: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The ``rebuilt`` candles that ``streamed`` lacks (``missing``) or has with other values (``stale``)."""
+    key, values = ["window_start", "ticker"], [*PRICES, "volume"]
+    sides = {"stream": streamed, "backfill": rebuilt}
+    stream, backfill = (rows.select(*key, F.struct(*values).alias(side)) for side, rows in sides.items())
+    return (
+        backfill.join(stream, key, "left")
+        .where(~F.col("stream").eqNullSafe(F.col("backfill")))
+        .select(
+            *key,
+            F.when(F.isnull("stream"), "missing").otherwise("stale").alias("status"),
+            *(F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in values),
+        )
+    )

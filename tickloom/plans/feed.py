@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import utc_day
-from tickloom.operators import feed, records
+from tickloom.operators import feed, impact, records
 from tickloom.plans import sql_parts as sql
 from tickloom.sources import datasets
 from tickloom.sources.topics import FolderTopic
@@ -124,3 +124,26 @@ SELECT ticker, make_timestamp({sql.floor_to("us", sql.MINUTE)}) AS minute_start,
     sum(if(seller_started, 0, quantity)) / sum(quantity) AS buy_share
 FROM good WHERE price > 0 AND quantity > 0 AND seller_started IS NOT NULL GROUP BY ALL
 """
+
+
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the price moves in favour of the side that started a trade, one second to five minutes later."""
+    return impact.markouts(feed.sided_trades(datasets.read(spark, data_dir, "feed_messages")))
+
+
+TRADE_MARKOUTS_SQL = f"""
+WITH {sql.MESSAGES}, sided AS (
+    SELECT * FROM good WHERE seller_started IS NOT NULL AND quantity > 0 AND NOT {sql.BAD_PRICE}
+), targets AS (
+    SELECT *, us + horizon_seconds * {sql.SECOND}::BIGINT AS target_us
+    FROM (SELECT *, unnest([1, 10, 60, 300]) AS horizon_seconds FROM sided)
+    WHERE target_us <= (SELECT max(us) FROM sided)
+), marked AS (
+    SELECT t.*, 10000 * ln(p.later / t.price) * if(seller_started, -1, 1) AS markout
+    FROM targets t ASOF JOIN (SELECT ticker, us, arg_max(price, msg_id) AS later FROM sided GROUP BY ALL) p
+        ON t.ticker = p.ticker AND t.target_us >= p.us
+)
+SELECT ticker, {sql.day_of("us")} AS day, horizon_seconds, count(*) AS trades,
+    count(*) FILTER (markout > 0) AS gained, count(*) FILTER (markout < 0) AS lost, avg(markout) AS mean_bps
+FROM marked GROUP BY ALL
+"""

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.maintenance import trades
+from tickloom.functions.clock import interval_number
+from tickloom.maintenance import retention, trades
 from tickloom.operators import quality, records
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at
 from tickloom.sources import datasets
+from tickloom.sources.replay import Replay
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import drills
 from tickloom.streaming.ingest import IngestTables, start_ingest
 from tickloom.streaming.runner import AVAILABLE_NOW
 
 CRASH_AT = datetime(2025, 3, 6, tzinfo=UTC)
+HOURLY_FROM = datetime(2025, 3, 9, tzinfo=UTC)
+RETAINED_FROM = date(2025, 3, 7)
 
 
 def gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,32 @@ SELECT destination, make_timestamp(us) AS "timestamp", ticker, price, size, exch
 """
 
 
+def ingest_micro_batch_audit(spark: SparkSession, data_dir: str, hourly_from: datetime = HOURLY_FROM) -> DataFrame:
+    """Run the ingest job with one verdict for each delivery, and return both tables.
+
+    The topic comes a day at a time and then, after a restart from the checkpoint, an hour at a time.
+    """
+    hourly = F.col("appended_at") >= F.lit(hourly_from)
+    hour = F.when(hourly, interval_number("appended_at", "1 hour")).otherwise(24 * interval_number("appended_at", "1 day"))
+    warehouse, replay = Warehouse.scratch(spark), Replay(datasets.read(spark, data_dir, "trade_records"), hour)
+    tables, first_hour = IngestTables.of(warehouse), hourly_from.timestamp() // 3600
+    for _, deliveries in groupby(replay.waiting or [0], lambda number: number >= first_hour):
+        job = start_ingest(replay.stream(), tables, warehouse.checkpoint("ingest"), batch_slot=None, trigger="0 seconds")
+        replay.feed(job, deliveries)
+    return _both_tables(tables).drop("day")
+
+
+# Without processed_at, which differs from run to run.
+INGEST_MICRO_BATCH_AUDIT_SQL = f"""
+WITH {sql.DECODED}, delivered AS (
+    SELECT *, if(appended_us < {sql.micros_of(HOURLY_FROM)}, {sql.floor_to("appended_us", sql.DAY)},
+        {sql.floor_to("appended_us", sql.HOUR)}) AS delivery_us
+    FROM decoded
+), {sql.routed("delivered", "delivery_us")}
+SELECT destination, make_timestamp(us) AS "timestamp", ticker, price, size, exchange FROM routed
+"""
+
+
 def ingest_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job with no rules, so that every sane trade is accepted, and summarize the tables."""
     return _per_day_and_ticker(_ingested(spark, data_dir, rules=()), F.max("price").alias("max_price"))
@@ -263,6 +294,29 @@ FROM repaired r
 """
 
 
+def trade_table_retention(spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM) -> DataFrame:
+    """Expire the ticks before a day into one-minute candles, and summarize both tables per day and ticker."""
+    warehouse = Warehouse.scratch(spark)
+    ticks, history = warehouse.ticks.create(), warehouse.trade_history
+    ticks.append(datasets.read(spark, data_dir, "trade_ticks"))
+    return retention.report(ticks, history, retention.expire(ticks, history, warehouse.journal("retention"), cutoff))
+
+
+TRADE_TABLE_RETENTION_SQL = f"""
+WITH {sql.USABLE}, counted AS (
+    SELECT {sql.day_of("us")} AS day, ticker, count(*) FILTER ({sql.day_of("us")} < '{RETAINED_FROM}') AS removed,
+        count(*) AS total
+    FROM ticks GROUP BY ALL
+), kept AS (
+    SELECT {sql.day_of("us")} AS day, ticker, count(DISTINCT {sql.floor_to("us", sql.MINUTE)}) AS candles, {sql.ohlcv()}
+    FROM usable WHERE day < '{RETAINED_FROM}' GROUP BY ALL
+)
+SELECT day, ticker, removed, total - removed AS remaining, coalesce(candles, 0) AS candles,
+    "open", high, low, "close", volume
+FROM counted LEFT JOIN kept USING (day, ticker)
+"""
+
+
 def _ingested(spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables, topic_records = IngestTables.of(warehouse), datasets.read_stream(spark, data_dir, "trade_records")

@@ -155,6 +155,12 @@ _TRADE_BODY = _read_long(_read_text(_read_long(_TRADE_BODY, "size"), "exchange")
 DECODED = f"""records AS MATERIALIZED (SELECT *, rest IS NOT NULL AS decodes FROM {_TRADE_BODY}),
 decoded AS (SELECT * FROM records WHERE decodes)"""
 
+_SEGMENT = _read_text(f"(SELECT * FROM {_read_long('decoded', 'branch')} WHERE branch = 1)", "segment")
+SEGMENTED = f"""segmented AS (
+    SELECT * FROM {_read_long("decoded", "branch")} WHERE branch = 0
+    UNION ALL BY NAME SELECT * FROM {_SEGMENT} WHERE rest IS NOT NULL
+)"""
+
 _NEWS_BODY = _read_long(_read_text(_read_text(_bodies("news_records"), "source"), "headline"), "branch")
 _NEWS_BODY = _read_float(_NEWS_BODY, "sentiment_score", "(CASE branch WHEN 0 THEN 0 WHEN 1 THEN 4 END)", "FLOAT")
 

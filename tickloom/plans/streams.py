@@ -6,19 +6,22 @@ from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import interval_number
+from tickloom.functions.clock import interval_number, micros
+from tickloom.operators import records
+from tickloom.operators.candles import drift, sliding_candles
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at, ticks_by_arrival
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import Scratch, materialize
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import candles, trades
-from tickloom.streaming.runner import AVAILABLE_NOW
+from tickloom.streaming.runner import AVAILABLE_NOW, LATENESS
 
 RESTART_AT = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -58,6 +61,24 @@ def stream_candles_late(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CANDLES_LATE_SQL = _final_candles_sql(sql.day_of("appended_us"))
 
 
+def candle_stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final windows that late trades left stale or missing in the stream's table, against a backfill."""
+    trades = materialize(records.trades_in(datasets.read(spark, data_dir, "trade_records")))
+    newest = trades.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    rebuilt = sliding_candles(trades, tie_break=schemas.LOG_POSITION)
+    final = rebuilt.where(F.unix_micros("window_end") + micros(LATENESS) <= F.lit(newest))
+    return drift(stream_candles_late(spark, data_dir), final)
+
+
+_VALUES = ('"open"', "high", "low", '"close"', "volume")
+CANDLE_STREAM_DRIFT_SQL = f"""
+SELECT window_start, ticker, if(s.volume IS NULL, 'missing', 'stale') AS status,
+    {", ".join(f"{side[0]}.{name} AS {side}_{name.strip('"')}" for side in ("stream", "backfill") for name in _VALUES)}
+FROM ({STREAM_CANDLES_SQL}) b LEFT JOIN ({STREAM_CANDLES_LATE_SQL}) s USING (window_start, ticker)
+WHERE {" OR ".join(f"s.{name} IS DISTINCT FROM b.{name}" for name in _VALUES)}
+"""
+
+
 def stream_candles_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """The final candles when the job is stopped at a moment and resumed from its checkpoint."""
     replay = records_split_at(spark, data_dir, restart_at)

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.maintenance import archive
 from tickloom.maintenance.publishing import publish_table
 from tickloom.operators import records
 from tickloom.operators.gaps import number_gaps
+from tickloom.operators.health import partition_health
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at
 from tickloom.sources import datasets
 from tickloom.sources.scratch import Scratch
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.ingest import start_landing
+from tickloom.streaming.ingest import start_evolving_landing, start_landing
 from tickloom.streaming.runner import AVAILABLE_NOW
 
 SUBSCRIBED_AT = datetime(2025, 3, 9, tzinfo=UTC)
+UPGRADED_AT = datetime(2025, 3, 8, tzinfo=UTC)
 
 
 def trade_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +149,75 @@ WITH {sql.DECODED}
 SELECT partition_id, log_offset, make_timestamp(us) AS "timestamp", ticker, price, size, exchange
 FROM decoded WHERE appended_us >= {sql.micros_of(SUBSCRIBED_AT)}
 """
+
+
+def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the trade topic in Avro envelopes, and restore every record from the archive alone."""
+    target = FolderTopic(spark, Scratch(spark, "archive").path())
+    archive.archive(datasets.read(spark, data_dir, "trade_records"), target)
+    restored = archive.restore(target.read())
+    return restored.withColumns({f"{name}_hex": F.hex(name) for name in ("value", "envelope")}).drop("value", "envelope")
+
+
+TOPIC_ARCHIVE_SQL = f"""
+SELECT partition_id, log_offset, make_timestamp(millis * 1000) AS appended_at, framed, value_length,
+    hex(value) AS value_hex,
+    '0000000109' || {sql.long_hex("partition_id")} || {sql.long_hex("log_offset")} || {sql.long_hex("millis")}
+        || if(framed, '01', '00') || {sql.long_hex("value_length")}
+        || if(value IS NULL, '00', '02' || {sql.long_hex("value_length")} || hex(value)) AS envelope_hex
+FROM (
+    SELECT *, {sql.floor_to("epoch_us(appended_at)", 1000)} // 1000 AS millis, {sql.FRAMED} AS framed,
+        CAST(coalesce(octet_length(value), -1) AS INT) AS value_length
+    FROM trade_records
+)
+"""
+
+
+def trade_schema_evolution(spark: SparkSession, data_dir: str, upgraded_at: datetime = UPGRADED_AT) -> DataFrame:
+    """Land the trade topic with a job that learns of a newer schema when it is restarted at a moment."""
+    warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, upgraded_at)
+    table, checkpoint = warehouse.versioned_trades, warehouse.checkpoint("landing")
+    older = {schemas.TRADE_SCHEMA_ID: schemas.TRADE_AVRO}
+    both = {**older, schemas.SEGMENTED_TRADE_SCHEMA_ID: schemas.SEGMENTED_TRADE_AVRO}
+    for delivery, known in enumerate((older, both)):
+        replay.release(delivery)
+        start_evolving_landing(
+            replay.stream(), table, warehouse.undecodable_trades, checkpoint, known=known, trigger=AVAILABLE_NOW
+        ).awaitTermination()
+    return table.read().drop("day")
+
+
+TRADE_SCHEMA_EVOLUTION_SQL = f"""
+WITH {sql.DECODED}, {sql.SEGMENTED}
+SELECT partition_id, log_offset, schema_id, make_timestamp(us) AS "timestamp", ticker, price, size, exchange, segment
+FROM (
+    SELECT * FROM decoded WHERE schema_id = 263
+    UNION ALL BY NAME SELECT * FROM segmented WHERE schema_id = 271 AND appended_us >= {sql.micros_of(UPGRADED_AT)}
+)
+"""
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, retries and append lag per topic, partition and hour, to spot skewed or stalled partitions."""
+    trades = partition_health(datasets.read(spark, data_dir, "trade_records"), schemas.TRADE_AVRO, "timestamp")
+    news = partition_health(datasets.read(spark, data_dir, "news_records"), schemas.NEWS_AVRO, "created_at")
+    return trades.select(F.lit("trades").alias("topic"), "*").unionByName(news.withColumn("topic", F.lit("news")))
+
+
+TOPIC_PARTITION_HEALTH_SQL = f"""
+WITH {sql.DECODED}, {sql.DECODED_NEWS}, lags AS (
+    SELECT *, {sql.floor_to("epoch_us(appended_at)", sql.HOUR)} AS hour_us, epoch_us(appended_at) - us AS lag_us,
+        row_number() OVER (PARTITION BY topic, value ORDER BY appended_at, partition_id, log_offset) AS copy
+    FROM (
+        SELECT 'trades' AS topic, r.*, us FROM trade_records r LEFT JOIN decoded USING (partition_id, log_offset)
+        UNION ALL SELECT 'news', r.*, us FROM news_records r LEFT JOIN decoded_news USING (partition_id, log_offset)
+    )
+)
+SELECT topic, partition_id, make_timestamp(hour_us) AS hour_start, count(copy) AS records,
+    count(copy) / any_value(total) AS share, count(copy) - count(us) AS undecodable,
+    count(us) FILTER (copy > 1) AS retries, quantile_disc(lag_us, 0.5) AS median_lag_us, max(lag_us) AS max_lag_us
+FROM (SELECT DISTINCT topic, partition_id FROM lags)
+    JOIN (SELECT topic, hour_us, count(*) AS total FROM lags GROUP BY ALL) USING (topic)
+    LEFT JOIN lags USING (topic, partition_id, hour_us)
+GROUP BY ALL
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import scoped_settings
 from tickloom.sources import files
@@ -30,6 +31,11 @@ class Replay:
         names = files.list_names(self._spark, self._folder.path("waiting"))
         self._waiting = sorted(int(name.partition("=")[2]) for name in names if name.startswith("delivery="))
 
+    @property
+    def waiting(self) -> list[int]:
+        """The numbers of the pieces that are not delivered yet, in order."""
+        return list(self._waiting)
+
     def stream(self) -> DataFrame:
         return stream_files(self._spark, self.path, self._schema)
 
@@ -40,6 +46,17 @@ class Replay:
             waiting = self._folder.path("waiting", f"delivery={number}")
             files.move(self._spark, waiting, files.join(self.path, number))
 
+    def feed(self, job: StreamingQuery, numbers: Iterable[int]) -> None:
+        """Give a running job these pieces, each as one micro-batch, and then stop it."""
+        try:
+            for number in numbers:
+                self.release(number)
+                # The first wait may be ended by a trigger that looked before the release.
+                job.processAllAvailable()
+                job.processAllAvailable()
+        finally:
+            job.stop()
+
     def __iter__(self) -> Iterator[int]:
         """Deliver the remaining pieces, one per step."""
         for number in list(self._waiting):

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from tickloom.sources import files
 # Unlike Spark's default, this timestamp type carries statistics, so time filters skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_OWNER: ContextVar[str | None] = ContextVar("owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,13 +35,13 @@ class Scratch:
     """A new, uniquely named folder, by default inside the shared folder.
 
     Used as a context manager, it is removed at the end of the block. Otherwise it stays, since
-    a lazy result may still read from it.
+    a lazy result may still read from it, until the ``owning_scratch`` block around it ends.
     """
 
     def __init__(self, spark: SparkSession, label: str = "work", parent: str | None = None):
         self.spark = spark
         self.id = uuid.uuid4().hex[:16]
-        self._folder = files.join(parent or shared_folder(spark), f"{label}-{self.id}")
+        self._folder = files.join(parent or _OWNER.get() or shared_folder(spark), f"{label}-{self.id}")
 
     def path(self, *names: object) -> str:
         return files.join(self._folder, *names)
@@ -66,3 +71,17 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch folder of their own and read them back."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def owning_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Own every scratch folder that this thread makes during the block, and remove them at its end.
+
+    Results that operators return read from such folders, so use or write them inside the block.
+    """
+    with Scratch(spark, "owned") as owner:
+        token = _OWNER.set(owner.path())
+        try:
+            yield owner
+        finally:
+            _OWNER.reset(token)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -21,7 +22,7 @@ from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 # Formats whose tables are plain folders of files, with no table log of their own.
 FILE_FORMATS = ("parquet", "orc")
 
-_PARTITION_TYPES = {"day": "date", "ticker_key": "string"}
+_PARTITION_TYPES = {"day": "date", "hour": "int", "ticker_key": "string"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -36,8 +37,8 @@ class Table:
     """A table in Spark's catalog.
 
     ``day_of`` names the timestamp whose UTC date fills the partition column ``day``;
-    ``by_ticker`` adds the partition column ``ticker_key``. Writers supply neither. ``key`` lists
-    the columns that tell rows apart, where that takes fewer than all of them.
+    ``by_hour`` adds its ``hour`` of that day and ``by_ticker`` the column ``ticker_key``. Writers supply
+    none of them. ``key`` lists the columns that tell rows apart, where that takes fewer than all of them.
 
     Plain file formats have no transactions: a table takes one writing job at a time.
     """
@@ -46,6 +47,7 @@ class Table:
     name: str
     schema: str
     day_of: str | None = None
+    by_hour: bool = False
     by_ticker: bool = False
     key: tuple[str, ...] = ()
     location: str | None = None
@@ -61,7 +63,7 @@ class Table:
 
     @property
     def partition_columns(self) -> list[str]:
-        return ["day"] * bool(self.day_of) + ["ticker_key"] * self.by_ticker
+        return ["day"] * bool(self.day_of) + ["hour"] * self.by_hour + ["ticker_key"] * self.by_ticker
 
     def create(self) -> Table:
         """Create the namespace and the table if they are missing."""
@@ -85,6 +87,16 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    def widen(self) -> Table:
+        """Create the table, or add the trailing columns that it lacks. Stored rows read them as null."""
+        stored = self.create().read().columns
+        added = [field for field in StructType.fromDDL(self.schema) if field.name not in stored]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+        if self.read().columns != [*self.columns, *self.partition_columns]:
+            raise ValueError(f"the columns of {self.name} are not the first of {self.columns}")
+        return self
+
     def read(self) -> DataFrame:
         """The current rows with their partition columns. A filter on those prunes folders."""
         self.spark.catalog.refreshTable(self.name)
@@ -93,7 +105,7 @@ class Table:
     def rows(self) -> DataFrame:
         """All current rows, without the partition columns."""
         rows = self.read().select(*self.columns)
-        if self.by_ticker:
+        if len(self.partition_columns) > 1:
             # Left to itself, Spark would start a task for each of the many folders just to list it.
             with scoped_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
                 rows.isEmpty()
@@ -107,25 +119,26 @@ class Table:
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, followed by the partition columns."""
         derived = [utc_day(self.day_of).alias("day")] if self.day_of else []
+        if self.by_hour:
+            derived.append(F.pmod(interval_number(self.day_of, "1 hour"), F.lit(24)).cast("int").alias("hour"))
         if self.by_ticker:
             derived.append(ticker_key("ticker").alias("ticker_key"))
         return rows.select(*self.columns, *derived)
 
     def near(self, rows: DataFrame, times: Sequence[str] = ()) -> DataFrame:
-        """Stored rows on the days of ``rows`` and within their range in each of ``times``.
+        """Stored rows on the days, or hours, of ``rows`` and within their range in each of ``times``.
 
-        Only the list of days and the bounds are collected. They become literal filters, so the
+        Only that list and the bounds are collected. They become literal filters, so the
         scan skips folders and row groups.
         """
         stored = self.read()
         if not self.day_of:
             return stored
         bounds = [bound(F.unix_micros(time)) for time in times for bound in (F.min, F.max)]
-        days, undated, *bounds = rows.agg(
-            F.collect_set(interval_number(self.day_of, "1 day")), F.count_if(F.isnull(self.day_of)), *bounds
-        ).first()
-        on_days = F.unix_date("day").isin(days)
-        stored = stored.where(on_days | F.isnull("day") if undated else on_days)
+        period = interval_number(self.day_of, "1 hour" if self.by_hour else "1 day")
+        periods, undated, *bounds = rows.agg(F.collect_set(period), F.count_if(F.isnull(self.day_of)), *bounds).first()
+        touched = (F.unix_date("day") * 24 + F.col("hour") if self.by_hour else F.unix_date("day")).isin(periods)
+        stored = stored.where(touched | F.isnull("day") if undated else touched)
         for time, low, high in zip(times, bounds[::2], bounds[1::2]):
             low, high = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (low, high))
             stored = stored.where(F.isnull(time) | F.col(time).between(low, high))
@@ -153,17 +166,29 @@ class Table:
         self._insert(rows, rebalance, overwrite=True)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the days they fall on, and leave other days alone."""
-        if not self.by_ticker or self.is_empty():
+        """Make ``rows`` the content of the days they fall on, and leave other days alone.
+
+        A day that has partitions which ``rows`` lack is cleared first, so a stop midway calls for a rerun.
+        """
+        if self.partition_columns == ["day"] or self.is_empty():
             self.replace_partitions(rows)
             return
         with Scratch(self.spark) as scratch:
             rows = scratch.materialize(rows)
-            written = self.with_partitions(rows).select(*self.partition_columns)
-            stale = self.near(rows).select(F.col("day").cast("string"), "ticker_key").subtract(written).collect()
+            written = self.with_partitions(rows).select(*self.partition_columns).distinct()
+            stored = self.read().where(F.col("day").isin([day for (day,) in written.select("day").distinct().collect()]))
+            for (day,) in stored.select(*self.partition_columns).subtract(written).select("day").distinct().collect():
+                self.clear_day(day)
             self.replace_partitions(rows)
-        for day, key in stale:
-            self._clear_partition(day, key)
+
+    def clear_day(self, day: date) -> None:
+        """Delete all rows of one day, in one statement however many partitions it has."""
+        inner = self.partition_columns[1:]
+        nothing = ", ".join(["NULL"] * (len(self.columns) + len(inner)))
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
+            f"PARTITION ({', '.join([f'day = {day.isoformat()!r}', *inner])}) SELECT {nothing} WHERE false"
+        )
 
     def _check_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -171,17 +196,11 @@ class Table:
         if files.qualified(self.spark, unquote(found)) != files.qualified(self.spark, unquote(self.location)):
             raise ValueError(f"{self.name} already exists at {found}, not at {self.location}")
 
-    def _clear_partition(self, day: str, key: str) -> None:
-        nothing = ", ".join(["NULL"] * len(self.columns))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
-            f"PARTITION (day = '{day}', ticker_key = '{key}') SELECT {nothing} WHERE false"
-        )
-
     def _insert(self, rows: DataFrame, rebalance: bool, overwrite: bool) -> None:
         spark, rows = rows.sparkSession, self.with_partitions(rows)
         # Many small folders cost per file rather than per byte, so even few rows should use all cores.
-        with scoped_settings(spark, {**_WRITE_SETTINGS, _SMALLEST_TASK: "32k"} if self.by_ticker else _WRITE_SETTINGS):
+        many = len(self.partition_columns) > 1
+        with scoped_settings(spark, {**_WRITE_SETTINGS, _SMALLEST_TASK: "32k"} if many else _WRITE_SETTINGS):
             if rebalance:
                 rows = self._rebalanced(rows)
             if self.format in FILE_FORMATS:

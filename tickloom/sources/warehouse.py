@@ -94,11 +94,22 @@ class Warehouse:
         """Every decoded trade with its place in the log, unfiltered."""
         return self.table(self.raw, "landed_trades", f"{schemas.POSITION}, {schemas.TRADE}", "timestamp")
 
+    @property
+    def versioned_trades(self) -> Table:
+        """Every trade of a known schema with that schema's id. Fields of newer schemas are added as they come."""
+        schema = f"{schemas.POSITION}, schema_id bigint, {schemas.TRADE}"
+        return self.table(self.raw, "versioned_trades", schema, "timestamp", key=(*schemas.LOG_POSITION, "timestamp"))
+
     @property
     def news(self) -> Table:
         """Every decoded news item with its place in the log."""
         return self.table(self.raw, "news_items", f"{schemas.POSITION}, {schemas.NEWS}", "created_at")
 
+    @property
+    def ticks(self) -> Table:
+        """Ticks as they came, unfiltered."""
+        return self.table(self.raw, "trade_ticks", schemas.TICK, "timestamp", key=("seq",))
+
     @property
     def accepted_ticks(self) -> Table:
         """Ticks that passed row-by-row validation."""
@@ -119,7 +130,17 @@ class Warehouse:
     def live_candles(self) -> Table:
         """Sliding candles as they stand now, with the places of their first and last trades."""
         schema = f"{schemas.CANDLE}, trades bigint, first_trade {_TRADE_PLACE}, last_trade {_TRADE_PLACE}"
-        return self.table(self.cleaned, "live_candles", schema, "window_start")
+        return self.table(self.cleaned, "live_candles", schema, "window_start", by_hour=True)
+
+    @property
+    def trade_history(self) -> Table:
+        """One-minute candles of the days whose trades have expired."""
+        place = "struct<timestamp: timestamp, seq: bigint>"
+        schema = (
+            "ticker string, bar_start timestamp, open double, high double, low double, close double, "
+            f"volume bigint, trades bigint, first_trade {place}, last_trade {place}"
+        )
+        return self.table(self.cleaned, "trade_history", schema, "bar_start", key=("ticker", "bar_start"))
 
     @property
     def hourly_candles(self) -> Table:

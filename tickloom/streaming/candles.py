@@ -33,14 +33,13 @@ def start_candles(
     still counts in those of its windows that are open. Trades are not filtered; undecodable
     records are skipped, or stop the job with ``strict``.
     """
-    windowed = (
-        records.trades_in(topic_records, schema, strict)
-        .withWatermark("timestamp", delay)
-        .withColumn("window", F.window("timestamp", window, slide))
-    )
+    clock = runner.EventClock(slide)
+    trades = clock.watermarked(records.trades_in(topic_records, schema, strict), "timestamp", delay)
+    windowed = trades.withColumn("window", F.window("timestamp", window, slide))
     # All parts of a window leave the state in the same micro-batch and are merged on the way out.
     parts = TradeOrder(window, schemas.LOG_POSITION).parts(windowed, ["window", "ticker"], "window.start")
     final = with_window_bounds(parts.drop("turnover"))
+    final = final.withColumns({bound: clock.true_time(bound) for bound in ("window_start", "window_end")})
     table.create()
     return runner.start(final, lambda batch: batch.append(table, _whole_candles(batch.rows)), checkpoint, trigger)
 
@@ -56,7 +55,10 @@ def start_live_candles(
     strict: bool = False,
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
-    """Keep every sliding candle current after each micro-batch, however late its trades come."""
+    """Keep every sliding candle current after each micro-batch, however late its trades come.
+
+    A micro-batch rewrites the partitions that it touches, which in the standard table are hours.
+    """
 
     def summarize(trades: DataFrame) -> DataFrame:
         return detailed_candles(trades, window, slide, schemas.LOG_POSITION)
@@ -74,9 +76,9 @@ def start_hourly_candles(
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Append final hourly candles, built from final one-minute candles in the same query."""
+    clock = runner.EventClock()
     minutes = (
-        usable_trades(ticks)
-        .withWatermark("timestamp", delay)
+        clock.watermarked(usable_trades(ticks), "timestamp", delay)
         .groupBy(F.window("timestamp", "1 minute"), "ticker")
         .agg(*ohlcv(F.struct("timestamp", "seq")))
         .withColumn("bar_start", F.col("window.start"))
@@ -84,7 +86,7 @@ def start_hourly_candles(
     hours = (
         minutes.groupBy(F.window("window", "1 hour").alias("hour"), "ticker")
         .agg(*merged_bars(), F.count("*").alias("minutes"), F.max("volume").alias("peak_minute_volume"))
-        .withColumn("bar_start", F.col("hour.start"))
+        .withColumn("bar_start", clock.true_time("hour.start"))
     )
     return runner.append_to(table, hours, checkpoint, trigger)
 
@@ -105,8 +107,9 @@ def start_news_candles(
     only when each stream has delivered again. The streams meet in one aggregation rather than a
     join, so the state is one row per ticker and open hour.
     """
-    traded = usable_trades(ticks).withWatermark("timestamp", delay)
-    named = news.mentions(headlines.withWatermark("created_at", delay), instruments).select(
+    clock = runner.EventClock()
+    traded = clock.watermarked(usable_trades(ticks), "timestamp", delay)
+    named = news.mentions(clock.watermarked(headlines, "created_at", delay), instruments).select(
         F.col("created_at").alias("timestamp"), "ticker", "news_id", news.valid_score().alias("score")
     )
     trade_order = F.when(F.isnotnull("seq"), F.struct("timestamp", "seq"))
@@ -115,7 +118,7 @@ def start_news_candles(
         .groupBy(F.window("timestamp", "1 hour"), "ticker")
         .agg(*ohlcv(trade_order), F.count("news_id").alias("headlines"), F.avg("score").alias("mean_score"))
         .where("volume > 0 AND headlines > 0")
-        .withColumn("hour_start", F.col("window.start"))
+        .withColumn("hour_start", clock.true_time("window.start"))
     )
     return runner.append_to(table, hours, checkpoint, trigger)
 

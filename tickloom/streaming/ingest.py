@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def start_ingest(
 
     A batch is the records of a micro-batch that reached the topic in the same ``batch_slot``, so
     catching up on a backlog diverts no more than keeping up would have. With no slot, it is the
-    whole micro-batch. Trades that fail the sanity filter reach neither table. With ``strict``, an
+    whole micro-batch. On a live topic a slot can be split between two micro-batches, whose parts are
+    then judged apart. Trades that fail the sanity filter reach neither table. With ``strict``, an
     undecodable record stops the job instead of being set aside.
     """
     for table in (tables.trades, tables.dead_letters, tables.diverted_batches, tables.undecodable):
@@ -75,8 +76,31 @@ def start_landing(
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Append every record of a stream to ``table``, decoded but unfiltered, or else to ``undecodable``."""
-    table.create()
-    undecodable.create()
+    decoded = _without_read_values(records.decode(topic_records, schema, strict))
+    return _land(decoded, table.create(), undecodable.create(), checkpoint, trigger)
+
+
+def start_evolving_landing(
+    topic_records: DataFrame,
+    table: Table,
+    undecodable: Table,
+    checkpoint: str,
+    *,
+    known: Mapping[int, str],
+    trigger: str | None = runner.TRIGGER,
+) -> StreamingQuery:
+    """``start_landing`` with each record read under the one of the ``known`` schemas that its header names.
+
+    Fields that ``table`` does not declare are added to it, so a restart that knows a newer schema widens
+    the table. Records of unknown schemas are set aside with their bytes, like the damaged ones.
+    """
+    decoded = records.decode_by_id(topic_records, known)
+    fields = decoded.drop(*topic_records.columns, "status", "schema_id", *table.columns).schema
+    wide = replace(table, schema=", ".join([table.schema, *(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)]))
+    return _land(_without_read_values(decoded), wide.widen(), undecodable.create(), checkpoint, trigger)
+
+
+def _land(decoded: DataFrame, table: Table, undecodable: Table, checkpoint: str, trigger: str | None) -> StreamingQuery:
     good = records.is_ok()
 
     def store(batch: runner.MicroBatch) -> None:
@@ -86,7 +110,6 @@ def start_landing(
         if bad_count:
             batch.append(undecodable, batch.rows.where(~good))
 
-    decoded = _without_read_values(records.decode(topic_records, schema, strict))
     return runner.start(decoded, store, checkpoint, trigger, cache=True)
 
 
@@ -120,4 +143,4 @@ def _audit_and_store(batch: runner.MicroBatch, tables: IngestTables, rules: Sequ
 
 def _without_read_values(decoded: DataFrame) -> DataFrame:
     """Drop the bytes of records that decoded, so that caching a micro-batch stays cheap."""
-    return decoded.withColumn("value", F.when(~records.is_ok(), F.col("value"))).drop("schema_id")
+    return decoded.withColumn("value", F.when(~records.is_ok(), F.col("value")))

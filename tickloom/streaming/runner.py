@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import micros, shifted
 from tickloom.session import scoped_settings
 from tickloom.sources import files
 from tickloom.sources.journal import Entry, Journal
@@ -19,6 +20,25 @@ AVAILABLE_NOW = None
 LATENESS = "2 minutes"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# More than the time from the year 1 to the epoch.
+_HEAD_START = "720000 days"
+
+
+class EventClock:
+    """Event time moved ahead by a whole number of ``period``, so that windows of that period keep their trades.
+
+    Spark's watermark starts at the epoch, and would drop every window that ends at or before it.
+    """
+
+    def __init__(self, period: str = "1 day"):
+        self._lead = -(-micros(_HEAD_START) // micros(period)) * micros(period)
+
+    def watermarked(self, stream: DataFrame, time: str, delay: str) -> DataFrame:
+        """``stream`` with its column ``time`` moved ahead and a watermark ``delay`` behind the newest."""
+        return stream.withColumn(time, shifted(time, self._lead)).withWatermark(time, delay)
+
+    def true_time(self, time: Column | str) -> Column:
+        return shifted(time, -self._lead)
 
 
 @dataclass(frozen=True)
@@ -98,7 +118,7 @@ def merge_into(
     """Keep an aggregate current in a table, which also serves as its only state.
 
     ``summarize`` reduces a micro-batch to rows of the table, and ``combine`` merges rows with the
-    same key. Only days with changes are rewritten. Their new content is journaled first, so a
+    same key. Only partitions with changes are rewritten. Their new content is journaled first, so a
     replayed batch stores that again instead of being counted twice.
     """
     table.create()

@@ -32,19 +32,20 @@ def start_deduplication(
 
     Trades more than ``delay`` behind the newest are forgotten, and dropped if they come later.
     ``dropDuplicates`` would send every copy of a trade to one task. An aggregation combines them
-    before the shuffle, and a trade is new if a single micro-batch has seen it.
+    before the shuffle, and passes on a trade that was seen at one reading of the clock only. Since two
+    micro-batches can get the same reading, the table has the last word on those.
     """
-    # Spark's watermark starts at the epoch, and would take a trade of that time for late at once.
-    expiry_clock = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
+    trades = records.trades_in(topic_records, schema)
+    seen = trades.withColumns({"expiry_clock": F.col("timestamp"), "seen_at": F.current_timestamp()})
     fresh = (
-        records.trades_in(topic_records, schema)
-        .withColumns({"expiry_clock": expiry_clock, "seen_at": F.current_timestamp()})
-        .withWatermark("expiry_clock", delay)
+        runner.EventClock()
+        .watermarked(seen, "expiry_clock", delay)
         .groupBy("expiry_clock", *schemas.TRADE_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
-    return runner.append_to(table, fresh, checkpoint, trigger, output_mode="update")
+    table.create()
+    return runner.start(fresh, lambda batch: table.append_missing(batch.rows), checkpoint, trigger, "update", cache=True)
 
 
 def start_last_prices(
@@ -112,18 +113,18 @@ def start_sessions(
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Append each stretch in which a ticker never paused for more than ``gap``, once it is over."""
+    clock = runner.EventClock()
     sessions = (
-        usable_trades(ticks)
-        .withWatermark("timestamp", delay)
+        clock.watermarked(usable_trades(ticks), "timestamp", delay)
         .groupBy("ticker", F.session_window("timestamp", gap))
         .agg(
-            F.max("timestamp").alias("last_at"),
+            clock.true_time(F.max("timestamp")).alias("last_at"),
             F.count("*").alias("trades"),
             F.sum("size").alias("volume"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
         )
-        .withColumn("first_at", F.col("session_window.start"))
+        .withColumn("first_at", clock.true_time("session_window.start"))
     )
     with scoped_settings(ticks.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return runner.append_to(table, sessions, checkpoint, trigger)
