@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from tickloom.llm import arrays, frames
-from tickloom.llm.packing import batch_encoder
 from tickloom.llm.sentence_pieces import PieceModel
-from tickloom.llm.words import WordCache, Words, repeated_lines
+from tickloom.llm.words import Words, WordTokenizer, repeated_lines
 from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
@@ -56,7 +55,7 @@ class Vocabulary:
     def of_byte_level_bpe(cls, file: bytes) -> Vocabulary:
         tokenizer, decoder = Tokenizer.from_buffer(file), decoders.ByteLevel()
         pieces = (decoder.decode([tokenizer.id_to_token(n)]) for n in range(tokenizer.get_vocab_size()))
-        return cls(lambda: WordCache(batch_encoder(file, prefix=" ")), np.array(["�" in text for text in pieces]))
+        return cls(lambda: WordTokenizer(file), np.array(["�" in text for text in pieces]))
 
 
 def window_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ place in the plan by its rank among the pieces of its length. No piece passes th
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -15,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickloom.llm import arrays, frames
-from tickloom.llm.words import WordCache, Words
+from tickloom.llm.words import Words, WordTokenizer, batch_encoder
 from tickloom.operators.skew import with_rank
 from tickloom.sources.scratch import Scratch
 
@@ -26,26 +24,24 @@ PLAN = "length long, _first long, _last long, _per_bin long, _bin long, _offset
 
 
 def tokenize(
-    docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int = 0, drops_white_space: bool = False
+    docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int = 0, by_word: bool = False
 ) -> DataFrame:
     """Tokenize each row, append ``end_id`` and cut what is longer than ``capacity`` into full pieces and a rest.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit numbers.
-    ``vocabulary`` is a ``tokenizers`` file. If it ``drops_white_space`` and joins nothing across it, each
-    distinct word is tokenized only once. A null text is empty and gives the end id alone. Repeated rows
-    and rows without an id are tokenized like any other.
+    ``vocabulary`` is a ``tokenizers`` file. ``by_word`` tokenizes each distinct word only once, which gives
+    the same ids if the file drops white space and splits there and between letters and punctuation.
+    A null text is empty and gives the end id alone. Repeated rows and rows without an id are like any other.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = batch_encoder(vocabulary)
-        cache = WordCache(encode)
+        encode = WordTokenizer(vocabulary) if by_word else batch_encoder(vocabulary)
         for batch in arrays.slices(batches, "text"):
-            if drops_white_space:
-                words = Words(batch["text"])
-                ids, offsets = words.expand(cache(words.distinct))
+            if by_word:
+                words = Words(batch["text"], stops_apart=True)
+                ids, offsets = words.expand(encode(words.distinct))
             else:
-                whole = encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
-                ids, offsets = np.concatenate(whole).astype(np.uint32), arrays.offsets_of([len(row) for row in whole])
+                ids, offsets = encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             row, piece = np.repeat(np.arange(len(batch)), counts), arrays.ranges(np.zeros_like(counts), counts)
@@ -56,18 +52,6 @@ def tokenize(
     return frames.texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def batch_encoder(vocabulary: bytes, prefix: str = ""):
-    """A function from texts to their ids without special tokens. It keeps to the task's one core."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        encoded = tokenizer.encode_batch_fast([prefix + text for text in texts], add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
-
-    return encode
-
-
 def best_two_fit(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Bins for so many items of each length, as the lengths in a bin and how many such bins there are.
 

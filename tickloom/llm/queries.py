@@ -34,7 +34,7 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The place of each piece of ``docs`` in a sequence, with a checksum of its ids."""
     vocabulary = frames.read_vocabulary(PACKING_VOCABULARY)
-    pieces = packing.tokenize(docs, vocabulary, SEQUENCE_TOKENS, drops_white_space=True)
+    pieces = packing.tokenize(docs, vocabulary, SEQUENCE_TOKENS, by_word=True)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

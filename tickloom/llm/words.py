@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from tickloom.llm import arrays
 
 WHITE_SPACE = b" \t\n\v\f\r"
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 16 << 20
+WORDS_PER_CALL = 256
+DIVIDER = " ~"
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -24,12 +28,18 @@ def starts_character(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Texts as word codes. Work on a word is done once, for its entry in ``distinct``."""
+    """Texts as word codes. Work on a word is done once, for its entry in ``distinct``.
 
-    def __init__(self, texts: pa.Array):
+    With ``stops_apart``, a full stop or comma after an ASCII letter starts a word of its own.
+    """
+
+    def __init__(self, texts: pa.Array, stops_apart: bool = False):
         self.data, self.byte_offsets = arrays.flatten(texts)
         self.solid = ~is_space(self.data)
         edge = np.zeros(len(self.data) + 1, bool)
+        if stops_apart:
+            letter = (self.data | 0x20) - np.uint8(ord("a")) < 26
+            edge[1:-1] = letter[:-1] & ((self.data[1:] == ord(".")) | (self.data[1:] == ord(",")))
         edge[self.byte_offsets] = True
         before, after = np.append(False, self.solid), np.append(self.solid, False)
         starts = np.flatnonzero(after & (~before | edge))
@@ -73,27 +83,48 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.array([len(lines) - len(set(lines)) for lines in worded], np.int64)
 
 
-class WordCache:
-    """The token ids of words, asking ``encode`` only for words that the task has not met.
+def batch_encoder(vocabulary: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """From texts to their flat ids and offsets under a ``tokenizers`` file, without special tokens, on one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        offsets = arrays.offsets_of(list(map(len, rows)))
+        return np.fromiter(chain.from_iterable(rows), np.uint32, offsets[-1]), offsets
+
+    return encode
 
-    It holds the first ``CACHED_WORDS`` words that it meets, which include the frequent ones.
+
+class WordTokenizer:
+    """The ids of words, each after a space, under a ``tokenizers`` file that joins nothing across a space.
+
+    It remembers the first ``CACHED_BYTES`` of words that it meets, which include the frequent ones.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self.encode = encode
-        self.places: dict[bytes, int] = {}
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+    def __init__(self, vocabulary: bytes):
+        self.encode = batch_encoder(vocabulary)
+        (self.divider,), _ = self.encode([DIVIDER])
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def __call__(self, distinct: pa.Array) -> pa.ListArray:
-        words = distinct.to_numpy(zero_copy_only=False)
-        places = np.array([self.places.get(word, -1) for word in words], np.int64)
+        asked = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self.ids) + np.arange(len(missing))
-        encoded = self.encode([word.decode(errors="replace") for word in words[missing]])
-        offsets = arrays.offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        fresh = arrays.lists(np.fromiter(chain.from_iterable(encoded), np.uint32, offsets[-1]), offsets)
-        known = pa.concat_arrays([self.ids, fresh])
-        if len(known) <= CACHED_WORDS and pc.sum(pc.binary_length(distinct), min_count=0).as_py() <= arrays.SLICE_BYTES:
-            self.places.update(zip(words[missing], places[missing].tolist()))
-            self.ids = known
+        fresh = distinct.take(missing)
+        words = fresh.to_numpy(zero_copy_only=False)
+        parts = [self._tokenize(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
+        known = pa.concat_arrays([self.ids, *parts])
+        if self.words.nbytes + fresh.nbytes <= CACHED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, fresh]), known
         return known.take(places)
+
+    def _tokenize(self, words: np.ndarray) -> pa.ListArray:
+        """One text of divided words takes half the time of a text for each, unless a word has the divider's id."""
+        ids, _ = self.encode([" " + f"{DIVIDER} ".encode().join(words).decode(errors="replace") + DIVIDER])
+        ends = np.flatnonzero(ids == self.divider)
+        if len(ends) != len(words):
+            return arrays.lists(*self.encode([" " + word.decode(errors="replace") for word in words]))
+        return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
