@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai
 ENTROPY_WINDOW = 128
 RESOLUTION = 1000
 # For each measure, the least that a band extends below and above its quartiles. None leaves that side open.
-MARGINS = {"chars_per_token": (0.4, 1.5), "fallback_share": (None, 0.1), "entropy": (0.06, None)}
+MARGINS = {"chars_per_token": (0.25, 1.5), "fallback_share": (None, 0.1), "entropy": (0.08, None)}
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -86,21 +87,22 @@ def main_scripts(words: Words) -> list[str]:
 def measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
     """Each row's ``lang``, ``script``, plain counts, ``base_failed`` and ``measures`` by vocabulary and name.
 
-    Words are tokenized one by one after a space, so layout does not count. A text without words has all
-    counts and measures 0.
+    Words are tokenized one by one after a space, so layout does not count. ASCII punctuation costs tokens
+    but is not among the characters per token. A text without words has all counts and measures 0.
     """
     names = [f"{vocabulary}.{name}" for vocabulary in vocabularies for name in MARGINS]
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = [(vocabulary.start(), vocabulary.is_byte) for vocabulary in vocabularies.values()]
-        is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+        is_symbol, is_mark = (np.isin(np.arange(256), list(among)) for among in (SYMBOLS, punctuation.encode()))
         for batch in arrays.slices(batches, "text"):
             words, values = Words(batch["text"]), []
             chars = words.characters()
+            content = chars - words.count_bytes(is_mark[words.data])
             for encode, is_byte in encoders:
                 ids, offsets = words.expand(encode(words.distinct))
                 tokens = np.maximum(np.diff(offsets), 1)
-                values += [chars / tokens, arrays.row_sums(is_byte[ids], offsets) / tokens, window_entropy(ids, offsets)]
+                values += [content / tokens, arrays.row_sums(is_byte[ids], offsets) / tokens, window_entropy(ids, offsets)]
             symbols = words.count_bytes(is_symbol[words.data])
             counts = [words.counts, chars, symbols, repeated_lines(batch["text"]), words.repeated()]
             values = arrays.lists(np.column_stack(values).ravel(), np.arange(len(batch) + 1) * len(names))
@@ -117,7 +119,7 @@ def measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFram
     return measured.withColumns({"measures": named, "base_failed": (F.col("n_words") < MIN_WORDS) | repetitive})
 
 
-def fit_bands(measured: DataFrame, fence: float = 4.0, min_documents: int = 20) -> DataFrame:
+def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 20) -> DataFrame:
     """Rows of ``population``, ``measure``, ``low`` and ``high``, from all documents that pass the base rules.
 
     A population is ``lang:`` or ``script:`` and a name, and needs ``min_documents``. Its band reaches ``fence``
