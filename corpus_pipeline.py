@@ -35,11 +35,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that an earlier document has. A document cut to nothing goes."""
+    """Cut out passages of 50 bytes or more that an earlier document has.
+
+    A document that is cut to nothing goes. A null text stays, as an empty one.
+    """
     cut = substring_dedup.remove_repeats(docs, length=50, carry=["lang", "source", "n_chars"])
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("carried.n_chars")).otherwise(F.length("text")).alias("n_chars")
-    return cut.where(untouched | (F.col("text") != "")).select("doc_id", "text", "carried.lang", "carried.source", n_chars)
+    left = cut.where(untouched | (F.col("text") != ""))
+    return left.select("doc_id", "text", "carried.lang", "carried.source", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import random
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = ["an", "ber", "cho", "dí", "el", "fu", "gra", "hi", "ko", "lu", "mé", "no", "pa", "ri", "sa", "tu"]
 # Names that the operators use for columns of their own.
-CLASHING = ["kept", "score", "row", "n", "key", "block", "rank", "length", "fingerprint", "_cell", "host", "ids", "size"]
+CLASHING = [
+    "kept", "score", "row", "n", "key", "block", "rank", "length", "fingerprint", "_cell", "host", "ids", "size"
+]
 
 
 def prose(seed: int, words: int) -> str:
@@ -26,7 +28,10 @@ def awkward() -> list[tuple]:
 
 def documents(spark, rows, partitions: int = 3):
     """A table of ids and texts, with null and clashing extra columns."""
-    full = [(doc_id, text, None if n % 3 else "en", None if n % 4 else "site", None) for n, (doc_id, text) in enumerate(rows)]
+    full = [
+        (doc_id, text, None if n % 3 else "en", None if n % 4 else "site", None)
+        for n, (doc_id, text) in enumerate(rows)
+    ]
     table = spark.createDataFrame(full, SCHEMA).repartition(partitions)
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 

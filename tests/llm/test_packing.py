@@ -45,11 +45,19 @@ def test_every_item_gets_one_place_in_a_small_plan(counts):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_awkward_rows_are_tokenized_like_the_library_and_packed(spark, name, by_word):
-    rows = [*corpus.awkward(), (50, "It's ΟΔΟΣ <|endoftext|>x ́a İ b\x85c"), (53, "a ~ b~ ~~ e.g., é., !. x.'s a..b"), (51, "a " * 63), (52, "a " * 64)]
+    rows = [
+        *corpus.awkward(),
+        (50, "It's ΟΔΟΣ <|endoftext|>x ́a İ b\x85c"),
+        (53, "a ~ b~ ~~ e.g., é., !. x.'s a..b"),
+        (51, "a " * 63),
+        (52, "a " * 64),
+    ]
     pieces = packing.tokenize(corpus.documents(spark, rows), frames.read_vocabulary(name), 64, by_word=by_word)
     packed = packing.pack(pieces.selectExpr("*", "1 AS rank", "2 AS row", "3 AS offset"), 64)
     placed = packed.collect()
-    assert corpus.unordered((*row[:4], bytes(row.ids)) for row in placed) == corpus.unordered(plain_pieces(rows, name, 64))
+    assert corpus.unordered((*row[:4], bytes(row.ids)) for row in placed) == corpus.unordered(
+        plain_pieces(rows, name, 64)
+    )
     assert_gapless(placed, 64)
     joined = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
     assert all(joined[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)

@@ -13,7 +13,9 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     clean = [(n, corpus.prose(n, 300)) for n in range(30)] + [(30, corpus.prose(30, 20_000))]
     junk = [(40 + n, corpus.prose(40 + n, 300).replace(" ", "### ")) for n in range(10)]
     passage = clean[5][1][200:700]
-    planted = [(60, clean[3][1] + "\n"), (61, clean[30][1] + " tu"), (62, f"{corpus.prose(62, 300)}\t{passage}"), (63, passage)]
+    planted = [
+        (60, clean[3][1] + "\n"), (61, clean[30][1] + " tu"), (62, f"{corpus.prose(62, 300)}\t{passage}"), (63, passage)
+    ]
     odd = [(70, None), (71, ""), (None, corpus.prose(72, 300)), clean[7]]
     labelled = [(doc_id, int(doc_id < 40)) for doc_id, _ in clean + junk]
     folder = write_folder(spark, tmp_path, clean + junk + planted + odd, labelled)

@@ -7,7 +7,9 @@ from tickloom.llm import quality_classifier, queries
 
 def test_held_out_accuracy(spark, data_root):
     docs, labels = (queries.read(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
-    judged = queries.judge_quality(docs, labels.where(~queries.held_out())).join(labels, "doc_id").where(queries.held_out())
+    judged = queries.judge_quality(
+        docs, labels.where(~queries.held_out())
+    ).join(labels, "doc_id").where(queries.held_out())
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
@@ -28,7 +30,9 @@ def test_the_site_decides_a_text_that_the_classifier_cannot(spark):
     def junk(seed):
         return corpus.prose(seed, 100).replace(" ", "$$$ ")
 
-    rows = [(n, junk(n) if n % 4 < 2 else corpus.prose(n, 100), f"http://www.Site{n % 4}.example/a/{n}") for n in range(120)]
+    rows = [
+        (n, junk(n) if n % 4 < 2 else corpus.prose(n, 100), f"http://www.Site{n % 4}.example/a/{n}") for n in range(120)
+    ]
     rows += [(200 + n % 4, text, f"https://site{n}.example/a/b") for n in (0, 2) for text in ["unclear"]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
     labels = docs.where("doc_id < 120").selectExpr("doc_id", "int(doc_id % 4 > 1) AS quality")
@@ -49,4 +53,6 @@ def test_awkward_rows_and_labels(spark, labelled):
 
 
 def test_an_empty_table(spark):
-    assert queries.judge_quality(corpus.documents(spark, []), spark.createDataFrame([], "doc_id long, quality int")).collect() == []
+    assert queries.judge_quality(
+        corpus.documents(spark, []), spark.createDataFrame([], "doc_id long, quality int")
+    ).collect() == []

@@ -14,7 +14,9 @@ FILE = frames.read_vocabulary(queries.PIECE_MODEL)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=FILE)
 MODEL = sentence_pieces.PieceModel(FILE)
 
-fragments = st.sampled_from([" ", "  ", "▁", "a", "the", "ing", "=", "-", "\n", "\t", "\0", "<s>", "<0x41>", "é", "🙂", "中"])
+fragments = st.sampled_from(
+    [" ", "  ", "▁", "a", "the", "ing", "=", "-", "\n", "\t", "\0", "<s>", "<0x41>", "é", "🙂", "中"]
+)
 texts = st.lists(fragments | st.text(max_size=4), max_size=40).map("".join)
 
 

@@ -55,7 +55,9 @@ def test_a_fingerprint_visits_the_home_of_every_neighbour():
 def test_no_pair_is_lost_at_sparse_or_crowded_anchors(spark, distance, crowd):
     draw = random.Random(crowd)
     centres = [draw.getrandbits(64) for _ in range(6)]
-    near = {centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 5), draw.randint(0, 4))) for centre in centres * 60}
+    near = {
+        centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 5), draw.randint(0, 4))) for centre in centres * 60
+    }
     values = np.array(list(near), np.uint64).view(np.int64).tolist()
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     found = set(map(tuple, simhash.near_pairs(table, distance, crowd, Scratch(spark)).collect()))
@@ -66,7 +68,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     links = [*zip(nodes[:199], nodes[1:200]), *((max(nodes[200:]), node) for node in nodes[200:])]
     found = components.roots(spark.createDataFrame(links, "a long, b long"), Scratch(spark)).collect()
-    assert sorted(map(tuple, found)) == sorted(pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1])
+    assert sorted(map(tuple, found)) == sorted(
+        pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1]
+    )
 
 
 def test_the_named_query(spark, data_root):

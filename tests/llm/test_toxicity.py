@@ -29,7 +29,9 @@ def test_without_examples_every_text_gets_the_prior(spark):
     empty = corpus.documents(spark, [])
     model = toxicity.train(empty, empty, prior=0.25)
     assert toxicity.score(empty, model).collect() == []
-    assert {round(row.score, 9) for row in toxicity.score(corpus.documents(spark, corpus.awkward()), model).collect()} == {0.25}
+    assert {
+        round(row.score, 9) for row in toxicity.score(corpus.documents(spark, corpus.awkward()), model).collect()
+    } == {0.25}
 
 
 def test_the_named_query_on_held_out_labels(spark, data_root):

@@ -69,7 +69,8 @@ def grow_directory(entries: DataFrame, capacity: int) -> Directory:
         counted = keys.groupBy(prefix).agg(F.sum("size"), F.count("*")).toArrow()
         prefixes, sizes, counts = (column.to_numpy() for column in counted.columns)
         while True:
-            total = partial(np.bincount, directory.buckets(prefixes << KEY_BITS - depth), minlength=len(directory.depths))
+            buckets = directory.buckets(prefixes << KEY_BITS - depth)
+            total = partial(np.bincount, buckets, minlength=len(directory.depths))
             overfull = (total(sizes) > capacity) & (total(counts) > 1)
             if not (splittable := overfull & (directory.depths < depth)).any():
                 break

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
@@ -28,7 +28,9 @@ from tickloom.sources.scratch import Scratch
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Han", "Hiragana", "Katakana")
+SCRIPTS = (
+    "Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Han", "Hiragana", "Katakana"
+)
 ENTROPY_WINDOW = 128
 RESOLUTION = 1000
 # For each measure, the least that a band extends below and above its quartiles. None leaves that side open.
@@ -102,7 +104,8 @@ def measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFram
             for encode, is_byte in encoders:
                 ids, offsets = words.expand(encode(words.distinct))
                 tokens = np.maximum(np.diff(offsets), 1)
-                values += [content / tokens, arrays.row_sums(is_byte[ids], offsets) / tokens, window_entropy(ids, offsets)]
+                fallbacks = arrays.row_sums(is_byte[ids], offsets)
+                values += [content / tokens, fallbacks / tokens, window_entropy(ids, offsets)]
             symbols = words.count_bytes(is_symbol[words.data])
             counts = [words.counts, chars, symbols, repeated_lines(batch["text"]), words.repeated()]
             values = arrays.lists(np.column_stack(values).ravel(), np.arange(len(batch) + 1) * len(names))
@@ -126,14 +129,14 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 20)
     times the distance between the quartiles beyond them, and at least the measure's margins.
     """
     populations = F.array(F.concat(F.lit("lang:"), "lang"), F.concat(F.lit("script:"), "script"))
-    values = measured.where(~F.col("base_failed")).select(F.explode(F.array_compact(populations)).alias("population"), "measures")
+    values = measured.where(~F.col("base_failed")).withColumn("population", F.explode(F.array_compact(populations)))
     values = values.select("population", F.explode("measures").alias("measure", "value"))
     histogram = values.groupBy("population", "measure", F.round(F.col("value") * RESOLUTION).alias("step")).count()
     quartiles = F.percentile(F.col("step") / RESOLUTION, [0.25, 0.75], F.col("count")).alias("quartiles")
     spreads = histogram.groupBy("population", "measure").agg(quartiles, F.sum("count").alias("n"))
     lower, upper, name = F.col("quartiles")[0], F.col("quartiles")[1], F.substring_index("measure", ".", -1)
 
-    def reach(side: int):
+    def reach(side: int) -> Column:
         margin = F.coalesce(*(F.when(name == key, margins[side]) for key, margins in MARGINS.items()), F.lit(np.inf))
         return F.greatest(fence * (upper - lower), margin)
 
@@ -155,11 +158,12 @@ def apply_rules(
     """
     measured = frames.store(measure(docs, vocabularies), scratch)
     bands = fit_bands(measured) if bands is None else bands
-    listed = bands.groupBy("population").agg(F.sort_array(F.collect_list(F.struct("measure", "low", "high"))).alias("bands"))
-    listed, rows = frames.store(listed, scratch), measured
+    every_band = F.sort_array(F.collect_list(F.struct("measure", "low", "high"))).alias("bands")
+    listed, rows = frames.store(bands.groupBy("population").agg(every_band), scratch), measured
     for column in ("lang", "script"):
         keyed = rows.withColumn("population", F.concat(F.lit(f"{column}:"), F.coalesce(column, F.lit(""))))
-        rows = join_spread(keyed, listed.withColumnRenamed("bands", f"{column}_bands"), ["population"], "doc_id", "left")
+        named = listed.withColumnRenamed("bands", f"{column}_bands")
+        rows = join_spread(keyed, named, ["population"], "doc_id", "left")
     held = F.coalesce("lang_bands", "script_bands")
     broken = F.filter(held, lambda band: ~F.try_element_at("measures", band.measure).between(band.low, band.high))
     rows = rows.withColumn("out_of_band", F.coalesce(broken.measure, F.array().cast("array<string>")))

@@ -46,7 +46,9 @@ def tokenize(
             counts = -(-totals // capacity)
             row, piece = np.repeat(np.arange(len(batch)), counts), arrays.ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(totals[row] - piece * capacity, capacity)
-            columns = [piece.astype(np.int32), piece * capacity, lengths, arrays.binary(ids, arrays.offsets_of(lengths))]
+            columns = [
+                piece.astype(np.int32), piece * capacity, lengths, arrays.binary(ids, arrays.offsets_of(lengths))
+            ]
             yield pa.record_batch([batch["doc_id"].take(row), *columns], ["doc_id", "piece", "start", "length", "ids"])
 
     return frames.texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

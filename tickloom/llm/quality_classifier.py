@@ -137,7 +137,9 @@ def score(
     evidence = F.col("log_odds") - float(np.log(model.prior / (1 - model.prior)))
     scored = with_site_priors(judged, scratch).withColumn("score", _logistic(evidence + _logit(F.col("path_prior"))))
     kept = F.col("worded") & (F.col("score") >= threshold)
-    return scored.select("doc_id", "host", "path", "text_score", "host_prior", "path_prior", "score", kept.alias("kept"))
+    return scored.select(
+        "doc_id", "host", "path", "text_score", "host_prior", "path_prior", "score", kept.alias("kept")
+    )
 
 
 def with_site_priors(judged: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -153,7 +155,9 @@ def with_site_priors(judged: DataFrame, scratch: Scratch | None = None) -> DataF
     host_strength = _strength(hosts.select("host_n", "host_good", F.lit(rate)))
     elsewhere = (F.col("host_n") - F.col("n"), F.col("host_good") - F.col("good"))
     paths = join_spread(paths, hosts, ["host"], "path")
-    paths = paths.select("host", "path", "n", "good", _shrunk(*elsewhere, F.lit(rate), host_strength).alias("host_prior"))
+    paths = paths.select(
+        "host", "path", "n", "good", _shrunk(*elsewhere, F.lit(rate), host_strength).alias("host_prior")
+    )
     paths = frames.store(paths, scratch)
     path_strength = _strength(paths.select("n", "good", "host_prior"))
     others = (F.col("n") - 1, F.col("good") - F.col("text_score"))

@@ -203,7 +203,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         texts = [pa.array([], pa.string())]
         for low, high in arrays.cuts(offsets, 2 * arrays.SLICE_BYTES):
             rows = offsets[low : high + 1]
-            texts.append(pa.array(model.decode(data[rows[0] : rows[-1]].view("<u4"), (rows - rows[0]) // 4), pa.string()))
+            texts.append(
+                pa.array(model.decode(data[rows[0] : rows[-1]].view("<u4"), (rows - rows[0]) // 4), pa.string())
+            )
         return pa.concat_arrays(texts)
 
     return decode_batch(ids)

@@ -160,7 +160,8 @@ class Routing:
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         hashes = arrays.scramble(hashes)
-        return ((hashes >> np.uint64(32)) % np.uint64(self.buckets) << np.uint64(32) | hashes & 0xFFFFFFFF).view(np.int64)
+        bucket = (hashes >> np.uint64(32)) % np.uint64(self.buckets)
+        return (bucket << np.uint64(32) | hashes & 0xFFFFFFFF).view(np.int64)
 
     def segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and key of each segment. None has more windows than overlap its first."""
@@ -202,7 +203,9 @@ class Routing:
         codes, _ = arrays.factorize(tags)
         totals = np.bincount(codes, counts)[codes]
         again = totals > 1
-        return _parcels(tallies["bucket"][0].as_py(), blocks[again], [tags[again], totals[again] > self.crowd], VERDICTS)
+        return _parcels(
+            tallies["bucket"][0].as_py(), blocks[again], [tags[again], totals[again] > self.crowd], VERDICTS
+        )
 
     def send_segments(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
         """Address a block's shared segments. Those that the block itself has earlier go as finished marks."""

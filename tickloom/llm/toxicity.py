@@ -113,9 +113,10 @@ def train(
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     ids = frames.identified(docs).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    samples = (ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_toxic), (ids, max_unlabelled)
-    chosen = [frames.bounded_sample(rows, most).withColumn("toxic", F.lit(not n)) for n, (rows, most) in enumerate(samples)]
-    sample = frames.texts(docs).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    toxic = frames.bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_toxic)
+    unlabelled = frames.bounded_sample(ids, max_unlabelled)
+    chosen = toxic.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
+    sample = frames.texts(docs).join(F.broadcast(chosen), "doc_id")
     with Scratch(docs.sparkSession, "toxicity") as work:
         sample = sample.repartition(frames.shuffle_partitions(docs), "doc_id").dropDuplicates(["doc_id", "toxic"])
         sample = frames.store(sample, work)
@@ -123,7 +124,8 @@ def train(
         features = _telling_features(sample, sizes[True], sizes[False]) if True in sizes else np.zeros(0, np.int64)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
-        table = sample.mapInArrow(partial(_describe, features=features), "doc_id long, toxic boolean, x binary").toArrow()
+        described = sample.mapInArrow(partial(_describe, features=features), "doc_id long, toxic boolean, x binary")
+        table = described.toArrow()
     table = table.sort_by([("toxic", "descending"), ("doc_id", "ascending")])
     rows = arrays.flatten(table["x"].combine_chunks())[0].view(np.float16).reshape(len(table), -1).astype(np.float32)
     return ToxicityModel(features, *fit(rows[: sizes[True]], rows[sizes[True] :], prior))
@@ -134,7 +136,8 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int) -> np.
     counts = sample.mapInArrow(_count_documents, "feature long, toxic long, unlabelled long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("seen"), F.sum("unlabelled").alias("elsewhere"))
     seen, expected = F.col("seen"), (F.col("elsewhere") + 1) * (n_toxic / n_unlabelled)
-    ranked = counts.where(seen >= MIN_LIFT * expected).withColumn("evidence", seen * F.log(seen / expected) - seen + expected)
+    evidence = seen * F.log(seen / expected) - seen + expected
+    ranked = counts.where(seen >= MIN_LIFT * expected).withColumn("evidence", evidence)
     best = ranked.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
@@ -146,7 +149,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pairs = pairs[arrays.run_starts(pairs)]
         bounds = arrays.run_offsets(pairs >> 32)
         toxic = arrays.row_sums(batch["toxic"].to_numpy(False)[pairs & 0xFFFFFFFF], bounds)
-        yield pa.record_batch({"feature": pairs[bounds[:-1]] >> 32, "toxic": toxic, "unlabelled": np.diff(bounds) - toxic})
+        yield pa.record_batch(
+            {"feature": pairs[bounds[:-1]] >> 32, "toxic": toxic, "unlabelled": np.diff(bounds) - toxic}
+        )
 
 
 def _describe(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
