@@ -62,7 +62,11 @@ def test_candles_push_filters_down_and_reduce_trades_by_hashing(final_plan):
 
 @pytest.mark.parametrize(
     "name, step, times",
-    [("batch_audit_report", "ArrowEvalPython", 1), ("feed_truncation_loss", "from_json", 1), ("order_flow", "from_json", 2)],
+    [
+        ("batch_audit_report", "ArrowEvalPython", 1),
+        ("feed_truncation_loss", "from_json", 1),
+        ("order_flow", "from_json", 2),
+    ],
 )
 def test_a_filter_does_not_repeat_the_parsing(final_plan, name, step, times):
     # The order flow also reads the side of a trade, which is parsed apart from the message.

@@ -163,3 +163,16 @@ def test_kafka_rows_take_the_shape_of_records(spark):
     assert tuple(mapped.first()) == (2, 9, START, b"x")
     with pytest.raises(ValueError, match="start must be"):
         KafkaTopic(spark, "broker", "trades").subscribe("unused", start="middle")
+
+
+def test_the_kafka_connector_gets_the_topic_the_start_and_the_callers_options():
+    spark, rows = MagicMock(), MagicMock()
+    topic = KafkaTopic(spark, "broker:9092", "trades", {"maxOffsetsPerTrigger": "5"})
+    shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
+    with patch("tickloom.sources.topics.kafka_records"):
+        topic.subscribe("unused")
+    topic.publish(rows)
+    spark.readStream.format.assert_called_once_with("kafka")
+    spark.readStream.format().options.assert_called_once_with(subscribe="trades", startingOffsets="latest", **shared)
+    rows.select.assert_called_once_with("value")
+    rows.select().write.format("kafka").options.assert_called_once_with(topic="trades", **shared)

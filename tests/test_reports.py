@@ -40,20 +40,36 @@ def candle(start, prices=(2.0, 3.0, 1.0, 2.0), volume=5, ticker="A", length=60):
 
 def test_top_movers_break_ties_by_ticker_and_leave_out_the_unchanged(report):
     closes = {"a": 2.0, "B": 2.0, "C": 3.0, "D": 1.5, "E": 1.25, "F": 1.125, "FLAT": 1.0, "GONE": 9.0, "L": 0.5}
-    rows = [tick(2 * n + last, START, close if last else 1.0, 1, name) for n, (name, close) in enumerate(closes.items()) for last in (1, 0)]
+    rows = [
+        tick(2 * n + last, START, close if last else 1.0, 1, name)
+        for n, (name, close) in enumerate(closes.items()) for last in (1, 0)
+    ]
     found = report("top_movers", trade_ticks=rows, instruments=[(name, name, name != "GONE") for name in closes])
     ranked = [("gainer", place, name) for place, name in enumerate("CBaDE", 1)] + [("loser", 1, "L")]
     assert found == [(DAY, side, place, name, 1.0, closes[name], closes[name], 2) for side, place, name in ranked]
 
 
 def test_the_spread_takes_each_venues_last_price_within_the_minute(report):
-    trades = [(0, 50.0, "b"), (59.999999, 100.0, "b"), (1, 100.0, "a"), (2, 101.0, "d"), (2, 101.0, "c"), (3, 1.0, None), (60, 7.0, "a")]
+    trades = [
+        (0, 50.0, "b"),
+        (59.999999, 100.0, "b"),
+        (1, 100.0, "a"),
+        (2, 101.0, "d"),
+        (2, 101.0, "c"),
+        (3, 1.0, None),
+        (60, 7.0, "a"),
+    ]
     rows = [tick(seq, at(time), price, exchange=venue) for seq, (time, price, venue) in enumerate(trades)]
     assert report("cross_exchange_spread", trade_ticks=rows) == [("BTCUSDT", START, 4, "a", 100.0, "c", 101.0, 100.0)]
 
 
 def test_the_daily_summary_tells_a_null_venue_from_a_subtotal(report):
-    rows = [tick(1, START, 2.0, 1, "A", None), tick(2, at(86399.999999), 4.0, 3, "A", "X"), tick(3, START, NAN), tick(4, None)]
+    rows = [
+        tick(1, START, 2.0, 1, "A", None),
+        tick(2, at(86399.999999), 4.0, 3, "A", "X"),
+        tick(3, START, NAN),
+        tick(4, None),
+    ]
     assert report("daily_market_summary", trade_ticks=rows) == [
         ("day", DAY, None, None, 2, 4, 14.0, None),
         ("exchange", DAY, "A", "X", 1, 3, 12.0, 4.0),
@@ -75,12 +91,18 @@ def test_the_rollup_counts_whole_minutes_once(report):
 def test_the_candle_audit_counts_each_fault(report):
     unpriced = candle(10, (2.0, NAN, 1.0, 2.0))
     rows = [candle(0, (1.0, 3.0, 1.0, 3.0), 0), candle(0), unpriced, unpriced, candle(20, (0.0, 3.0, 1.0, 2.0))]
-    rows += [candle(30, (4.0, 3.0, 1.0, 2.0), -1), candle(41), candle(50, length=300), candle(3, ticker=None, volume=-1)]
+    rows += [
+        candle(30, (4.0, 3.0, 1.0, 2.0), -1), candle(41), candle(50, length=300), candle(3, ticker=None, volume=-1)
+    ]
     assert report("candle_table_audit", stored_candles=rows) == [(DAY, 9, 1, 2, 3, 1, 1, 2, 1)]
 
 
 def test_candles_by_exchange_keep_a_null_venue_and_order_ties_by_number(report):
-    rows = [tick(2, START, 5.0, 2, exchange=None), tick(1, START, 6.0, 1, exchange=None), tick(3, at(59), 7.0, 1, exchange="X")]
+    rows = [
+        tick(2, START, 5.0, 2, exchange=None),
+        tick(1, START, 6.0, 1, exchange=None),
+        tick(3, at(59), 7.0, 1, exchange="X"),
+    ]
     assert report("candles_by_exchange", trade_ticks=[*rows, tick(4, at(1), INF, exchange="X")]) == [
         ("BTCUSDT", "X", START, 7.0, 7.0, 7.0, 7.0, 1, 0.25),
         ("BTCUSDT", None, START, 6.0, 6.0, 5.0, 5.0, 3, 0.75),
@@ -95,22 +117,44 @@ def test_raw_against_clean_candles(report):
 
 
 def test_triage_at_the_price_bounds(report):
-    trades = [("BTCUSDT", 0.00001), ("BTCUSDT", 1e6), ("ETHUSDT", NAN), ("ETHUSDT", NAN), ("btcusdt", 1.0), ("btcusdt", 1e6 + 1)]
-    rows = [(START, ticker, price, 1, "X", START) for ticker, price in trades] + [(START, "BTCUSDT", 1.0, 1, "X", at(10))]
+    trades = [
+        ("BTCUSDT", 0.00001),
+        ("BTCUSDT", 1e6),
+        ("ETHUSDT", NAN),
+        ("ETHUSDT", NAN),
+        ("btcusdt", 1.0),
+        ("btcusdt", 1e6 + 1),
+    ]
+    rows = [(START, ticker, price, 1, "X", START) for ticker, price in trades] + [
+        (START, "BTCUSDT", 1.0, 1, "X", at(10))
+    ]
     found = report("dead_letter_triage", dead_letters=rows)
     assert sorted(found) == [(START, 6, 3, 2, 2, "ETHUSDT", 1), (at(10), 1, 0, 0, 1, None, 0)]
 
 
 def test_the_filter_report_gives_the_first_reason(report):
-    trades = [(None, None, 0), ("A", None, None), ("A", 0.0, None), ("A", 1.0, None), ("A", 1.0, 0), ("", NAN, 1), ("A", INF, 1), ("A", 1.0, 1)]
+    trades = [
+        (None, None, 0),
+        ("A", None, None),
+        ("A", 0.0, None),
+        ("A", 1.0, None),
+        ("A", 1.0, 0),
+        ("", NAN, 1),
+        ("A", INF, 1),
+        ("A", 1.0, 1),
+    ]
     rows = [tick(seq, None, price, size, ticker, None) for seq, (ticker, price, size) in enumerate(trades)]
     dropped = ["null_price", "null_size", "null_ticker", "price_not_positive", "size_not_positive"]
-    assert report("sanity_filter_report", trade_ticks=rows) == [(DAY, None, "kept", 3, 0.375), *((DAY, None, why, 1, 0.125) for why in dropped)]
+    assert report("sanity_filter_report", trade_ticks=rows) == [
+        (DAY, None, "kept", 3, 0.375), *((DAY, None, why, 1, 0.125) for why in dropped)
+    ]
 
 
 def test_longer_audit_slots_divert_more_sound_trades(report):
     good, bad = trade_value(START), trade_value(START, price=NAN)
-    records = log((0, bad), (0.999999, good), (1, good), (9, good), (10, good), (599, good), (2, trade_value(START, "X", size=0)))
+    records = log(
+        (0, bad), (0.999999, good), (1, good), (9, good), (10, good), (599, good), (2, trade_value(START, "X", size=0))
+    )
     assert sorted(report("audit_slot_loss", trade_records=records)) == [
         (1, 5, 1, 6, 2, 1),
         (5, 4, 1, 6, 3, 2),
@@ -122,7 +166,11 @@ def test_longer_audit_slots_divert_more_sound_trades(report):
 
 
 def test_order_flow_needs_a_boolean_side(report):
-    sided = [message(START, quantity="0.5", m=False), message(at(59.999), quantity="1.5", m=True), message(at(60), quantity="2", m=True)]
+    sided = [
+        message(START, quantity="0.5", m=False),
+        message(at(59.999), quantity="1.5", m=True),
+        message(at(60), quantity="2", m=True),
+    ]
     others = [message(START, M=True), message(START, m="true"), message(START, quantity="0", m=True)]
     found = report("order_flow", feed_messages=feed(*sided, *others))
     assert found == [("BTCUSDT", START, 1, 1, 0.5, 1.5, 0.25), ("BTCUSDT", at(60), 0, 1, 0.0, 2.0, 0.0)]
@@ -144,27 +192,49 @@ def test_the_census_reads_headers_only(report):
 
 def test_a_window_that_ends_exactly_at_the_mark_is_lost(report):
     # The last trade's windows end at 10 to 60 seconds. The one before it comes with the first delivery.
-    rows = [tick(1, at(60), received=at(100)), tick(2, START, received=at(109)), tick(3, START, received=at(110)), tick(4, None)]
-    expected = [(0, 3, 1, 0, 6), (10, 3, 0, 1, 5), (30, 3, 0, 1, 3), *((delay, 3, 0, 0, 0) for delay in (120, 600, 3600))]
+    rows = [
+        tick(1, at(60), received=at(100)),
+        tick(2, START, received=at(109)),
+        tick(3, START, received=at(110)),
+        tick(4, None),
+    ]
+    expected = [
+        (0, 3, 1, 0, 6), (10, 3, 0, 1, 5), (30, 3, 0, 1, 3), *((delay, 3, 0, 0, 0) for delay in (120, 600, 3600))
+    ]
     assert sorted(report("watermark_delay_loss", trade_ticks=rows)) == expected
 
 
 def test_volatility_skips_empty_bars_and_stops_at_midnight(report):
     trades = [(0, 9.0), (299.999999, 1.0), (300, math.e**3), (5000, math.e**-1), (86400, 50.0)]
-    found = report("realized_volatility", trade_ticks=[tick(seq, at(time), price) for seq, (time, price) in enumerate(trades)])
+    found = report(
+        "realized_volatility", trade_ticks=[tick(seq, at(time), price) for seq, (time, price) in enumerate(trades)]
+    )
     assert found == [("BTCUSDT", DAY, 2, pytest.approx(5), pytest.approx(4)), ("BTCUSDT", NEXT_DAY, 0, None, None)]
 
 
 def test_sentiment_counts_a_headline_once_and_only_scores_in_range(report):
-    items = [("a", "$btc or BTCUSDT", -1.0), ("A", "BTC/USDT", 1.0), ("a", "btc", 0.75), ("a", "Btc", NAN), ("a", "BTC", 1.5), ("b", "BTCX, eth", None)]
+    items = [
+        ("a", "$btc or BTCUSDT", -1.0),
+        ("A", "BTC/USDT", 1.0),
+        ("a", "btc", 0.75),
+        ("a", "Btc", NAN),
+        ("a", "BTC", 1.5),
+        ("b", "BTCX, eth", None),
+    ]
     headlines = [(number, *item, START) for number, item in enumerate(items)]
-    found = report("news_ticker_sentiment", news_headlines=headlines, instruments=[("BTCUSDT", "BTC", False), ("ETHUSDT", "ETH", True)])
+    found = report(
+        "news_ticker_sentiment", news_headlines=headlines, instruments=[
+            ("BTCUSDT", "BTC", False), ("ETHUSDT", "ETH", True)
+        ]
+    )
     assert found == [("BTCUSDT", DAY, 5, 2, 3, 1, 0.25), ("ETHUSDT", DAY, 1, 1, 0, 0, None)]
 
 
 def test_a_stalled_partition_shows_and_retries_cross_partitions(report):
     first, second = trade_value(START), trade_value(at(1))
-    records = [(0, 0, at(2), first), (0, 1, at(4), second), (0, 2, at(5), None), (1, 0, at(2), first), (1, 1, at(3600), b"")]
+    records = [
+        (0, 0, at(2), first), (0, 1, at(4), second), (0, 2, at(5), None), (1, 0, at(2), first), (1, 1, at(3600), b"")
+    ]
     assert report("topic_partition_health", trade_records=records) == [
         ("trades", 0, START, 3, 0.75, 1, 0, 2_000_000, 3_000_000),
         ("trades", 0, at(3600), 0, 0.0, 0, 0, None, None),
@@ -175,5 +245,7 @@ def test_a_stalled_partition_shows_and_retries_cross_partitions(report):
 
 def test_a_markout_takes_the_last_trade_at_its_horizon(report):
     trades = [(0, "100", False), (0, "100", True), (0, "100", False), (1, "50", True), (1, "200", True)]
-    found = report("trade_markouts", feed_messages=feed(*(message(at(time), price=price, m=side) for time, price, side in trades)))
+    found = report(
+        "trade_markouts", feed_messages=feed(*(message(at(time), price=price, m=side) for time, price, side in trades))
+    )
     assert found == [("BTCUSDT", DAY, 1, 3, 2, 1, pytest.approx(10_000 * math.log(2) / 3))]

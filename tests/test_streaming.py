@@ -216,7 +216,9 @@ def test_the_start_position_applies_only_to_a_new_checkpoint(spark, warehouse, t
 
 
 @pytest.mark.parametrize("unopened", [1, 6000])
-def test_no_backlog_file_is_opened_and_a_later_one_counts_however_old(spark, warehouse, topic, tmp_path, checkpoint, unopened):
+def test_no_backlog_file_is_opened_and_a_later_one_counts_however_old(
+    spark, warehouse, topic, tmp_path, checkpoint, unopened
+):
     elsewhere = Deliveries(spark, tmp_path / "elsewhere", schemas.RECORD)
     elsewhere.add_values([news_value(START, "moved in")])
     topic.add_values([news_value(START, "backlog")])
@@ -294,7 +296,9 @@ def test_windows_and_sessions_before_the_epoch_are_kept(spark, warehouse, topic,
     both = tick_feed.stream(), headlines.stream(), instruments
     run(candles.start_news_candles, *both, warehouse.news_candles, warehouse.checkpoint("news"))
     assert stored(warehouse.candles, "window_end") == [(at(5 + 10 * step, early),) for step in range(6)]
-    assert stored(warehouse.hourly_candles, "bar_start") == stored(warehouse.news_candles, "hour_start") == [(at(-5, early),)]
+    assert stored(
+        warehouse.hourly_candles, "bar_start"
+    ) == stored(warehouse.news_candles, "hour_start") == [(at(-5, early),)]
     assert stored(warehouse.trading_sessions, "first_at", "last_at") == [(early, early)]
 
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.journal import Journal
@@ -54,14 +54,15 @@ def compact(
     days = due.groupBy("day").agg(F.sum("bytes").alias("size"), F.max("_wanted").alias("most")).orderBy("day").collect()
     for batch in _batches(days, bytes_at_once):
         writers = max(math.ceil(sum(row.size for row in batch) / target_file_bytes), *(row.most for row in batch))
-        _rewrite(table, journal, due, [row.day for row in batch], max(writers, table.spark.sparkContext.defaultParallelism))
+        writers = max(writers, table.spark.sparkContext.defaultParallelism)
+        _rewrite(table, journal, due, [row.day for row in batch], writers)
     return before
 
 
 def with_file_counts(summary: DataFrame, table: Table, before: DataFrame) -> DataFrame:
     """Add ``files_before`` compaction and ``files_after`` to rows that have the table's partition columns."""
     for name, counts in (("files_before", before), ("files_after", file_counts(table))):
-        summary = _joined_by_partition(summary, counts.select(*table.partition_columns, F.col("files").alias(name)), table)
+        summary = _joined_by_partition(summary, counts.drop("bytes").withColumnRenamed("files", name), table)
     return summary
 
 
@@ -110,16 +111,15 @@ def _batches(days: Sequence[Row], limit: int) -> Iterator[list[Row]]:
 
 
 def _rewrite(table: Table, journal: Journal, due: DataFrame, days: Sequence[date | None], writers: int) -> None:
-    def on_days() -> Column:
-        dated = F.col("day").isin([day for day in days if day])
-        return dated | F.isnull("day") if None in days else dated
-
+    dated = F.col("day").isin([day for day in days if day])
+    on_days = dated | F.isnull("day") if None in days else dated
     # A partition's files go to writers in a row, so that no writer gets two of them.
-    first = F.pmod(F.hash("day") + F.sum("_wanted").over(Window.partitionBy("day").orderBy(*table.partition_columns)), writers)
-    plan = due.where(on_days()).select(*table.partition_columns, "_wanted", first.alias("_first"))
+    so_far = F.sum("_wanted").over(Window.partitionBy("day").orderBy(*table.partition_columns))
+    first = F.pmod(F.hash("day") + so_far, F.lit(writers))
+    plan = due.where(on_days).select(*table.partition_columns, "_wanted", first.alias("_first"))
 
     def current() -> DataFrame:
-        return _joined_by_partition(table.read().where(on_days()), plan, table).drop(*table.partition_columns)
+        return _joined_by_partition(table.read().where(on_days), plan, table).drop(*table.partition_columns)
 
     entry = journal.write(_COMPACTION, current())
     # Listing the partitions again also catches rows that were appended while they were being copied.

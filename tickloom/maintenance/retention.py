@@ -11,7 +11,7 @@ from tickloom.operators.bars import merged_bars, merged_parts, time_bars
 from tickloom.operators.quality import usable_trades
 from tickloom.sources.journal import Entry, Journal
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, days_in
 
 _EXPIRY = "expiry"
 
@@ -30,7 +30,7 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
 
     expired = ticks.read().where(F.col("day") < cutoff)
     removed = materialize(expired.groupBy("day", "ticker").agg(F.count("*").alias("removed")))
-    days = {day for (day,) in removed.select("day").distinct().collect()}
+    days = days_in(removed)
     if days:
         bars = time_bars(usable_trades(expired), "1 minute").select(*history.columns)
         earlier = history.read().where(F.col("day").isin(days)).select(*history.columns)
@@ -42,7 +42,7 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
 
 def _store_and_clear(entry: Entry, ticks: Table, history: Table) -> set[date]:
     history.replace_partitions(entry.rows())
-    days = {day for (day,) in history.with_partitions(entry.rows()).select("day").distinct().collect()}
+    days = days_in(history.with_partitions(entry.rows()))
     for day in days:
         ticks.clear_day(day)
     entry.close()

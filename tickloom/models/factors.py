@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_number
@@ -30,6 +30,10 @@ def market_factor(trades: DataFrame, instruments: DataFrame, min_returns: int =
     Returns are standardized per ticker, and a missing hour then counts as 0. Loadings form a unit
     vector whose sum is not negative.
     """
+
+    def standardized(one: Column) -> Column:
+        return (one - F.col("mean")) / F.col("deviation")
+
     value, hour = F.col("log_return"), interval_number("bar_start", "1 hour").alias("hour")
     with Scratch(trades.sparkSession) as scratch:
         series = scratch.materialize(
@@ -48,7 +52,7 @@ def market_factor(trades: DataFrame, instruments: DataFrame, min_returns: int =
                 "ticker",
                 "return_count",
                 F.col("returns.hour").alias("hours"),
-                F.transform("returns.log_return", lambda one: (one - F.col("mean")) / F.col("deviation")).alias("values"),
+                F.transform("returns.log_return", standardized).alias("values"),
             )
         )
         hours = np.sort(series.select(F.explode("hours")).distinct().toArrow()[0].to_numpy())
@@ -94,7 +98,8 @@ def _multiply(series: DataFrame, hours: np.ndarray, vectors: np.ndarray) -> np.n
             ticker, values = batch["hours"].value_parent_indices().to_numpy(), batch["values"].flatten().to_numpy()
             at = np.searchsorted(hours, batch["hours"].flatten())
             for column, vector in enumerate(vectors.T):
-                total[:, column] += np.bincount(at, values * np.bincount(ticker, values * vector[at])[ticker], len(hours))
+                exposures = np.bincount(ticker, values * vector[at])
+                total[:, column] += np.bincount(at, values * exposures[ticker], len(hours))
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     parts = series.select("hours", "values").mapInArrow(add_up, "cell long, part double")

@@ -97,7 +97,9 @@ def correlation_groups(
     links = scratch.materialize(linked.select(F.col("ticker_b").alias("node"), F.col("ticker_a").alias("parent")))
     degrees = links.select(F.explode(F.array("node", "parent")).alias("ticker")).groupBy("ticker").count()
     roots = smallest_connected(links, scratch).withColumnRenamed("node", "ticker")
-    grouped = instruments.join(roots, "ticker", "left").select("ticker", F.coalesce("parent", "ticker").alias("group_id"))
+    grouped = instruments.join(roots, "ticker", "left").select(
+        "ticker", F.coalesce("parent", "ticker").alias("group_id")
+    )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         join_spread(grouped, sizes, ["group_id"], "ticker")

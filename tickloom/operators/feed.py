@@ -132,7 +132,8 @@ def sided_trades(messages: DataFrame, prices: RangeRule = PRICE_RANGE) -> DataFr
 
 
 def _with_side(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("seller_started", evaluate_once(F.col("seller_started"))).where("seller_started IS NOT NULL")
+    side = F.col("seller_started")
+    return trades.withColumn("seller_started", evaluate_once(side)).where(side.isNotNull())
 
 
 def _priced_trades(messages: DataFrame) -> DataFrame:

@@ -45,12 +45,14 @@ def ingest_micro_batch_audit(spark: SparkSession, data_dir: str, hourly_from: da
 
     The topic comes a day at a time and then, after a restart from the checkpoint, an hour at a time.
     """
-    hourly = F.col("appended_at") >= F.lit(hourly_from)
-    hour = F.when(hourly, interval_number("appended_at", "1 hour")).otherwise(24 * interval_number("appended_at", "1 day"))
+    hour, day = (interval_number("appended_at", length) for length in ("1 hour", "1 day"))
+    hour = F.when(F.col("appended_at") >= F.lit(hourly_from), hour).otherwise(24 * day)
     warehouse, replay = Warehouse.scratch(spark), Replay(datasets.read(spark, data_dir, "trade_records"), hour)
     tables, first_hour = IngestTables.of(warehouse), hourly_from.timestamp() // 3600
     for _, deliveries in groupby(replay.waiting or [0], lambda number: number >= first_hour):
-        job = start_ingest(replay.stream(), tables, warehouse.checkpoint("ingest"), batch_slot=None, trigger="0 seconds")
+        job = start_ingest(
+            replay.stream(), tables, warehouse.checkpoint("ingest"), batch_slot=None, trigger="0 seconds"
+        )
         replay.feed(job, deliveries)
     return _both_tables(tables).drop("day")
 

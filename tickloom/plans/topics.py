@@ -156,7 +156,8 @@ def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FolderTopic(spark, Scratch(spark, "archive").path())
     archive.archive(datasets.read(spark, data_dir, "trade_records"), target)
     restored = archive.restore(target.read())
-    return restored.withColumns({f"{name}_hex": F.hex(name) for name in ("value", "envelope")}).drop("value", "envelope")
+    binary = ("value", "envelope")
+    return restored.withColumns({f"{name}_hex": F.hex(name) for name in binary}).drop(*binary)
 
 
 TOPIC_ARCHIVE_SQL = f"""

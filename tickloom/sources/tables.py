@@ -176,8 +176,8 @@ class Table:
         with Scratch(self.spark) as scratch:
             rows = scratch.materialize(rows)
             written = self.with_partitions(rows).select(*self.partition_columns).distinct()
-            stored = self.read().where(F.col("day").isin([day for (day,) in written.select("day").distinct().collect()]))
-            for (day,) in stored.select(*self.partition_columns).subtract(written).select("day").distinct().collect():
+            stored = self.read().where(F.col("day").isin(days_in(written)))
+            for day in days_in(stored.select(*self.partition_columns).subtract(written)):
                 self.clear_day(day)
             self.replace_partitions(rows)
 
@@ -225,6 +225,11 @@ class Table:
         return rows.withColumn("_writer", writer).hint("rebalance", "day", "_writer").drop("_writer")
 
 
+def days_in(rows: DataFrame) -> set[date]:
+    """The values of the column ``day`` other than null. The calendar bounds their number."""
+    return {day for (day,) in rows.select("day").distinct().collect() if day}
+
+
 def missing_rows(rows: DataFrame, stored: DataFrame, compare: Sequence[str]) -> DataFrame:
     """``rows`` less one copy for each row of ``stored`` that is equal in ``compare``.
 

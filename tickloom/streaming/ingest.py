@@ -96,7 +96,7 @@ def start_evolving_landing(
     """
     decoded = records.decode_by_id(topic_records, known)
     fields = decoded.drop(*topic_records.columns, "status", "schema_id", *table.columns).schema
-    wide = replace(table, schema=", ".join([table.schema, *(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)]))
+    wide = replace(table, schema=f"{table.schema}, {fields.toDDL()}") if fields else table
     return _land(_without_read_values(decoded), wide.widen(), undecodable.create(), checkpoint, trigger)
 
 

@@ -45,7 +45,9 @@ def start_deduplication(
         .where("is_new")
     )
     table.create()
-    return runner.start(fresh, lambda batch: table.append_missing(batch.rows), checkpoint, trigger, "update", cache=True)
+    return runner.start(
+        fresh, lambda batch: table.append_missing(batch.rows), checkpoint, trigger, "update", cache=True
+    )
 
 
 def start_last_prices(
