@@ -4,6 +4,7 @@ import json
 import math
 import struct
 from datetime import datetime
+from unittest.mock import MagicMock, patch
 
 import pyarrow as pa
 import pytest

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,16 @@ def test_a_name_that_belongs_to_a_table_elsewhere_is_refused(warehouse, tmp_path
         warehouse.trades.create()
 
 
+def test_a_format_with_its_own_log_is_written_through_its_catalog(spark, warehouse):
+    table, rows = replace(warehouse, format="iceberg").ticks, ticks(spark, [tick(1, START)])
+    with patch.object(type(rows), "writeTo", autospec=True) as write_to:
+        table.append(rows)
+        table.replace_partitions(rows)
+    written = [(call.args[0].columns, call.args[1]) for call in write_to.call_args_list]
+    assert table.location is None and written == [([*rows.columns, "day"], table.name)] * 2
+    assert [name for name, _, _ in write_to.return_value.method_calls] == ["append", "overwritePartitions"]
+
+
 def test_very_many_copies_are_restored_exactly(spark):
     rows = spark.range(250_003).select(F.lit("same").alias("name"))
     assert missing_rows(rows, rows.limit(2), ["name"]).count() == 250_001
@@ -251,6 +262,14 @@ def test_expiry_survives_a_stop_merges_late_trades_and_spares_other_days(spark,
     assert data_files(table) == spared and contents(history, "open", "close", "volume") == [(1.0, 3.0, 3)]
 
 
+def test_ingested_trades_expire_too_in_the_order_of_their_processing(spark, warehouse):
+    table, history = warehouse.trades.create(), warehouse.trade_history
+    rows = [(START, "BTCUSDT", price, 1, "VENUE", at(processed)) for price, processed in ((3.0, 10), (1.0, 20))]
+    table.append(spark.createDataFrame(rows, schemas.STORED_TRADE))
+    retention.expire(table, history, warehouse.journal("retention"), at(DAY).date())
+    assert contents(table) == [] and contents(history, "open", "close", "volume") == [(3.0, 1.0, 2)]
+
+
 def test_scratch_folders_live_in_the_shared_folder(spark):
     with scratch.Scratch(spark) as folder:
         assert folder.materialize(spark.range(3)).count() == 3

@@ -136,9 +136,9 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_expire(spark: SparkSession, args: Namespace) -> None:
-    """Keep the ticks before a day as one-minute candles, and delete them."""
+    """Keep the stored trades before a day as one-minute candles, and delete them."""
     warehouse = _warehouse(spark, args)
-    retention.expire(warehouse.ticks, warehouse.trade_history, warehouse.journal("retention"), args.before)
+    retention.expire(warehouse.trades, warehouse.trade_history, warehouse.journal("retention"), args.before)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Stop a table of ticks growing for ever: keep old days as one-minute candles and delete their trades."""
+"""Stop a table of trades growing for ever: keep old days as one-minute candles and delete their rows."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table, days_in
 
 _EXPIRY = "expiry"
+_PRICE_BITS = 24
 
 
 def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> DataFrame:
@@ -22,6 +23,8 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
     The candles go to ``journal`` before any trade is deleted, and a run that finds them there finishes
     from them. Trades that reach a day after it has expired are merged into its candles by a later run.
     Rows without a timestamp never expire. Nothing else may write to expiring days until a run has ended.
+    Trades of one instant are ordered by ``seq`` or, in a table without it, by the second of their
+    processing and a hash of the price.
     """
     ticks.create()
     history.create()
@@ -32,6 +35,9 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
     removed = materialize(expired.groupBy("day", "ticker").agg(F.count("*").alias("removed")))
     days = days_in(removed)
     if days:
+        if "seq" not in ticks.columns:
+            processed = F.shiftleft(F.unix_seconds("processed_at"), _PRICE_BITS)
+            expired = expired.withColumn("seq", processed + F.pmod(F.hash("price"), F.lit(1 << _PRICE_BITS)))
         bars = time_bars(usable_trades(expired), "1 minute").select(*history.columns)
         earlier = history.read().where(F.col("day").isin(days)).select(*history.columns)
         merged = bars.unionByName(earlier).groupBy(*history.key).agg(*merged_parts())
