@@ -41,7 +41,7 @@ def test_any_ids_decode_as_in_the_library(rows):
 def test_awkward_rows_make_the_round_trip(spark):
     rows = corpus.awkward()
     encoded = sentence_pieces.encode(corpus.documents(spark, rows), MODEL)
-    result = encoded.withColumn("text", sentence_pieces.decode("ids", MODEL)).collect()
+    result = sentence_pieces.decode(encoded.selectExpr("*", "ids AS copy", "1 AS text"), MODEL).collect()
     found = [(doc_id, np.frombuffer(ids, "<u4").tolist(), text) for doc_id, ids, text in result]
     expected = [(doc_id, LIBRARY.encode(text or "", add_bos=True, add_eos=True), text or "") for doc_id, text in rows]
     assert corpus.unordered(found) == corpus.unordered(expected)
@@ -49,7 +49,7 @@ def test_awkward_rows_make_the_round_trip(spark):
 
 def test_an_empty_table(spark):
     encoded = sentence_pieces.encode(corpus.documents(spark, []), MODEL)
-    assert encoded.select(sentence_pieces.decode("ids", MODEL)).collect() == []
+    assert sentence_pieces.decode(encoded, MODEL).collect() == []
 
 
 def test_the_named_query(spark, data_root):

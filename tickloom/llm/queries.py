@@ -90,12 +90,9 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     model = sentence_pieces.PieceModel(frames.read_vocabulary(PIECE_MODEL))
-    return sentence_pieces.encode(read(spark, data_dir), model).select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    digests = {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
+    encoded = sentence_pieces.encode(read(spark, data_dir), model).withColumns(digests)
+    return sentence_pieces.decode(encoded, model).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def public_vocabularies() -> dict[str, fertility.Vocabulary]:

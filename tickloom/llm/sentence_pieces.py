@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
@@ -184,7 +184,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text", 2 * arrays.SLICE_BYTES):
+        for batch in arrays.slices(batches, "text"):
             ids, offsets = model.encode(batch["text"])
             framed = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile([model.begin, model.end], len(batch)))
             packed = arrays.binary(framed.astype("<u4", copy=False), offsets + 2 * np.arange(len(offsets)))
@@ -194,18 +194,17 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return frames.texts(valid).mapInArrow(encode_batches, "doc_id long, ids binary")
 
 
-def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of a column of ids as ``encode`` writes them. Null ids give an empty text."""
+def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Replace ``ids``, as ``encode`` writes them, by their ``text``. Null ids give an empty text.
 
-    @F.arrow_udf("string")
-    def decode_batch(packed: pa.Array) -> pa.Array:
-        data, offsets = arrays.flatten(packed.fill_null(b""))
-        texts = [pa.array([], pa.string())]
-        for low, high in arrays.cuts(offsets, 2 * arrays.SLICE_BYTES):
-            rows = offsets[low : high + 1]
-            texts.append(
-                pa.array(model.decode(data[rows[0] : rows[-1]].view("<u4"), (rows - rows[0]) // 4), pa.string())
-            )
-        return pa.concat_arrays(texts)
+    Other columns are carried along, except one that is already named ``text``.
+    """
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "ids"):
+            data, offsets = arrays.flatten(batch["ids"])
+            texts = pa.array(model.decode(data.view("<u4"), offsets // 4), pa.string())
+            yield batch.drop_columns("ids").append_column("text", texts)
 
-    return decode_batch(ids)
+    rows = encoded.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+    return rows.mapInArrow(decode_batches, rows.drop("ids").schema.toNullable().add("text", "string"))
