@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, decoders
 
 from tickloom.llm import arrays, frames
 from tickloom.llm.sentence_pieces import PieceModel
-from tickloom.llm.words import Words, WordTokenizer, repeated_lines
+from tickloom.llm.words import WordCache, Words, repeated_lines, word_encoder
 from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
@@ -58,7 +58,7 @@ class Vocabulary:
     def of_byte_level_bpe(cls, file: bytes) -> Vocabulary:
         tokenizer, decoder = Tokenizer.from_buffer(file), decoders.ByteLevel()
         pieces = (decoder.decode([tokenizer.id_to_token(n)]) for n in range(tokenizer.get_vocab_size()))
-        return cls(lambda: WordTokenizer(file), np.array(["�" in text for text in pieces]))
+        return cls(lambda: word_encoder(file), np.array(["�" in text for text in pieces]))
 
 
 def window_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,10 +67,14 @@ def window_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     windows = np.maximum(totals // ENTROPY_WINDOW, 1)
     text, place = np.repeat(np.arange(len(totals)), windows), arrays.ranges(np.zeros_like(windows), windows)
     sizes = (totals[text] + place) // windows[text]
-    keys = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | ids)
-    runs = arrays.run_offsets(keys)
-    counts = np.diff(runs)
-    repeats = np.bincount(text[keys[runs[:-1]] >> 32], counts * np.log2(counts), len(totals))
+    id_bits = int(ids.max(initial=0)).bit_length()
+    numbers = np.arange(len(sizes), dtype=np.uint32 if len(sizes) << id_bits < 2**32 else np.uint64) << id_bits
+    keys = np.sort(np.repeat(numbers, sizes) | ids)
+    # A token that a window has n times leaves n - 1 keys that equal the one before.
+    again = keys[1:][keys[1:] == keys[:-1]]
+    runs = arrays.run_offsets(again)
+    counts = np.diff(runs) + 1
+    repeats = np.bincount(text[again[runs[:-1]] >> id_bits], counts * np.log2(counts), len(totals))
     most = np.bincount(text, sizes * np.log2(np.maximum(sizes, 1)), len(totals))
     return np.where(most > 0, 1 - repeats / np.maximum(most, 1), 0.0)
 
@@ -95,18 +99,18 @@ def measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFram
     names = [f"{vocabulary}.{name}" for vocabulary in vocabularies for name in MARGINS]
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = [(vocabulary.start(), vocabulary.is_byte) for vocabulary in vocabularies.values()]
+        tokenize = WordCache(*(vocabulary.start() for vocabulary in vocabularies.values()))
         is_symbol, is_mark = (np.isin(np.arange(256), list(among)) for among in (SYMBOLS, punctuation.encode()))
         for batch in arrays.slices(batches, "text"):
             words, values = Words(batch["text"]), []
             chars = words.characters()
-            content = chars - words.count_bytes(is_mark[words.data])
-            for encode, is_byte in encoders:
-                ids, offsets = words.expand(encode(words.distinct))
+            content = chars - words.count_bytes(is_mark.take(words.data))
+            for vocabulary, per_word in zip(vocabularies.values(), tokenize(words.distinct)):
+                ids, offsets = words.expand(per_word)
                 tokens = np.maximum(np.diff(offsets), 1)
-                fallbacks = arrays.row_sums(is_byte[ids], offsets)
+                fallbacks = arrays.row_sums(vocabulary.is_byte.take(ids), offsets)
                 values += [content / tokens, fallbacks / tokens, window_entropy(ids, offsets)]
-            symbols = words.count_bytes(is_symbol[words.data])
+            symbols = words.count_bytes(is_symbol.take(words.data))
             counts = [words.counts, chars, symbols, repeated_lines(batch["text"]), words.repeated()]
             values = arrays.lists(np.column_stack(values).ravel(), np.arange(len(batch) + 1) * len(names))
             columns = [batch["doc_id"], batch["lang"], main_scripts(words), *counts, values]

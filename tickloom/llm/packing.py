@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
-from tickloom.llm.words import Words, WordTokenizer, batch_encoder
+from tickloom.llm.words import WordCache, Words, batch_encoder, word_encoder
 from tickloom.operators.skew import with_rank
 from tickloom.sources.scratch import Scratch
 
@@ -35,11 +35,11 @@ def tokenize(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(vocabulary) if by_word else batch_encoder(vocabulary)
+        encode = WordCache(word_encoder(vocabulary)) if by_word else batch_encoder(vocabulary)
         for batch in arrays.slices(batches, "text"):
             if by_word:
                 words = Words(batch["text"], stops_apart=True)
-                ids, offsets = words.expand(encode(words.distinct))
+                ids, offsets = words.expand(*encode(words.distinct))
             else:
                 ids, offsets = encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1

@@ -17,6 +17,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 CACHED_BYTES = 16 << 20
 WORDS_PER_CALL = 256
 DIVIDER = " ~"
+NO_IDS = pa.array([], pa.list_(pa.uint32()))
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -96,35 +97,45 @@ def batch_encoder(vocabulary: bytes) -> Callable[[list[str]], tuple[np.ndarray,
     return encode
 
 
-class WordTokenizer:
-    """The ids of words, each after a space, under a ``tokenizers`` file that joins nothing across a space.
+def word_encoder(vocabulary: bytes) -> Callable[[pa.Array], pa.ListArray]:
+    """From words to their ids, each after a space, under a ``tokenizers`` file that joins nothing across a space."""
+    encode = batch_encoder(vocabulary)
+    (divider,), _ = encode([DIVIDER])
+
+    def encode_some(words: np.ndarray) -> pa.ListArray:
+        # One text of divided words takes half the time of a text for each, unless a word has the divider's id.
+        ids, _ = encode([" " + f"{DIVIDER} ".encode().join(words).decode(errors="replace") + DIVIDER])
+        ends = np.flatnonzero(ids == divider)
+        if len(ends) != len(words):
+            return arrays.lists(*encode([" " + word.decode(errors="replace") for word in words]))
+        return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        words = words.to_numpy(zero_copy_only=False)
+        parts = (encode_some(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL))
+        return pa.concat_arrays([NO_IDS, *parts])
+
+    return encode_words
+
+
+class WordCache:
+    """The ids of distinct words under several encoders, which are asked only for words that are new.
 
     It remembers the first ``CACHED_BYTES`` of words that it meets, which include the frequent ones.
     """
 
-    def __init__(self, vocabulary: bytes):
-        self.encode = batch_encoder(vocabulary)
-        (self.divider,), _ = self.encode([DIVIDER])
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+    def __init__(self, *encoders: Callable[[pa.Array], pa.ListArray]):
+        self.encoders = encoders
+        self.words, self.ids = pa.array([], pa.binary()), [NO_IDS] * len(encoders)
 
-    def __call__(self, distinct: pa.Array) -> pa.ListArray:
+    def __call__(self, distinct: pa.Array) -> list[pa.ListArray]:
         asked = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self.ids) + np.arange(len(missing))
+        places[missing] = len(self.words) + np.arange(len(missing))
         fresh = distinct.take(missing)
-        words = fresh.to_numpy(zero_copy_only=False)
-        parts = [self._tokenize(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
-        known = pa.concat_arrays([self.ids, *parts])
+        known = [pa.concat_arrays([ids, encode(fresh)]) for ids, encode in zip(self.ids, self.encoders)]
         if self.words.nbytes + fresh.nbytes <= CACHED_BYTES:
             self.words, self.ids = pa.concat_arrays([self.words, fresh]), known
-        return known.take(places)
-
-    def _tokenize(self, words: np.ndarray) -> pa.ListArray:
-        """One text of divided words takes half the time of a text for each, unless a word has the divider's id."""
-        ids, _ = self.encode([" " + f"{DIVIDER} ".encode().join(words).decode(errors="replace") + DIVIDER])
-        ends = np.flatnonzero(ids == self.divider)
-        if len(ends) != len(words):
-            return arrays.lists(*self.encode([" " + word.decode(errors="replace") for word in words]))
-        return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return [ids.take(places) for ids in known]
