@@ -2,7 +2,8 @@
 
 A line is the set of its word shingles. With the tokens of every line in one order, rarest first, two
 similar lines share a token among their first few, have similar sizes, and have enough tokens left
-after the first that they share (Xiao and others, 2008). Pairs that pass are verified on the shingles.
+after the first that they share (Xiao and others, 2008). Pairs that pass are verified on all their
+tokens, which are 64-bit hashes of the shingles.
 
 No step lists the pairs of a large group. Equal lines become one before the join. The filters read only
 a line's size and a token's position, so they are applied to these shapes and not to lines. And a line
@@ -11,7 +12,10 @@ needs only one earlier match, so it first tries the earliest line of each shape,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,7 +27,7 @@ from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-RARITY_BUCKETS = 1 << 18
+RARITY_BUCKETS = 1 << 16
 LINES_PER_DOCUMENT = 1 << 31
 SHAPE = ["token", "size", "position"]
 
@@ -55,14 +59,20 @@ def remove_similar_lines(
     removed = F.filter(others, lambda number: F.get("lines", number).rlike(WORD))
     joined = joined.select("doc_id", "lines", evaluate_once(removed).alias("removed_lines"))
     left = F.transform(F.array_except(every, "removed_lines"), lambda number: F.get("lines", number))
-    return joined.select("doc_id", F.array_join(left, "\n").alias("text"), F.size("lines").alias("n_lines"), "removed_lines")
+    return joined.select(
+        "doc_id", F.array_join(left, "\n").alias("text"), F.size("lines").alias("n_lines"), "removed_lines"
+    )
 
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
-    """Each distinct ``line`` that has a word, with its first place, which also orders as the single ``order``."""
-    lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """Each distinct ``line`` of words between single spaces, with its first place, also as one number ``order``."""
+    text = F.col("text")
+    irregular = reduce(or_, (text.contains(space) for space in ("  ", "\t", "\v", "\f", "\r")))
+    spaced = F.when(irregular, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text)
+    lines = rows.select("doc_id", F.posexplode_outer(F.split(spaced, "\n")).alias("number", "line"))
+    lines = lines.withColumn("line", F.trim("line"))
     order = F.col("doc_id").cast("decimal(19,0)") * LINES_PER_DOCUMENT + F.col("number")
-    first = lines.where(F.col("line").rlike(WORD)).groupBy("line").agg(F.min(order).alias("order"))
+    first = lines.where(F.col("line") != "").groupBy("line").agg(F.min(order).alias("order"))
     number = F.pmod("order", F.lit(LINES_PER_DOCUMENT)).cast("int")
     return first.withColumn("number", number).select(
         "*",
@@ -78,11 +88,12 @@ class _Join:
 
     def matched(self, lines: DataFrame, work: Scratch) -> DataFrame:
         """The ``id`` of each line that an earlier one is similar to."""
-        prefixes = frames.store(self._prefixes(lines), work)
-        entries = prefixes.select("id", "size", F.posexplode("prefix").alias("position", "token"))
-        shared = frames.store(entries.groupBy("token").count().where("count > 1").select("token"), work)
-        entries = entries.join(shared, "token", "left_semi").join(prefixes.select("id", "order"), "id")
-        entries = frames.store(entries, work)
+        with Scratch(lines.sparkSession, "prefixes") as early:
+            prefixes = frames.store(self._prefixes(lines), early)
+            entries = prefixes.select("id", "size", F.posexplode("prefix").alias("position", "token"))
+            shared = frames.store(entries.groupBy("token").count().where("count > 1").select("token"), early)
+            entries = entries.join(shared, "token", "left_semi").join(prefixes.select("id", "order"), "id")
+            entries = frames.store(entries, work)
 
         first = F.min(F.struct("order", "id")).alias("first")
         shapes = entries.groupBy(*SHAPE).agg(first, (F.count("*") > 1).alias("several"))
@@ -90,49 +101,55 @@ class _Join:
         fitting = frames.store(shapes.select(*SHAPE).join(others, "token").where(self._can_match()), work)
         tries = join_spread(entries, fitting, SHAPE, "id").where(F.col("first.order") < F.col("order"))
         tries = frames.store(tries.withColumn("other", F.col("first.id")).drop("first"), work)
-        texts = frames.store(lines.select("id", "line").join(entries.select("id").distinct(), "id", "left_semi"), work)
-        settled = frames.store(self._verified(tries, texts, work), work)
 
         other_shape = ["token", "other_size", "other_position"]
         members = entries.select(*SHAPE, "id", "order").toDF(*other_shape, "other", "other_order")
+        tried = members.join(tries.select(*other_shape).distinct(), other_shape, "left_semi").select("other")
+        involved = lines.join(tries.select("id").union(tried).distinct(), "id", "left_semi")
+        sets = self._tokens(involved, "id").withColumn("tokens", F.array_distinct("tokens"))
+        sets = frames.store(sets, work)
+        settled = frames.store(self._verified(tries, sets, work), work)
         rest = tries.where("several").drop("other").join(settled, "id", "left_anti")
         rest = join_spread(rest, members, other_shape, "id").where(F.col("other_order") < F.col("order"))
-        return settled.unionByName(self._verified(rest, texts, work))
+        return settled.unionByName(self._verified(rest, sets, work))
+
+    def _token(self, word: Column, at: Column) -> Column:
+        """The hash of the shingle that starts with ``word``, which is ``at`` a place in ``words``."""
+        return F.xxhash64(word, *(F.get("words", at + step) for step in range(1, self.width)))
 
-    def _tokens(self, lines: DataFrame, *kept: str) -> DataFrame:
-        """``tokens``: a hash of each shingle of the ``line``, repeats included."""
-        hashed = F.transform(F.regexp_extract_all("line", F.lit(WORD), 0), lambda word: F.xxhash64(word))
-        words = lines.select(*kept, evaluate_once(hashed).alias("words"))
-        hashes = F.transform(self._starts("words"), lambda at: F.xxhash64(*(F.get("words", at + n) for n in range(self.width))))
-        return words.select(*kept, hashes.alias("tokens"))
+    def _first_words(self) -> Column:
+        return F.slice("words", 1, F.greatest(F.size("words") - self.width + 1, F.lit(1)))
 
-    def _starts(self, words: Column | str) -> Column:
-        return F.sequence(F.lit(0), F.greatest(F.size(words) - self.width, F.lit(0)))
+    def _tokens(self, lines: DataFrame, *kept: str, ranked: Callable[[Column], Column] | None = None) -> DataFrame:
+        """Each line's ``tokens``, repeats included. Lambdas run interpreted, so they get a step of their own."""
+        tokens = F.transform(self._first_words(), lambda word, at: self._token(word, at))
+        tokens = F.transform(tokens, ranked) if ranked else tokens
+        return _words(lines, *kept).select(*kept, evaluate_once(tokens).alias("tokens"))
 
     def _prefixes(self, lines: DataFrame) -> DataFrame:
         """Each line's ``size`` and ``prefix``: its rarest tokens, of which a similar line must have one."""
-        levels = F.lit(self._commonness(lines))
+        levels = F.from_json(F.lit(str(self._commonness(lines))), "array<tinyint>")
 
         def ranked(token: Column) -> Column:
-            level = F.ascii(F.substring(levels, _bucket(token) + 1, 1).cast("string")).cast("long")
+            level = F.get(levels, _bucket(token)).cast("long")
             return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-        ordered = F.sort_array(F.array_distinct(F.transform("tokens", ranked)))
-        sets = self._tokens(lines, "id", "order").select("id", "order", evaluate_once(ordered).alias("tokens"))
+        tokens = self._tokens(lines, "id", "order", ranked=ranked)
+        sets = tokens.withColumn("tokens", evaluate_once(F.sort_array(F.array_distinct("tokens"))))
         length = F.expr(f"size(tokens) * {self.bottom - self.top}L div {self.bottom} + 1").cast("int")
         return sets.select("id", "order", F.size("tokens").alias("size"), F.slice("tokens", 1, length).alias("prefix"))
 
-    def _commonness(self, lines: DataFrame) -> bytes:
-        """For each hash bucket of tokens, a byte that grows with how far its count over all lines is above the usual.
+    def _commonness(self, lines: DataFrame) -> list[int]:
+        """For each hash bucket of tokens, a level that grows with how far its count over all lines is above the usual.
 
         Any one order keeps the join exact. This table has a fixed size, so no token is shuffled to be ranked.
         """
-        tokens = self._tokens(lines).select(F.explode("tokens").alias("token"))
-        counted = tokens.groupBy(_bucket(F.col("token"))).count().toArrow()
+        starts = _words(lines).select("words", F.posexplode_outer(self._first_words()).alias("at", "word"))
+        counted = starts.groupBy(_bucket(self._token(F.col("word"), F.col("at")))).count().toArrow()
         counts = np.zeros(RARITY_BUCKETS)
         counts[counted[0].to_numpy()] = counted[1].to_numpy()
         excess = np.maximum(counts - np.median(counts), 0)
-        return np.minimum(np.ceil(3 * np.log2(1 + excess)), 127).astype(np.uint8).tobytes()
+        return np.minimum(np.ceil(3 * np.log2(1 + excess)), 127).astype(int).tolist()
 
     def _can_match(self) -> Column:
         """The length and positional filters, for two shapes whose token is the first that the lines share."""
@@ -144,20 +161,17 @@ class _Join:
     def _enough(self, shared: Column, sizes: Column) -> Column:
         return shared * (self.top + self.bottom) >= sizes * self.top
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame, work: Scratch) -> DataFrame:
+    def _verified(self, pairs: DataFrame, sets: DataFrame, work: Scratch) -> DataFrame:
         """The ``id`` of the lines that are similar to an ``other`` that they are paired with."""
         pairs = frames.store(pairs.select("id", "other").distinct(), work)
-        paired = join_spread(pairs, texts.toDF("other", "other_line"), ["other"], "id").join(texts, "id")
-        words = [F.regexp_extract_all(line, F.lit(WORD), 0) for line in ("line", "other_line")]
-        split = paired.select("id", F.inline(F.array(F.struct(words[0].alias("one"), words[1].alias("two")))))
-        one, two = (self._shingles(side).alias(side) for side in ("one", "two"))
-        sets = split.select("id", F.inline(F.array(F.struct(one, two))))
-        sizes = F.size("one").cast("long") + F.size("two")
-        return sets.where(self._enough(F.size(F.array_intersect("one", "two")).cast("long"), sizes)).select("id").distinct()
-
-    def _shingles(self, words: str) -> Column:
-        joined = F.transform(self._starts(words), lambda at: F.array_join(F.slice(words, at + 1, self.width), " "))
-        return F.array_distinct(joined)
+        paired = join_spread(pairs, sets.toDF("other", "other_tokens"), ["other"], "id").join(sets, "id")
+        shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
+        sizes = F.size("tokens").cast("long") + F.size("other_tokens")
+        return paired.where(self._enough(shared, sizes)).select("id").distinct()
+
+
+def _words(lines: DataFrame, *kept: str) -> DataFrame:
+    return lines.select(*kept, evaluate_once(F.split("line", " ")).alias("words"))
 
 
 def _bucket(token: Column) -> Column:
