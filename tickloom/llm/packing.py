@@ -2,7 +2,7 @@
 
 Pieces of equal length are interchangeable, so the bins are planned for the whole corpus from the
 count of each length, a table with no more rows than a sequence has tokens. Each piece then takes its
-place in the plan by its rank among the pieces of its length. No piece passes through the driver.
+place in the plan by its rank among the pieces of its length. No piece is ever collected.
 """
 
 from __future__ import annotations

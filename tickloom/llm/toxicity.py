@@ -6,7 +6,7 @@ share of the loss on the toxic. Training keeps this estimate from falling below
 flexible model would otherwise learn its few toxic examples by heart.
 
 Features are hashed words and word beginnings. Spark counts them in both samples and keeps those that
-the toxic one has markedly more often, so the driver fits on a matrix of bounded size.
+the toxic one has markedly more often, so the matrix that is fitted has a bounded size.
 """
 
 from __future__ import annotations
