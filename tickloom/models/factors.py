@@ -2,7 +2,7 @@
 
 With returns as a matrix of hours by tickers, the leading eigenvalue is found on the side of the hours,
 whose number the calendar bounds. Each step of the search is one pass over the tickers, and no ticker
-or ticker-by-ticker matrix ever reaches the driver.
+or ticker-by-ticker matrix is ever collected.
 """
 
 from __future__ import annotations

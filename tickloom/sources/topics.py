@@ -64,7 +64,7 @@ class FolderTopic:
         backlog = self._backlog(checkpoint, _checked(start))
         if backlog is None:
             return records
-        # A literal list keeps Spark from opening these files. Its file source holds their names on the driver anyway.
+        # A literal list keeps Spark from opening these files. Its file source holds all their names anyway.
         digests = backlog.select(F.md5("backlog_file")).toArrow()[0].to_pylist()
         listed = ", ".join(f"'{digest}'" for digest in ["", *digests])
         return records.where(f"md5(_metadata.file_path) NOT IN ({listed})")
