@@ -26,6 +26,7 @@ SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 CODE_POINTS = 0x110000
 NO_PAIR = 1 << 30
+SLOT_BITS = 19
 # A word takes a round for each merge. Longer ones merge in the same order from a heap.
 LONGEST_IN_ROUNDS = 256
 
@@ -53,6 +54,10 @@ class PieceModel:
         splits = ((piece[:at], piece[at:], n) for piece, n in ids.items() for at in range(1, len(piece)))
         pairs = sorted((self._key(ids[a], ids[b]), ranks[n], n) for a, b, n in splits if a in ids and b in ids)
         self.pair_keys, self.pair_ranks, self.pair_ids = np.array([*pairs, (1 << 62, NO_PAIR, 0)]).T.copy()
+        # A hash table of places in the sorted pairs. A slot that several pairs share has -1.
+        taken = self._slot(self.pair_keys)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slots[taken] = np.where(np.bincount(taken)[taken] > 1, -1, np.arange(len(taken)))
         self.neighbours = np.unique([self._key(ids[a], ids[b]) for piece in ids for a, b in pairwise(piece)])
 
         surfaces = [b"" if control else piece.encode() for piece, control in zip(pieces, self.is_control)]
@@ -66,11 +71,16 @@ class PieceModel:
     def _key(self, left, right):
         return left * (self.size + CODE_POINTS) + right
 
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys * 0x61C8864680B583EB >> 64 - SLOT_BITS & (1 << SLOT_BITS) - 1
+
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each pair, ``NO_PAIR`` if it is no piece, and the piece that it makes."""
         keys = self._key(left, right)
-        at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_PAIR), self.pair_ids[at]
+        at = self.slots.take(self._slot(keys))
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.searchsorted(self.pair_keys, keys[shared])
+        return np.where(self.pair_keys.take(at) == keys, self.pair_ranks.take(at), NO_PAIR), self.pair_ids.take(at)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and the offsets of valid UTF-8 texts, without begin and end ids."""
@@ -136,7 +146,7 @@ class PieceModel:
         def offer(at: int) -> None:
             pair = symbols[at], symbols[after[at]]
             if pair not in known:
-                known[pair] = tuple(map(int, self._pairs(*pair)))
+                known[pair] = tuple(found.item() for found in self._pairs(*np.array(pair)[:, None]))
             if pair[1] >= 0 and known[pair][0] != NO_PAIR:
                 heapq.heappush(heap, (known[pair][0], at, pair))
 
