@@ -52,6 +52,18 @@ def test_families_of_edited_lines(spark, threshold, width, alphabet):
     assert sorted(map(tuple, result.collect())) == sorted(brute_force(rows, threshold, width))
 
 
+def test_repeated_shingles_repeated_rows_and_a_full_prefix_of_new_tokens(spark):
+    short = [f"w{n}" for n in range(44)]
+    # Forty shingles of fifty are shared, and the other ten are the rarest, so one shared token is in the prefix.
+    lines = [short, [f"much-longer-{n}" for n in range(10)] + short]
+    lines += [["la"] * 30, ["la"] * 7, ["a", "b"] * 20, ["b", "a"] * 4]
+    lines += [["x" * 300, *"cdefghijklmn"], [*"cdefghijklmn"]]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)]
+    result = line_dedup.remove_similar_lines(corpus.documents(spark, rows + rows[:2])).collect()
+    assert sorted(map(tuple, result)) == sorted(brute_force(rows + rows[:2]))
+    assert {row.doc_id for row in result if row.removed_lines} == {1, 3, 5, 7}
+
+
 def test_an_empty_table_and_no_python_in_the_plan(spark):
     result = line_dedup.remove_similar_lines(corpus.documents(spark, []))
     assert result.collect() == [] and not re.search("Python|Arrow", result._jdf.queryExecution().toString())
