@@ -193,6 +193,36 @@ def test_correlations_do_not_depend_on_tiles_or_periods(spark):
         )
 
 
+def test_links_are_found_across_batches_and_periods_that_a_ticker_misses(spark):
+    draw = random.Random(8)
+    market_moves = [draw.gauss(0, 0.01) for _ in range(2400)]
+    # The hours in which each ticker trades, and how much noise it adds to the market's moves.
+    listings = {
+        "ALL": (range(2400), 0.002),
+        "EARLY": (range(900), 0.002),
+        "LATE": (range(1600, 2400), 0.002),
+        "PAUSED": ([*range(100), *range(2300, 2400)], 0.002),
+        "APART": (range(2400), 0.1),
+    }
+    rows, returns = [], defaultdict(dict)
+    for ticker, (hours, noise) in listings.items():
+        level = 0.0
+        for previous, hour in itertools.pairwise([None, *hours]):
+            level += (move := market_moves[hour] + draw.gauss(0, noise))
+            rows.append(tick(len(rows), at(hour * 3600), ticker=ticker, price=100 * math.exp(level)))
+            if previous == hour - 1:
+                returns[ticker][hour] = move
+    instruments = spark.createDataFrame([(ticker,) for ticker in listings], "ticker string")
+
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}):
+        result = comovement.correlations(ticks(spark, rows), instruments, at_least=0.6).collect()
+    linked = [("ALL", "EARLY"), ("ALL", "LATE"), ("ALL", "PAUSED"), ("EARLY", "PAUSED"), ("LATE", "PAUSED")]
+    assert sorted(row[:2] for row in result) == linked
+    for one, other, hours, correlation in result:
+        common = [(value, returns[other][hour]) for hour, value in returns[one].items() if hour in returns[other]]
+        assert (hours, correlation) == (len(common), pytest.approx(statistics.correlation(*zip(*common))))
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = [f"n{number:03}" for number in random.Random(7).sample(range(100), 100)]
     pairs = [*itertools.pairwise(chain), ("x", "y")]

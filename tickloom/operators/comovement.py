@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_number, micros, shifted
@@ -18,7 +21,7 @@ from tickloom.sources.scratch import Scratch
 
 _TICKERS_PER_TILE = 256
 _PERIOD = "32 days"
-_MOMENTS = ("mean_a", "mean_b", "low_a", "high_a", "low_b", "high_b", "spread_a", "spread_b", "cospread")
+_PAIR = ["ticker_a", "ticker_b"]
 
 
 def hourly_returns(trades: DataFrame) -> DataFrame:
@@ -38,16 +41,23 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
 
 
 def correlations(
-    trades: DataFrame, instruments: DataFrame, min_hours: int = 10, tickers_per_tile: int = _TICKERS_PER_TILE
+    trades: DataFrame,
+    instruments: DataFrame,
+    min_hours: int = 10,
+    tickers_per_tile: int = _TICKERS_PER_TILE,
+    at_least: float | None = None,
 ) -> DataFrame:
     """Pearson correlation of hourly returns for each pair of instruments, over their common hours.
 
-    This is a blocked matrix product, not a self-join: a task takes two tiles of tickers for one
-    period and gives one row of moments per pair. The periods' moments are then merged.
+    This is a blocked matrix product, not a self-join: a task takes two tiles of tickers and adds up
+    their moments one period at a time, so its memory does not grow with the history. No pair is
+    shuffled, and with ``at_least`` only those that correlate so well leave the task.
     """
-    tiles = max(1, math.ceil(instruments.count() / tickers_per_tile))
+    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Few tickers get smaller tiles, so that there are as many pairs of tiles as tasks.
+    tiles = max(math.ceil(instruments.count() / tickers_per_tile), math.ceil(math.sqrt(2 * tasks)))
     returns = hourly_returns(trades).join(instruments, "ticker", "left_semi")
-    moments = (
+    return (
         returns.select(
             "ticker",
             interval_number("bar_start", "1 hour").alias("hour"),
@@ -57,34 +67,12 @@ def correlations(
             F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
         )
         .withColumn("tile_pair", F.least("tile", "partner") * tiles + F.greatest("tile", "partner"))
-        .groupBy("period", "tile_pair")
-        .applyInPandas(
-            _pair_moments,
-            "ticker_a string, ticker_b string, hours bigint, " + ", ".join(f"{name} double" for name in _MOMENTS),
-        )
-    )
-
-    hours, pair = F.col("hours"), Window.partitionBy("ticker_a", "ticker_b")
-
-    def offset(side: str) -> Column:
-        """How far a period's mean lies from the pair's mean over all periods."""
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(hours * mean).over(pair) / F.sum(hours).over(pair)
-
-    def merged(name: str, one: str, other: str) -> Column:
-        return F.sum(F.col(name) + hours * F.col(f"offset_{one}") * F.col(f"offset_{other}"))
-
-    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    spreads = merged("spread_a", "a", "a") * merged("spread_b", "b", "b")
-    pearson = F.try_divide(merged("cospread", "a", "b"), F.sqrt(spreads))
-    return (
-        moments.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
-        .groupBy("ticker_a", "ticker_b")
-        .agg(
-            F.sum(hours).alias("hours"),
-            F.when(varies, F.greatest(F.lit(-1.0), F.least(pearson, F.lit(1.0)))).alias("correlation"),
+        .repartition(tasks, "tile_pair")
+        .sortWithinPartitions("tile_pair", "period")
+        .mapInPandas(
+            partial(_correlate, min_hours=min_hours, at_least=at_least),
+            "ticker_a string, ticker_b string, hours bigint, correlation double",
         )
-        .where(hours >= min_hours)
     )
 
 
@@ -93,7 +81,7 @@ def correlation_groups(
 ) -> DataFrame:
     """Group the instruments that chains of correlations of at least ``threshold`` connect."""
     scratch = Scratch(trades.sparkSession)
-    linked = correlations(trades, instruments, min_hours).where(F.col("correlation") >= threshold)
+    linked = correlations(trades, instruments, min_hours, at_least=threshold)
     links = scratch.materialize(linked.select(F.col("ticker_b").alias("node"), F.col("ticker_a").alias("parent")))
     degrees = links.select(F.explode(F.array("node", "parent")).alias("ticker")).groupBy("ticker").count()
     roots = smallest_connected(links, scratch).withColumnRenamed("node", "ticker")
@@ -137,6 +125,37 @@ def smallest_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges
 
 
+def _correlate(batches: Iterator[pd.DataFrame], min_hours: int, at_least: float | None) -> Iterator[pd.DataFrame]:
+    """The correlations of each pair of tiles, from returns that are sorted by it and then by period."""
+    parts = (part for batch in batches for part in batch.groupby(["tile_pair", "period"], sort=False))
+    for _, of_tiles in groupby(parts, lambda part: part[0][0]):
+        periods = (pd.concat([rows for _, rows in run]) for _, run in groupby(of_tiles, lambda part: part[0]))
+        pairs = reduce(_merged_moments, map(_pair_moments, periods))
+        spreads = pairs["spread_a"] * pairs["spread_b"]
+        varies = (pairs["low_a"] < pairs["high_a"]) & (pairs["low_b"] < pairs["high_b"]) & (spreads > 0)
+        pairs["correlation"] = (pairs["cospread"] / np.sqrt(spreads.where(varies))).clip(-1.0, 1.0)
+        wanted = pairs["hours"] >= min_hours
+        if at_least is not None:
+            wanted &= pairs["correlation"] >= at_least
+        if wanted.any():
+            yield pairs.loc[wanted, [*_PAIR, "hours", "correlation"]]
+
+
+def _merged_moments(earlier: pd.DataFrame, later: pd.DataFrame) -> pd.DataFrame:
+    """The moments of each pair over two stretches of time, in either of which it may be missing."""
+    both = pd.concat([earlier, later], ignore_index=True)
+    pair = both.groupby(_PAIR, sort=False).ngroup()
+    share = both["hours"] / both["hours"].groupby(pair).transform("sum")
+    offset = {}
+    for side in "ab":
+        mean = (share * both[f"mean_{side}"]).groupby(pair).transform("sum")
+        offset[side], both[f"mean_{side}"] = both[f"mean_{side}"] - mean, mean
+        both[f"spread_{side}"] += both["hours"] * offset[side] ** 2
+    both["cospread"] += both["hours"] * offset["a"] * offset["b"]
+    merges = {"ticker": "first", "mean": "first", "low": "min", "high": "max"}
+    return both.groupby(pair).agg({name: merges.get(name.split("_")[0], "sum") for name in both.columns})
+
+
 def _pair_moments(rows: pd.DataFrame) -> pd.DataFrame:
     """Centred moments of each pair of tickers in two tiles, or within one, over their common hours."""
     table = rows.pivot(index="hour", columns="ticker", values="log_return")
@@ -168,5 +187,5 @@ def _pair_moments(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
 
-# Ship the helper above with each task, so executors need not have this package installed.
+# Ship the helpers above with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
