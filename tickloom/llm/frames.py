@@ -31,6 +31,17 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), *more)
 
 
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """``texts`` with U+FFFD in place of any bytes that are not UTF-8."""
+    return texts(docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
+
+
+def draw(seed: int, place: int = 0) -> Column:
+    """One of eight unsigned 32-bit numbers for each ``doc_id``, from the SHA-256 of ``seed:doc_id``."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return F.conv(F.substring(digest, 8 * place + 1, 8), 16, 10).cast("long")
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``. The others can be neither ordered nor referred to."""
     return docs.where(F.col("doc_id").isNotNull())

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.llm import (
     exact_dedup,
     fertility,
+    fill_in_middle,
     frames,
+    importance,
     line_dedup,
     packing,
     quality_classifier,
@@ -16,9 +18,11 @@ from tickloom.llm import (
     sharding,
     simhash,
     substring_dedup,
+    token_files,
     toxicity,
 )
 from tickloom.sources import datasets
+from tickloom.sources.scratch import Scratch
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -120,3 +124,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     model = toxicity.train(docs.where(~held_out()), labels.where("toxic = 1"), prior=(toxic + 0.5) / (labelled + 5))
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's byte-level ids to compressed files, and give its place and checksum as read back."""
+    folder = Scratch(spark, "tokens").path()
+    token_files.write(read(spark, data_dir), folder, frames.read_vocabulary(BYTE_VOCABULARY), end_id=0)
+    counted = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return token_files.read(spark, folder).select("doc_id", "start", counted, F.crc32("ids").alias("ids_crc32"))
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts for fill-in-the-middle training, with digests of the output and of the text restored."""
+    moved = fill_in_middle.transform(read(spark, data_dir), seed=1, percent=90, spm_percent=20)
+    digests = F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_in_middle.restore(), 256).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank if it is among the five percent drawn."""
+    docs, target = read(spark, data_dir), read(spark, data_dir, "benchmark")
+    drawn = importance.resample(docs, target, percent=5, seed=42, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
