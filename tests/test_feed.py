@@ -1,6 +1,8 @@
 """Parsing of exchange messages. All payloads are made up."""
 
+import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -64,6 +66,28 @@ def test_quantities_are_cut_toward_zero(spark):
     assert [row.size for row in rows] == list(sizes.values())
 
 
+def test_a_bare_number_keeps_every_digit_like_a_quoted_one(spark):
+    numbers = ["9.9999999999999999999e-1", "9007199254740993e0", "-9223372036854775808.9", "0.9" + "9" * 1200, "-0"]
+    numbers += ["922337203685477580.79E+1", "1" + "0" * 45 + "e-44", "12345678901234567891234567890123456789.99e-20"]
+    layouts = [payload, lambda q: payload(q=f'"{q}"'), lambda q: f'{{"E":1,"s":"X","p":1, "\\u0071"\n:\t{q} }}']
+    rows = feed.normalize(messages(spark, [layout(q=q) for q in numbers for layout in layouts])).orderBy("msg_id")
+    assert [row.size for row in rows.collect()] == [int(Decimal(q)) for q in numbers for _ in layouts]
+
+
+def test_an_object_with_a_repeated_key_is_a_bad_value_wherever_it_stands(spark):
+    sent = [payload(**{key: '{"a":1,"a":2}'}) for key in "spqE"]
+    assert [row.status for row in feed.normalize(messages(spark, sent)).collect()] == ["bad_value"] * 4
+
+
+def test_text_that_looks_like_a_key_is_left_alone_and_a_malformed_number_stays_so(spark):
+    tickers = ['"q":1,', '\\"q":1e3}', '"s":"', "'quoted'", "q", "$1"]
+    sent = [payload(s=json.dumps(ticker), extra=',"x\\"q":7,"y":{"q":8,"s":"Y"}') for ticker in tickers]
+    sent += [payload(q=q) for q in ("01", "1.", ".5", "+1", "1e", "- 1", "1 2")] + [payload(E='"\'1"')]
+    rows = feed.normalize(messages(spark, sent)).orderBy("msg_id").collect()
+    assert [(row.ticker, row.size) for row in rows[:6]] == [(ticker, 1) for ticker in tickers]
+    assert [row.status for row in rows[6:]] == ["not_object"] * 7 + ["bad_value"]
+
+
 def test_strict_parsing_names_the_bad_message(spark):
     with pytest.raises(PySparkException, match="bad message: missing_key 1"):
         feed.normalize(messages(spark, [message(START), "{}"]), strict=True).collect()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import secrets
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ from tickloom.operators.records import OK, is_ok
 
 DEFAULT_EXCHANGE = "BINANCE"
 
-# Message keys: symbol, price, quantity and event time in milliseconds. Variants keep the JSON type,
-# which tells 12 from "12", and every digit of an unquoted quantity.
-_MESSAGE = "struct<s: variant, p: string, q: variant, E: variant>"
+# Message keys: symbol, price, quantity and event time in milliseconds.
+_MESSAGE = "struct<s: string, p: string, q: string, E: string>"
+# A bare number after the key p or q, and the opening quote after s or E. A key may be written as an escape.
+_BARE_AMOUNT = r'("(?:[pq]|\\u007[01])"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
+_OPENING_QUOTE = r'"(?:[sE]|\\u00(?:73|45))"\s*+:\s*+"'
+_WAS_QUOTED = "'"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,15 +46,15 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
     """
     # Each step is evaluated once, which also keeps the generated code small enough to be compiled.
     message, read, fence = F.col("_message"), F.col("_read"), secrets.token_hex(8)
-    quantity = message["q"].cast("string")
+    quantity = message["q"]
     values = F.struct(
-        _typed(message["E"], "bigint").alias("millis"),
-        _typed(message["s"], "string").alias("ticker"),
+        F.when(message["E"].rlike(r"\A-?\d{1,18}\z"), message["E"]).cast("bigint").alias("millis"),
+        F.when(message["s"].startswith(_WAS_QUOTED), F.substr(message["s"], F.lit(2))).alias("ticker"),
         _decimal(message["p"]).alias("price"),
         _decimal(quantity).alias("quantity"),
     )
     parsed = (
-        messages.withColumn("_parsed", evaluate_once(_parse_fenced(F.col("payload"), fence)))
+        messages.withColumn("_parsed", evaluate_once(_parse_fenced(_with_values_kept(F.col("payload")), fence)))
         .withColumn("_message", evaluate_once(_sole_object(F.col("_parsed"), fence)))
         .withColumn("_read", evaluate_once(values))
         .withColumn("size", evaluate_once(_whole_units(quantity, read["quantity"])))
@@ -61,7 +66,7 @@ def normalize(messages: DataFrame, exchange: str = DEFAULT_EXCHANGE, strict: boo
         & (F.abs(read["price"]) < float("inf"))
         & F.isnotnull("size")
     )
-    has_keys = _is_set(message["s"]) & _is_set(message["E"]) & message["p"].isNotNull() & _is_set(message["q"])
+    has_keys = reduce(and_, (message[key].isNotNull() for key in "spqE"))
     fault = F.when(message.isNull(), "not_object").when(~has_keys, "missing_key").otherwise("bad_value")
     if strict:
         fault = F.raise_error(F.concat_ws(" ", F.lit("bad message:"), fault, "msg_id"))
@@ -140,6 +145,16 @@ def _priced_trades(messages: DataFrame) -> DataFrame:
     return normalize(messages).where("price > 0 AND quantity > 0")
 
 
+def _with_values_kept(payload: Column) -> Column:
+    """Rewrite a payload so that reading its values as strings loses nothing.
+
+    Spark would pass a bare number through a double, so amounts are put in quotes. It also reads 12 and "12"
+    alike, so a symbol or time that came in quotes gets a mark in front. Within a JSON string every quote is
+    escaped, so both patterns match only after a key, and neither can mend or spoil a payload.
+    """
+    return F.regexp_replace(F.regexp_replace(payload, _BARE_AMOUNT, '$1"$2"'), _OPENING_QUOTE, f"$0{_WAS_QUOTED}")
+
+
 def _parse_fenced(payload: Column, fence: str) -> Column:
     """Parse a payload between two objects that it cannot guess, since Spark ignores whatever follows a JSON value."""
     post = f'{{"p":"{fence}"}}'
@@ -163,10 +178,6 @@ def _typed(value: Column, spark_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == spark_type.upper(), value.cast(spark_type))
 
 
-def _is_set(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def _decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text).cast("double")
 
