@@ -20,8 +20,9 @@ def at(seconds: float, start: datetime = START) -> datetime:
     return start + timedelta(seconds=seconds)
 
 
-def epoch_micros(moment: datetime) -> int:
-    return (moment - EPOCH) // timedelta(microseconds=1)
+def epoch_micros(moment: datetime | int) -> int:
+    """A number stands for itself, since no ``datetime`` reaches the ends of a long."""
+    return moment if isinstance(moment, int) else (moment - EPOCH) // timedelta(microseconds=1)
 
 
 def varint(number: int) -> bytes:

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import Deliveries
+from tickloom import schemas
 from tickloom.session import get_session
 from tickloom.sources.warehouse import Warehouse
 
@@ -34,3 +36,13 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> Deliveries:
+    return Deliveries(spark, tmp_path / "topic", schemas.RECORD)
+
+
+@pytest.fixture
+def checkpoint(tmp_path) -> str:
+    return str(tmp_path / "checkpoint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,23 @@ def micros(duration: str) -> int:
     return int(match[1]) * _UNIT_MICROS[match[2]]
 
 
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds from the epoch. A moment without a zone is in UTC."""
+    return (moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def instant(since_epoch: int | None) -> Column:
+    """A literal timestamp from its microseconds."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
+
+
+def within_calendar(time: Column | str) -> Column:
+    """``time``, or the nearest instant of the years 1 to 9999 if it lies outside them."""
+    time = F.col(time) if isinstance(time, str) else time
+    first, last = (instant(epoch_micros(bound)) for bound in (datetime.min, datetime.max))
+    return F.when(time < first, first).when(time > last, last).otherwise(time)
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division toward minus infinity, exact over the whole range of a long."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
@@ -36,8 +54,8 @@ def interval_number(time: Column | str, duration: str) -> Column:
 
 def interval_start(time: Column | str, duration: str) -> Column:
     """Start of the interval that holds ``time``."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(duration))))
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(duration))))
 
 
 def shifted(time: Column | str, by_micros: Column | int) -> Column:

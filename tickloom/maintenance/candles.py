@@ -32,7 +32,8 @@ def backfill_candles(
 
     Windows reach across midnight, so a day's first trades also make candles on the day before. To
     rebuild part of history, pass all trades and the first and last of the ``days``: only the
-    trades needed are read, and the neighbouring days are left alone.
+    trades needed are read, and the neighbouring days are left alone. Appends to those days, or
+    without ``days`` to any, wait until the backfill has ended.
     """
     trades = usable_trades(trades)
     if days:
@@ -42,7 +43,9 @@ def backfill_candles(
     candles = sliding_candles(trades, window, slide, tie_break)
     if days:
         candles = candles.where(utc_day("window_start").between(*days))
-    table.create().replace_days(candles)
+    rebuilt = days and [days[0] + timedelta(days=n) for n in range((days[1] - days[0]).days + 1)]
+    with table.create().upkeep(), table.holding(rebuilt):
+        table.replace_days(candles)
 
 
 def backfill_from_table(
@@ -64,25 +67,27 @@ def merge_candles(candles: DataFrame, table: Table, journal: Journal) -> DataFra
     """Upsert candles: each replaces all stored rows of its ticker and window, or is added.
 
     Only partitions that receive a candle are rewritten. Their new content goes through
-    ``journal``, so the rows that merely share a partition survive a failure halfway. Returns the
-    key and the ``action``, ``updated`` or ``inserted``, of each candle.
+    ``journal``, so the rows that merely share a partition survive a failure halfway. Appends to
+    their days wait meanwhile. Returns the key and the ``action``, ``updated`` or ``inserted``, of each candle.
     """
-    table.create()
     key = list(table.key)
-    for unfinished in journal.open_entries(_MERGE):
-        _upsert(unfinished.rows(), _stored_with(unfinished.rows(), table), table, journal)
-        unfinished.close()
+    with table.create().upkeep(), Scratch(table.spark) as scratch:
+        for unfinished in journal.open_entries(_MERGE):
+            with table.holding(table.days_of(unfinished.rows())):
+                _upsert(unfinished.rows(), _stored_with(unfinished.rows(), table), table, journal)
+                unfinished.close()
 
-    with Scratch(table.spark) as scratch:
         candles = scratch.materialize(candles.select(*table.columns))
-        stored = scratch.materialize(_stored_with(candles, table))
-        _upsert(candles, stored, table, journal)
+        with table.holding(table.days_of(candles)):
+            stored = scratch.materialize(_stored_with(candles, table))
+            _upsert(candles, stored, table, journal)
         matched = stored.select(*key).distinct().withColumn("action", F.lit("updated"))
         return materialize(candles.select(*key).join(matched, key, "left").fillna({"action": "inserted"}))
 
 
 def _stored_with(candles: DataFrame, table: Table) -> DataFrame:
-    """The stored rows of the partitions that ``candles`` fall in."""
+    """The stored rows of the partitions that ``candles`` fall in, those made under another catalog included."""
+    table.create()
     touched = table.with_partitions(candles).select(*table.partition_columns).distinct()
     return table.near(candles).join(touched, table.partition_columns, "left_semi").select(*table.columns)
 

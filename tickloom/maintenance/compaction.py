@@ -40,11 +40,16 @@ def compact(
 
     They are copied to ``journal`` and compared with the copy before their files are replaced. If
     the job dies while replacing them, the next run restores whatever is missing and carries on.
-    Returns the ``file_counts`` from before.
+    Appends go on during the copy, and those to the same days wait from the comparison until the
+    files are replaced. Returns the ``file_counts`` from before.
     """
     if not table.day_of or not table.location:
         raise ValueError(f"{table.name} is not a folder of files partitioned by day")
-    table.create()
+    with table.create().upkeep():
+        return _compact(table, journal, target_file_bytes, bytes_at_once)
+
+
+def _compact(table: Table, journal: Journal, target_file_bytes: int, bytes_at_once: int) -> DataFrame:
     for unfinished in journal.open_entries(_COMPACTION):
         table.append_missing(unfinished.rows().select(*table.columns), compare=table.columns)
         unfinished.close()
@@ -122,15 +127,19 @@ def _rewrite(table: Table, journal: Journal, due: DataFrame, days: Sequence[date
         return _joined_by_partition(table.read().where(on_days), plan, table).drop(*table.partition_columns)
 
     entry = journal.write(_COMPACTION, current())
-    # Listing the partitions again also catches rows that were appended while they were being copied.
-    if not same_rows(current(), entry.rows()):
+    with table.holding(days):
+        if not same_rows(current(), entry.rows()):
+            # Rows were appended during the copy. None can be now, so a second copy has them all.
+            entry.close()
+            entry = journal.write(_COMPACTION, current())
+            if not same_rows(current(), entry.rows()):
+                entry.close()
+                raise CompactionError(f"a copy of {table.name} differs from it")
+        entry.seal()
+        writer = (F.col("_first") + F.monotonically_increasing_id() % F.col("_wanted")) % writers
+        dealt = entry.rows().withColumn("_writer", writer.cast("int")).repartitionById(writers, "_writer")
+        table.replace_partitions(dealt, rebalance=False)
         entry.close()
-        raise CompactionError(f"{table.name} changed while being compacted")
-    entry.seal()
-    writer = (F.col("_first") + F.monotonically_increasing_id() % F.col("_wanted")) % writers
-    dealt = entry.rows().withColumn("_writer", writer.cast("int")).repartitionById(writers, "_writer")
-    table.replace_partitions(dealt, rebalance=False)
-    entry.close()
 
 
 def _joined_by_partition(rows: DataFrame, facts: DataFrame, table: Table) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import merged_bars, merged_parts, time_bars
+from tickloom.operators.candles import PRICES, from_minutes
 from tickloom.operators.quality import usable_trades
-from tickloom.sources.journal import Entry, Journal
+from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table, days_in
 
@@ -20,39 +22,49 @@ _PRICE_BITS = 24
 def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> DataFrame:
     """Move the days before ``cutoff`` into ``history``, and return the rows ``removed`` per day and ticker.
 
-    The candles go to ``journal`` before any trade is deleted, and a run that finds them there finishes
-    from them. Trades that reach a day after it has expired are merged into its candles by a later run.
-    Rows without a timestamp never expire. Nothing else may write to expiring days until a run has ended.
-    Trades of one instant are ordered by ``seq`` or, in a table without it, by the second of their
-    processing and a hash of the price.
+    Appends to those days wait until the run has ended, and a later run merges their trades into the candles.
+    Rows without a timestamp never expire. Before any trade is deleted, the candles go to ``journal`` with the
+    names of the files that they count. A run that finds them there adds what other files hold, and finishes.
     """
-    ticks.create()
     history.create()
-    for unfinished in journal.open_entries(_EXPIRY):
-        _store_and_clear(unfinished, ticks, history)
+    with ticks.create().upkeep():
+        unfinished = journal.open_entries(_EXPIRY)
+        begun = history.days_of(unfinished[0].rows()) if unfinished else set()
+        days = begun | days_in(ticks.read().where(F.col("day") < cutoff))
+        with ticks.holding(days), history.holding(days):
+            expired = ticks.read().where(F.col("day").isin(days)).withColumn("file", F.input_file_name())
+            removed = materialize(expired.groupBy("day", "ticker").agg(F.count("*").alias("removed")))
+            if not days and not unfinished:
+                return removed
+            uncounted, earlier = expired, history.read().where(F.col("day").isin(days - begun)).drop("day")
+            if unfinished:
+                uncounted = expired.join(unfinished[0].rows("files"), "file", "left_anti")
+                earlier = earlier.unionByName(unfinished[0].rows())
+            bars = _minute_bars(uncounted).select(*history.columns)
+            merged = bars.unionByName(earlier).groupBy(*history.key).agg(*merged_parts())
+            entry = journal.write(_EXPIRY, merged, files=expired.select("file").distinct()).seal()
+            for superseded in unfinished:
+                superseded.close()
+            history.replace_partitions(entry.rows())
+            for day in days:
+                ticks.clear_day(day)
+            entry.close()
+            return removed
 
-    expired = ticks.read().where(F.col("day") < cutoff)
-    removed = materialize(expired.groupBy("day", "ticker").agg(F.count("*").alias("removed")))
-    days = days_in(removed)
-    if days:
-        if "seq" not in ticks.columns:
-            processed = F.shiftleft(F.unix_seconds("processed_at"), _PRICE_BITS)
-            expired = expired.withColumn("seq", processed + F.pmod(F.hash("price"), F.lit(1 << _PRICE_BITS)))
-        bars = time_bars(usable_trades(expired), "1 minute").select(*history.columns)
-        earlier = history.read().where(F.col("day").isin(days)).select(*history.columns)
-        merged = bars.unionByName(earlier).groupBy(*history.key).agg(*merged_parts())
-        for day in days - _store_and_clear(journal.write(_EXPIRY, merged).seal(), ticks, history):
-            ticks.clear_day(day)
-    return removed
 
+def roll_up_history(history: Table, ticks: Table, resolutions: Sequence[str] = ("1h", "1d")) -> DataFrame:
+    """Coarser candles over all of time, with their ``origin`` and the ``minutes`` that had trades.
 
-def _store_and_clear(entry: Entry, ticks: Table, history: Table) -> set[date]:
-    history.replace_partitions(entry.rows())
-    days = days_in(history.with_partitions(entry.rows()))
-    for day in days:
-        ticks.clear_day(day)
-    entry.close()
-    return days
+    A day that ``history`` holds is taken from there alone, and its trades are not opened. So a day that an
+    interrupted expiry left in both tables counts once, and trades that reached it since wait for the next expiry.
+    """
+    kept = history.read()
+    live = _minute_bars(ticks.read().where(~F.col("day").isin(days_in(kept))))
+    minutes = [
+        bars.select("ticker", "bar_start", *PRICES, "volume", F.lit(origin).alias("origin"))
+        for origin, bars in (("history", kept), ("live", live))
+    ]
+    return from_minutes(minutes[0].union(minutes[1]), resolutions, F.min("origin").alias("origin"))
 
 
 def report(ticks: Table, history: Table, removed: DataFrame) -> DataFrame:
@@ -63,3 +75,11 @@ def report(ticks: Table, history: Table, removed: DataFrame) -> DataFrame:
     counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("removed", "remaining", "candles")]
     values = [F.max(name).alias(name) for name in ("open", "high", "low", "close", "volume")]
     return parts.groupBy("day", "ticker").agg(*counts, *values)
+
+
+def _minute_bars(trades: DataFrame) -> DataFrame:
+    """Trades of one instant go by ``seq`` or, without it, by the second of their processing and a hash of the price."""
+    if "seq" not in trades.columns:
+        processed = F.shiftleft(F.unix_seconds("processed_at"), _PRICE_BITS)
+        trades = trades.withColumn("seq", processed + F.pmod(F.hash("price"), F.lit(1 << _PRICE_BITS)))
+    return time_bars(usable_trades(trades), "1 minute")

@@ -53,15 +53,15 @@ def replay_dead_letters(
 
     candidates = scratch.materialize(letters.groupBy(*fields, "is_rejected").agg(F.count("*").alias("copies")))
     sound = candidates.where("NOT is_rejected")
-    # Copies are combined before the join. Spark moves the join first if it can broadcast the letters.
-    present = trades.create().near(sound).select(*fields).distinct().join(sound, fields, "left_semi")
     outcome = F.when(F.col("is_rejected"), "rejected").when(F.col("is_present"), "present").otherwise("inserted")
-    outcomes = scratch.materialize(
-        candidates.join(present.withColumn("is_present", F.lit(True)), fields, "left").select(
-            *fields, "copies", outcome.alias("outcome")
+    with trades.create().holding(trades.days_of(sound)):
+        # Copies are combined before the join. Spark moves the join first if it can broadcast the letters.
+        present = trades.near(sound).select(*fields).distinct().join(sound, fields, "left_semi")
+        outcomes = scratch.materialize(
+            candidates.join(present.withColumn("is_present", F.lit(True)), fields, "left").select(
+                *fields, "copies", outcome.alias("outcome")
+            )
         )
-    )
-
-    trades.append(outcomes.where("outcome = 'inserted'").withColumn("processed_at", F.current_timestamp()))
+        trades.append(outcomes.where("outcome = 'inserted'").withColumn("processed_at", F.current_timestamp()))
     rejected.create().append_missing(letters.where("is_rejected").withColumn("ticker", F.col("written_as")))
     return outcomes

@@ -151,18 +151,20 @@ def roll_up(candles: DataFrame, resolutions: Sequence[str] = ("1h", "1d")) -> Da
     """
     start = F.col("window_start")
     whole_minute = (start == interval_start(start, "1 minute")) & _lasts("1 minute")
-    return (
+    minutes = (
         candles.where(_is_complete() & whole_minute)
         .groupBy("ticker", start.alias("bar_start"))
         .agg(F.max(F.struct("volume", "high", "low", "open", "close")).alias("best"))
-        .select(
-            "ticker",
-            "bar_start",
-            "best.*",
-            F.inline(_coarser_starts("bar_start", {name: RESOLUTIONS[name] for name in resolutions})),
-        )
+    )
+    return from_minutes(minutes.select("ticker", "bar_start", "best.*"), resolutions)
+
+
+def from_minutes(minutes: DataFrame, resolutions: Sequence[str], *leading: Column) -> DataFrame:
+    """Merge one-minute bars into bars of each named resolution, with any ``leading`` aggregates."""
+    return (
+        minutes.select("*", F.inline(_coarser_starts("bar_start", {name: RESOLUTIONS[name] for name in resolutions})))
         .groupBy("resolution", "ticker", "coarse_start")
-        .agg(*merged_bars(), F.count("*").alias("minutes"))
+        .agg(*leading, *merged_bars(), F.count("*").alias("minutes"))
         .withColumnRenamed("coarse_start", "bar_start")
     )
 

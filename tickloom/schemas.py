@@ -61,6 +61,7 @@ POSITION = "partition_id bigint, log_offset bigint"
 TICK = f"seq bigint, {TRADE}, received_at timestamp"
 STORED_TRADE = f"{TRADE}, processed_at timestamp"
 RECORD = f"{POSITION}, appended_at timestamp, value binary"
+SOURCE_POSITION = "source_partition bigint, source_offset bigint"
 FEED_MESSAGE = "msg_id bigint, received_at timestamp, payload string"
 HEADLINE = f"news_id bigint, {NEWS}"
 INSTRUMENT = "ticker string, base_code string, is_active boolean"

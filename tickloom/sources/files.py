@@ -6,9 +6,13 @@ They go through Hadoop's client, so they work on any store that Spark can read.
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+StoreError = Py4JJavaError
+
 
 def join(folder: str, *names: object) -> str:
     return "/".join([folder.rstrip("/"), *map(str, names)])
@@ -39,6 +43,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def last_change(spark: SparkSession, folder: str) -> float | None:
+    """When an entry of a folder was last written, in seconds of the store's clock; None if it has none."""
+    system, target = resolve(spark, folder)
+    try:
+        return max((status.getModificationTime() / 1000 for status in system.listStatus(target)), default=None)
+    except StoreError:
+        if system.exists(target):
+            raise
+        return None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = resolve(spark, folder)
     system.mkdirs(target)
@@ -49,13 +64,48 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(target).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is missing."""
+    system, target = resolve(spark, path)
+    try:
+        stream = system.open(target)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+    except StoreError as error:
+        if "FileNotFound" not in error.java_exception.getClass().getName() and system.exists(target):
+            raise
+        return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, target = resolve(spark, draft)
+    stream = system.create(target)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
 def move(spark: SparkSession, path: str, destination: str) -> None:
     system, source = resolve(spark, path)
     if not system.rename(source, resolve(spark, destination)[1]):
         raise OSError(f"could not move {path} to {destination}")
 
 
+def move_content(spark: SparkSession, folder: str, destination: str) -> None:
+    """Move all but the hidden entries of ``folder`` into ``destination``, merging folders of the same name."""
+    for name in list_names(spark, folder):
+        if not name.startswith(("_", ".")):
+            step = move_content if exists(spark, join(destination, name)) else move
+            step(spark, join(folder, name), join(destination, name))
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path in its terms."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -25,8 +25,8 @@ class Entry:
     folder: str
     own: Scratch | None = None
 
-    def rows(self) -> DataFrame:
-        return self.spark.read.parquet(files.join(self.folder, "rows"))
+    def rows(self, name: str = "rows") -> DataFrame:
+        return self.spark.read.parquet(files.join(self.folder, name))
 
     def seal(self) -> Entry:
         files.touch(self.spark, files.join(self.folder, _SEALED))
@@ -44,10 +44,11 @@ class Journal:
     spark: SparkSession
     folder: str
 
-    def write(self, label: object, rows: DataFrame) -> Entry:
-        """Store a copy of ``rows``. The caller seals it once it is known to be good."""
+    def write(self, label: object, rows: DataFrame, **more: DataFrame) -> Entry:
+        """Store a copy of ``rows``, and of ``more`` by name. The caller seals it once it is known to be good."""
         scratch = Scratch(self.spark, str(label), parent=self.folder)
-        scratch.materialize(rows, "rows")
+        for name, copied in {"rows": rows, **more}.items():
+            scratch.materialize(copied, name)
         return Entry(self.spark, scratch.path(), scratch)
 
     def open_entries(self, label: object) -> list[Entry]:

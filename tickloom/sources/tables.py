@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from tickloom.functions.clock import interval_number, utc_day
+from tickloom.functions.clock import epoch_micros, instant, interval_number, utc_day, within_calendar
 from tickloom.functions.columns import ticker_key
 from tickloom.session import scoped_settings
-from tickloom.sources import files
+from tickloom.sources import files, leases
 from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 
 # Formats whose tables are plain folders of files, with no table log of their own.
@@ -24,7 +24,7 @@ FILE_FORMATS = ("parquet", "orc")
 
 _PARTITION_TYPES = {"day": "date", "hour": "int", "ticker_key": "string"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # Stateful streams turn adaptive execution off, but rebalancing needs it to split a huge day.
 _WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
@@ -39,8 +39,11 @@ class Table:
     ``day_of`` names the timestamp whose UTC date fills the partition column ``day``;
     ``by_hour`` adds its ``hour`` of that day and ``by_ticker`` the column ``ticker_key``. Writers supply
     none of them. ``key`` lists the columns that tell rows apart, where that takes fewer than all of them.
+    A time before the year 1 or after 9999 is filed under the first or last day of those years.
 
-    Plain file formats have no transactions: a table takes one writing job at a time.
+    Plain file formats have no transactions, so writers take turns by day. An append writes its files aside
+    and holds its days only while it moves them in. A job that rewrites rows is ``holding`` their days from
+    its last look at them until they are replaced. Readers take no lease, and may fail or miss rows meanwhile.
     """
 
     spark: SparkSession
@@ -111,6 +114,31 @@ class Table:
                 rows.isEmpty()
         return rows
 
+    def between(
+        self, start: datetime | None = None, end: datetime | None = None, ticker: str | None = None
+    ) -> DataFrame:
+        """The rows from the event time ``start`` up to ``end``, of one ``ticker`` if it is given.
+
+        Only the partitions that can hold them are opened. A bound without a zone is in UTC, a missing one
+        leaves its side open, and rows without an event time never match.
+        """
+        if not self.day_of:
+            raise ValueError(f"{self.name} has no event time")
+        time, rows = F.col(self.day_of), self.read().where(F.isnotnull("day"))
+        if start:
+            first = instant(epoch_micros(start))
+            rows = rows.where((time >= first) & (F.col("day") >= _day(first)))
+            rows = rows.where(self._stored_period() >= self._period(first))
+        if end:
+            last = instant(epoch_micros(end) - 1)
+            rows = rows.where((time <= last) & (F.col("day") <= _day(last)))
+            rows = rows.where(self._stored_period() <= self._period(last))
+        if ticker is not None:
+            rows = rows.where(F.col("ticker") == ticker)
+            if self.by_ticker:
+                rows = rows.where(F.col("ticker_key") == ticker_key(F.lit(ticker)))
+        return rows.drop(*self.partition_columns)
+
     def is_empty(self) -> bool:
         if self.partition_columns and self.format in FILE_FORMATS:
             return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
@@ -118,13 +146,28 @@ class Table:
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, followed by the partition columns."""
-        derived = [utc_day(self.day_of).alias("day")] if self.day_of else []
+        derived = [_day(self.day_of).alias("day")] if self.day_of else []
         if self.by_hour:
-            derived.append(F.pmod(interval_number(self.day_of, "1 hour"), F.lit(24)).cast("int").alias("hour"))
+            derived.append(F.pmod(self._period(self.day_of), F.lit(24)).cast("int").alias("hour"))
         if self.by_ticker:
             derived.append(ticker_key("ticker").alias("ticker_key"))
         return rows.select(*self.columns, *derived)
 
+    def days_of(self, rows: DataFrame) -> set[date | None]:
+        """The days that ``rows`` would be stored under, None standing for rows without a time."""
+        if not self.day_of:
+            return set()
+        return {day for (day,) in rows.select(_day(self.day_of)).distinct().collect()}
+
+    def holding(self, days: Iterable[date | None] | None = None) -> AbstractContextManager[None]:
+        """Keep other writers off these days, by default all, during a block. Waits for those who hold them now."""
+        names = [leases.EVERYTHING] if days is None else [f"day={day or _NULL_PARTITION}" for day in days]
+        return self._lease("days", names)
+
+    def upkeep(self) -> AbstractContextManager[None]:
+        """Be the only job that rewrites or deletes rows during a block. Appends go on."""
+        return self._lease("upkeep", [leases.EVERYTHING])
+
     def near(self, rows: DataFrame, times: Sequence[str] = ()) -> DataFrame:
         """Stored rows on the days, or hours, of ``rows`` and within their range in each of ``times``.
 
@@ -135,17 +178,16 @@ class Table:
         if not self.day_of:
             return stored
         bounds = [bound(F.unix_micros(time)) for time in times for bound in (F.min, F.max)]
-        period = interval_number(self.day_of, "1 hour" if self.by_hour else "1 day")
+        period = self._period(self.day_of)
         periods, undated, *bounds = rows.agg(F.collect_set(period), F.count_if(F.isnull(self.day_of)), *bounds).first()
-        touched = (F.unix_date("day") * 24 + F.col("hour") if self.by_hour else F.unix_date("day")).isin(periods)
+        touched = self._stored_period().isin(periods)
         stored = stored.where(touched | F.isnull("day") if undated else touched)
         for time, low, high in zip(times, bounds[::2], bounds[1::2]):
-            low, high = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (low, high))
-            stored = stored.where(F.isnull(time) | F.col(time).between(low, high))
+            stored = stored.where(F.isnull(time) | F.col(time).between(instant(low), instant(high)))
         return stored
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows, by default rebalanced so that each partition gets few files."""
+        """Add rows, by default rebalanced so that each partition gets few files. Any number of jobs may at once."""
         self._insert(rows, rebalance, overwrite=False)
 
     def append_missing(self, rows: DataFrame, compare: Sequence[str] = ()) -> None:
@@ -154,15 +196,16 @@ class Table:
         Rows are compared on ``compare``, by default the key. ``rows`` is read more than once.
         """
         compare = list(compare or self.key or self.columns)
-        if not self.is_empty():
-            times = [name for name in compare if isinstance(rows.schema[name].dataType, TimestampType)]
-            stored = self.near(rows, times)
-            if not stored.isEmpty():
-                rows = missing_rows(rows.select(*self.columns), stored, compare)
-        self.append(rows)
+        with self.holding(self.days_of(rows)):
+            if not self.is_empty():
+                times = [name for name in compare if isinstance(rows.schema[name].dataType, TimestampType)]
+                stored = self.near(rows, times)
+                if not stored.isEmpty():
+                    rows = missing_rows(rows.select(*self.columns), stored, compare)
+            self.append(rows)
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make ``rows`` the content of the partitions they fall in, and leave the others alone."""
+        """Make ``rows`` the content of the partitions they fall in, whose days the caller is ``holding``."""
         self._insert(rows, rebalance, overwrite=True)
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -185,15 +228,35 @@ class Table:
         """Delete all rows of one day, in one statement however many partitions it has."""
         inner = self.partition_columns[1:]
         nothing = ", ".join(["NULL"] * (len(self.columns) + len(inner)))
+        leases.confirm()
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
             f"PARTITION ({', '.join([f'day = {day.isoformat()!r}', *inner])}) SELECT {nothing} WHERE false"
         )
 
-    def _check_location(self) -> None:
+    def _period(self, time: Column | str) -> Column:
+        """The number of the day, or in a table by hour the hour, that a time is filed under."""
+        return interval_number(within_calendar(time), "1 hour" if self.by_hour else "1 day")
+
+    def _stored_period(self) -> Column:
+        return F.unix_date("day") * 24 + F.col("hour") if self.by_hour else F.unix_date("day")
+
+    def _lease(self, kind: str, names: Sequence[str]) -> AbstractContextManager[None]:
+        if self.format not in FILE_FORMATS or not self.day_of:
+            return nullcontext()
+        return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names)
+
+    @cached_property
+    def _folder(self) -> str:
+        return self.location or self._registered_location()
+
+    def _registered_location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        found = next(row.data_type for row in reversed(details) if row.col_name == "Location")
-        if files.qualified(self.spark, unquote(found)) != files.qualified(self.spark, unquote(self.location)):
+        return unquote(next(row.data_type for row in reversed(details) if row.col_name == "Location"))
+
+    def _check_location(self) -> None:
+        found = self._registered_location()
+        if files.qualified(self.spark, found) != files.qualified(self.spark, unquote(self.location)):
             raise ValueError(f"{self.name} already exists at {found}, not at {self.location}")
 
     def _insert(self, rows: DataFrame, rebalance: bool, overwrite: bool) -> None:
@@ -204,18 +267,33 @@ class Table:
             if rebalance:
                 rows = self._rebalanced(rows)
             if self.format in FILE_FORMATS:
-                self._insert_files(rows, overwrite)
+                (self._replace_files if overwrite else self._add_files)(rows)
             elif overwrite:
                 rows.writeTo(self.name).overwritePartitions()
             else:
                 rows.writeTo(self.name).append()
 
-    def _insert_files(self, rows: DataFrame, overwrite: bool) -> None:
-        # The mode is part of the statement, so that no session setting can empty the table. Without
-        # an attempt id of its own, a write would commit the files that a killed one left behind.
-        options = f"partitionOverwriteMode = 'dynamic', '{_ATTEMPT_ID}' = '{secrets.randbelow(2**31 - 1) + 1}'"
-        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
-        rows.sparkSession.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=rows)
+    def _replace_files(self, rows: DataFrame) -> None:
+        leases.confirm()
+        # The mode is part of the statement, so that no session setting can empty the table.
+        target = f"{self.name} WITH (partitionOverwriteMode = 'dynamic')"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+
+    def _add_files(self, rows: DataFrame) -> None:
+        # Spark's own inserts into one table share a temporary folder, which the first to finish deletes.
+        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)})
+        with Scratch(self.spark, ".staged", parent=self._folder) as staged:
+            typed.write.format(self.format).partitionBy(*self.partition_columns).save(staged.path())
+            partitions = [()]
+            for _ in self.partition_columns:
+                listed = ((outer, files.list_names(self.spark, staged.path(*outer))) for outer in partitions)
+                partitions = [(*outer, name) for outer, names in listed for name in names if "=" in name]
+            with self._lease("days", [folders[0] for folders in partitions if folders]):
+                leases.confirm()
+                files.move_content(self.spark, staged.path(), self._folder)
+                if any(partitions):
+                    clauses = " ".join(map(_partition_clause, partitions))
+                    self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for a few writers. Spark merges small shares and splits huge ones."""
@@ -248,5 +326,15 @@ def missing_rows(rows: DataFrame, stored: DataFrame, compare: Sequence[str]) ->
     return chunks.hint("rebalance").withColumn("_copy", F.explode(copies)).select(*rows.columns)
 
 
+def _day(time: Column | str) -> Column:
+    return utc_day(within_calendar(time))
+
+
+def _partition_clause(folders: Sequence[str]) -> str:
+    pairs = (folder.split("=") for folder in folders)
+    values = (f"{name} = {'NULL' if value == _NULL_PARTITION else repr(value)}" for name, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _location_clause(path: str | None) -> str:
     return "LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'")) if path else ""

@@ -73,6 +73,35 @@ class Warehouse:
         )
         return self.table(self.raw, "diverted_batches", schema, "processed_at", key=("processed_at", "batch_start"))
 
+    @property
+    def ingest_ledger(self) -> Table:
+        """What became of the records of each micro-batch of the ingest job."""
+        schema = (
+            "job_id string, batch_id bigint, processed_at timestamp, first_appended_at timestamp, "
+            "last_appended_at timestamp, records bigint, undecodable bigint, dropped bigint, accepted bigint, "
+            "dead_lettered bigint, held bigint"
+        )
+        return self.table(self.raw, "ingest_ledger", schema, "processed_at", key=("job_id", "batch_id"))
+
+    @property
+    def job_progress(self) -> Table:
+        """Size, duration, state and counts of each micro-batch of the streaming jobs."""
+        schema = (
+            "job string, job_id string, batch_id bigint, started_at timestamp, duration_ms bigint, "
+            "input_rows bigint, state_rows bigint, counts map<string, bigint>"
+        )
+        return self.table(self.raw, "job_progress", schema, "started_at", key=("job_id", "batch_id"))
+
+    @property
+    def mistimed_trades(self) -> Table:
+        """Trades that came too late for some of their candles, or are dated in the future."""
+        schema = (
+            f"{schemas.POSITION}, reason string, missed_windows int, timestamp_us bigint, ticker string, "
+            "price double, size bigint, exchange string, appended_at timestamp"
+        )
+        key = (*schemas.LOG_POSITION, "appended_at")
+        return self.table(self.raw, "mistimed_trades", schema, "appended_at", key=key)
+
     @property
     def undecodable_trades(self) -> Table:
         """Records of the trade topic that could not be read."""
