@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import EPOCH, NAN, START, Deliveries, at, message, news_value, tick, trade_value
+from tests.jobs import run, stored
 from tickloom import schemas
 from tickloom.operators import records
 from tickloom.sources.topics import FolderTopic
@@ -19,36 +20,16 @@ from tickloom.streaming.ingest import IngestTables, start_evolving_landing, star
 from tickloom.streaming.runner import AVAILABLE_NOW
 
 
-@pytest.fixture
-def topic(spark, tmp_path):
-    return Deliveries(spark, tmp_path / "topic", schemas.RECORD)
-
-
 @pytest.fixture
 def tick_feed(spark, tmp_path):
     return Deliveries(spark, tmp_path / "ticks", schemas.TICK)
 
 
-@pytest.fixture
-def checkpoint(tmp_path):
-    return str(tmp_path / "checkpoint")
-
-
-def run(start_job, *arguments, **options):
-    job = start_job(*arguments, trigger=AVAILABLE_NOW, **options)
-    job.awaitTermination()
-    return job
-
-
 def crash_then_recover(start_job, stream, table, checkpoint):
     assert await_crash(start_job(stream, crashing_after_write(table), checkpoint, trigger=AVAILABLE_NOW))
     run(start_job, stream, table, checkpoint)
 
 
-def stored(table, *columns):
-    return sorted(tuple(row) for row in table.rows().select(*columns).collect())
-
-
 def state_rows(job):
     return sum(operator.numRowsTotal for operator in job.lastProgress.stateOperators)
 
@@ -215,21 +196,6 @@ def test_the_start_position_applies_only_to_a_new_checkpoint(spark, warehouse, t
     assert stored(warehouse.news, "headline") == [(headline,) for headline in expected]
 
 
-@pytest.mark.parametrize("unopened", [1, 6000])
-def test_no_backlog_file_is_opened_and_a_later_one_counts_however_old(
-    spark, warehouse, topic, tmp_path, checkpoint, unopened
-):
-    elsewhere = Deliveries(spark, tmp_path / "elsewhere", schemas.RECORD)
-    elsewhere.add_values([news_value(START, "moved in")])
-    topic.add_values([news_value(START, "backlog")])
-    for number in range(unopened):
-        Path(topic.path, f"never opened {number}.parquet").write_bytes(b"made-up garbage")
-    subscription = FolderTopic(spark, topic.path).subscribe(checkpoint, "latest")
-    Path(elsewhere.path).rename(Path(topic.path, "later"))
-    run(start_landing, subscription, warehouse.news, warehouse.undecodable_news, checkpoint, schema=schemas.NEWS_AVRO)
-    assert stored(warehouse.news, "headline") == [("moved in",)]
-
-
 def test_a_restart_that_knows_a_newer_schema_widens_the_table(warehouse, topic, checkpoint):
     table, known = warehouse.versioned_trades, {263: schemas.TRADE_AVRO}
     older, newer = trade_value(START) + b"\x02\x02x", trade_value(START, schema_id=271)

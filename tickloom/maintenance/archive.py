@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions import frames
 from tickloom.operators import records
-from tickloom.sources.topics import Topic
+from tickloom.sources.offsets import HighWater
+from tickloom.sources.topics import Batch, Topic
 
 
 def archive(
@@ -16,16 +17,25 @@ def archive(
     target: Topic,
     schema: str = schemas.ENVELOPE_AVRO,
     schema_id: int = schemas.ENVELOPE_SCHEMA_ID,
+    source: str = "trades",
 ) -> None:
-    """Publish an envelope for each record. ``schema`` may name its columns, ``framed`` and ``value_length``."""
-    value = F.col("value")
-    described = topic_records.withColumns(
+    """Publish an envelope for each record. ``schema`` may name its columns, ``framed`` and ``value_length``.
+
+    A folder topic remembers how far the topic called ``source`` has been archived, so another run adds only
+    the records beyond that mark, and without any it changes nothing.
+    """
+    last = target.last_batch(source)
+    mark = HighWater.from_json(last.note) if last else HighWater()
+    fresh, value = topic_records.where(mark.is_passed()), F.col("value")
+    raised = mark.raised_by(fresh)
+    if raised == mark:
+        return
+    described = fresh.withColumns(
         {"framed": frames.is_framed(value), "value_length": F.coalesce(F.octet_length(value), F.lit(-1))}
     )
     envelopes = records.encode(described, schema, schema_id, name="envelope")
-    # The archive's offsets only have to differ, since each envelope holds its record's place.
-    place = F.monotonically_increasing_id().alias("log_offset")
-    target.publish(envelopes.select(place, "appended_at", F.col("envelope").alias("value")))
+    batch = Batch(source, last.number + 1 if last else 0, raised.to_json())
+    target.publish(envelopes.withColumn("value", F.col("envelope")), batch)
 
 
 def restore(archived: DataFrame, schema: str = schemas.ENVELOPE_AVRO) -> DataFrame:

@@ -46,14 +46,18 @@ class Replay:
             waiting = self._folder.path("waiting", f"delivery={number}")
             files.move(self._spark, waiting, files.join(self.path, number))
 
+    def deliver(self, job: StreamingQuery, number: int) -> None:
+        """Give a running job one piece as one micro-batch, and wait until it has been processed."""
+        self.release(number)
+        # The first wait may be ended by a trigger that looked before the release.
+        job.processAllAvailable()
+        job.processAllAvailable()
+
     def feed(self, job: StreamingQuery, numbers: Iterable[int]) -> None:
-        """Give a running job these pieces, each as one micro-batch, and then stop it."""
+        """``deliver`` these pieces to a running job, and then stop it."""
         try:
             for number in numbers:
-                self.release(number)
-                # The first wait may be ended by a trigger that looked before the release.
-                job.processAllAvailable()
-                job.processAllAvailable()
+                self.deliver(job, number)
         finally:
             job.stop()
 

@@ -5,22 +5,35 @@ Both give records as ``partition_id``, ``log_offset``, ``appended_at`` and ``val
 
 from __future__ import annotations
 
-import uuid
+import json
+from bisect import bisect_left
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.session import scoped_settings
-from tickloom.sources import files
+from tickloom.sources import files, leases
 from tickloom.sources.datasets import stream_files
-from tickloom.sources.journal import Journal
-from tickloom.sources.scratch import PARQUET_SETTINGS
+from tickloom.sources.offsets import HighWater, with_gapless_offsets
+from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 
 START_POSITIONS = ("latest", "earliest")
 
+_RECEIPT = "_receipt.json"
+
+
+class Batch(NamedTuple):
+    """One publish of a ``producer``, whose numbers rise. ``note`` is whatever it needs to go on from there."""
+
+    producer: str
+    number: int
+    note: str | None = None
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -36,69 +49,141 @@ class KafkaTopic:
         options = self._options(subscribe=self.name, startingOffsets=_checked(start))
         return kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, records: DataFrame, skip_published: bool = False) -> None:
+    def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Send the ``value`` column. The broker assigns positions, so a repeat sends it again."""
         records.select("value").write.format("kafka").options(**self._options(topic=self.name)).save()
 
+    def last_batch(self, producer: str) -> None:
+        """The connector keeps no account of batches."""
+
     def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each publisher of one folder takes its own ``partition_id``."""
+    """A topic kept as Parquet files.
+
+    Each publish appears at once, as the next numbered folder. A receipt in that folder has every producer's
+    last batch and every partition's next offset, so publishing reads one small file however long the topic is.
+    Files that other tools put into the folder are records too.
+
+    With ``partitions``, the topic numbers records itself, like a broker. Without, they keep their publisher's
+    offsets, which saves a shuffle; each publisher then takes a ``partition_id`` of its own.
+    """
 
     spark: SparkSession
     path: str
     partition_id: int = 0
     max_files_per_batch: int | None = None
+    partitions: int | None = None
 
-    def read(self) -> DataFrame:
-        """Everything published so far."""
-        reader = self.spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true")
-        return reader.parquet(self._existing_path())
+    def __post_init__(self) -> None:
+        if self.partitions is not None and self.partitions < 1:
+            raise ValueError(f"a topic needs at least one partition, got {self.partitions}")
+
+    def read(self, with_sources: bool = False) -> DataFrame:
+        """Everything published so far; ``with_sources``, also the positions that renumbered records came with."""
+        schema = f"{schemas.RECORD}, {schemas.SOURCE_POSITION}" if with_sources else schemas.RECORD
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._existing_path())
 
     def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
-        """Stream the records. From ``"latest"``, the files present at the first start are left out."""
+        """Stream the records. ``start`` applies only while the job's checkpoint is new.
+
+        From ``"latest"``, the topic's end is saved in the checkpoint, as the number of its batches and the
+        high-water offsets of its other files. Both become filters of the scan. Earlier batches are never
+        opened, and a record outside a batch counts only if it is beyond the mark.
+        """
         records = stream_files(self.spark, self._existing_path(), schemas.RECORD, self.max_files_per_batch)
-        backlog = self._backlog(checkpoint, _checked(start))
-        if backlog is None:
+        saved = files.join(checkpoint, "subscription.json")
+        is_new = not any(files.exists(self.spark, path) for path in (saved, files.join(checkpoint, "offsets")))
+        if _checked(start) == "latest" and is_new:
+            mark = HighWater().raised_by(self.read().where(_batch_number().isNull()))
+            files.write_text(self.spark, saved, json.dumps({"batches": self._batches(), "mark": mark.to_json()}))
+        end = json.loads(files.read_text(self.spark, saved) or "null")
+        if not end:
             return records
-        # A literal list keeps Spark from opening these files. Its file source holds all their names anyway.
-        digests = backlog.select(F.md5("backlog_file")).toArrow()[0].to_pylist()
-        listed = ", ".join(f"'{digest}'" for digest in ["", *digests])
-        return records.where(f"md5(_metadata.file_path) NOT IN ({listed})")
+        in_later_batch = F.coalesce(_batch_number() >= end["batches"], F.lit(True))
+        return records.where(in_later_batch).where(HighWater.from_json(end["mark"]).is_passed())
 
-    def publish(self, records: DataFrame, skip_published: bool = False) -> None:
-        """Add records given as ``log_offset``, ``appended_at`` and ``value``.
+    def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
+        """Add records given as ``log_offset``, ``appended_at``, ``value`` and optionally ``partition_id``.
 
-        With ``skip_published``, offsets that the partition already holds are left out.
+        A ``batch`` that is not beyond its producer's last adds nothing. With ``partitions``, a record goes to
+        the remainder of its partition, or if it has none of its offset. Each partition's new records follow
+        its earlier ones without a gap, in order of time and then of the position that they came with.
         """
-        partition = F.lit(self.partition_id).cast("bigint")
-        if skip_published:
-            low, high = records.agg(F.min("log_offset"), F.max("log_offset")).first()
-            held = self.read().where((F.col("partition_id") == partition) & F.col("log_offset").between(low, high))
-            records = records.join(held, "log_offset", "left_anti")
-        records = records.select(partition.alias("partition_id"), "log_offset", "appended_at", "value")
-        with scoped_settings(records.sparkSession, PARQUET_SETTINGS):
-            records.write.parquet(files.join(self.path, uuid.uuid4().hex))
+        if self._has(batch, self._receipt(self._batches())):
+            return
+        keyed = "partition_id" in records.columns
+        partition = F.col("partition_id") if keyed else F.lit(self.partition_id)
+        position = partition.cast("bigint").alias("partition_id"), F.col("log_offset").cast("bigint")
+        records, ends = records.select(*position, "appended_at", "value"), None
+        with Scratch(self.spark, ".staged", parent=self.path) as staged, ExitStack() as numbering:
+            if self.partitions:
+                numbering.enter_context(self._turn())
+                records, ends = self._renumbered(records, keyed, numbering.enter_context(Scratch(self.spark)))
+            with scoped_settings(records.sparkSession, PARQUET_SETTINGS):
+                records.write.parquet(staged.path())
+            with self._turn():
+                self._commit(staged, batch, ends)
+
+    def last_batch(self, producer: str) -> Batch | None:
+        known = self._receipt(self._batches())["producers"].get(producer)
+        return known and Batch(*known)
+
+    def _renumbered(self, records: DataFrame, keyed: bool, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+        moved = records.withColumnsRenamed({"partition_id": "source_partition", "log_offset": "source_offset"})
+        partition = F.pmod("source_partition" if keyed else "source_offset", F.lit(self.partitions))
+        order, ends = ["appended_at", "source_partition", "source_offset"], self._receipt(self._batches())["ends"]
+        return with_gapless_offsets(moved.withColumn("partition_id", partition), order, ends, scratch)
+
+    def _commit(self, staged: Scratch, batch: Batch | None, ends: list[int] | None) -> None:
+        number = self._batches()
+        receipt = self._receipt(number)
+        if self._has(batch, receipt):
+            return
+        producers = receipt["producers"] | ({batch.producer: batch} if batch else {})
+        files.write_text(self.spark, staged.path(_RECEIPT), json.dumps({"producers": producers, "ends": ends or []}))
+        leases.confirm()
+        files.move(self.spark, staged.path(), self._folder(number))
+
+    def _batches(self) -> int:
+        """How many there are. Their folders are numbered without gaps, so a few probes find the end."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, files.join(self._folder(number), _RECEIPT))
+
+        beyond = 1
+        while not is_missing(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=is_missing)
+
+    def _receipt(self, batches: int) -> dict:
+        """The receipt of the last of so many batches."""
+        if not batches:
+            return {"producers": {}, "ends": [0] * (self.partitions or 0)}
+        receipt = json.loads(files.read_text(self.spark, files.join(self._folder(batches - 1), _RECEIPT)))
+        if len(receipt["ends"]) != (self.partitions or 0):
+            raise ValueError(f"{self.path} was begun with partitions={len(receipt['ends']) or None}")
+        return receipt
+
+    @staticmethod
+    def _has(batch: Batch | None, receipt: dict) -> bool:
+        last = batch and receipt["producers"].get(batch.producer)
+        return bool(last) and Batch(*last).number >= batch.number
+
+    def _turn(self) -> AbstractContextManager[None]:
+        return leases.hold(self.spark, files.join(self.path, ".leases"))
+
+    def _folder(self, number: int) -> str:
+        return files.join(self.path, f"batch-{number:012d}")
 
     def _existing_path(self) -> str:
         if not files.exists(self.spark, self.path):
             files.make_folder(self.spark, self.path)
         return self.path
 
-    def _backlog(self, checkpoint: str, start: str) -> DataFrame | None:
-        """The files that the job skips, if any. The list is kept with its checkpoint for restarts."""
-        saved = Journal(self.spark, files.join(checkpoint, "subscription"))
-        entries = saved.open_entries("backlog")
-        if entries:
-            return entries[0].rows()
-        if start == "earliest" or files.exists(self.spark, files.join(checkpoint, "offsets")):
-            return None
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
-        return saved.write("backlog", listing.select(F.col("_metadata.file_path").alias("backlog_file"))).seal().rows()
-
 
 Topic = KafkaTopic | FolderTopic
 
@@ -113,6 +198,11 @@ def kafka_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def _batch_number() -> Column:
+    """The batch that a record's file belongs to, if any. A filter on it opens no file."""
+    return F.regexp_extract("_metadata.file_path", r"/batch-(\d{12})/[^/]*$", 1).try_cast("bigint")
+
+
 def _checked(start: str) -> str:
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, got {start!r}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.tables import Table
+from tickloom.sources.topics import Batch, FolderTopic
 
 
 class RehearsedCrash(RuntimeError):
@@ -21,6 +22,17 @@ class _CrashingTable(Table):
         raise RehearsedCrash(f"wrote to {self.name} and died before recording it")
 
 
+class _CrashingTopic(FolderTopic):
+    def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
+        super().publish(records, batch)
+        raise RehearsedCrash(f"published to {self.path} and died before recording it")
+
+
+def crashing_after_publish(topic: FolderTopic) -> FolderTopic:
+    """The same topic, except that a job fails right after each publish has taken effect."""
+    return _CrashingTopic(**{field.name: getattr(topic, field.name) for field in fields(topic)})
+
+
 def crashing_after_write(table: Table) -> Table:
     """The same table, except that a job fails right after each write to it has taken effect."""
     return _CrashingTable(**{field.name: getattr(table, field.name) for field in fields(table)})

@@ -37,12 +37,14 @@ def start_feed(
     )
 
     def publish(batch: runner.MicroBatch) -> None:
-        good_count, bad_count = batch.rows.agg(F.count_if(good), F.count_if(~good)).first()
-        if good_count:
-            encoded = records.encode(batch.rows.where(good), schema, schema_id)
-            placed = encoded.withColumnsRenamed({"msg_id": "log_offset", "received_at": "appended_at"})
-            topic.publish(placed, skip_published=batch.replayed)
-        if bad_count:
-            batch.append(rejected, batch.rows.where(~good))
-
-    return runner.start(trades, publish, checkpoint, trigger, cache=True)
+        def send(rows: DataFrame) -> None:
+            encoded = records.encode(rows, schema, schema_id)
+            batch.publish(topic, encoded.withColumnsRenamed({"msg_id": "log_offset", "received_at": "appended_at"}))
+
+        if strict:
+            # A broker would keep the records that were sent before a bad message was met.
+            batch.rows.count()
+        batch.split(good, send, rejected)
+
+    counted = trades.observe("feed", F.count("*").alias("messages"), F.count_if(~good).alias("rejected"))
+    return runner.start(counted, publish, checkpoint, trigger, cache=True)

@@ -2,43 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import micros, shifted
+from tickloom.functions.clock import instant, micros, shifted
 from tickloom.session import scoped_settings
 from tickloom.sources import files
 from tickloom.sources.journal import Entry, Journal
 from tickloom.sources.tables import Table
+from tickloom.sources.topics import Batch, Topic
 
 TRIGGER = "10 seconds"
 # As a trigger: process what the source holds now, then stop.
 AVAILABLE_NOW = None
+# As a trigger: start each micro-batch as soon as there is input.
+AT_ONCE = "0 seconds"
 LATENESS = "2 minutes"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+# Along with a stage that let no row through, this rule would discard the counts observed in it.
+_DROPS_EMPTY_STAGES = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State lives off the heap and spills to disk, and a trigger uploads only what it changed.
+_ROCKSDB_STATE = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # More than the time from the year 1 to the epoch.
-_HEAD_START = "720000 days"
+_HEAD_START = micros("720000 days")
+# Some 146,000 years after the epoch, which leaves room for the head start and any window.
+_CLOCK_STOPS = 2**62
 
 
 class EventClock:
-    """Event time moved ahead by a whole number of ``period``, so that windows of that period keep their trades.
+    """Event time moved ahead by whole days, to the microsecond. A time beyond the clock's end reads as that end.
 
     Spark's watermark starts at the epoch, and would drop every window that ends at or before it.
     """
 
-    def __init__(self, period: str = "1 day"):
-        self._lead = -(-micros(_HEAD_START) // micros(period)) * micros(period)
-
     def watermarked(self, stream: DataFrame, time: str, delay: str) -> DataFrame:
         """``stream`` with its column ``time`` moved ahead and a watermark ``delay`` behind the newest."""
-        return stream.withColumn(time, shifted(time, self._lead)).withWatermark(time, delay)
+        end = instant(_CLOCK_STOPS)
+        held = F.when(F.col(time) > end, end).otherwise(F.col(time))
+        return stream.withColumn(time, shifted(held, _HEAD_START)).withWatermark(time, delay)
 
     def true_time(self, time: Column | str) -> Column:
-        return shifted(time, -self._lead)
+        return shifted(time, -_HEAD_START)
 
 
 @dataclass(frozen=True)
@@ -48,6 +63,17 @@ class MicroBatch:
     rows: DataFrame
     id: int
     replayed: bool
+    checkpoint: str
+
+    @property
+    def job_id(self) -> str:
+        """The same for every run from this checkpoint, and for no other."""
+        return json.loads(self._logged("metadata"))["id"]
+
+    @property
+    def watermark(self) -> int:
+        """The watermark that Spark logged before it ran this batch, in microseconds. A replay keeps it."""
+        return 1000 * json.loads(self._logged("offsets", self.id).splitlines()[1])["batchWatermarkMs"]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.replayed:
@@ -55,6 +81,27 @@ class MicroBatch:
         else:
             table.append(rows)
 
+    def publish(self, topic: Topic, records: DataFrame) -> None:
+        topic.publish(records, Batch(self.job_id, self.id))
+
+    def split(self, good: Column, store: Callable[[DataFrame], None], aside: Table) -> None:
+        """Have ``store`` write the ``good`` rows, and append any others to ``aside``.
+
+        The others are counted as the rows pass on their way to the first write, so a clean batch takes one pass.
+        """
+        seen = Observation()
+        store((self.rows if self.replayed else self.rows.observe(seen, F.count_if(~good).alias("bad"))).where(good))
+        if self.replayed or seen.get["bad"]:
+            self.append(aside, self.rows.where(~good))
+
+    def _logged(self, *names: object) -> str:
+        return files.read_text(self.rows.sparkSession, files.join(self.checkpoint, *names))
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a job's state in RocksDB, unless the session has chosen a store itself."""
+    return {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_ROCKSDB_STATE)
+
 
 def start(
     stream: DataFrame,
@@ -63,6 +110,7 @@ def start(
     trigger: str | None,
     output_mode: str = "append",
     cache: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` on each micro-batch. With ``cache``, it may read the rows several times."""
     # Spark logs a batch's offsets before running it, and runs the last one again if it died.
@@ -73,17 +121,22 @@ def start(
         if cache or replayed:
             rows.persist()
         try:
-            handle(MicroBatch(rows, batch_id, replayed))
+            handle(MicroBatch(rows, batch_id, replayed, checkpoint))
         finally:
             rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     # A query keeps the settings that it was started with.
-    with scoped_settings(stream.sparkSession, {_PARTITIONS: _partition_count(stream.sparkSession)}):
+    with scoped_settings(stream.sparkSession, {**_job_settings(stream.sparkSession), **(settings or {})}):
         return writer.start()
 
 
+def _job_settings(spark: SparkSession) -> dict[str, str]:
+    excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), _DROPS_EMPTY_STAGES])
+    return {_PARTITIONS: _partition_count(spark), _EXCLUDED_RULES: ",".join(excluded)}
+
+
 def _partition_count(spark: SparkSession) -> str:
     """The session's choice if it made one, else Spark's default cut down to the cores of a lone machine.
 
@@ -135,7 +188,11 @@ def merge_into(
                 changes.unpersist()
         table.replace_partitions(entry.rows())
 
-    return start(stream, merge, checkpoint, trigger)
+    def merge_alone(batch: MicroBatch) -> None:
+        with table.upkeep(), table.holding():
+            merge(batch)
+
+    return start(stream, merge_alone, checkpoint, trigger)
 
 
 class BatchJournal:
