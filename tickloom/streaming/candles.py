@@ -2,17 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.functions.clock import micros
 from tickloom.operators import news, records
-from tickloom.operators.bars import TradeOrder, merged_bars, merged_parts, ohlcv
-from tickloom.operators.candles import SLIDE, WINDOW, detailed_candles, with_window_bounds
+from tickloom.operators.bars import merged_bars, merged_parts, ohlcv
+from tickloom.operators.candles import SLIDE, WINDOW, detailed_candles
 from tickloom.operators.quality import usable_trades
+from tickloom.operators.slices import PLACE, combine_trades
+from tickloom.sources import files
 from tickloom.sources.tables import Table
-from tickloom.streaming import runner
+from tickloom.streaming import runner, windows
+
+MAX_LEAD = "2 seconds"
+
+# By default Spark judges input by the watermark of the batch before, so lateness would depend on timing.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# The aggregates of a window in the order in which the state holds them. A decimal sum keeps a flag beside it.
+_WINDOW_STATE = (
+    f"struct<first_trade: {PLACE}, high: double, low: double, last_trade: {PLACE}, "
+    "volume: decimal(38, 0), no_sizes: boolean>"
+)
+
+
+@dataclass(frozen=True)
+class ClockGuard:
+    """Keeps trades with wrong clocks from closing windows, and saves them and the late ones in ``side_table``.
+
+    A trade is ``future`` if it is dated more than ``max_lead`` after it reached the topic. It counts in no
+    window. Any other is ``late`` if some of its windows were final when it came, and counts in the rest.
+    """
+
+    side_table: Table
+    max_lead: str = MAX_LEAD
+
+    def is_future(self) -> Column:
+        latest = F.try_add(F.unix_micros("appended_at"), F.lit(micros(self.max_lead)))
+        return F.coalesce(F.unix_micros("timestamp") > latest, F.lit(False))
 
 
 def start_candles(
@@ -24,24 +55,81 @@ def start_candles(
     window: str = WINDOW,
     slide: str = SLIDE,
     delay: str = runner.LATENESS,
+    guard: ClockGuard | None = None,
     strict: bool = False,
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Append each sliding candle of the raw trade topic once, when it is final.
 
     A window is final once the newest trade of any ticker is ``delay`` past its end. A later trade
-    still counts in those of its windows that are open. Trades are not filtered; undecodable
-    records are skipped, or stop the job with ``strict``.
+    still counts in those of its windows that are open. So without a ``guard``, one trade dated far
+    ahead closes every window up to it. Trades are not filtered; undecodable records are skipped, or
+    stop the job with ``strict``. No other record can: a volume that does not fit a long is null.
+
+    The state is one row per open window and ticker, which ``unfinished_candles`` can read.
     """
-    clock = runner.EventClock(slide)
-    trades = clock.watermarked(records.trades_in(topic_records, schema, strict), "timestamp", delay)
-    windowed = trades.withColumn("window", F.window("timestamp", window, slide))
-    # All parts of a window leave the state in the same micro-batch and are merged on the way out.
-    parts = TradeOrder(window, schemas.LOG_POSITION).parts(windowed, ["window", "ticker"], "window.start")
-    final = with_window_bounds(parts.drop("turnover"))
-    final = final.withColumns({bound: clock.true_time(bound) for bound in ("window_start", "window_end")})
+    sliding, trades = windows.SlidingWindows(window, slide), records.trades_in(topic_records, schema, strict)
+    settings = {**runner.large_state(table.spark), **_ONE_WATERMARK}
+    final = _final_candles(trades.where(~guard.is_future()) if guard else trades, sliding, delay)
     table.create()
-    return runner.start(final, lambda batch: batch.append(table, _whole_candles(batch.rows)), checkpoint, trigger)
+    if not guard:
+        return runner.start(
+            final, lambda batch: batch.append(table, batch.rows), checkpoint, trigger, settings=settings
+        )
+
+    def store_both(batch: runner.MicroBatch) -> None:
+        time, future = F.col("timestamp_us"), F.col("reason") == "future"
+        missed = F.when(future, sliding.count(time)).otherwise(sliding.count(time, closed_by=batch.watermark))
+        rows = batch.rows.withColumn("missed_windows", missed).where("reason IS NULL OR missed_windows > 0").persist()
+        try:
+            due = replace(batch, rows=rows)
+            due.split(F.isnull("reason"), lambda candles: batch.append(table, candles), guard.side_table)
+        finally:
+            rows.unpersist()
+
+    # Only the batch knows its watermark, so every trade travels beside the candles as a suspect.
+    reason = F.when(guard.is_future(), "future").otherwise("late")
+    suspects = trades.withColumns({"reason": reason, "timestamp_us": F.unix_micros("timestamp")}).drop("timestamp")
+    guard.side_table.create()
+    both = final.unionByName(suspects, allowMissingColumns=True)
+    return runner.start(both, store_both, checkpoint, trigger, settings=settings)
+
+
+def unfinished_candles(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """The candles that ``start_candles`` held open after a micro-batch, by default its last, from its state alone.
+
+    The checkpoint is only read, so the job may be running. Spark keeps the state of the last 100 batches.
+    """
+    done = [int(name) for name in files.list_names(spark, files.join(checkpoint, "commits")) if name.isdigit()]
+    if not done:
+        return spark.createDataFrame([], schemas.CANDLE)
+    state = spark.read.format("statestore").option("batchId", max(done) if batch_id is None else batch_id)
+    held = state.load(checkpoint).select("key.*", F.col("value").cast(_WINDOW_STATE)).select("*", "value.*")
+    return _as_candles(held.withColumn("volume", F.when(~F.col("no_sizes"), F.col("volume"))))
+
+
+def _final_candles(trades: DataFrame, sliding: windows.SlidingWindows, delay: str) -> DataFrame:
+    # All trades of a slice share their windows, so its last stands for them in the watermark too.
+    slices = combine_trades(trades, sliding.slice_micros).observe("candles", F.sum("trades").alias("trades"))
+    merges = {"first_trade": F.min, "high": F.max, "low": F.min, "last_trade": F.max, "volume": F.sum}
+    return _as_candles(
+        windows.watermarked(slices, F.col("last_trade.us"), delay)
+        .groupBy(sliding.of_clock(), "ticker")
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    )
+
+
+def _as_candles(held: DataFrame) -> DataFrame:
+    """A window that reaches beyond the range of a timestamp has no candle."""
+    return held.select(
+        *(windows.true_time(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")),
+        "ticker",
+        F.col("first_trade.price").alias("open"),
+        "high",
+        "low",
+        F.col("last_trade.price").alias("close"),
+        F.col("volume").try_cast("bigint").alias("volume"),
+    ).dropna(subset=["window_start", "window_end"])
 
 
 def start_live_candles(
@@ -63,7 +151,9 @@ def start_live_candles(
     def summarize(trades: DataFrame) -> DataFrame:
         return detailed_candles(trades, window, slide, schemas.LOG_POSITION)
 
-    trades = records.trades_in(topic_records, schema, strict)
+    # The windows of a trade at the very ends of a long would have bounds that no timestamp can hold.
+    reach = 2**63 - 1 - 2 * micros(window)
+    trades = records.trades_in(topic_records, schema, strict).where(F.unix_micros("timestamp").between(-reach, reach))
     return runner.merge_into(table, trades, summarize, _whole_candles, checkpoint, trigger)
 
 

@@ -14,7 +14,7 @@ from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.session import scoped_settings
 from tickloom.sources.scratch import Scratch
 from tickloom.sources.tables import Table
-from tickloom.streaming import runner
+from tickloom.streaming import runner, windows
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -36,11 +36,9 @@ def start_deduplication(
     micro-batches can get the same reading, the table has the last word on those.
     """
     trades = records.trades_in(topic_records, schema)
-    seen = trades.withColumns({"expiry_clock": F.col("timestamp"), "seen_at": F.current_timestamp()})
     fresh = (
-        runner.EventClock()
-        .watermarked(seen, "expiry_clock", delay)
-        .groupBy("expiry_clock", *schemas.TRADE_FIELDS)
+        windows.watermarked(trades.withColumn("seen_at", F.current_timestamp()), F.unix_micros("timestamp"), delay)
+        .groupBy("clock", *schemas.TRADE_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
