@@ -6,11 +6,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.functions.clock import instant
 from tickloom.functions.columns import sum_where
 from tickloom.operators import quality, records
 from tickloom.sources.tables import Table
@@ -42,18 +43,24 @@ def start_ingest(
     schema: str = schemas.TRADE_AVRO,
     rules: Sequence[quality.Rule] = quality.DEFAULT_RULES,
     batch_slot: str | None = quality.BATCH_SLOT,
+    whole_slots: bool | None = None,
+    ledger: Table | None = None,
     strict: bool = False,
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
     """Decode, filter and audit a stream of trade records, and store each batch whole in one table.
 
-    A batch is the records of a micro-batch that reached the topic in the same ``batch_slot``, so
-    catching up on a backlog diverts no more than keeping up would have. With no slot, it is the
-    whole micro-batch. On a live topic a slot can be split between two micro-batches, whose parts are
-    then judged apart. Trades that fail the sanity filter reach neither table. With ``strict``, an
-    undecodable record stops the job instead of being set aside.
+    A batch is the records that reached the topic in the same ``batch_slot``, so catching up on a
+    backlog diverts no more than keeping up would have. With no slot, it is the whole micro-batch.
+    Trades that fail the sanity filter reach neither table. With ``strict``, an undecodable record
+    stops the job instead of being set aside.
+
+    With ``whole_slots``, the trades of the newest slot wait in the checkpoint until a record of a later
+    slot comes, so a slot that a trigger cuts in two gets one verdict. That is the default under a timed
+    trigger; a run that stops once it has caught up judges all that it has read. A ``ledger`` gets a row for
+    each micro-batch, from the counts that the audit needs anyway.
     """
-    for table in (tables.trades, tables.dead_letters, tables.diverted_batches, tables.undecodable):
+    for table in filter(None, (*vars(tables).values(), ledger)):
         table.create()
     # Spark fixes this time per micro-batch and keeps it on replay, so it identifies stored rows.
     decoded = _without_read_values(records.decode_trades(topic_records, schema, strict))
@@ -62,7 +69,11 @@ def start_ingest(
         decoded = quality.with_batch_start(decoded, batch_slot)
     else:
         decoded = decoded.withColumn("batch_start", F.col("processed_at"))
-    return runner.start(decoded, lambda batch: _audit_and_store(batch, tables, rules), checkpoint, trigger, cache=True)
+    whole_slots = bool(batch_slot and (trigger if whole_slots is None else whole_slots))
+    gate = _Gate(tables, rules, whole_slots, runner.BatchJournal(decoded.sparkSession, checkpoint), ledger)
+    dropped = F.count_if(records.is_ok()) - F.count_if(quality.is_sane())
+    counted = decoded.observe("ingest", *_record_counts(), dropped.alias("dropped"))
+    return runner.start(counted, gate, checkpoint, trigger, cache=True)
 
 
 def start_landing(
@@ -101,44 +112,96 @@ def start_evolving_landing(
 
 
 def _land(decoded: DataFrame, table: Table, undecodable: Table, checkpoint: str, trigger: str | None) -> StreamingQuery:
-    good = records.is_ok()
-
     def store(batch: runner.MicroBatch) -> None:
-        good_count, bad_count = batch.rows.agg(F.count_if(good), F.count_if(~good)).first()
-        if good_count:
-            batch.append(table, batch.rows.where(good))
-        if bad_count:
-            batch.append(undecodable, batch.rows.where(~good))
+        batch.split(records.is_ok(), lambda rows: batch.append(table, rows), undecodable)
+
+    return runner.start(decoded.observe("landing", *_record_counts()), store, checkpoint, trigger, cache=True)
 
-    return runner.start(decoded, store, checkpoint, trigger, cache=True)
 
+def _record_counts() -> list[Column]:
+    return [F.count("*").alias("records"), F.count_if(~records.is_ok()).alias("undecodable")]
 
-def _audit_and_store(batch: runner.MicroBatch, tables: IngestTables, rules: Sequence[quality.Rule]) -> None:
-    passed, checked = F.col("passed"), F.col("checked")
-    verdicts = quality.audit(
-        batch.rows, rules, ["batch_start"], processed_at=F.max("processed_at"), undecodable=F.count_if(~records.is_ok())
-    ).persist()
-    try:
+
+@dataclass(frozen=True)
+class _Gate:
+    """Judges a micro-batch together with the trades that the one before left ``waiting``."""
+
+    tables: IngestTables
+    rules: Sequence[quality.Rule]
+    whole_slots: bool
+    waiting: runner.BatchJournal
+    ledger: Table | None
+
+    def __call__(self, batch: runner.MicroBatch) -> None:
+        rows = batch.rows.withColumn("is_new", F.lit(True))
+        if carried := self.waiting.find(batch.id - 1):
+            rows = rows.unionByName(carried.rows().withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        arrival = F.when(F.col("is_new"), F.col("appended_at"))
+        verdicts = quality.audit(
+            rows,
+            self.rules,
+            ["batch_start"],
+            processed_at=F.max("processed_at"),
+            first_appended_at=F.min(arrival),
+            last_appended_at=F.max(arrival),
+            records=F.count_if("is_new"),
+            undecodable=F.count_if(~records.is_ok()),
+        ).persist()
+        try:
+            times, counts = self._account(verdicts)
+            self._store(batch, rows, verdicts, times, counts)
+        finally:
+            verdicts.unpersist()
+        logger.log(logging.WARNING if counts["dead_lettered"] else logging.INFO, "micro-batch %d: %s", batch.id, counts)
+        if self.ledger and any(count for name, count in counts.items() if name != "held"):
+            entry = {name: F.lit(value) for name, value in dict(counts, job_id=batch.job_id, batch_id=batch.id).items()}
+            batch.append(self.ledger, rows.sparkSession.range(0, 1, 1, 1).withColumns(entry | times))
+
+    def _account(self, verdicts: DataFrame) -> tuple[dict[str, Column], dict[str, int]]:
+        """The micro-batch's times, among them the ``open_slot`` that has to wait, and where its records go."""
+        passed, checked = F.col("passed"), F.col("checked")
+        ends = {"processed_at": F.max, "first_appended_at": F.min, "last_appended_at": F.max}
+        sums = {
+            "records": F.sum("records"),
+            "undecodable": F.sum("undecodable"),
+            "dropped": F.sum(F.col("rows") - F.col("undecodable") - checked),
+            "accepted": sum_where(passed, checked),
+            "dead_lettered": sum_where(~passed, checked),
+        }
         totals = verdicts.agg(
-            sum_where(passed, checked).alias("accepted"),
-            sum_where(~passed, checked).alias("diverted"),
-            F.count_if(~passed).alias("failed_batches"),
-            F.sum("undecodable").alias("undecodable"),
-            F.sum(F.col("rows") - F.col("undecodable") - checked).alias("dropped"),
+            *(F.unix_micros(end(name)).alias(name) for name, end in ends.items()),
+            *(total.alias(name) for name, total in sums.items()),
+            F.max(F.struct(F.unix_micros("batch_start"), passed, checked)).alias("newest_slot"),
         ).first()
+        counts, open_slot = {**{name: totals[name] or 0 for name in sums}, "held": 0}, None
+        if self.whole_slots and totals.newest_slot and totals.newest_slot[0] is not None:
+            open_slot, would_pass, counts["held"] = totals.newest_slot
+            counts["accepted" if would_pass else "dead_lettered"] -= counts["held"]
+        return {**{name: instant(totals[name]) for name in ends}, "open_slot": instant(open_slot)}, counts
+
+    def _store(
+        self,
+        batch: runner.MicroBatch,
+        rows: DataFrame,
+        verdicts: DataFrame,
+        times: Mapping[str, Column],
+        counts: Mapping[str, int],
+    ) -> None:
+        waits = F.coalesce(F.col("batch_start") == times["open_slot"], F.lit(False))
+        judged, verdicts = (
+            part.where(~waits).withColumn("processed_at", times["processed_at"]) for part in (rows, verdicts)
+        )
         # Having been computed, the verdicts have a known size; Spark broadcasts them if it is small.
-        accepted, diverted = quality.route(batch.rows, verdicts, ["batch_start"])
-        if totals.accepted:
-            batch.append(tables.trades, accepted)
-        if totals.diverted:
-            batch.append(tables.dead_letters, diverted)
-            batch.append(tables.diverted_batches, verdicts.where(~passed))
-        if totals.undecodable:
-            batch.append(tables.undecodable, batch.rows.where(~records.is_ok()))
-        level = logging.WARNING if totals.diverted else logging.INFO
-        logger.log(level, "micro-batch %d: %s", batch.id, totals.asDict())
-    finally:
-        verdicts.unpersist()
+        accepted, diverted = quality.route(judged, verdicts, ["batch_start"])
+        if counts["accepted"]:
+            batch.append(self.tables.trades, accepted)
+        if counts["dead_lettered"]:
+            batch.append(self.tables.dead_letters, diverted)
+            batch.append(self.tables.diverted_batches, verdicts.where("NOT passed"))
+        if counts["undecodable"]:
+            batch.append(self.tables.undecodable, batch.rows.where(~records.is_ok()))
+        if counts["held"]:
+            self.waiting.write(batch.id, quality.sane_trades(rows.where(waits)))
 
 
 def _without_read_values(decoded: DataFrame) -> DataFrame:
