@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from tests.builders import Deliveries, at, message, tick, ticks
+from tests.builders import Deliveries, at, message, tick, ticks, trade_value
 from tickloom import cli, schemas
 from tickloom.sources.warehouse import Warehouse
 
@@ -57,3 +57,27 @@ def test_published_history_is_ingested_and_not_loaded_twice(spark, tmp_path, sit
 
     cli.main(["query", "candles_sliding", "--data", str(tmp_path), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 12
+
+
+def test_a_mirrored_topic_feeds_guarded_jobs_whose_state_and_tables_can_be_read(spark, tmp_path, topic, site):
+    (warehouse, run), mirror = site, str(tmp_path / "mirror")
+    for time, dated in ((0, 0), (86_400, 86_400), (86_401, 10**9)):
+        topic.add_values([trade_value(at(dated))], at(time))
+    copy = ["--destination", mirror, "--destination-partitions", "2", "--checkpoint", str(tmp_path / "mirroring")]
+    cli.main(["mirror", "--topic", topic.path, *copy, "--once"])
+    stream = "--topic", mirror, "--start", "earliest", "--once", "--record-progress"
+    run("candles", *stream, "--guard-clocks", "--slide", "1 minute")
+    run("ingest", *stream, "--whole-slots")
+    run("expire", "--before", "2025-03-06")
+
+    def result(*arguments):
+        folder = tmp_path / uuid.uuid4().hex
+        run(*arguments, "--output", folder)
+        return spark.read.parquet(str(folder)).collect()
+
+    assert [row.window_start for row in result("inspect")] == [at(86_400)]
+    assert [row.window_start for row in result("read", "candles", "--end", "2025-03-05T00:00:01")] == [at(0)]
+    assert [row.reason for row in result("read", "mistimed_trades", "--ticker", "BTCUSDT")] == ["future"]
+    assert [(row.accepted, row.held) for row in result("read", "ingest_ledger")] == [(1, 2)]
+    assert {row.job for row in result("read", "job_progress")} == {"candles", "ingest"}
+    assert [(row.origin, row.volume) for row in result("history", "--resolutions", "1d")] == [("history", 1)]

@@ -15,6 +15,7 @@ SHARED_STATEMENTS = {"candles_sliding": "SLIDING_CANDLES_SQL", "candles_backfill
 STAMPED = {"gated_ingest", "ingest_micro_batch_audit"}
 # These write a folder per day and ticker, which takes long on a local disk.
 MANY_FOLDERS = {
+    "candle_checkpoint_inspect",
     "candle_stream_drift",
     "candle_table_merge",
     "candles_backfill",
@@ -22,6 +23,8 @@ MANY_FOLDERS = {
     "stream_candles",
     "stream_candles_late",
     "stream_candles_restart",
+    "stream_job_metrics",
+    "stream_time_quarantine",
 }
 # These do not work on usable trades, or their result may vary with the order of the input.
 NOT_COMPARABLE = {

@@ -229,3 +229,16 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     edges = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node string, parent string")
     roots = sorted(map(tuple, comovement.smallest_connected(edges, Scratch(spark)).collect()))
     assert roots == [(f"n{number:03}", "n000") for number in range(1, 100)] + [("y", "x")]
+
+
+def test_value_at_risk_takes_the_worst_losses_of_three_days_and_counts_strict_breaches(spark):
+    # Losses: one of 0.75 on day 0; 0.5, 0.5 and -3 on day 1; 18 of 0 on day 3; 0.5, 0.75 and -1 on day 4.
+    closes = {0: [64.0, 16.0], 1: [8.0, 4.0, 16.0], 3: [16.0] * 18, 4: [8.0, 2.0, 4.0]}
+    rows = [(at(day * 86400 + bar * 900), close) for day in closes for bar, close in enumerate(closes[day])]
+    result = indicators.value_at_risk(ticks(spark, [tick(n, *row) for n, row in enumerate(rows)]), (90, 95, 99))
+    day = at(4 * 86400).date()
+    assert sorted(tuple(row)[1:] for row in result.collect()) == [
+        (day, 90, 21, 0.0, pytest.approx(1 / 3), 3, 2),
+        (day, 95, 21, 0.5, 0.5, 3, 1),
+        (day, 99, 21, 0.5, 0.5, 3, 1),
+    ]

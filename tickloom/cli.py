@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schemas
 from tickloom.maintenance import candles, compaction, publishing, retention, trades
 from tickloom.operators import quality
-from tickloom.operators.candles import SLIDE, WINDOW
+from tickloom.operators.candles import RESOLUTIONS, SLIDE, WINDOW
 from tickloom.operators.feed import DEFAULT_EXCHANGE
 from tickloom.plans import named_queries
 from tickloom.session import get_session
@@ -24,10 +25,14 @@ from tickloom.sources.scratch import owning_scratch
 from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
-from tickloom.streaming.candles import start_candles
+from tickloom.streaming.candles import MAX_LEAD, ClockGuard, start_candles, unfinished_candles
 from tickloom.streaming.feed import start_feed
 from tickloom.streaming.ingest import IngestTables, start_ingest, start_landing
+from tickloom.streaming.mirror import start_mirror
 from tickloom.streaming.platform import run_platform
+from tickloom.streaming.progress import recording_progress
+
+_TABLES = ("trades", "dead_letters", "news", "candles", "mistimed_trades", "ingest_ledger", "job_progress")
 
 
 def run_feed(spark: SparkSession, args: Namespace) -> None:
@@ -54,6 +59,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
         schema=args.schema or schemas.TRADE_AVRO,
         rules=_rules(args),
         batch_slot=args.batch_slot,
+        whole_slots=args.whole_slots,
+        ledger=_warehouse(spark, args).ingest_ledger,
         strict=args.strict,
         trigger=args.trigger,
     ).awaitTermination()
@@ -69,11 +76,25 @@ def run_candles(spark: SparkSession, args: Namespace) -> None:
         window=args.window,
         slide=args.slide,
         delay=args.delay,
+        guard=ClockGuard(_warehouse(spark, args).mistimed_trades, args.max_lead) if args.guard_clocks else None,
         strict=args.strict,
         trigger=args.trigger,
     ).awaitTermination()
 
 
+def run_inspect(spark: SparkSession, args: Namespace) -> None:
+    """List the unfinished candles in the candle job's checkpoint."""
+    checkpoint = args.checkpoint or _warehouse(spark, args).checkpoint("candles")
+    _hand_over(unfinished_candles(spark, checkpoint, args.batch), args)
+
+
+def run_mirror(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic into a folder topic with another number of partitions and gapless offsets."""
+    source = _topic(spark, args).subscribe(args.checkpoint, args.start)
+    destination = FolderTopic(spark, args.destination, partitions=args.destination_partitions)
+    start_mirror(source, destination, args.checkpoint, trigger=args.trigger).awaitTermination()
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run feed, ingest and candles together."""
     messages = stream_files(spark, args.messages, schemas.FEED_MESSAGE)
@@ -141,14 +162,23 @@ def run_expire(spark: SparkSession, args: Namespace) -> None:
     retention.expire(warehouse.trades, warehouse.trade_history, warehouse.journal("retention"), args.before)
 
 
+def run_history(spark: SparkSession, args: Namespace) -> None:
+    """Build coarse candles over all of time, from the expired days' candles and the other days' trades."""
+    warehouse = _warehouse(spark, args)
+    tables = warehouse.trade_history.create(), warehouse.trades.create()
+    _hand_over(retention.roll_up_history(*tables, args.resolutions), args)
+
+
+def run_read(spark: SparkSession, args: Namespace) -> None:
+    """Read a table by a range of event time and an optional ticker."""
+    table = getattr(_warehouse(spark, args), args.table).create()
+    _hand_over(table.between(args.start, args.end, args.ticker), args)
+
+
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of datasets."""
     with owning_scratch(spark):
-        result = named_queries()[args.name](spark, args.data)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=False)
+        _hand_over(named_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -162,7 +192,7 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    streaming = _warehouse_options, _topic_options, _trigger_options
+    streaming = _warehouse_options, _topic_options, _trigger_options, _progress_option
     job("feed", run_feed, *streaming, _message_options, _job_options, _schema_options, _schema_id_option)
     job("all", run_all, *streaming, _message_options, _rule_options)
     job("news", run_news, *streaming, _job_options, _schema_options, _start_option)
@@ -170,9 +200,24 @@ def build_parser() -> ArgumentParser:
     command = job("ingest", run_ingest, *streaming, _job_options, _schema_options, _start_option, _rule_options)
     command.add_argument("--batch-slot", default=quality.BATCH_SLOT, help="arrival time that one audit batch covers")
     command.add_argument("--whole-micro-batch", dest="batch_slot", action="store_const", const=None)
+    command.add_argument(
+        "--whole-slots", action=BooleanOptionalAction, help="hold back the newest slot; on by default unless --once"
+    )
 
     command = job("candles", run_candles, *streaming, _job_options, _schema_options, _start_option, _window_options)
     command.add_argument("--delay", default=runner.LATENESS, help="how long a window waits for late trades")
+    command.add_argument("--guard-clocks", action="store_true", help="set future-dated and late trades aside")
+    command.add_argument("--max-lead", default=MAX_LEAD, help="how far a guarded trade may be dated after its arrival")
+
+    command = job("inspect", run_inspect, _warehouse_options, _output_option)
+    command.add_argument("--checkpoint", help="by default that of the candle job in the warehouse")
+    command.add_argument("--batch", type=int, help="number of a micro-batch; by default the last")
+
+    command = job("mirror", run_mirror, _topic_options, _trigger_options, _start_option)
+    command.add_argument("--destination", required=True, help="folder of the new topic")
+    command.add_argument("--destination-partitions", required=True, type=int)
+    command.add_argument("--checkpoint", required=True)
+    command.set_defaults(start="earliest")
 
     command = job("publish", run_publish, _topic_options, _schema_options, _schema_id_option)
     command.add_argument("kind", choices=("trades", "news"))
@@ -186,16 +231,24 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     command = job("compact", run_compact, _warehouse_options)
-    command.add_argument("--table", choices=("trades", "dead_letters", "news", "candles"), default="trades")
+    command.add_argument("--table", choices=_TABLES, default="trades")
     command.add_argument("--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
 
     command = job("expire", run_expire, _warehouse_options)
     command.add_argument("--before", required=True, type=date.fromisoformat, metavar="DAY")
 
-    command = job("query", run_query)
+    command = job("history", run_history, _warehouse_options, _output_option)
+    command.add_argument("--resolutions", nargs="+", choices=RESOLUTIONS, default=["1h", "1d"])
+
+    command = job("read", run_read, _warehouse_options, _output_option)
+    command.add_argument("table", choices=_TABLES)
+    command.add_argument("--start", type=datetime.fromisoformat, help="first event time; in UTC unless it has a zone")
+    command.add_argument("--end", type=datetime.fromisoformat, help="first event time to leave out")
+    command.add_argument("--ticker")
+
+    command = job("query", run_query, _output_option)
     command.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="folder that holds the datasets")
-    command.add_argument("--output", help="new folder for the result; without it, the first rows are printed")
     return parser
 
 
@@ -203,7 +256,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    args.run(get_session(f"tickloom {args.job}"), args)
+    spark, recorded = get_session(f"tickloom {args.job}"), getattr(args, "record_progress", False)
+    with recording_progress(_warehouse(spark, args).job_progress) if recorded else nullcontext():
+        args.run(spark, args)
 
 
 def _warehouse_options(command: ArgumentParser) -> None:
@@ -219,6 +274,7 @@ def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     command.add_argument("--max-files", type=int, help="of a folder topic, per micro-batch")
     command.add_argument("--partition-id", type=int, default=0, help="of a folder topic; one per publisher")
+    command.add_argument("--partitions", type=int, help="have a folder topic number what is published, in so many")
 
 
 def _trigger_options(command: ArgumentParser) -> None:
@@ -228,6 +284,14 @@ def _trigger_options(command: ArgumentParser) -> None:
     )
 
 
+def _progress_option(command: ArgumentParser) -> None:
+    command.add_argument("--record-progress", action="store_true", help="log each micro-batch to a table")
+
+
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the result; without it, the first rows are printed")
+
+
 def _job_options(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", help="by default a folder in the warehouse, named after the job")
     command.add_argument("--strict", action="store_true", help="stop at the first bad input")
@@ -269,6 +333,13 @@ def _rules(args: Namespace) -> list[quality.Rule]:
     return [replace(quality.PRICE_RANGE, low=low, high=high), replace(quality.TICKER_ALLOWED, allowed=args.tickers)]
 
 
+def _hand_over(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.raw_namespace, args.cleaned_namespace, args.table_format)
 

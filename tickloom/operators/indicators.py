@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import micros, utc_day
+from tickloom.functions.clock import floor_div, micros, utc_day
 from tickloom.operators.bars import closes
 from tickloom.operators.series import bar_order, last_bars, smooth, smoothing_block, with_history, with_preceding
 from tickloom.sources.scratch import materialize
@@ -93,6 +93,52 @@ def realized_volatility(trades: DataFrame, interval: str = "5 minutes") -> DataF
     )
 
 
+def value_at_risk(
+    trades: DataFrame,
+    confidences: Sequence[int] = (95, 99),
+    history_days: int = 3,
+    min_history: int = 20,
+    interval: str = "5 minutes",
+) -> DataFrame:
+    """Each ticker's value at risk and expected shortfall per bar, from the preceding days, and the day's breaches.
+
+    Both are taken from the worst ``100 - confidence`` percent of the earlier losses, rounded up. A day's losses
+    travel as one list, whose length the clock bounds however busy the ticker is.
+    """
+    own, ahead = F.col("ahead") == 0, F.explode(F.sequence(F.lit(0), F.lit(history_days)))
+    days = (
+        with_history(closes(trades, interval), 1)
+        .withColumn("loss", 1 - F.col("close") / F.lag("close").over(bar_order()))
+        .where("own AND loss IS NOT NULL")
+        .groupBy("ticker", "block")
+        .agg(F.collect_list("loss").alias("losses"))
+        .withColumn("ahead", ahead)
+        .groupBy("ticker", F.date_add(utc_day("block"), "ahead").alias("day"))
+        .agg(
+            F.flatten(F.collect_list(F.when(own, F.col("losses")))).alias("losses"),
+            F.sort_array(F.flatten(F.collect_list(F.when(~own, F.col("losses")))), asc=False).alias("history"),
+        )
+    )
+    count = F.size("history").cast("bigint")
+    worst = F.slice("history", 1, floor_div(count * (100 - F.col("confidence")) + 99, 100).cast("int"))
+    return (
+        days.where((F.size("losses") > 0) & (count >= min_history))
+        .withColumn("confidence", F.explode(F.lit(list(confidences))))
+        .withColumn("worst", worst)
+        .withColumn("value_at_risk", F.array_min("worst"))
+        .select(
+            "ticker",
+            "day",
+            "confidence",
+            count.alias("history_count"),
+            "value_at_risk",
+            F.try_divide(F.aggregate("worst", F.lit(0.0), lambda a, b: a + b), F.size("worst")).alias("shortfall"),
+            F.size("losses").cast("bigint").alias("observations"),
+            F.size(F.filter("losses", lambda loss: loss > F.col("value_at_risk"))).cast("bigint").alias("breaches"),
+        )
+    )
+
+
 def max_drawdown(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
     """Each ticker's worst fall from an earlier peak: its size, peak, trough and recovery.
 

@@ -12,6 +12,7 @@ from tickloom.plans import sql_parts as sql
 from tickloom.sources import datasets
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming import progress
 from tickloom.streaming.feed import start_feed
 from tickloom.streaming.platform import run_platform
 from tickloom.streaming.runner import AVAILABLE_NOW
@@ -80,6 +81,28 @@ FROM stored GROUP BY ALL
 """
 
 
+def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run feed, ingest and candles together, and add up the counts that each logged for its micro-batches."""
+    warehouse = Warehouse.scratch(spark)
+    topic = FolderTopic(spark, warehouse.path("topics", "trades"))
+    with progress.recording_progress(warehouse.job_progress):
+        run_platform(datasets.read_stream(spark, data_dir, "feed_messages"), topic, warehouse, trigger=AVAILABLE_NOW)
+    return progress.totals(warehouse.job_progress)
+
+
+STREAM_JOB_METRICS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT 'feed' AS job, unnest(['messages', 'rejected']) AS metric,
+    unnest([count(*), count(*) FILTER (status <> 'ok')]) AS total
+FROM messages HAVING count(*) > 0
+UNION ALL
+SELECT 'ingest', unnest(['records', 'undecodable', 'dropped']), unnest([count(*), 0, count(*) FILTER (NOT {sql.SANE})])
+FROM good HAVING count(*) > 0
+UNION ALL
+SELECT 'candles', 'trades', count(*) FROM good HAVING count(*) > 0
+"""
+
+
 def feed_trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of the exchange's trade numbers that never came, so that they can be fetched again."""
     return feed.trade_number_gaps(datasets.read(spark, data_dir, "feed_messages"))

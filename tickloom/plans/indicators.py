@@ -53,6 +53,33 @@ FROM moves GROUP BY ALL
 """
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's five-minute value at risk and shortfall from three days' losses, and the next day's breaches."""
+    return indicators.value_at_risk(usable_ticks(spark, data_dir))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+WITH {sql.bars(5 * sql.MINUTE)}, losses AS (
+    SELECT ticker, {sql.day_of("bar_us")} AS day,
+        1 - "close" / lag("close") OVER (PARTITION BY ticker ORDER BY bar_us) AS loss
+    FROM bars QUALIFY loss IS NOT NULL
+), history AS (
+    SELECT days.ticker, days.day, loss, count(*) OVER past AS history_count,
+        row_number() OVER (past ORDER BY loss DESC) AS place
+    FROM (SELECT DISTINCT ticker, day FROM losses) days
+        JOIN losses ON losses.ticker = days.ticker AND days.day - losses.day BETWEEN 1 AND 3
+    WINDOW past AS (PARTITION BY days.ticker, days.day)
+), estimates AS (
+    SELECT ticker, day, confidence, history_count, min(loss) AS value_at_risk, avg(loss) AS shortfall
+    FROM (SELECT *, unnest([95, 99]) AS confidence FROM history)
+    WHERE history_count >= 20 AND 100 * (place - 1) < history_count * (100 - confidence)
+    GROUP BY ALL
+)
+SELECT estimates.*, count(*) AS observations, count(*) FILTER (loss > value_at_risk) AS breaches
+FROM estimates JOIN losses USING (ticker, day) GROUP BY ALL
+"""
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's worst fall from a peak of its one-minute closes, and when it recovered."""
     return indicators.max_drawdown(usable_ticks(spark, data_dir))

@@ -5,27 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import interval_number
+from tickloom.functions.clock import interval_number, interval_start, micros, shifted, utc_day
 from tickloom.maintenance import retention, trades
 from tickloom.operators import quality, records
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
+from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import drills
 from tickloom.streaming.ingest import IngestTables, start_ingest
-from tickloom.streaming.runner import AVAILABLE_NOW
+from tickloom.streaming.runner import AT_ONCE, AVAILABLE_NOW
 
 CRASH_AT = datetime(2025, 3, 6, tzinfo=UTC)
 HOURLY_FROM = datetime(2025, 3, 9, tzinfo=UTC)
 RETAINED_FROM = date(2025, 3, 7)
+# Daily deliveries start this long after midnight, in the middle of an audit slot.
+DELIVERY_LAG = micros("5 seconds")
+# Sample reads, as start, end and ticker.
+REQUESTS = {
+    "overnight": (datetime(2025, 3, 3, 18, 30, tzinfo=UTC), datetime(2025, 3, 4, 6, tzinfo=UTC), None),
+    "fortnight": (datetime(2025, 2, 20, tzinfo=UTC), datetime(2025, 3, 6, tzinfo=UTC), "BTCUSDT"),
+    "since": (datetime(2025, 3, 5, 12, tzinfo=UTC), None, "BTC/USDT"),
+    "until": (None, datetime(2025, 2, 15, 12, tzinfo=UTC), None),
+}
 
 
 def gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +62,7 @@ def ingest_micro_batch_audit(spark: SparkSession, data_dir: str, hourly_from: da
     warehouse, replay = Warehouse.scratch(spark), Replay(datasets.read(spark, data_dir, "trade_records"), hour)
     tables, first_hour = IngestTables.of(warehouse), hourly_from.timestamp() // 3600
     for _, deliveries in groupby(replay.waiting or [0], lambda number: number >= first_hour):
-        job = start_ingest(
-            replay.stream(), tables, warehouse.checkpoint("ingest"), batch_slot=None, trigger="0 seconds"
-        )
+        job = start_ingest(replay.stream(), tables, warehouse.checkpoint("ingest"), batch_slot=None, trigger=AT_ONCE)
         replay.feed(job, deliveries)
     return _both_tables(tables).drop("day")
 
@@ -109,6 +119,48 @@ FROM routed GROUP BY ALL
 """
 
 
+def ingest_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger that the ingest job keeps of daily deliveries, each of which cuts an audit slot in two.
+
+    Halfway the job is stopped. Its next run dies after writing a ledger row, and a third does the rest.
+    """
+    day = interval_number(shifted("appended_at", -DELIVERY_LAG), "1 day")
+    warehouse, replay = Warehouse.scratch(spark), Replay(datasets.read(spark, data_dir, "trade_records"), day)
+    tables, checkpoint, days = IngestTables.of(warehouse), warehouse.checkpoint("ingest"), replay.waiting or [0]
+
+    def start(ledger: Table, trigger: str | None) -> StreamingQuery:
+        return start_ingest(replay.stream(), tables, checkpoint, whole_slots=True, ledger=ledger, trigger=trigger)
+
+    ledger, half = warehouse.ingest_ledger, len(days) // 2
+    replay.feed(start(ledger, AT_ONCE), days[:half])
+    replay.release(days[half])
+    drills.await_crash(start(drills.crashing_after_write(ledger), AVAILABLE_NOW))
+    replay.feed(start(ledger, AT_ONCE), days[half:])
+    begins = shifted(interval_start(shifted("first_appended_at", -DELIVERY_LAG), "1 day"), DELIVERY_LAG)
+    counts = "records", "undecodable", "dropped", "accepted", "dead_lettered", "held"
+    return ledger.rows().select(begins.alias("delivery_start"), *counts)
+
+
+_DELIVERY = f"{sql.floor_to(f'(appended_us - {DELIVERY_LAG})', sql.DAY)} + {DELIVERY_LAG}"
+INGEST_DELIVERY_LEDGER_SQL = f"""
+WITH {sql.DECODED}, {sql.routed("decoded", "appended_us")}, deliveries AS (
+    SELECT {_DELIVERY} AS delivery_us, max(appended_us) AS newest_us, count(*) AS records,
+        count(*) FILTER (NOT decodes) AS undecodable, count(*) FILTER (decodes AND NOT {sql.SANE}) AS dropped
+    FROM records GROUP BY ALL
+), fates AS (
+    SELECT destination = 'market_trades' AS passed, {_DELIVERY} AS came_us,
+        (SELECT min(delivery_us) FROM deliveries WHERE newest_us >= batch_us + {10 * sql.SECOND}) AS judged_us
+    FROM routed
+)
+SELECT make_timestamp(delivery_us) AS delivery_start, records, undecodable, dropped,
+    count(*) FILTER (judged_us = delivery_us AND passed) AS accepted,
+    count(*) FILTER (judged_us = delivery_us AND NOT passed) AS dead_lettered,
+    count(came_us) FILTER (coalesce(judged_us > delivery_us, true)) AS held
+FROM deliveries LEFT JOIN fates ON came_us <= delivery_us
+GROUP BY ALL
+"""
+
+
 def batch_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's violations in each ingest batch, and the batch's verdict."""
     return quality.audit_report(records.trades_in(datasets.read(spark, data_dir, "trade_records")))
@@ -319,6 +371,65 @@ FROM counted LEFT JOIN kept USING (day, ticker)
 """
 
 
+def candle_history_rollup(spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM) -> DataFrame:
+    """Hourly and daily candles over all of history, from what expiry left of old days and the trades of the others."""
+    warehouse = Warehouse.scratch(spark)
+    ticks, history = warehouse.ticks.create(), warehouse.trade_history
+    ticks.append(datasets.read(spark, data_dir, "trade_ticks"))
+    retention.expire(ticks, history, warehouse.journal("retention"), cutoff)
+    return retention.roll_up_history(history, ticks, ("1h", "1d"))
+
+
+CANDLE_HISTORY_ROLLUP_SQL = f"""
+WITH {sql.USABLE}
+SELECT resolution, ticker, make_timestamp({sql.floor_to("us", "width")}) AS bar_start,
+    if({sql.day_of("us")} < '{RETAINED_FROM}', 'history', 'live') AS origin, {sql.ohlcv()},
+    count(DISTINCT {sql.floor_to("us", sql.MINUTE)}) AS minutes
+FROM (SELECT *, unnest(['1h', '1d']) AS resolution, unnest([{sql.HOUR}, {sql.DAY}]) AS width FROM usable)
+GROUP BY ALL
+"""
+
+
+def time_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored trades and candles by four ranges of event time, and summarize what each read returns."""
+    warehouse, parts = Warehouse.scratch(spark), []
+    stored_trades = warehouse.table(warehouse.raw, warehouse.trades.short_name, schemas.TICK, "timestamp")
+    filled = (stored_trades, "trade_ticks", "size"), (warehouse.candles, "stored_candles", "volume")
+    for table, dataset, size in filled:
+        table.create().append(datasets.read(spark, data_dir, dataset))
+        for name, request in REQUESTS.items():
+            found = table.between(*request).select(F.lit(name), F.lit(table.short_name), table.day_of, "ticker", size)
+            parts.append(found.toDF("request", "table_name", "time", "ticker", "size"))
+    return (
+        reduce(lambda one, other: one.union(other), parts)
+        .groupBy("request", "table_name", utc_day("time").alias("day"), "ticker")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("size").alias("total_size"),
+            F.min("time").alias("first_at"),
+            F.max("time").alias("last_at"),
+        )
+    )
+
+
+def _request_sql(name: str, start: datetime | None, end: datetime | None, ticker: str | None) -> str:
+    bounds = start and f"us >= {sql.micros_of(start)}", end and f"us < {sql.micros_of(end)}"
+    conditions = filter(None, [*bounds, ticker and f"ticker = '{ticker}'"])
+    return f"SELECT '{name}' AS request, * FROM stored WHERE {' AND '.join(conditions)}"
+
+
+TIME_RANGE_READ_SQL = f"""
+WITH {sql.TICKS}, stored AS (
+    SELECT 'market_trades' AS table_name, us, ticker, size FROM ticks
+    UNION ALL SELECT 'market_candles', epoch_us(window_start), ticker, volume FROM stored_candles
+)
+SELECT request, table_name, {sql.day_of("us")} AS day, ticker, count(*) AS row_count,
+    CAST(sum(size) AS BIGINT) AS total_size, make_timestamp(min(us)) AS first_at, make_timestamp(max(us)) AS last_at
+FROM ({" UNION ALL ".join(_request_sql(name, *request) for name, request in REQUESTS.items())})
+GROUP BY ALL
+"""
+
+
 def _ingested(spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables, topic_records = IngestTables.of(warehouse), datasets.read_stream(spark, data_dir, "trade_records")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import interval_number
 from tickloom.operators import quality
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
@@ -21,6 +22,11 @@ def records_split_at(spark: SparkSession, data_dir: str, moment: datetime) -> Re
     return Replay(datasets.read(spark, data_dir, "trade_records"), F.col("appended_at") >= F.lit(moment))
 
 
+def records_by_day(spark: SparkSession, data_dir: str) -> Replay:
+    """The trade topic with a delivery for each day of appending, numbered in days from the epoch."""
+    return Replay(datasets.read(spark, data_dir, "trade_records"), interval_number("appended_at", "1 day"))
+
+
 def ticks_by_arrival(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
     """The ticks in order of arrival, in deliveries that cover equal stretches of time."""
     ticks = datasets.read(spark, data_dir, "trade_ticks")

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import interval_number, micros
+from tickloom.functions.clock import micros
 from tickloom.operators import records
 from tickloom.operators.candles import drift, sliding_candles
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.inputs import records_split_at, ticks_by_arrival
+from tickloom.plans.inputs import records_by_day, records_split_at, ticks_by_arrival
 from tickloom.sources import datasets
-from tickloom.sources.replay import Replay
 from tickloom.sources.scratch import Scratch, materialize
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import candles, trades
-from tickloom.streaming.runner import AVAILABLE_NOW, LATENESS
+from tickloom.streaming import candles, drills, trades
+from tickloom.streaming.runner import AT_ONCE, AVAILABLE_NOW, LATENESS
 
 RESTART_AT = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -54,7 +53,7 @@ STREAM_CANDLES_SQL = _final_candles_sql("0")
 
 def stream_candles_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final candles when the topic comes one day at a time, so that some trades are too late."""
-    replay = Replay(datasets.read(spark, data_dir, "trade_records"), interval_number("appended_at", "1 day"))
+    replay = records_by_day(spark, data_dir)
     return _run(candles.start_candles, replay.stream(), Warehouse.scratch(spark).candles, replay)
 
 
@@ -88,6 +87,74 @@ def stream_candles_restart(spark: SparkSession, data_dir: str, restart_at: datet
 STREAM_CANDLES_RESTART_SQL = _final_candles_sql(f"appended_us >= {sql.micros_of(RESTART_AT)}")
 
 
+def stream_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future-dated and late trades that the guarded candle job sets aside when the topic comes day by day.
+
+    Halfway, the job dies between a write and its checkpoint, and is restarted.
+    """
+    warehouse, replay = Warehouse.scratch(spark), records_by_day(spark, data_dir)
+    guard, days = candles.ClockGuard(warehouse.mistimed_trades), replay.waiting or [0]
+
+    def start(table: Table, trigger: str | None) -> StreamingQuery:
+        checkpoint = warehouse.checkpoint("candles")
+        return candles.start_candles(replay.stream(), table, checkpoint, guard=guard, trigger=trigger)
+
+    half = len(days) // 2
+    replay.feed(start(warehouse.candles, AT_ONCE), days[:half])
+    replay.release(days[half])
+    drills.await_crash(start(drills.crashing_after_write(warehouse.candles), AVAILABLE_NOW))
+    replay.feed(start(warehouse.candles, AT_ONCE), days[half:])
+    return guard.side_table.rows().drop("appended_at")
+
+
+STREAM_TIME_QUARANTINE_SQL = f"""
+WITH {sql.DECODED}, delivered AS (
+    SELECT * REPLACE (CAST(us AS HUGEINT) AS us), {sql.day_of("appended_us")} AS delivery,
+        us > appended_us + {2 * sql.SECOND} AS future
+    FROM decoded
+), marks AS (
+    SELECT delivery,
+        max(max(us) FILTER (NOT future)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - {2 * sql.MINUTE} AS mark
+    FROM delivered GROUP BY delivery
+)
+SELECT partition_id, log_offset, if(future, 'future', 'late') AS reason, CAST(count(*) AS INT) AS missed_windows,
+    CAST(us AS BIGINT) AS timestamp_us, ticker, price, size, exchange
+FROM {sql.in_windows("delivered")} JOIN marks USING (delivery)
+WHERE future OR start_us + {sql.MINUTE} <= mark
+GROUP BY ALL
+"""
+
+
+def candle_checkpoint_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unfinished candles that the candle job's checkpoint held after each day's delivery."""
+    warehouse, replay = Warehouse.scratch(spark), records_by_day(spark, data_dir)
+    checkpoint, seen = warehouse.checkpoint("candles"), Scratch(spark, "inspections")
+    found = spark.createDataFrame([], f"delivery_day date, {schemas.CANDLE}")
+    job = candles.start_candles(replay.stream(), warehouse.candles, checkpoint, trigger=AT_ONCE)
+    try:
+        for day in replay.waiting:
+            replay.deliver(job, day)
+            dated = F.date_from_unix_date(F.lit(day)).alias("delivery_day")
+            found = found.union(seen.materialize(candles.unfinished_candles(spark, checkpoint).select(dated, "*")))
+    finally:
+        job.stop()
+    return found
+
+
+CANDLE_CHECKPOINT_INSPECT_SQL = f"""
+WITH {sql.DECODED}, marks AS (
+    SELECT {sql.day_of("appended_us")} AS delivery_day,
+        max(max(us) FILTER (decodes)) OVER (ORDER BY delivery_day) - {2 * sql.MINUTE} AS mark
+    FROM records GROUP BY delivery_day
+)
+SELECT delivery_day, {sql.WINDOW_BOUNDS}, ticker, {sql.ohlcv(sql.LOG_ORDER)}
+FROM {sql.in_windows("decoded")}
+    JOIN marks ON {sql.day_of("appended_us")} <= delivery_day AND start_us + {sql.MINUTE} > mark
+GROUP BY ALL
+"""
+
+
 def stream_live_candles(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Every candle, final or not, after the topic has been upserted in two deliveries."""
     replay = records_split_at(spark, data_dir, restart_at)

@@ -14,16 +14,19 @@ from tickloom.operators import records
 from tickloom.operators.gaps import number_gaps
 from tickloom.operators.health import partition_health
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.inputs import records_split_at
+from tickloom.plans.inputs import records_by_day, records_split_at
 from tickloom.sources import datasets
 from tickloom.sources.scratch import Scratch
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming import drills
 from tickloom.streaming.ingest import start_evolving_landing, start_landing
-from tickloom.streaming.runner import AVAILABLE_NOW
+from tickloom.streaming.mirror import start_mirror
+from tickloom.streaming.runner import AT_ONCE, AVAILABLE_NOW
 
 SUBSCRIBED_AT = datetime(2025, 3, 9, tzinfo=UTC)
 UPGRADED_AT = datetime(2025, 3, 8, tzinfo=UTC)
+MIRROR_PARTITIONS = 4
 
 
 def trade_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +177,37 @@ FROM (
 """
 
 
+def topic_mirror(spark: SparkSession, data_dir: str, partitions: int = MIRROR_PARTITIONS) -> DataFrame:
+    """Mirror the trade topic day by day into four partitions, and give each record's old and new position.
+
+    The job dies after its first publish, before recording it. A last run finds nothing to do.
+    """
+    replay, folder = records_by_day(spark, data_dir), Scratch(spark, "mirror")
+    mirror, checkpoint = FolderTopic(spark, folder.path("topic"), partitions=partitions), folder.path("checkpoint")
+    days, doomed = replay.waiting or [0], drills.crashing_after_publish(mirror)
+    replay.release(days[0])
+    drills.await_crash(start_mirror(replay.stream(), doomed, checkpoint, trigger=AVAILABLE_NOW))
+    replay.feed(start_mirror(replay.stream(), mirror, checkpoint, trigger=AT_ONCE), days)
+    start_mirror(replay.stream(), mirror, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    return mirror.read(with_sources=True).selectExpr(
+        "source_partition AS partition_id",
+        "source_offset AS log_offset",
+        "appended_at",
+        "partition_id AS mirror_partition",
+        "log_offset AS mirror_offset",
+        "hex(value) AS value_hex",
+    )
+
+
+TOPIC_MIRROR_SQL = f"""
+SELECT partition_id, log_offset, make_timestamp(epoch_us(appended_at)) AS appended_at, mirror_partition,
+    row_number() OVER (PARTITION BY mirror_partition ORDER BY appended_at, partition_id, log_offset) - 1
+        AS mirror_offset,
+    hex(value) AS value_hex
+FROM (SELECT *, partition_id - {sql.floor_to("partition_id", MIRROR_PARTITIONS)} AS mirror_partition FROM trade_records)
+"""
+
+
 def trade_schema_evolution(spark: SparkSession, data_dir: str, upgraded_at: datetime = UPGRADED_AT) -> DataFrame:
     """Land the trade topic with a job that learns of a newer schema when it is restarted at a moment."""
     warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, upgraded_at)
