@@ -80,9 +80,9 @@ def test_an_object_with_a_repeated_key_is_a_bad_value_wherever_it_stands(spark):
 
 
 def test_text_that_looks_like_a_key_is_left_alone_and_a_malformed_number_stays_so(spark):
-    tickers = ['"q":1,', '\\"q":1e3}', '"s":"', "'quoted'", "q", "$1"]
+    tickers = ['"q":1,', '\\"q":1e3}', '"s":"', ":quoted", "q", "$1"]
     sent = [payload(s=json.dumps(ticker), extra=',"x\\"q":7,"y":{"q":8,"s":"Y"}') for ticker in tickers]
-    sent += [payload(q=q) for q in ("01", "1.", ".5", "+1", "1e", "- 1", "1 2")] + [payload(E='"\'1"')]
+    sent += [payload(q=q) for q in ("01", "1.", ".5", "+1", "1e", "- 1", "1 2")] + [payload(E='":1"')]
     rows = feed.normalize(messages(spark, sent)).orderBy("msg_id").collect()
     assert [(row.ticker, row.size) for row in rows[:6]] == [(ticker, 1) for ticker in tickers]
     assert [row.status for row in rows[6:]] == ["not_object"] * 7 + ["bad_value"]

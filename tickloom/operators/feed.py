@@ -19,10 +19,11 @@ DEFAULT_EXCHANGE = "BINANCE"
 
 # Message keys: symbol, price, quantity and event time in milliseconds.
 _MESSAGE = "struct<s: string, p: string, q: string, E: string>"
-# A bare number after the key p or q, and the opening quote after s or E. A key may be written as an escape.
-_BARE_AMOUNT = r'("(?:[pq]|\\u007[01])"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
-_OPENING_QUOTE = r'"(?:[sE]|\\u00(?:73|45))"\s*+:\s*+"'
-_WAS_QUOTED = "'"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+# The key p or q with a bare number, and the key s or E with an opening quote. A key may be written as an escape.
+_BARE_AMOUNT = rf'((?:[pq]|\\u007[01])(")\s*+:)\s*+({_JSON_NUMBER})'
+_OPENING_QUOTE = r'((?:[sE]|\\u00(?:73|45))"\s*+(:))\s*+"'
+_WAS_QUOTED = ":"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -152,7 +153,8 @@ def _with_values_kept(payload: Column) -> Column:
     alike, so a symbol or time that came in quotes gets a mark in front. Within a JSON string every quote is
     escaped, so both patterns match only after a key, and neither can mend or spoil a payload.
     """
-    return F.regexp_replace(F.regexp_replace(payload, _BARE_AMOUNT, '$1"$2"'), _OPENING_QUOTE, f"$0{_WAS_QUOTED}")
+    # One pass does both: an amount borrows its closing quote from its key, and the mark is the key's colon.
+    return F.regexp_replace(payload, f'"(?:{_BARE_AMOUNT}|{_OPENING_QUOTE})', '"$1$4"$3$2$5')
 
 
 def _parse_fenced(payload: Column, fence: str) -> Column:
