@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
@@ -25,6 +26,44 @@ def test_unconfirmed_toxic_documents_are_found_among_awkward_rows(spark):
     assert {row.doc_id for row in scored if row.predicted} == set(range(100, 500, 8))
 
 
+@pytest.mark.parametrize("scale, overfitted", [(0.1, False), (4.0, True)])
+def test_the_gradient_is_that_of_the_risk_and_turns_back_below_zero(scale, overfitted):
+    draw, prior = np.random.default_rng(0), 0.4
+    dense = draw.random((9, 5)) * (draw.random((9, 5)) < 0.8), draw.random((30, 5)) * (draw.random((30, 5)) < 0.1)
+    theta = np.append(scale * draw.random(5), -1.0)
+
+    def losses(theta):
+        toxic, unlabelled = (1 / (1 + np.exp(-(rows @ theta[:-1] + theta[-1]))) for rows in dense)
+        return -prior * np.log(toxic).mean(), prior * np.log(1 - toxic).mean() - np.log(1 - unlabelled).mean()
+
+    def objective(theta):
+        return -losses(theta)[1] if overfitted else sum(losses(theta))
+
+    sparse = [toxicity.SparseRows(x.nonzero()[1], x[x > 0], arrays.offsets_of((x > 0).sum(1)), 5) for x in dense]
+    slopes = [(objective(theta + step) - objective(theta - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert (losses(theta)[1] < 0) == overfitted
+    assert toxicity.risk_gradient(*sparse, prior, theta) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # Eighty made-up kinds of abuse, with ten words of their own each.
+    abuse = [" ".join(f"{kind * 10 + word:03d}zork" for word in range(10)) for kind in range(80)]
+    rows = [(n, abuse[n % 80] if n < 800 else "plain words") for n in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, docs.where("doc_id < 800"), prior=0.1)
+    assert len(model.features) == 800 * 6
+    assert {row.doc_id for row in toxicity.score(docs, model).where("predicted = 1").collect()} == set(range(800))
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    queries.read(spark, folder).write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    queries.read(spark, folder, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    one, other = (sorted(queries.toxicity_scores(spark, data).collect()) for data in (folder, str(tmp_path)))
+    assert one == other
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     empty = corpus.documents(spark, [])
     model = toxicity.train(empty, empty, prior=0.25)

@@ -5,8 +5,8 @@ class prior's rate, so the loss on clean ones is estimated as the loss on the un
 share of the loss on the toxic. Training keeps this estimate from falling below zero, which is how a
 flexible model would otherwise learn its few toxic examples by heart.
 
-Features are hashed words and word beginnings. Spark counts them in both samples and keeps those that
-the toxic one has markedly more often, so the matrix that is fitted has a bounded size.
+Features are hashed words and word beginnings. Spark counts them in both samples and keeps all that the
+toxic one has markedly more often. A text has few of those, so the samples are fitted as sparse rows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from tickloom.sources.scratch import Scratch
 
 FEATURE_BITS = 30
 PREFIX_BYTES = (3, 4, 5, 6, 7)
-MAX_FEATURES = 512
 MIN_EVIDENCE = 4.0
 MIN_LIFT = 3.0
 # A text's counts are divided by its words and these, so that one word of a short text is not everything.
@@ -57,13 +56,42 @@ def _occurrences(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return arrays.owners(offsets), found
 
 
-def design(texts: pa.Array, features: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as the ``columns`` and ``values`` of each row's entries. It multiplies with a vector on either side."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    __array_ufunc__ = None
+
+    @classmethod
+    def of(cls, table: pa.Table, width: int) -> SparseRows:
+        columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
+        offsets = arrays.offsets_of(columns.value_lengths().to_numpy())
+        return cls(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets, width)
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return arrays.row_sums(self.values * weights[self.columns], self.offsets, np.float64)
+
+    def __rmatmul__(self, pulls: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(pulls, np.diff(self.offsets)), self.width)
+
+
+def design(texts: pa.Array, features: np.ndarray) -> SparseRows:
     """For each text, the root of how many times in a hundred words it has each of the sorted ``features``."""
     words, terms = _terms(texts)
     at = np.searchsorted(features, terms)
     text, column = _occurrences(words, np.where(np.append(features, -2)[at] == terms, at, -1))
-    counts = np.bincount(text * len(features) + column, minlength=len(texts) * len(features))
-    return np.sqrt(100 * counts.reshape(len(texts), -1) / (words.counts[:, None] + PADDING_WORDS), dtype=np.float32)
+    cells, counts = np.unique(text << 32 | column, return_counts=True)
+    values = np.sqrt(100 * counts / (words.counts[cells >> 32] + PADDING_WORDS), dtype=np.float32)
+    offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
+    return SparseRows((cells & 0xFFFFFFFF).astype(np.int32), values, offsets, len(features))
 
 
 @dataclass(frozen=True)
@@ -76,25 +104,30 @@ class ToxicityModel:
         return arrays.sigmoid(design(texts, self.features) @ self.weights + self.bias)
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize the non-negative risk under the logistic loss, by Adam.
+def risk_gradient(toxic: SparseRows, unlabelled: SparseRows, prior: float, theta: np.ndarray) -> np.ndarray:
+    """The gradient of the risk under the logistic loss, at weights followed by a bias.
+
+    Where the estimated loss on clean documents is below zero, it is the gradient that leads back up instead.
+    """
+    on_toxic, on_unlabelled = (rows @ theta[:-1] + theta[-1] for rows in (toxic, unlabelled))
+    clean_loss = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_toxic).mean()
+    if clean_loss >= 0:
+        toxic_pull, unlabelled_pull = np.full(len(toxic), -prior), arrays.sigmoid(on_unlabelled)
+    else:
+        toxic_pull, unlabelled_pull = prior * arrays.sigmoid(on_toxic), -arrays.sigmoid(on_unlabelled)
+    pulls = (toxic_pull, toxic), (unlabelled_pull, unlabelled)
+    return sum(np.append(pull @ rows, pull.sum()) / len(rows) for pull, rows in pulls)
+
+
+def fit(toxic: SparseRows, unlabelled: SparseRows, prior: float) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimize the non-negative risk, by Adam. The samples may be dense arrays too.
 
     Features were chosen as signs of toxicity, so no weight may be negative.
     """
-    rows = np.concatenate([toxic, unlabelled])
-    is_toxic = np.arange(len(rows)) < len(toxic)
-    # What each row weighs in the estimated loss on clean documents.
-    as_clean = np.where(is_toxic, -prior / len(toxic), 1 / len(unlabelled))
-    theta = np.append(np.zeros(rows.shape[1]), np.log(prior / (1 - prior)))
+    theta = np.append(np.zeros(len(toxic)) @ toxic, np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, STEPS + 1):
-        margins = rows @ theta[:-1].astype(np.float32) + theta[-1]
-        p = arrays.sigmoid(margins)
-        if as_clean @ np.logaddexp(0, margins) >= 0:
-            pull = as_clean * p + is_toxic * as_clean * (1 - p)
-        else:
-            pull = -as_clean * p
-        gradient = np.append(pull.astype(np.float32) @ rows + DECAY * theta[:-1], pull.sum())
+        gradient = risk_gradient(toxic, unlabelled, prior, theta) + np.append(DECAY * theta[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = LEARNING_RATE * (1 - step / STEPS)
         theta -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -124,22 +157,21 @@ def train(
         features = _telling_features(sample, sizes[True], sizes[False]) if True in sizes else np.zeros(0, np.int64)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
-        described = sample.mapInArrow(partial(_describe, features=features), "doc_id long, toxic boolean, x binary")
-        table = described.toArrow()
+        layout = "doc_id long, toxic boolean, columns array<int>, values array<float>"
+        table = sample.mapInArrow(partial(_describe, features=features), layout).toArrow()
     table = table.sort_by([("toxic", "descending"), ("doc_id", "ascending")])
-    rows = arrays.flatten(table["x"].combine_chunks())[0].view(np.float16).reshape(len(table), -1).astype(np.float32)
-    return ToxicityModel(features, *fit(rows[: sizes[True]], rows[sizes[True] :], prior))
+    samples = (SparseRows.of(part, len(features)) for part in (table[: sizes[True]], table[sizes[True] :]))
+    return ToxicityModel(features, *fit(*samples, prior))
 
 
 def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int) -> np.ndarray:
-    """The features whose count of toxic documents is least likely at their rate among the unlabelled."""
+    """The features whose count of toxic documents is unlikely at their rate among the unlabelled."""
     counts = sample.mapInArrow(_count_documents, "feature long, toxic long, unlabelled long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("seen"), F.sum("unlabelled").alias("elsewhere"))
     seen, expected = F.col("seen"), (F.col("elsewhere") + 1) * (n_toxic / n_unlabelled)
     evidence = seen * F.log(seen / expected) - seen + expected
-    ranked = counts.where(seen >= MIN_LIFT * expected).withColumn("evidence", evidence)
-    best = ranked.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    telling = counts.where((seen >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
+    return np.sort(telling.select("feature").toArrow()[0].to_numpy())
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +188,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _describe(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text"):
-        rows = design(batch["text"], features).astype(np.float16)
-        packed = arrays.binary(rows.ravel(), np.arange(len(rows) + 1) * len(features))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "x": packed})
+        rows = design(batch["text"], features)
+        lists = {name: arrays.lists(getattr(rows, name), rows.offsets) for name in ("columns", "values")}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **lists})
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
