@@ -35,6 +35,9 @@ ENTROPY_WINDOW = 128
 RESOLUTION = 1000
 # For each measure, the least that a band extends below and above its quartiles. None leaves that side open.
 MARGINS = {"chars_per_token": (0.25, 1.5), "fallback_share": (None, 0.1), "entropy": (0.08, None)}
+# Limits for any text. They admit a script whose every character falls back to four bytes.
+OUTER_BANDS = {"chars_per_token": (0.15, 16.0), "entropy": (0.25, np.inf)}
+BAND = "struct<measure: string, low: double, high: double>"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -157,8 +160,8 @@ def apply_rules(
     """``measure`` each row and add the measures that are ``out_of_band`` and whether it is ``kept``.
 
     A row is held to the bands of its ``lang``, or to those of its script if its language is null or has none.
-    With neither, the base rules alone decide. Bounds are inside a band. Null and empty texts fail the base
-    rules. Repeated rows and rows without an id each count and get a result.
+    It is always held to ``OUTER_BANDS`` too, however few texts are like it. Bounds are inside a band. Null and
+    empty texts fail the base rules. Repeated rows and rows without an id each count and get a result.
     """
     measured = frames.store(measure(docs, vocabularies), scratch)
     bands = fit_bands(measured) if bands is None else bands
@@ -168,8 +171,10 @@ def apply_rules(
         keyed = rows.withColumn("population", F.concat(F.lit(f"{column}:"), F.coalesce(column, F.lit(""))))
         named = listed.withColumnRenamed("bands", f"{column}_bands")
         rows = join_spread(keyed, named, ["population"], "doc_id", "left")
-    held = F.coalesce("lang_bands", "script_bands")
+    limits = [(f"{vocabulary}.{name}", *band) for vocabulary in vocabularies for name, band in OUTER_BANDS.items()]
+    outer = F.array(*(F.struct(*map(F.lit, limit)).cast(BAND) for limit in limits))
+    held = F.concat(F.coalesce("lang_bands", "script_bands", F.array()), outer)
     broken = F.filter(held, lambda band: ~F.try_element_at("measures", band.measure).between(band.low, band.high))
-    rows = rows.withColumn("out_of_band", F.coalesce(broken.measure, F.array().cast("array<string>")))
+    rows = rows.withColumn("out_of_band", F.array_distinct(broken.measure))
     kept = ~F.col("base_failed") & (F.size("out_of_band") == 0)
     return rows.select("doc_id", *BASE_COUNTS, "base_failed", kept.alias("kept"), "script", "measures", "out_of_band")
