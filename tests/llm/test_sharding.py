@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ def loads(placed):
     return [sum(row["size"] for row in shards[shard]) for shard in range(len(shards))]
 
 
+def even_plan(counts, shards):
+    planned, capacity = defaultdict(list), sharding.even_capacity(counts, shards)
+    for size, first, last, shard in sharding.best_fit_decreasing(counts, capacity, shards):
+        planned[shard] += [size] * (last - first + 1)
+    return planned
+
+
 @given(st.lists(st.integers(1, 60)), st.integers(1, 50))
 def test_the_plan_is_best_fit_decreasing_item_by_item(sizes, capacity):
     bins = []
@@ -31,8 +39,22 @@ def test_the_plan_is_best_fit_decreasing_item_by_item(sizes, capacity):
 
 
 @given(st.dictionaries(st.integers(1, 10**6), st.integers(1, 30)), st.integers(1, 30))
-def test_an_even_capacity_needs_no_more_shards_than_asked(counts, shards):
-    assert sharding.best_fit_decreasing(counts, sharding.even_capacity(counts, shards), shards) is not None
+def test_an_even_capacity_needs_no_more_shards_than_asked_and_overfills_none_by_a_group(counts, shards):
+    planned = even_plan(counts, shards)
+    assert planned.keys() <= set(range(shards)) and Counter(sum(planned.values(), [])) == counts
+    assert all(sum(sizes[:-1]) <= sharding.even_capacity(counts, shards) for sizes in planned.values())
+
+
+@pytest.mark.parametrize("texts", [1, 23, 24, 25, 100, 250, 1000])
+def test_texts_of_one_size_fill_all_shards_at_most_one_apart(texts):
+    held = [len(sizes) for sizes in even_plan({108: texts}, 24).values()]
+    assert len(held) == min(texts, 24) and max(held) - min(held) <= 1
+
+
+def test_two_hundred_thousand_shards(spark):
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "lpad(string(id), 6, '0') AS text")
+    counted = sharding.assign(sharding.measure(docs), capacity=30).groupBy("shard").count()
+    assert tuple(counted.agg(F.count("*"), F.max("shard"), F.max("count")).first()) == (200_000, 199_999, 2)
 
 
 def test_awkward_rows_and_a_group_that_outweighs_a_shard(spark):

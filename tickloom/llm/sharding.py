@@ -11,6 +11,8 @@ import random
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from tickloom.sources.scratch import Scratch
 
 ROW_OVERHEAD = 8
 SIZE_BITS = 11
-# The plan is broadcast. It has a row for each size and, since a shard's room halves with each, 63 per shard at most.
-MAX_SHARDS = 100_000
+# Groups meet the plan in cells of so many ranks, so none meets more of its rows, however many shards there are.
+CELL_RANKS = 256
 
 
 @dataclass(slots=True)
@@ -47,10 +49,18 @@ class RoomTree:
         node, tightest = self.root, None
         while node:
             node, tightest = (node.left, node.key) if node.key[0] >= size else (node.right, tightest)
-        if tightest:
-            low, rest = self._split(self.root, tightest)
-            self.root = self._join(low, self._split(rest, (tightest[0], tightest[1] + 1))[1])
-        return tightest
+        return tightest and self._take(tightest)
+
+    def take_roomiest(self) -> tuple[int, int]:
+        node = self.root
+        while node.right:
+            node = node.right
+        return self._take(node.key)
+
+    def _take(self, key: tuple[int, int]) -> tuple[int, int]:
+        low, rest = self._split(self.root, key)
+        self.root = self._join(low, self._split(rest, (key[0], key[1] + 1))[1])
+        return key
 
     def _split(self, node: _Node | None, key: tuple[int, int]) -> tuple[_Node | None, _Node | None]:
         if node is None:
@@ -71,20 +81,23 @@ class RoomTree:
         return high
 
 
-def best_fit_decreasing(counts: Mapping[int, int], capacity: int, limit: int) -> list[tuple[int, int, int, int]] | None:
-    """Rows of size, first rank, last rank and shard for so many groups of each size; None past ``limit`` shards.
+def best_fit_decreasing(
+    counts: Mapping[int, int], capacity: int, shards: int | None = None
+) -> list[tuple[int, int, int, int]]:
+    """Rows of size, first rank, last rank and shard for so many groups of each size.
 
-    A group that is larger than the capacity gets a shard to itself.
+    A group that is larger than the capacity gets a shard to itself. Once a given number of ``shards`` is open,
+    a group that fits none of them overfills the one with the most room.
     """
     tree, plan, opened = RoomTree(), [], 0
     for size in sorted(counts, reverse=True):
         placed = 0
         while placed < counts[size]:
-            room, shard = tree.take_tightest(size) or (max(capacity, size), opened)
-            opened = max(opened, shard + 1)
-            if opened > limit:
-                return None
-            taken = min(counts[size] - placed, room // size)
+            found = tree.take_tightest(size)
+            if not found and opened != shards:
+                found, opened = (capacity, opened), opened + 1
+            room, shard = found or tree.take_roomiest()
+            taken = min(counts[size] - placed, max(room // size, 1))
             plan.append((size, placed, placed + taken - 1, shard))
             placed += taken
             tree.add(room - taken * size, shard)
@@ -92,18 +105,13 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int, limit: int) ->
 
 
 def even_capacity(counts: Mapping[int, int], shards: int) -> int:
-    """A capacity at which best-fit-decreasing needs at most ``shards``, and one less would not do."""
+    """An equal share of the bytes, once the groups that exceed such a share have a shard each."""
     total, left = sum(size * n for size, n in counts.items()), shards
     for size in sorted(counts, reverse=True):
         if size * left <= total or counts[size] >= left:
             break
         total, left = total - size * counts[size], left - counts[size]
-    low, step = max(-(-total // left), 1) - 1, 1
-    while best_fit_decreasing(counts, low + step, shards) is None:
-        low, step = low + step, 2 * step
-    while step := step // 2:
-        low += step * (best_fit_decreasing(counts, low + step, shards) is None)
-    return low + 1
+    return max(-(-total // left), 1)
 
 
 def measure(docs: DataFrame, group: Column | None = None) -> DataFrame:
@@ -127,8 +135,8 @@ def assign(
     them as even as the groups allow. Groups of equal size are placed in the order of their digests. Repeated
     rows and rows without an id each get a slot.
     """
-    if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1 or (shards or 0) > MAX_SHARDS:
-        raise ValueError(f"give either a positive capacity or from 1 to {MAX_SHARDS} shards")
+    if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
+        raise ValueError("give either a positive capacity or a positive number of shards")
     spark = items.sparkSession
     with Scratch(spark, "groups") as work:
         items = frames.store(items.select("doc_id", "size", "text_crc32", "group"), work)
@@ -136,11 +144,12 @@ def assign(
         groups = items.groupBy("group").agg(F.expr(f"(sum(size) + {step} - 1) div {step} * {step}").alias("rounded"))
         groups = frames.store(groups, work)
         counts = dict(groups.groupBy("rounded").count().collect())
-        plan = best_fit_decreasing(counts, capacity or even_capacity(counts, shards), shards or MAX_SHARDS)
-        if plan is None:
-            raise ValueError(f"a capacity of {capacity} needs over {MAX_SHARDS} shards")
-        places = F.broadcast(spark.createDataFrame(plan, "rounded long, first long, last long, shard int"))
-        placed = with_rank(groups, ["rounded"], ["group"], "rank").join(places, "rounded")
+        plan = best_fit_decreasing(counts, capacity or even_capacity(counts, shards), shards)
+        plan = pa.table(list(np.array(plan, np.int64).reshape(-1, 4).T), ["rounded", "first", "last", "shard"])
+        cells = F.expr(f"explode(sequence(first div {CELL_RANKS}, last div {CELL_RANKS}))")
+        places = spark.createDataFrame(plan).withColumns({"cell": cells, "shard": F.col("shard").cast("int")})
+        ranked = with_rank(groups, ["rounded"], ["group"], "rank").withColumn("cell", F.expr(f"rank div {CELL_RANKS}"))
+        placed = ranked.join(frames.store(places, work), ["rounded", "cell"])
         placed = placed.where(F.col("rank").between(F.col("first"), F.col("last"))).select("group", "shard")
         sharded = frames.store(join_spread(items, placed, ["group"], "doc_id").drop("group"), scratch)
     return with_rank(sharded, ["shard"], ["doc_id", "text_crc32"], "slot").select(*sharded.columns, "slot")
