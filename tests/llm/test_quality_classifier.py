@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +29,53 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
     assert 0.3 < prior["tiny", "/"] < overall < 0.9 < prior["good1", "/"]
 
 
+def test_priors_equal_those_worked_out_document_by_document(spark):
+    draw = random.Random(5)
+    sites = [(draw.randrange(9), draw.randrange(3)) for _ in range(400)]
+    rows = [(n, f"h{h}", f"p{p}", float(draw.random() < (h + 4 * p + 1) / 18)) for n, (h, p) in enumerate(sites)]
+
+    def strength(prior_of, depth):
+        groups = defaultdict(list)
+        for row in rows:
+            groups[row[1 : 1 + depth], prior_of(row)].append(row[3])
+        sized = [(len(scores), sum(scores), prior) for (_, prior), scores in groups.items() if len(scores) > 1]
+        excess = sum(((good - n * p) ** 2 / (n * p * (1 - p)) - 1) / n for n, good, p in sized)
+        return sum((n - 1) / n for n, _, _ in sized) / excess - 1
+
+    def shrunk(others, prior, weight):
+        return (sum(other[3] for other in others) + weight * prior) / (len(others) + weight)
+
+    def host_prior(row):
+        return shrunk([other for other in rows if other[1] == row[1] and other[2] != row[2]], rate, host_strength)
+
+    rate = sum(row[3] for row in rows) / len(rows)
+    host_strength = strength(lambda row: rate, 1)
+    path_strength = strength(host_prior, 2)
+    judged = spark.createDataFrame(rows, "doc_id long, host string, path string, text_score double")
+    for found in quality_classifier.with_site_priors(judged).collect():
+        row = rows[found.doc_id]
+        beside = [other for other in rows if other[1:3] == row[1:3] and other is not row]
+        expected = host_prior(row), shrunk(beside, host_prior(row), path_strength)
+        assert (found.host_prior, found.path_prior) == pytest.approx(expected)
+
+
+def test_pages_are_judged_without_their_markup_by_their_real_sites(spark, tmp_path):
+    texts = [corpus.prose(n, 150).replace(" ", "&&& " if n % 2 else " ") for n in range(60)]
+    corpus.documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(60).selectExpr("id AS doc_id", "1 - id % 2 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    # Made-up pages, of which the last three lack a text, an address or the end of a tag.
+    frame = '<html><title>$$$</title><script>a = "</p>&&";</script><nav>###</nav><!-- % --><p><b>{}</p></html>'
+    bodies = [frame.format(text.replace("&", "&amp;").replace("\n", "<br><p>")) for text in texts]
+    pages = [(n, f"https://WWW.site{n % 2}.example/part{n % 3}/{n}?a=1", body) for n, body in enumerate(bodies)]
+    pages += [(60, "http://other.example", None), (61, None, bodies[0]), (62, "no url", "<script>" * 50_000)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_quality_scores(spark, str(tmp_path)).orderBy("page_id").collect()
+    plain = queries.quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text_score for row in found[:60]] == pytest.approx([row.text_score for row in plain])
+    assert [row.kept for row in found] == [True, False] * 30 + [False, True, False]
+    assert (found[5].host, found[5].path) == ("site1.example", "part2") and found[5].path_prior < 0.1
+
+
 def test_the_site_decides_a_text_that_the_classifier_cannot(spark):
     def junk(seed):
         return corpus.prose(seed, 100).replace(" ", "$$$ ")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
+# Markup and what stands in for it, in order: unseen parts and menus, tags that end a line, other tags, entities.
+MARKUP = (
+    (r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|nav|footer)\b.*?(?:</\1\s*>|\z)", ""),
+    (r"(?i)(?:\s?</?(?:p|br|div|li|tr|h[1-6])\b[^<>]*+>)++", "\n"),
+    (r"<[a-zA-Z/!][^<>]*+>", ""),
+    ("&lt;", "<"),
+    ("&gt;", ">"),
+    ("&quot;", '"'),
+    ("&(?:apos|#39|#x27);", "'"),
+    ("&nbsp;", " "),
+    ("&amp;", "&"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -63,6 +77,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read(spark, data_dir), read(spark, data_dir, "labels"))
 
 
+def page_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each of the ``pages``, from its text and from the other pages of its host and path.
+
+    The classifier is trained on the labelled ``documents``, and reads a page without its markup.
+    """
+    model = quality_classifier.train(read(spark, data_dir), read(spark, data_dir, "labels"))
+    text = reduce(lambda html, rule: F.regexp_replace(html, *rule), MARKUP, F.col("html"))
+    pages = read(spark, data_dir, "pages").withColumns({"doc_id": F.col("page_id"), "text": F.btrim(text, F.lit("\n"))})
+    scored = quality_classifier.score(pages, model, *quality_classifier.url_site("url"))
+    return scored.withColumnRenamed("doc_id", "page_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that earlier documents have, with a digest of the rest."""
     return substring_dedup.remove_repeats(read(spark, data_dir), length=50).select(
