@@ -4,6 +4,7 @@ Every stage takes a session, the documents that the stage before it kept and the
 the last return the columns of ``documents``, and other columns are dropped. Rows without a ``doc_id``
 and rows without a word go in the first stage, repeated rows become one in the second, and a null
 ``lang``, ``source`` or ``n_chars`` is carried along. An empty table passes through all stages.
+Texts of any length are processed whole, and wherever documents tie, the smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import exact_dedup, frames, queries, simhash, substring_dedup
-from tickloom.sources.scratch import Scratch
+from tickloom.sources.scratch import Scratch, owning_scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -61,11 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
+    """Apply the stages to the folder's ``documents``, leaving only the last result in the shared folder."""
     docs, previous = queries.read(spark, sf_dir), None
     for name, stage in STAGES:
         folder = Scratch(spark, name)
-        docs = frames.store(stage(spark, docs, sf_dir), folder)
+        with owning_scratch(spark):
+            docs = frames.store(stage(spark, docs, sf_dir), folder)
         if previous:
             previous.remove()
         previous = folder
