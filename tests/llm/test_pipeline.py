@@ -1,6 +1,11 @@
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpus
 from tickloom.llm import frames
+from tickloom.sources.scratch import owning_scratch
 
 
 def write_folder(spark, folder, rows, labelled):
@@ -33,5 +38,23 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     assert sorted(row.doc_id for row in packed if row.piece == 0) == sorted({*range(31), 60, 62} - {3})
 
 
-def test_an_empty_table_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
+def test_an_empty_table_passes_through_and_only_the_result_stays(spark, tmp_path):
+    with owning_scratch(spark) as owner:
+        assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
+        assert [path.name.partition("-")[0] for path in Path(owner.path()).iterdir()] == ["best_fit_packing"]
+
+
+@pytest.mark.parametrize(
+    "stage, gone",
+    [
+        (corpus_pipeline.drop_exact_copies, {-2, -1, 4, None}),
+        (corpus_pipeline.drop_near_copies, {-1, 0, 4, None}),
+        (corpus_pipeline.cut_repeated_passages, {4, None}),
+        (corpus_pipeline.pack_sequences, set()),
+    ],
+)
+def test_each_later_stage_takes_awkward_rows_on_its_own(spark, tmp_path, stage, gone):
+    rows = [row for row in corpus.awkward() if row[0] != 10]
+    left = stage(spark, corpus.documents(spark, rows), str(tmp_path))
+    assert {doc_id for doc_id, _ in rows} - {row.doc_id for row in left.collect()} == gone
+    assert stage is corpus_pipeline.pack_sequences or tuple(left.columns) == corpus_pipeline.COLUMNS
