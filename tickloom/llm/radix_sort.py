@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
+from tickloom.operators.series import with_preceding
 from tickloom.sources.scratch import Scratch
 
 DIGIT_BITS = 16
 BLOCK_ROWS = 1 << 20
 # With several blocks for each shuffle partition, hashing deals them evenly.
 BLOCKS_PER_PARTITION = 8
+BLOCKS_PER_STRETCH = 64
 
 
 def with_position(
@@ -102,11 +104,13 @@ def _counting_pass(rows: DataFrame, digit: Column, block_rows: int) -> DataFrame
 
 
 def _global_offsets(counts: DataFrame) -> DataFrame:
-    """Add the ``offset`` at which each block's rows of each digit start. A digit has one row for each block."""
-    in_earlier_blocks = F.sum("count").over(Window.partitionBy("digit").orderBy("block")) - F.col("count")
+    """Add the ``offset`` at which each block's rows of each digit start."""
+    # A common digit has a row for every block, so its running total is taken in stretches of blocks.
+    stretches = counts.withColumns({"number": F.col("block"), "block": F.expr(f"block div {BLOCKS_PER_STRETCH}")})
+    running = with_preceding(stretches, ["digit"], ["number"], earlier=(F.sum, F.col("count")))
     # There are at most 65,536 digits, so one task can add up their totals and all can get a copy.
     totals = counts.groupBy("digit").agg(F.sum("count").alias("total"))
     smaller = F.sum("total").over(Window.partitionBy(F.lit(0)).orderBy("digit")) - F.col("total")
     starts = F.broadcast(totals.select("digit", smaller.alias("smaller")))
-    placed = counts.withColumn("earlier", in_earlier_blocks).join(starts, "digit")
-    return placed.select("block", "digit", "count", (F.col("smaller") + F.col("earlier")).alias("offset"))
+    offset = (F.col("smaller") + F.coalesce("earlier", F.lit(0))).alias("offset")
+    return running.join(starts, "digit").select(F.col("number").alias("block"), "digit", "count", offset)
