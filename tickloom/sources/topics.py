@@ -113,8 +113,6 @@ class FolderTopic:
         the remainder of its partition, or if it has none of its offset. Each partition's new records follow
         its earlier ones without a gap, in order of time and then of the position that they came with.
         """
-        if self._has(batch, self._receipt(self._batches())):
-            return
         keyed = "partition_id" in records.columns
         partition = F.col("partition_id") if keyed else F.lit(self.partition_id)
         position = partition.cast("bigint").alias("partition_id"), F.col("log_offset").cast("bigint")
@@ -141,7 +139,8 @@ class FolderTopic:
     def _commit(self, staged: Scratch, batch: Batch | None, ends: list[int] | None) -> None:
         number = self._batches()
         receipt = self._receipt(number)
-        if self._has(batch, receipt):
+        last = batch and receipt["producers"].get(batch.producer)
+        if last and Batch(*last).number >= batch.number:
             return
         producers = receipt["producers"] | ({batch.producer: batch} if batch else {})
         files.write_text(self.spark, staged.path(_RECEIPT), json.dumps({"producers": producers, "ends": ends or []}))
@@ -168,11 +167,6 @@ class FolderTopic:
             raise ValueError(f"{self.path} was begun with partitions={len(receipt['ends']) or None}")
         return receipt
 
-    @staticmethod
-    def _has(batch: Batch | None, receipt: dict) -> bool:
-        last = batch and receipt["producers"].get(batch.producer)
-        return bool(last) and Batch(*last).number >= batch.number
-
     def _turn(self) -> AbstractContextManager[None]:
         return leases.hold(self.spark, files.join(self.path, ".leases"))
 

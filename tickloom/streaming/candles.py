@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +70,11 @@ def start_candles(
     The state is one row per open window and ticker, which ``unfinished_candles`` can read.
     """
     sliding, trades = windows.SlidingWindows(window, slide), records.trades_in(topic_records, schema, strict)
-    settings = {**runner.large_state(table.spark), **_ONE_WATERMARK}
+    start = partial(runner.start, checkpoint=checkpoint, trigger=trigger, large_state=True, settings=_ONE_WATERMARK)
     final = _final_candles(trades.where(~guard.is_future()) if guard else trades, sliding, delay)
     table.create()
     if not guard:
-        return runner.start(
-            final, lambda batch: batch.append(table, batch.rows), checkpoint, trigger, settings=settings
-        )
+        return start(final, lambda batch: batch.append(table, batch.rows))
 
     def store_both(batch: runner.MicroBatch) -> None:
         time, future = F.col("timestamp_us"), F.col("reason") == "future"
@@ -91,8 +90,7 @@ def start_candles(
     reason = F.when(guard.is_future(), "future").otherwise("late")
     suspects = trades.withColumns({"reason": reason, "timestamp_us": F.unix_micros("timestamp")}).drop("timestamp")
     guard.side_table.create()
-    both = final.unionByName(suspects, allowMissingColumns=True)
-    return runner.start(both, store_both, checkpoint, trigger, settings=settings)
+    return start(final.unionByName(suspects, allowMissingColumns=True), store_both)
 
 
 def unfinished_candles(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ _ROCKSDB_STATE = {
 _HEAD_START = micros("720000 days")
 # Some 146,000 years after the epoch, which leaves room for the head start and any window.
 _CLOCK_STOPS = 2**62
+# A job must not pick up the settings that another thread is starting its own with.
+_STARTING = threading.Lock()
 
 
 class EventClock:
@@ -82,7 +85,9 @@ class MicroBatch:
             table.append(rows)
 
     def publish(self, topic: Topic, records: DataFrame) -> None:
-        topic.publish(records, Batch(self.job_id, self.id))
+        this = Batch(self.job_id, self.id)
+        if not (self.replayed and topic.last_batch(this.producer) == this):
+            topic.publish(records, this)
 
     def split(self, good: Column, store: Callable[[DataFrame], None], aside: Table) -> None:
         """Have ``store`` write the ``good`` rows, and append any others to ``aside``.
@@ -98,11 +103,6 @@ class MicroBatch:
         return files.read_text(self.rows.sparkSession, files.join(self.checkpoint, *names))
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings that keep a job's state in RocksDB, unless the session has chosen a store itself."""
-    return {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_ROCKSDB_STATE)
-
-
 def start(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
@@ -110,9 +110,13 @@ def start(
     trigger: str | None,
     output_mode: str = "append",
     cache: bool = False,
+    large_state: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` on each micro-batch. With ``cache``, it may read the rows several times."""
+    """Call ``handle`` on each micro-batch. With ``cache``, it may read the rows several times.
+
+    A ``large_state`` is kept in RocksDB, unless the session has chosen a store itself.
+    """
     # Spark logs a batch's offsets before running it, and runs the last one again if it died.
     begun = set(files.list_names(stream.sparkSession, files.join(checkpoint, "offsets")))
 
@@ -127,14 +131,16 @@ def start(
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    spark = stream.sparkSession
     # A query keeps the settings that it was started with.
-    with scoped_settings(stream.sparkSession, {**_job_settings(stream.sparkSession), **(settings or {})}):
+    with _STARTING, scoped_settings(spark, {**_job_settings(spark, large_state), **(settings or {})}):
         return writer.start()
 
 
-def _job_settings(spark: SparkSession) -> dict[str, str]:
+def _job_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
     excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), _DROPS_EMPTY_STAGES])
-    return {_PARTITIONS: _partition_count(spark), _EXCLUDED_RULES: ",".join(excluded)}
+    store = _ROCKSDB_STATE if large_state and not spark.conf.get(_STATE_PROVIDER, None) else {}
+    return {_PARTITIONS: _partition_count(spark), _EXCLUDED_RULES: ",".join(excluded), **store}
 
 
 def _partition_count(spark: SparkSession) -> str:
