@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, random_walks, tick, ticks
-from tickloom.operators import comovement, indicators, market, news
+from tickloom.operators import comovement, components, indicators, market, news
 from tickloom.operators.gaps import number_gaps
 from tickloom.operators.series import ranged_blocks, with_preceding
 from tickloom.session import scoped_settings
@@ -227,7 +227,7 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     chain = [f"n{number:03}" for number in random.Random(7).sample(range(100), 100)]
     pairs = [*itertools.pairwise(chain), ("x", "y")]
     edges = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node string, parent string")
-    roots = sorted(map(tuple, comovement.smallest_connected(edges, Scratch(spark)).collect()))
+    roots = sorted(map(tuple, components.smallest_connected(edges, Scratch(spark)).collect()))
     assert roots == [(f"n{number:03}", "n000") for number in range(1, 100)] + [("y", "x")]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval_number, micros, shifted
 from tickloom.operators.bars import closes
+from tickloom.operators.components import smallest_connected
 from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
@@ -96,35 +97,6 @@ def correlation_groups(
     )
 
 
-def smallest_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rewire edges from a ``node`` to a smaller ``parent`` until each points at its component's minimum.
-
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten even long chains in a few passes.
-    """
-    node, parent = F.col("node"), F.col("parent")
-
-    def with_smallest(rows: DataFrame) -> DataFrame:
-        smallest = rows.groupBy("node").agg(F.least(node, F.min(parent)).alias("smallest"))
-        return join_spread(rows, smallest, ["node"], "parent")
-
-    def both_ways(rows: DataFrame) -> DataFrame:
-        return rows.unionByName(rows.select(parent.alias("node"), node.alias("parent")))
-
-    def all_stars(rows: DataFrame) -> bool:
-        ties = both_ways(rows).groupBy(node).agg(F.count("*").alias("ties"), F.min(parent).alias("parent"))
-        return ties.where((parent < node) & (F.col("ties") > 1)).isEmpty()
-
-    while not all_stars(edges):
-        large = with_smallest(both_ways(edges)).where(parent > node)
-        large = scratch.materialize(large.select(parent.alias("node"), F.col("smallest").alias("parent")))
-        small = with_smallest(large).select(
-            F.explode(F.array(node, parent)).alias("node"), F.col("smallest").alias("parent")
-        )
-        edges = scratch.materialize(small.where(node != parent).distinct())
-    return edges
-
-
 def _correlate(batches: Iterator[pd.DataFrame], min_hours: int, at_least: float | None) -> Iterator[pd.DataFrame]:
     """The correlations of each pair of tiles, from returns that are sorted by it and then by period."""
     parts = (part for batch in batches for part in batch.groupby(["tile_pair", "period"], sort=False))
