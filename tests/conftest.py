@@ -1,4 +1,5 @@
 import os
+import sys
 import time
 from pathlib import Path
 
@@ -19,6 +20,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # The tests start hundreds of tiny jobs, whose time goes into compiling code and into a process per file.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "shared"),
     }

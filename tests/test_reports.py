@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.builders import INF, NAN, START, at, message, tick, trade_value
+from tests.builders import EPOCH, INF, NAN, START, at, message, tick, trade_value
 from tickloom.plans import named_queries
 from tickloom.sources import datasets
 
@@ -249,3 +249,76 @@ def test_a_markout_takes_the_last_trade_at_its_horizon(report):
         "trade_markouts", feed_messages=feed(*(message(at(time), price=price, m=side) for time, price, side in trades))
     )
     assert found == [("BTCUSDT", DAY, 1, 3, 2, 1, pytest.approx(10_000 * math.log(2) / 3))]
+
+
+AUDITED = log(
+    (0, trade_value(START, price=0.00001)),
+    (9.999999, trade_value(START, "junk", size=0)),
+    (10, trade_value(START, "ETHUSDT", 1e6)),
+    (11, trade_value(START, "btcusdt", NAN)),
+    (19, trade_value(START, price=1000000.5)),
+    (25, None),
+    (3600, trade_value(START, price=0.0)),
+)
+
+
+def test_the_audit_report_counts_each_rule_per_slot_and_dropped_trades_fail_none(report):
+    assert report("batch_audit_report", trade_records=AUDITED) == [
+        (at(0), "price_range", 1, 0, True, True),
+        (at(0), "ticker_allowed", 1, 0, True, True),
+        (at(10), "price_range", 3, 2, False, False),
+        (at(10), "ticker_allowed", 3, 1, False, False),
+    ]
+
+
+def test_reconciliation_gives_every_record_one_fate(report):
+    found = report("ingest_reconciliation", trade_records=AUDITED)
+    assert found == [(at(0), 6, 1, 1, 1, 3, 1, 1), (at(3600), 1, 0, 1, 0, 0, 0, 0)]
+
+
+def test_each_resolution_includes_its_start_and_breaks_ties_by_number(report):
+    rows = [tick(2, at(0), 4.0, 1), tick(1, at(0), 2.0, 3), tick(3, at(60), 1.0, 4), tick(4, at(300), 9.0, 2)]
+    found = [row[:1] + row[2:] for row in report("candles_multi_resolution", trade_ticks=[*rows, tick(5, at(1), INF)])]
+    assert found == [
+        ("1d", at(0), 2.0, 9.0, 1.0, 9.0, 10, 4, 3.2),
+        ("1h", at(0), 2.0, 9.0, 1.0, 9.0, 10, 4, 3.2),
+        ("1m", at(0), 2.0, 4.0, 2.0, 4.0, 4, 2, 2.5),
+        ("1m", at(60), 1.0, 1.0, 1.0, 1.0, 4, 1, 1.0),
+        ("1m", at(300), 9.0, 9.0, 9.0, 9.0, 2, 1, 9.0),
+        ("5m", at(0), 2.0, 4.0, 1.0, 1.0, 8, 3, 1.75),
+        ("5m", at(300), 9.0, 9.0, 9.0, 9.0, 2, 1, 9.0),
+    ]
+
+
+def test_a_reaction_runs_from_just_after_the_headline_to_the_end_of_its_last_minute(report):
+    trades = [(0, 2.0, 1), (0, 4.0, 1), (0.000001, 5.0, 10), (900, 6.0, 20), (900.000001, 7.0, 40)]
+    items = [("$btc up", 0.5, 0), ("BTCUSDT, btc", None, 9999), ("Btc", -1.0, -901), ("BTCX", 1.0, 0)]
+    found = report(
+        "news_price_reaction",
+        trade_ticks=[tick(seq, at(time), *rest) for seq, (time, *rest) in enumerate(trades)],
+        news_headlines=[(n, "wire", headline, score, at(time)) for n, (headline, score, time) in enumerate(items)],
+        instruments=[("BTCUSDT", "BTC", False)],
+    )
+    assert found == [
+        (0, "BTCUSDT", 0.5, 4.0, 6.0, 30, 1.5),
+        (1, "BTCUSDT", None, 7.0, None, 0, None),
+        (2, "BTCUSDT", -1.0, None, None, 0, None),
+    ]
+
+
+def test_an_envelope_has_its_fields_in_order_with_time_rounded_down(report):
+    rows = [(1, 64, at(0.0019, EPOCH), b"\0\0\0\1\xff"), (2, 0, at(-0.0001, EPOCH), None), (3, 1, EPOCH, b"")]
+    assert report("topic_archive", trade_records=rows) == [
+        (1, 64, at(0.001, EPOCH), True, 5, "00000001FF", "0000000109 02 8001 02 01 0A 020A00000001FF".replace(" ", "")),
+        (2, 0, at(-0.001, EPOCH), False, -1, None, "0000000109 04 00 01 00 01 00".replace(" ", "")),
+        (3, 1, EPOCH, False, 0, "", "0000000109 06 02 00 00 00 0200".replace(" ", "")),
+    ]
+
+
+def test_drift_lists_the_windows_that_a_late_trade_would_have_changed_or_made(report):
+    sent = [(0, 5, 2.0), (1, 1000, 9.0), (86400, 15, 1.0)]
+    records = log(*((came, trade_value(at(time), "A", price)) for came, time, price in sent))
+    assert sorted(report("candle_stream_drift", trade_records=records)) == [
+        *((at(start), "A", "stale", 2.0, 2.0, 2.0, 2.0, 1, 2.0, 2.0, 1.0, 1.0, 2) for start in range(-40, 10, 10)),
+        (at(10), "A", "missing", None, None, None, None, None, 1.0, 1.0, 1.0, 1.0, 1),
+    ]
