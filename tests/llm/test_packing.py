@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -34,6 +35,23 @@ def test_two_items_replace_the_smallest_when_they_fit_more_tightly():
     assert packing.best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]
 
 
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_the_plan_has_the_bins_of_best_two_fit_done_one_item_at_a_time(lengths):
+    left, bins = sorted(lengths, reverse=True), []
+    while left:
+        chosen = []
+        for length in list(left):
+            if sum(chosen) + length <= 30:
+                chosen.append(left.pop(left.index(length)))
+        pairs = [pair for pair in combinations(left, 2) if chosen[-1] < sum(pair) <= 30 - sum(chosen[:-1])]
+        if len(chosen) > 1 and pairs:
+            pair = max(pairs, key=lambda pair: (sum(pair), pair))
+            left = sorted((Counter(left) - Counter(pair) + Counter([chosen.pop()])).elements(), reverse=True)
+            chosen += pair
+        bins.append(Counter(chosen))
+    assert [chosen for chosen, times in packing.best_two_fit(Counter(lengths), 30) for _ in range(times)] == bins
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9)))
 def test_every_item_gets_one_place_in_a_small_plan(counts):
     bins, placed = packing.best_two_fit(counts, 40), Counter()
