@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, frames
@@ -52,6 +52,10 @@ class Directory:
     def buckets(self, keys: np.ndarray) -> np.ndarray:
         return self.slots[keys >> KEY_BITS - self.depth]
 
+    def bucket_column(self) -> Column:
+        """The ``bucket`` of the column ``key``."""
+        return F.arrow_udf(lambda keys: pa.array(self.buckets(keys.to_numpy())), "int")("key").alias("bucket")
+
     def split(self, overfull: np.ndarray) -> Directory:
         """Halve the key ranges of the marked buckets, doubling the directory if one of them has a single slot."""
         slots = np.repeat(self.slots, 2) if (self.depths[overfull] == self.depth).any() else self.slots
@@ -98,13 +102,8 @@ class HashIndex:
         # Small corpora get smaller buckets, so that every owner has some.
         share = (log.agg(F.sum("size")).first()[0] or 0) // (4 * frames.shuffle_partitions(docs))
         directory = grow_directory(log, min(bucket_bytes, share))
-
-        @F.arrow_udf("int")
-        def bucket(keys: pa.Array) -> pa.Array:
-            return pa.array(directory.buckets(keys.to_numpy()))
-
         counted = F.size("members").alias("n")
-        entries = log.select(bucket("key").alias("bucket"), "key", "body", "chars", "best_id", counted, "entry")
+        entries = log.select(directory.bucket_column(), "key", "body", "chars", "best_id", counted, "entry")
         pages = entries.repartition("bucket").sortWithinPartitions("key").mapInArrow(_own_ranges, PAGE)
         return cls(directory, log, frames.store(pages, scratch))
 
@@ -116,10 +115,15 @@ class HashIndex:
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("sha256").alias("text_sha256"))
 
     def lookup(self, docs: DataFrame, key_bits: int = KEY_BITS) -> DataFrame:
-        """``doc_id`` and ``keep_id`` of the rows of another table whose text the index has."""
+        """``doc_id`` and ``keep_id`` of the rows of another table whose text the index has.
+
+        The directory names the buckets that can hold them, and the scan of the pages skips all others.
+        """
         rows = frames.texts(frames.identified(docs), F.lit(0).alias("chars"))
         probes = frames.store(rows.mapInArrow(partial(_log_entries, key_bits=key_bits), ENTRY), None)
-        heads = self.pages.where(F.col("body").isNotNull()).select("key", "body", "keep_id")
+        named = probes.select(self.directory.bucket_column()).distinct().toArrow()[0].to_pylist()
+        wanted = self.pages.where(f"bucket IN ({', '.join(map(str, [-1, *named]))})")
+        heads = wanted.where(F.isnotnull("body")).select("key", "body", "keep_id")
         found = join_spread(probes, heads, ["key", "body"], "best_id")
         return found.select(F.explode("members").alias("doc_id"), "keep_id")
 
