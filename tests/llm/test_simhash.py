@@ -6,7 +6,8 @@ import pytest
 import xxhash
 
 from tests.llm import corpus
-from tickloom.llm import components, queries, simhash
+from tickloom.llm import queries, simhash
+from tickloom.operators import components
 from tickloom.sources.scratch import Scratch
 
 
@@ -42,13 +43,15 @@ def test_an_empty_table(spark):
     assert simhash.near_duplicates(corpus.documents(spark, [])).collect() == []
 
 
-def test_a_fingerprint_visits_the_home_of_every_neighbour():
-    covering = simhash.Covering(2 * simhash.RADIUS + 2)
-    flips = np.array([1 << a | 1 << b for a in range(63) for b in range(a + 1)])
+@pytest.mark.parametrize("codes", [simhash.COARSE, simhash.FINE])
+def test_a_fingerprint_visits_the_home_of_every_neighbour_and_no_other_anchor(codes):
+    at_home, visiting = (simhash.Covering(codes, distance) for distance in (0, 2))
+    flips = np.array([0, *(1 << a | 1 << b for a in range(64) for b in range(a + 1))], np.uint64).view(np.int64)
     for value in np.random.default_rng(0).integers(-(2**63), 2**63, 50):
-        anchors, _ = covering.within_reach(np.array([value]))
-        assert len(set(anchors)) == len(anchors) < 1000
-        assert set(simhash.Covering(simhash.RADIUS).home(value ^ flips)) <= set(anchors)
+        anchors, _ = visiting.anchors(np.array([value]))
+        homes, which = at_home.anchors(value ^ flips)
+        assert len(set(anchors)) == len(anchors) < 1000 and which.tolist() == list(range(len(flips)))
+        assert set(homes) == set(anchors)
 
 
 @pytest.mark.parametrize(("distance", "crowd"), [(2, 1024), (2, 2), (3, 2)])

@@ -1,37 +1,56 @@
 """SimHash near-duplicates, found through the anchor points of a covering code.
 
-The anchors are the 2**24 words of two binary Golay codes, over the low 46 bits of a fingerprint.
-Every fingerprint has a home anchor within the covering radius 6. One that is at most ``d`` bits
-from it is therefore within ``6 + d`` of that anchor, so each distinct fingerprint visits all anchors
-so near, 78 on average for ``d`` = 2, and is compared with those at home there (Afrati and others, 2012).
+The anchors are the 2**36 words of four perfect codes side by side, which cover all 64 bits. In each part,
+a fingerprint lies within that code's covering radius of its home anchor. So each distinct fingerprint
+visits every anchor that is within those radii plus the threshold, 165 on average for two bits, and is
+compared with those at home there (Afrati and others, 2012).
 
-A large family of near copies crowds a few anchors. Their visitors meet at the points halfway
-between them instead, where only a fixed number of fingerprints can come together.
+A large family of near copies crowds a few anchors. Their visitors meet in the same way at the anchors of
+a finer code, none of which can be home to over 128 fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, islice, repeat
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm import arrays, components, frames
+from tickloom.llm import arrays, frames
+from tickloom.operators import components
 from tickloom.operators.skew import join_spread
 from tickloom.sources.scratch import Scratch
 
 SEED = 42
-# The perfect binary Golay code: its length, data bits, covering radius and generator polynomial.
-CODE_BITS, DATA_BITS, RADIUS, GENERATOR = 23, 12, 3, 0b110001110101
-CHECK_BITS = CODE_BITS - DATA_BITS
 VISITOR_SALTS = 8
 SHINGLES_AT_ONCE = 1 << 16
-VISITORS_AT_ONCE = 4096
+VISITS_AT_ONCE = 1 << 18
+
+
+class Code(NamedTuple):
+    """A perfect cyclic code: every word of its length lies within the covering radius of exactly one code word."""
+
+    length: int
+    radius: int
+    generator: int
+
+    def syndromes(self, words: np.ndarray) -> np.ndarray:
+        """The remainders by the generator polynomial, which are equal for words that differ by a code word."""
+        degree = self.generator.bit_length() - 1
+        for bit in range(self.length - 1, degree - 1, -1):
+            words = words ^ (words >> bit & 1) * (self.generator << bit - degree)
+        return words
+
+
+# The binary Golay code and three Hamming codes, with their generator polynomials.
+GOLAY = Code(23, 3, 0b110001110101)
+HAMMING_3, HAMMING_15, HAMMING_63 = Code(3, 1, 0b111), Code(15, 1, 0b10011), Code(63, 1, 0b1000011)
+COARSE, FINE = (GOLAY, GOLAY, HAMMING_15, HAMMING_3), (HAMMING_63,)
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -90,87 +109,74 @@ def near_pairs(distinct: DataFrame, max_distance: int, crowd: int, scratch: Scra
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
-    prints = distinct.select("fingerprint").repartition(frames.shuffle_partitions(distinct), "fingerprint")
-    homes = frames.store(prints.mapInArrow(_homes, "anchor int, low long"), scratch)
+    homes, visits = _at_anchors(distinct, COARSE, max_distance)
+    homes = frames.store(homes, scratch)
     crowded = homes.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
     # A crowded anchor has one resident without a fingerprint, which notes who came.
     residents = homes.join(crowded, "anchor", "left_anti").unionByName(crowded, allowMissingColumns=True)
-    residents = residents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_SALTS - 1))))
-    visits = prints.mapInArrow(partial(_visits, reach=2 * RADIUS + max_distance), "anchor int, high long")
-    visits = visits.withColumn("salt", F.pmod(F.hash("high"), F.lit(VISITOR_SALTS)))
-    near = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
-    met = visits.join(residents, ["anchor", "salt"]).where(F.col("low").isNull() | near).select("low", "high")
-    met = frames.store(met, scratch)
+    met = frames.store(_compared(residents, visits, max_distance), scratch)
+    throng = met.where(F.isnull("low")).select(F.col("high").alias("fingerprint")).distinct()
+    return met.dropna().unionByName(_compared(*_at_anchors(throng, FINE, max_distance), max_distance))
 
-    throng = met.where(F.col("low").isNull()).select("high").distinct()
-    lows = throng.select(F.col("high").alias("low"), _ball("high", max_distance // 2))
-    halfway = lows.join(throng.select("high", _ball("high", max_distance - max_distance // 2)), "point").where(near)
-    return met.where(F.col("low").isNotNull()).unionByName(halfway.select("low", "high"))
 
+def _at_anchors(distinct: DataFrame, codes: Sequence[Code], max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint as ``low`` at its home ``anchor``, and as ``high`` at every anchor that it visits."""
 
-def _ball(centre: str, radius: int) -> Column:
-    """One row for each ``point`` within ``radius`` bits of the centre."""
-    flips = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(64), size)]
-    masks = F.from_json(F.lit(str(np.array(flips, np.uint64).view(np.int64).tolist())), "array<long>")
-    return F.explode(F.transform(masks, F.col(centre).bitwiseXOR)).alias("point")
+    def settle(batches: Iterator[pa.RecordBatch], distance: int, name: str) -> Iterator[pa.RecordBatch]:
+        covering = Covering(codes, distance)
+        for batch in filter(len, batches):
+            prints = batch[0].to_numpy()
+            at_once = 1 + VISITS_AT_ONCE // len(covering.anchors(prints[:1])[0])
+            for some in np.split(prints, range(at_once, len(prints), at_once)):
+                anchors, which = covering.anchors(some)
+                yield pa.record_batch({"anchor": anchors, name: some[which]})
 
+    prints = distinct.select("fingerprint").repartition(frames.shuffle_partitions(distinct), "fingerprint")
+    homes = prints.mapInArrow(lambda batches: settle(batches, 0, "low"), "anchor long, low long")
+    return homes, prints.mapInArrow(lambda batches: settle(batches, max_distance, "high"), "anchor long, high long")
 
-def _syndromes(words: np.ndarray) -> np.ndarray:
-    """The remainder by the generator polynomial, which is 0 exactly for code words."""
-    for bit in range(CODE_BITS - 1, CHECK_BITS - 1, -1):
-        words = words ^ (words >> bit & 1) * (GENERATOR << bit - CHECK_BITS)
-    return words
+
+def _compared(residents: DataFrame, visits: DataFrame, max_distance: int) -> DataFrame:
+    """The near pairs that meet at an anchor. Its visitors are spread over a few tasks."""
+    residents = residents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_SALTS - 1))))
+    visits = visits.withColumn("salt", F.pmod(F.hash("high"), F.lit(VISITOR_SALTS)))
+    near = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
+    return visits.join(residents, ["anchor", "salt"]).where(F.isnull("low") | near).select("low", "high")
 
 
 class Covering:
-    """Finds anchors near fingerprints, from the error patterns of up to ``reach`` bits by syndrome and weight."""
-
-    def __init__(self, reach: int):
-        self.reach = reach
-        layer, layers = np.zeros(1, np.int32), []
-        for _ in range(reach + 1):
-            layers.append(layer)
-            layer = np.concatenate([layer[layer < 1 << bit] | 1 << bit for bit in range(CODE_BITS)])
+    """Finds the anchors that can be home to a fingerprint within ``distance`` bits of a given one.
+
+    The codes cover consecutive parts of a fingerprint from its lowest bit. An anchor is named by the data bits
+    of its code words. For each code, a table lists the error patterns by syndrome, and within one by how many
+    bits they have beyond the covering radius.
+    """
+
+    def __init__(self, codes: Sequence[Code], distance: int):
+        self.codes, self.distance = codes, distance
+        self.tables = {code: self._error_patterns(code) for code in set(codes)}
+
+    def anchors(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every such anchor, and which fingerprint it is for. With a distance of 0 that is each one's home."""
+        which, names = np.arange(len(prints)), np.zeros(len(prints), np.int64)
+        spare = np.full(len(prints), self.distance)
+        for code, shift in zip(self.codes, accumulate((code.length for code in self.codes), initial=0)):
+            errors, excess, bounds = self.tables[code]
+            words, degree = prints >> shift & (1 << code.length) - 1, code.generator.bit_length() - 1
+            classes = (code.syndromes(words) * (self.distance + 1))[which]
+            counts = bounds[classes + spare + 1] - bounds[classes]
+            chosen = arrays.ranges(bounds[classes], counts)
+            which, spare = np.repeat(which, counts), np.repeat(spare, counts) - excess[chosen]
+            names = np.repeat(names, counts) << code.length - degree | (words[which] ^ errors[chosen]) >> degree
+        return names, which
+
+    def _error_patterns(self, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        layers = [np.zeros(1, np.int64)]
+        for _ in range(code.radius + self.distance):
+            layers.append(np.concatenate([layers[-1][layers[-1] < 1 << bit] | 1 << bit for bit in range(code.length)]))
         errors = np.concatenate(layers)
-        classes = _syndromes(errors) * (reach + 1) + np.bitwise_count(errors)
-        self.errors = errors[np.argsort(classes)]
-        self.bounds = arrays.offsets_of(np.bincount(classes, minlength=(reach + 1) << CHECK_BITS))
-
-    def _halves(self, prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The two coded parts of each fingerprint, each with the class of its error patterns of weight 0."""
-        words = [prints >> shift & (1 << CODE_BITS) - 1 for shift in (0, CODE_BITS)]
-        return [(word, _syndromes(word) * (self.reach + 1)) for word in words]
-
-    def _anchors(self, low: np.ndarray, low_error: np.ndarray, high: np.ndarray, high_error: np.ndarray) -> np.ndarray:
-        low, high = (low ^ self.errors[low_error]) >> CHECK_BITS, (high ^ self.errors[high_error]) >> CHECK_BITS
-        return (high << DATA_BITS | low).astype(np.int32)
-
-    def home(self, prints: np.ndarray) -> np.ndarray:
-        (low, low_class), (high, high_class) = self._halves(prints)
-        return self._anchors(low, self.bounds[low_class], high, self.bounds[high_class])
-
-    def within_reach(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every anchor within reach of a fingerprint, and which fingerprint that is."""
-        (low, low_class), (high, high_class) = self._halves(prints)
-        counts = self.bounds[low_class + self.reach + 1] - self.bounds[low_class]
-        which, low_error = np.repeat(np.arange(len(prints)), counts), arrays.ranges(self.bounds[low_class], counts)
-        spare = self.reach - np.bitwise_count(self.errors[low_error]).astype(np.int64)
-        first = self.bounds[high_class[which]]
-        counts = self.bounds[high_class[which] + spare + 1] - first
-        which, low_error = np.repeat(which, counts), np.repeat(low_error, counts)
-        return self._anchors(low[which], low_error, high[which], arrays.ranges(first, counts)), which
-
-
-def _homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    covering = Covering(RADIUS)
-    for batch in batches:
-        yield pa.record_batch({"anchor": covering.home(batch[0].to_numpy()), "low": batch[0]})
-
-
-def _visits(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    covering = Covering(reach)
-    for batch in batches:
-        for start in range(0, len(batch), VISITORS_AT_ONCE):
-            prints = batch[0].slice(start, VISITORS_AT_ONCE).to_numpy()
-            anchors, which = covering.within_reach(prints)
-            yield pa.record_batch({"anchor": anchors, "high": prints[which]})
+        excess = np.maximum(np.bitwise_count(errors).astype(np.int64) - code.radius, 0)
+        classes = code.syndromes(errors) * (self.distance + 1) + excess
+        order = np.argsort(classes)
+        bounds = np.searchsorted(classes[order], np.arange((self.distance + 1 << code.generator.bit_length() - 1) + 1))
+        return errors[order], excess[order], bounds
