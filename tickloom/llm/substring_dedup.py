@@ -6,30 +6,33 @@ a segment is a stretch of neighbouring windows with one minimizer.
 
 1. Documents are stored in compressed blocks.
 2. Minimizers are counted. One that occurs once cannot lie in a repeat, and its text never moves.
-3. The other segments go to their minimizer's bucket, with copies in a block combined first. Windows
-   of a crowded minimizer go one by one, by their own hash, which spreads a common passage.
+3. The other segments go to their minimizer's bucket. Of equal ones only two travel: one of the first
+   document and one for all later ones. Windows of a crowded minimizer go one by one, by their own
+   hash, which spreads the many different passages around a common phrase.
 4. A bucket indexes the segments of earlier documents, streams those of later ones through the
    index and marks matching statistics of a window's length or more.
-5. The marks return to their blocks and are cut out.
+5. The marks return to their blocks, pass to all the copies and are cut out.
 
 Hashes only decide what meets where. Bytes decide every match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.llm import arrays, frames
+from tickloom.llm import arrays, combining, frames
 from tickloom.llm.run_index import RunIndex
 from tickloom.sources.scratch import Scratch
 
@@ -39,13 +42,11 @@ INDEX_BYTES = 1 << 18
 HASHED_AT_ONCE = 1 << 15
 MOST_COUNTED = np.iinfo(np.uint16).max
 
-PARCEL = "bucket long, block long, load binary"
-PARCEL_SCHEMA = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "load": pa.binary()})
-# What a parcel of each step holds: one array of each type, all equally long, and then raw bytes.
-TALLIES = (np.uint32, np.uint16)
-VERDICTS = (np.uint32, np.bool_)
-SEGMENTS = (np.uint32, np.int64, np.uint32, np.uint16)
-MARKS = (np.uint32, np.uint32)
+TALLIES = pa.schema({"key": pa.int64(), "count": pa.uint16()})
+PASSAGES = pa.schema({"key": pa.int64(), "holder": pa.int64(), "text": pa.binary()})
+# Answers about a minimizer. That about a passage is where its match starts and ends, in MARK_BITS each.
+UNIQUE, SHARED, CROWDED = range(3)
+MARK_BITS = 16
 
 
 def remove_repeats(
@@ -53,6 +54,7 @@ def remove_repeats(
     length: int = 50,
     carry: Sequence[str] = (),
     crowd: int = 4096,
+    fan_out: int = combining.FAN_OUT,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a ``length``-byte string that also starts in a document with a smaller id.
@@ -60,13 +62,14 @@ def remove_repeats(
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal byte ranges ``start`` and ``end``,
     the ``kept`` bytes, those as ``text`` without characters that a cut went through, and the ``carry``
     columns in a struct ``carried``. Strings are judged on the input, and repeats within a document stay.
-    A minimizer is crowded if it occurs over ``crowd`` times, which changes no result.
+    A minimizer is crowded if it occurs over ``crowd`` times, and a task writes to at most ``fan_out``
+    others. Neither changes the result.
 
     A null text is empty. Rows without an id are left out. Rows that share an id each get a result,
     and neither is earlier than the other.
     """
-    if not 2 <= length <= 4096 or not 1 <= crowd < MOST_COUNTED:
-        raise ValueError(f"length must be from 2 to 4096, and crowd from 1 to below {MOST_COUNTED}")
+    if not 2 <= length <= 4096 or not 1 <= crowd < MOST_COUNTED or fan_out < 2:
+        raise ValueError(f"length must be from 2 to 4096, crowd from 1 to below {MOST_COUNTED} and fan_out above 1")
     scratch = scratch or Scratch(docs.sparkSession, "repeats")
     rows = frames.texts(frames.identified(docs), F.struct(*carry or [F.lit(0)]).alias("carried"))
     carried = rows.schema.toNullable()["carried"]
@@ -75,24 +78,27 @@ def remove_repeats(
     blocks = frames.store(blocks.withColumn("block", F.monotonically_increasing_id()), scratch)
 
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    plan = Routing(length, max(2 * frames.shuffle_partitions(docs), total // BUCKET_BYTES), crowd)
-    bodies = blocks.drop("carried", "n_bytes")
-    with Scratch(docs.sparkSession, "minimizers") as work:
-        tallies = bodies.mapInArrow(plan.tally, PARCEL).groupBy("bucket")
-        shared = frames.store(tallies.applyInArrow(lambda bucket: plan.find_shared(bucket), PARCEL), work)
-        segments = _by_block(bodies, shared).applyInArrow(lambda block, told: plan.send_segments(block, told), PARCEL)
-        matched = segments.groupBy("bucket").applyInArrow(lambda bucket: plan.mark_matches(bucket), PARCEL)
-        marks = frames.store(matched, scratch)
-
+    network = combining.Network.reaching(max(2 * frames.shuffle_partitions(docs), total // BUCKET_BYTES), fan_out)
+    steps, bodies = BlockSteps(length, network), blocks.drop("carried", "n_bytes")
+    counting = combining.Subject(TALLIES, _add_tallies, partial(_judge_tallies, crowd=crowd))
+    matching = combining.Subject(PASSAGES, _merge_passages, partial(_mark_matches, length=length))
+    with Scratch(docs.sparkSession, "parcels") as work:
+        verdicts = frames.store(network.ask(bodies.mapInArrow(steps.tally, combining.PARCEL), counting, work), scratch)
+    with Scratch(docs.sparkSession, "parcels") as work:
+        sent = _by_block(bodies, verdicts).applyInArrow(lambda block, told: steps.send(block, told), combining.PARCEL)
+        marks = frames.store(network.ask(sent, matching, work), scratch)
+
+    replies = verdicts.withColumn("is_mark", F.lit(False)).union(marks.withColumn("is_mark", F.lit(True)))
     result = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, text string"
-    cut = _by_block(blocks, marks).applyInArrow(_cut_out, T.DataType.fromDDL(result).add(carried))
+    result = T.DataType.fromDDL(result).add(carried)
+    cut = _by_block(blocks, replies).applyInArrow(lambda block, told: steps.cut(block, told), result)
     return cut if carry else cut.drop("carried")
 
 
-def _by_block(blocks: DataFrame, parcels: DataFrame):
-    """Blocks with their parcels. Blocks grow when unpacked, so they are not merged into fewer tasks."""
-    tasks = frames.shuffle_partitions(blocks)
-    one, other = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, parcels))
+def _by_block(blocks: DataFrame, replies: DataFrame):
+    """Blocks with their replies. Blocks grow when unpacked, so they are not merged into fewer tasks."""
+    tasks, replies = frames.shuffle_partitions(blocks), replies.withColumnRenamed("node", "block")
+    one, other = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, replies))
     return one.cogroup(other)
 
 
@@ -111,35 +117,6 @@ def _open(blocks: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray,
     return blocks["doc_ids"][row].values.to_numpy(), data, np.append(0, blocks["ends"][row].values.to_numpy())
 
 
-def _parcels(buckets, blocks, columns: Sequence[np.ndarray], types, strings: pa.Array | None = None) -> pa.Table:
-    """One compressed row for each pair of bucket and block. One of the two is the same for all items."""
-    buckets, blocks = np.broadcast_arrays(buckets, blocks)
-    order = np.lexsort((buckets, blocks))
-    bounds = arrays.run_offsets((buckets + blocks)[order])
-    columns = [column[order].astype(kind) for column, kind in zip(columns, types)]
-    data, offsets = arrays.flatten(strings.take(order)) if strings is not None else (None, None)
-    compress, loads = zstandard.ZstdCompressor(1).compress, []
-    for low, high in pairwise(bounds):
-        parts = [np.int64(high - low), *(column[low:high] for column in columns)]
-        parts += [] if strings is None else [data[offsets[low] : offsets[high]]]
-        loads.append(compress(b"".join(part.tobytes() for part in parts)))
-    first = order[bounds[:-1]]
-    return pa.table([buckets[first], blocks[first], loads], schema=PARCEL_SCHEMA)
-
-
-def _unpack(parcels: pa.Table, address: str, types) -> list[np.ndarray]:
-    """The ``address`` of each item in the parcels, the items' columns and their raw bytes."""
-    parts, counts = [[np.zeros(0, kind)] for kind in (*types, np.uint8)], []
-    for load in map(zstandard.ZstdDecompressor().decompress, parcels["load"].to_pylist()):
-        counts.append(int.from_bytes(load[:8], "little"))
-        at = 8
-        for column, kind in zip(parts, types):
-            column.append(np.frombuffer(load, kind, counts[-1], at))
-            at += column[-1].nbytes
-        parts[-1].append(np.frombuffer(load, np.uint8, offset=at))
-    return [np.repeat(parcels[address].to_numpy(), np.array(counts, np.int64)), *map(np.concatenate, parts)]
-
-
 def _piece_hashes(eights: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
     """Hashes of the ``size`` bytes at ``starts``, or at every position where they fit."""
     hashes = np.uint64(0)
@@ -150,18 +127,38 @@ def _piece_hashes(eights: np.ndarray, size: int, starts: np.ndarray | None = Non
     return hashes
 
 
+class Passages(NamedTuple):
+    """Stretches of a block, each with the key that it travels by and the id of its document."""
+
+    keys: np.ndarray
+    holders: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Passages:
+        return Passages(*(column[rows] for column in self))
+
+    def texts(self, data: np.ndarray) -> pa.Array:
+        return arrays.binary(data[arrays.ranges(self.starts, self.sizes)], arrays.offsets_of(self.sizes))
+
+    def without_copies(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_stand_ins`` in order of the keys. Only a block's worth of text is spelled out at a time."""
+        order, chosen = np.argsort(self.keys, kind="stable"), [np.zeros(0, np.int64)]
+        stand_in = np.empty_like(order)
+        for low, high in arrays.cuts(arrays.offsets_of(self.sizes[order]), BLOCK_BYTES):
+            rows = order[low:high]
+            picked, local = _stand_ins(self.take(rows).texts(data), self.holders[rows])
+            stand_in[rows] = local + sum(map(len, chosen))
+            chosen.append(rows[picked])
+        return np.concatenate(chosen), stand_in
+
+
 @dataclass(frozen=True)
-class Routing:
-    """The steps that blocks and buckets run. A key is a bucket in its high half and a tag in its low half."""
+class BlockSteps:
+    """What a block does. It keeps nothing between steps, but works out again what it asked."""
 
     length: int
-    buckets: int
-    crowd: int
-
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        hashes = arrays.scramble(hashes)
-        bucket = (hashes >> np.uint64(32)) % np.uint64(self.buckets)
-        return (bucket << np.uint64(32) | hashes & 0xFFFFFFFF).view(np.int64)
+    network: combining.Network
 
     def segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and key of each segment. None has more windows than overlap its first."""
@@ -188,71 +185,98 @@ class Routing:
         counts = np.diff(starts, append=total) * within
         parts = -(-counts // width)
         skipped = arrays.ranges(np.zeros_like(parts), parts) * width
-        starts, counts, keys = (np.repeat(column, parts) for column in (starts, counts, self._keys(minimizers)))
+        starts, counts, keys = (np.repeat(of, parts) for of in (starts, counts, self.network.keys(minimizers)))
         return starts + skipped, np.minimum(counts - skipped, width), keys
 
     def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
                 keys, counts = np.unique(self.segments(*_open(batch, row)[1:])[2], return_counts=True)
-                yield from _parcels(keys >> 32, block, [keys, np.minimum(counts, MOST_COUNTED)], TALLIES).to_batches()
-
-    def find_shared(self, tallies: pa.Table) -> pa.Table:
-        """Tell each block which of its minimizers occur again, and which are crowded."""
-        blocks, tags, counts, _ = _unpack(tallies, "block", TALLIES)
-        codes, _ = arrays.factorize(tags)
-        totals = np.bincount(codes, counts)[codes]
-        again = totals > 1
-        return _parcels(
-            tallies["bucket"][0].as_py(), blocks[again], [tags[again], totals[again] > self.crowd], VERDICTS
-        )
-
-    def send_segments(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
-        """Address a block's shared segments. Those that the block itself has earlier go as finished marks."""
-        if not len(verdicts):
-            return PARCEL_SCHEMA.empty_table()
+                tallies = pa.record_batch([keys, np.minimum(counts, MOST_COUNTED)], schema=TALLIES)
+                yield from self.network.send(block, tallies).to_batches()
+
+    def send(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
         ids, data, offsets = _open(block)
-        buckets, tags, crowded, _ = _unpack(verdicts, "bucket", VERDICTS)
-        starts, counts, keys = self.segments(data, offsets)
-        whole, split = (np.isin(keys, (buckets << 32 | tags)[chosen]) for chosen in (~crowded, crowded))
-        singles = arrays.ranges(starts[split], counts[split])
-        keys = np.append(keys[whole], self._keys(_piece_hashes(arrays.eight_bytes(data), self.length, singles)))
-        sizes = np.append(counts[whole], np.ones_like(singles)) + self.length - 1
-        starts = np.append(starts[whole], singles)
-        holders = ids[np.searchsorted(offsets, starts, "right") - 1]
-
-        number, parcels = block["block"][0].as_py(), []
-        order = np.argsort(keys)
-        for low, high in arrays.cuts(arrays.offsets_of(sizes[order]), BLOCK_BYTES):
-            key, start, size, holder = (column[order[low:high]] for column in (keys, starts, sizes, holders))
-            strings = arrays.binary(data[arrays.ranges(start, size)], arrays.offsets_of(size))
-            later = _copies(strings, holder)[1]
-            columns = [column[~later] for column in (key, holder, start, size)]
-            parcels.append(_parcels(key[~later] >> 32, number, columns, SEGMENTS, strings.filter(~later)))
-            parcels.append(_parcels(np.full(later.sum(), -1 - number), number, [start[later], size[later]], MARKS))
-        return pa.concat_tables(parcels)
-
-    def mark_matches(self, parcels: pa.Table) -> pa.Table:
-        """Mark what each segment of a bucket shares with segments of earlier documents."""
-        bucket = parcels["bucket"][0].as_py()
-        if bucket < 0:
-            return parcels
-        blocks, tags, holders, starts, sizes, data = _unpack(parcels, "block", SEGMENTS)
-        strings = arrays.binary(data, arrays.offsets_of(sizes))
-        # A segment is looked up once for its first document and once for all later ones.
-        codes, later = _copies(strings, holders)
-        _, chosen, entry = np.unique(2 * codes + later, return_index=True, return_inverse=True)
-        first, end = earlier_matches(strings.take(chosen), tags[chosen], holders[chosen], self.length)
-        first, size = first[entry], (end - first)[entry]
-        return _parcels(bucket, blocks[size > 0], [(starts + first)[size > 0], size[size > 0]], MARKS)
-
-
-def _copies(strings: pa.Array, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the strings, and whether a document with a smaller id holds the same string."""
+        asked, _ = self._questions(ids, data, offsets, verdicts)
+        parts = (asked.take(slice(*rows)) for rows in arrays.cuts(arrays.offsets_of(asked.sizes), BLOCK_BYTES))
+        texts = pa.concat_arrays([pa.array([], pa.binary()), *(part.texts(data) for part in parts)])
+        return self.network.send(block["block"][0].as_py(), pa.record_batch([*asked[:2], texts], schema=PASSAGES))
+
+    def cut(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        ids, data, offsets = _open(block)
+        starts = ends = np.zeros(0, np.int64)
+        if len(replies):
+            asked, marked = self._questions(ids, data, offsets, replies.filter(pc.invert(replies["is_mark"])))
+            starts, ends = marked(combining.answers(replies.filter(replies["is_mark"]), len(asked.keys)))
+        return _cut_out(ids, data, offsets, starts, ends).append_column("carried", block["carried"][0].values)
+
+    def _questions(
+        self, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, verdicts: pa.Table
+    ) -> tuple[Passages, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
+        """The passages that a block asks about, and a function from their marks to the byte ranges to remove."""
+        starts, windows, keys = self.segments(data, offsets)
+        distinct, which = np.unique(keys, return_inverse=True)
+        verdict = combining.answers(verdicts, len(distinct))[which]
+        starts, windows, keys, verdict = (column[verdict != UNIQUE] for column in (starts, windows, keys, verdict))
+        shared = Passages(keys, ids[np.searchsorted(offsets, starts, "right") - 1], starts, windows + self.length - 1)
+        chosen, segment_of = shared.without_copies(data)
+
+        # A chosen segment is asked about whole or, if its minimizer is crowded, window by window.
+        crowded = verdict[chosen] == CROWDED
+        counts = np.where(crowded, windows[chosen], 1)
+        skipped, single = arrays.ranges(np.zeros_like(counts), counts), np.flatnonzero(np.repeat(crowded, counts))
+        parts, stand_in = shared.take(np.repeat(chosen, counts)), np.arange(len(skipped))
+        parts.starts[single] += skipped[single]
+        hashes = _piece_hashes(arrays.eight_bytes(data), self.length, parts.starts[single])
+        parts.keys[single], parts.sizes[single] = self.network.keys(hashes), self.length
+        picked, local = parts.take(single).without_copies(data)
+        stand_in[single] = single[picked][local]
+        asked = np.flatnonzero(stand_in == np.arange(len(stand_in)))
+        asked = asked[np.argsort(parts.keys[asked], kind="stable")]
+
+        def marked(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            marks = np.zeros(len(stand_in), np.int64)
+            marks[asked] = answers
+            first, end = np.divmod(marks[stand_in], 1 << MARK_BITS)
+            hit, low, high = end > 0, np.full(len(chosen), 1 << MARK_BITS), np.zeros(len(chosen), np.int64)
+            # The windows of a segment all overlap, so its marks make one range.
+            owner = np.repeat(np.arange(len(chosen)), counts)[hit]
+            np.minimum.at(low, owner, (skipped + first)[hit])
+            np.maximum.at(high, owner, (skipped + end)[hit])
+            cut = high[segment_of] > 0
+            return (starts + low[segment_of])[cut], (starts + high[segment_of])[cut]
+
+        return parts.take(asked), marked
+
+
+def _add_tallies(tallies: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    keys, which = np.unique(tallies["key"].to_numpy(), return_inverse=True)
+    counts = np.minimum(np.bincount(which, tallies["count"].to_numpy()), MOST_COUNTED).astype(np.uint16)
+    return pa.record_batch([keys, counts], schema=TALLIES), which
+
+
+def _judge_tallies(tallies: pa.RecordBatch, crowd: int) -> np.ndarray:
+    counts = tallies["count"].to_numpy()
+    return np.select([counts > crowd, counts > 1], [CROWDED, SHARED], UNIQUE)
+
+
+def _merge_passages(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    chosen, stand_in = _stand_ins(passages["text"], passages["holder"].to_numpy())
+    order = np.argsort(passages["key"].to_numpy()[chosen], kind="stable")
+    return passages.take(chosen[order]), np.argsort(order)[stand_in]
+
+
+def _stand_ins(strings: pa.Array, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that stand for all, and which stands for each: per string, one of its first holder and one other."""
     codes, distinct = arrays.factorize(strings)
     earliest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, holders)
-    return codes, holders > earliest[codes]
+    return np.unique(2 * codes + (holders > earliest[codes]), return_index=True, return_inverse=True)[1:]
+
+
+def _mark_matches(passages: pa.RecordBatch, length: int) -> np.ndarray:
+    first, end = earlier_matches(passages["text"], passages["key"].to_numpy(), passages["holder"].to_numpy(), length)
+    return np.where(end > 0, first << MARK_BITS | end, 0)
 
 
 def earlier_matches(
@@ -287,12 +311,9 @@ def earlier_matches(
     return first, end
 
 
-def _cut_out(block: pa.Table, marks: pa.Table) -> pa.Table:
-    ids, data, offsets = _open(block)
-    _, starts, sizes, _ = _unpack(marks, "block", MARKS)
+def _cut_out(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     order = np.argsort(starts)
-    starts = starts[order].astype(np.int64)
-    reach = np.maximum.accumulate(starts + sizes[order])
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
     holder = np.searchsorted(offsets, starts, "right") - 1
     opens = arrays.run_starts(holder)
     opens[1:] |= starts[1:] > reach[:-1]
@@ -305,5 +326,5 @@ def _cut_out(block: pa.Table, marks: pa.Table) -> pa.Table:
         kept.append(b"".join(pieces))
         text.append("".join(piece.decode(errors="ignore") for piece in pieces))
     spans = pa.StructArray.from_arrays([starts - offsets[holder], ends - offsets[holder]], ["start", "end"])
-    columns = [ids, np.diff(offsets), arrays.lists(spans, bounds), kept, text, block["carried"][0].values]
-    return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept", "text", "carried"])
+    columns = [ids, np.diff(offsets), arrays.lists(spans, bounds), kept, text]
+    return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept", "text"])
