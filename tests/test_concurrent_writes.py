@@ -4,6 +4,8 @@ import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.test_tables import DAY, candle, candle_rows
 from tickloom.maintenance import candles, compaction, retention, trades
 from tickloom.session import scoped_settings
 from tickloom.sources import leases
+from tickloom.sources.journal import UnfinishedUpkeep
 from tickloom.sources.tables import Table
 from tickloom.streaming.candles import start_candles
 from tickloom.streaming.drills import RehearsedCrash, crashing_after_write
@@ -28,7 +31,7 @@ def threads():
 @pytest.fixture
 def while_replacing(monkeypatch, threads):
     """Start a job just before the next replacing of partitions, and see that it has to wait for a lease."""
-    turned_away, has_rival, replace = threading.Event(), leases._Claim.has_rival, Table.replace_partitions
+    turned_away, has_rival, overwrite = threading.Event(), leases._Claim.has_rival, Table.replace_partitions
     monkeypatch.setattr(leases._Claim, "has_rival", lambda claim: has_rival(claim) and not turned_away.set())
     started = []
 
@@ -39,7 +42,7 @@ def while_replacing(monkeypatch, threads):
                 assert not turned_away.is_set()
                 started.append(threads.submit(job))
                 assert turned_away.wait(120) and not started[0].done()
-            replace(table, *arguments, **options)
+            overwrite(table, *arguments, **options)
 
         monkeypatch.setattr(Table, "replace_partitions", replace_late)
         return lambda: started[0].result(timeout=120)
@@ -172,3 +175,25 @@ def test_trades_that_come_between_a_dead_expiry_and_its_rerun_count_once(spark,
     add(100)
     retention.expire(table, history, journal, cutoff)
     assert numbers(table) == [] and numbers(history, "volume") == [111, 111]
+
+
+def test_other_upkeep_is_refused_until_a_dead_compaction_has_been_rerun(spark, warehouse):
+    table, history = warehouse.ticks.create(), warehouse.trade_history
+    expire = partial(retention.expire, table, history, warehouse.journal("retention"), at(DAY).date())
+    for seq in (1, 2):
+        table.append(ticks(spark, [tick(seq, at(0))]))
+    with pytest.raises(RehearsedCrash):
+        compaction.compact(crashing_after_write(table), warehouse.journal("ticks"))
+    table.append(ticks(spark, [tick(3, at(0))]))
+    with pytest.raises(UnfinishedUpkeep, match="compaction"):
+        expire()
+    compaction.compact(table, warehouse.journal("ticks"))
+    expire()
+    assert numbers(table) == [] and numbers(history, "volume") == [3]
+
+
+def test_a_table_that_the_catalog_places_takes_appends_too(spark, warehouse):
+    table = replace(warehouse.ticks, location=None).create()
+    for _ in range(2):
+        table.append_missing(ticks(spark, [tick(1, at(0)), tick(2, None)]))
+    assert numbers(table) == [1, 2]

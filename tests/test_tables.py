@@ -237,6 +237,7 @@ def test_a_rerun_restores_a_day_lost_halfway_and_keeps_rows_appended_since(spark
 def test_a_copy_that_differs_leaves_the_files_alone(warehouse, fragmented):
     journal, before = warehouse.journal("ticks"), data_files(fragmented)
     lossy = SimpleNamespace(
+        folder=journal.folder,
         open_entries=journal.open_entries,
         write=lambda label, rows: journal.write(label, rows.withColumn("price", F.lit(0.5))),
     )

@@ -54,13 +54,15 @@ def backfill_from_table(
     """``backfill_candles`` from a trade table, of which only the days needed are listed.
 
     Stored trades have no number. Those of one instant are ordered by when they were processed and
-    then by a hash of the price, so that every run gives the same candles.
+    then by a hash of the price, so that every run gives the same candles. The trade table is not compacted
+    or expired meanwhile, since a day that is being replaced would read as empty.
     """
     stored = trades.create().read().withColumn("price_hash", F.hash("price"))
     if days:
         reach = timedelta(days=1, microseconds=micros(window))
         stored = stored.where(F.col("day").between(days[0], days[1] + reach))
-    backfill_candles(stored, table, window=window, slide=slide, days=days, tie_break=("processed_at", "price_hash"))
+    with trades.upkeep():
+        backfill_candles(stored, table, window=window, slide=slide, days=days, tie_break=("processed_at", "price_hash"))
 
 
 def merge_candles(candles: DataFrame, table: Table, journal: Journal) -> DataFrame:
@@ -71,7 +73,7 @@ def merge_candles(candles: DataFrame, table: Table, journal: Journal) -> DataFra
     their days wait meanwhile. Returns the key and the ``action``, ``updated`` or ``inserted``, of each candle.
     """
     key = list(table.key)
-    with table.create().upkeep(), Scratch(table.spark) as scratch:
+    with table.create().upkeep(journal, _MERGE), Scratch(table.spark) as scratch:
         for unfinished in journal.open_entries(_MERGE):
             with table.holding(table.days_of(unfinished.rows())):
                 _upsert(unfinished.rows(), _stored_with(unfinished.rows(), table), table, journal)

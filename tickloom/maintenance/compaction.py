@@ -45,7 +45,7 @@ def compact(
     """
     if not table.day_of or not table.location:
         raise ValueError(f"{table.name} is not a folder of files partitioned by day")
-    with table.create().upkeep():
+    with table.create().upkeep(journal, _COMPACTION):
         return _compact(table, journal, target_file_bytes, bytes_at_once)
 
 

@@ -27,7 +27,7 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
     names of the files that they count. A run that finds them there adds what other files hold, and finishes.
     """
     history.create()
-    with ticks.create().upkeep():
+    with ticks.create().upkeep(journal, _EXPIRY):
         unfinished = journal.open_entries(_EXPIRY)
         begun = history.days_of(unfinished[0].rows()) if unfinished else set()
         days = begun | days_in(ticks.read().where(F.col("day") < cutoff))

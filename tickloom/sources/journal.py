@@ -6,6 +6,7 @@ store to a journal, and its next run finishes the work from there.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ _SEALED = "sealed"
 _CLOSED = "closed"
 
 
+class UnfinishedUpkeep(RuntimeError):
+    """Another job died halfway through rewriting a table, and has to be run again first."""
+
+
 @dataclass(frozen=True)
 class Entry:
     """One copy. It counts from when it is sealed until it is closed."""
@@ -60,3 +65,15 @@ class Journal:
     def _is_open(self, entry: Entry) -> bool:
         marks = files.list_names(self.spark, entry.folder)
         return _SEALED in marks and _CLOSED not in marks
+
+
+def check_in(spark: SparkSession, register: str, journal: Journal | None, label: str) -> None:
+    """Note a job's journal in the folder ``register``, unless another one noted there has open entries."""
+    own = journal and f"{label}-{zlib.crc32(journal.folder.encode()):08x}"
+    noted = [name for name in files.list_names(spark, register) if "." not in name]
+    for name in noted:
+        other, folder = name.rpartition("-")[0], files.read_text(spark, files.join(register, name))
+        if name != own and Journal(spark, folder).open_entries(other):
+            raise UnfinishedUpkeep(f"first rerun the {other} that was interrupted; its journal is {folder}")
+    if own and own not in noted:
+        files.write_text(spark, files.join(register, own), journal.folder)

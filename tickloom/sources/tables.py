@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
@@ -17,6 +17,7 @@ from tickloom.functions.clock import epoch_micros, instant, interval_number, utc
 from tickloom.functions.columns import ticker_key
 from tickloom.session import scoped_settings
 from tickloom.sources import files, leases
+from tickloom.sources.journal import Journal, check_in
 from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 
 # Formats whose tables are plain folders of files, with no table log of their own.
@@ -164,9 +165,17 @@ class Table:
         names = [leases.EVERYTHING] if days is None else [f"day={day or _NULL_PARTITION}" for day in days]
         return self._lease("days", names)
 
-    def upkeep(self) -> AbstractContextManager[None]:
-        """Be the only job that rewrites or deletes rows during a block. Appends go on."""
-        return self._lease("upkeep", [leases.EVERYTHING])
+    @contextmanager
+    def upkeep(self, journal: Journal | None = None, label: str = "") -> Iterator[None]:
+        """Keep all other jobs from rewriting or deleting rows during a block. Appends go on.
+
+        A job names the ``journal`` and ``label`` from which a rerun would finish its work. While such work is
+        unfinished the table may lack rows or hold them twice, so any other job gets ``UnfinishedUpkeep``.
+        """
+        with self._lease("upkeep", [leases.EVERYTHING]):
+            if self._takes_leases:
+                check_in(self.spark, files.join(self._folder, ".journals"), journal, label)
+            yield
 
     def near(self, rows: DataFrame, times: Sequence[str] = ()) -> DataFrame:
         """Stored rows on the days, or hours, of ``rows`` and within their range in each of ``times``.
@@ -241,8 +250,12 @@ class Table:
     def _stored_period(self) -> Column:
         return F.unix_date("day") * 24 + F.col("hour") if self.by_hour else F.unix_date("day")
 
+    @property
+    def _takes_leases(self) -> bool:
+        return self.format in FILE_FORMATS and bool(self.day_of)
+
     def _lease(self, kind: str, names: Sequence[str]) -> AbstractContextManager[None]:
-        if self.format not in FILE_FORMATS or not self.day_of:
+        if not self._takes_leases:
             return nullcontext()
         return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names)
 
