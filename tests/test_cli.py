@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import Deliveries, at, message, tick, ticks, trade_value
 from tickloom import cli, schemas
+from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,8 @@ def test_messages_reach_the_tables_and_dead_letters_are_recovered(spark, tmp_pat
     landed.add([(time, at(time), message(at(time), ticker)) for time, ticker in sent])
     spark.createDataFrame([("SOLUSDT", "SOL", True)], schemas.INSTRUMENT).write.parquet(str(tmp_path / "instruments"))
 
-    run("feed", "--messages", landed.path, "--topic", topic, "--once")
+    run("feed", "--messages", landed.path, "--topic", topic, "--partitions", 3, "--once")
+    assert sorted(row[:2] for row in FolderTopic(spark, str(topic)).read().collect()) == [(0, 0), (1, 0), (1, 1)]
     run("ingest", "--topic", topic, "--start", "earliest", "--tickers", "SOLUSDT", "--once")
     run("candles", "--topic", topic, "--start", "earliest", "--slide", "1 minute", "--once")
     tables = warehouse.trades, warehouse.dead_letters, warehouse.candles

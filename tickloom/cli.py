@@ -351,7 +351,7 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> str:
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.kafka_servers:
         return KafkaTopic(spark, args.kafka_servers, args.topic, dict(args.kafka_option))
-    return FolderTopic(spark, args.topic, args.partition_id, args.max_files)
+    return FolderTopic(spark, args.topic, args.partition_id, args.max_files, args.partitions)
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -38,7 +38,8 @@ def run_platform(
         if not trigger:
             jobs[0].awaitTermination()
         to_audit, to_chart = (topic.subscribe(checkpoint, "earliest") for checkpoint in (for_ingest, for_candles))
-        jobs.append(start_ingest(to_audit, IngestTables.of(warehouse), for_ingest, rules=rules, trigger=trigger))
+        tables, ledger = IngestTables.of(warehouse), warehouse.ingest_ledger
+        jobs.append(start_ingest(to_audit, tables, for_ingest, rules=rules, ledger=ledger, trigger=trigger))
         jobs.append(start_candles(to_chart, warehouse.candles, for_candles, trigger=trigger))
         _await(jobs, any if trigger else all)
     finally:
