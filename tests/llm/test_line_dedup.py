@@ -3,9 +3,10 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tickloom.llm import line_dedup
+from tickloom.llm import frames, line_dedup
 
 
 def brute_force(rows, threshold=Fraction(4, 5), width=5):
@@ -64,6 +65,22 @@ def test_repeated_shingles_repeated_rows_and_a_full_prefix_of_new_tokens(spark):
     assert {row.doc_id for row in result if row.removed_lines} == {1, 3, 5, 7}
 
 
-def test_an_empty_table_and_no_python_in_the_plan(spark):
+def test_lines_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup._Join, "_token", lambda join, word, at: F.xxhash64(F.length(word)))
+    rows = [(1, "a b c d e"), (2, "v w x y z"), (3, "a b c d e")]
+    result = line_dedup.remove_similar_lines(corpus.documents(spark, rows))
+    assert sorted(map(tuple, result.collect())) == sorted(brute_force(rows))
+
+
+def test_rows_that_share_an_id_keep_a_line_number_that_either_keeps(spark):
+    rows = [(1, "old"), (2, "old\nold"), (2, "new\nold")]
+    result = line_dedup.remove_similar_lines(corpus.documents(spark, rows))
+    assert sorted(map(tuple, result.collect())) == [(1, "old", 1, []), (2, "new", 2, [1]), (2, "old", 2, [1])]
+
+
+def test_an_empty_table_and_no_python_in_any_plan(spark, monkeypatch):
+    steps, store = [], frames.store
+    monkeypatch.setattr(frames, "store", lambda rows, scratch: steps.append(rows) or store(rows, scratch))
     result = line_dedup.remove_similar_lines(corpus.documents(spark, []))
-    assert result.collect() == [] and not re.search("Python|Arrow", result._jdf.queryExecution().toString())
+    plans = [rows._jdf.queryExecution().toString() for rows in (*steps, result)]
+    assert result.collect() == [] and len(plans) > 5 and not re.search("Python|Arrow", " ".join(plans))

@@ -2,12 +2,13 @@
 
 A line is the set of its word shingles. With the tokens of every line in one order, rarest first, two
 similar lines share a token among their first few, have similar sizes, and have enough tokens left
-after the first that they share (Xiao and others, 2008). Pairs that pass are verified on all their
-tokens, which are 64-bit hashes of the shingles.
+after the first that they share (Xiao and others, 2008). Tokens are 64-bit hashes of the shingles.
+Pairs that pass are compared on all their tokens, and those found similar then on the shingles themselves.
 
-No step lists the pairs of a large group. Equal lines become one before the join. The filters read only
-a line's size and a token's position, so they are applied to these shapes and not to lines. And a line
-needs only one earlier match, so it first tries the earliest line of each shape, which settles most.
+Equal lines become one before the join. The filters read only a line's size and a token's position, so
+they are applied to these shapes and not to lines. And a line needs only one earlier match, so it first
+tries the earliest line of each shape, which settles families of near copies. Only a line that this leaves
+unsettled is paired with every earlier line that passes the filters.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ class _Join:
         members = entries.select(*SHAPE, "id", "order").toDF(*other_shape, "other", "other_order")
         tried = members.join(tries.select(*other_shape).distinct(), other_shape, "left_semi").select("other")
         involved = lines.join(tries.select("id").union(tried).distinct(), "id", "left_semi")
-        sets = self._tokens(involved, "id").withColumn("tokens", F.array_distinct("tokens"))
+        sets = self._tokens(involved, "id", "line").withColumn("tokens", F.array_distinct("tokens"))
         sets = frames.store(sets, work)
         settled = frames.store(self._verified(tries, sets, work), work)
         rest = tries.where("several").drop("other").join(settled, "id", "left_anti")
@@ -164,10 +165,15 @@ class _Join:
     def _verified(self, pairs: DataFrame, sets: DataFrame, work: Scratch) -> DataFrame:
         """The ``id`` of the lines that are similar to an ``other`` that they are paired with."""
         pairs = frames.store(pairs.select("id", "other").distinct(), work)
-        paired = join_spread(pairs, sets.toDF("other", "other_tokens"), ["other"], "id").join(sets, "id")
+        paired = join_spread(pairs, sets.toDF("other", "other_line", "other_tokens"), ["other"], "id").join(sets, "id")
         shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         sizes = F.size("tokens").cast("long") + F.size("other_tokens")
-        return paired.where(self._enough(shared, sizes)).select("id").distinct()
+        likely = paired.where(self._enough(shared, sizes))
+        spelled = F.transform(self._first_words(), lambda _, at: F.concat_ws(" ", F.slice("words", at + 1, self.width)))
+        for side in ("", "other_"):
+            likely = likely.withColumn("words", evaluate_once(F.split(f"{side}line", " ")))
+            likely = likely.withColumn(f"{side}tokens", evaluate_once(F.array_distinct(spelled)))
+        return likely.where(self._enough(shared, sizes)).select("id").distinct()
 
 
 def _words(lines: DataFrame, *kept: str) -> DataFrame:
