@@ -149,7 +149,9 @@ class _Gate:
         ).persist()
         try:
             times, counts = self._account(verdicts)
-            self._store(batch, rows, verdicts, times, counts)
+            # Trades that have waited get the stamp of the micro-batch that judges them.
+            stamp = {"processed_at": times["processed_at"]} if carried else {}
+            self._store(batch, rows.withColumns(stamp), verdicts.withColumns(stamp), times["open_slot"], counts)
         finally:
             verdicts.unpersist()
         logger.log(logging.WARNING if counts["dead_lettered"] else logging.INFO, "micro-batch %d: %s", batch.id, counts)
@@ -184,13 +186,11 @@ class _Gate:
         batch: runner.MicroBatch,
         rows: DataFrame,
         verdicts: DataFrame,
-        times: Mapping[str, Column],
+        open_slot: Column,
         counts: Mapping[str, int],
     ) -> None:
-        waits = F.coalesce(F.col("batch_start") == times["open_slot"], F.lit(False))
-        judged, verdicts = (
-            part.where(~waits).withColumn("processed_at", times["processed_at"]) for part in (rows, verdicts)
-        )
+        waits = F.coalesce(F.col("batch_start") == open_slot, F.lit(False))
+        judged, verdicts = rows.where(~waits), verdicts.where(~waits)
         # Having been computed, the verdicts have a known size; Spark broadcasts them if it is small.
         accepted, diverted = quality.route(judged, verdicts, ["batch_start"])
         if counts["accepted"]:
