@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
@@ -70,7 +70,8 @@ def test_a_few_outliers_do_not_widen_their_blocks_and_other_blocks_are_not_read(
     assert np.array_equal(patched_blocks.decode(data, index, 770, 1024), numbers[770:1024])
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1000, deadline=None)
+@example(["a\n\n", "", "b"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6))
 def test_stretches_have_the_ids_that_the_library_gives_whole_texts(texts):
     ids, offsets = ENCODE(pa.array([text.encode() for text in texts], pa.binary()))

@@ -48,7 +48,7 @@ class TextEncoder:
 
         def by_stretch(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             data, offsets = arrays.flatten(texts)
-            split = self._before_words(data)
+            split = self._before_words(data, offsets)
             letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
             split[1:-1] |= letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
             split[offsets] = True
@@ -59,16 +59,17 @@ class TextEncoder:
 
         return by_stretch
 
-    def _before_words(self, data: np.ndarray) -> np.ndarray:
-        """Marks each space or line feed that a word follows, with a further place for the end."""
+    def _before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks each space or line feed that a word of the same row follows, with a further place for the end."""
         marks = np.zeros(len(data) + 1, bool)
         marks[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self.opens_word[data[1:]]
+        marks[offsets[1:] - 1] = False
         return marks
 
     def _ids_of(self, stretches: pa.Array, encode: Callable) -> pa.ListArray:
         """Stretches that begin with a split are strung into longer texts, which the library takes faster."""
         data, offsets = arrays.flatten(stretches)
-        strung = self._before_words(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        strung = self._before_words(data, offsets)[offsets[:-1]]
         strung[::WORDS_PER_CALL] = False
         texts = arrays.binary(data, offsets[np.append(~strung, True)]).cast(pa.string()).to_pylist()
         ids = np.concatenate([np.zeros(0, np.uint32), *(encode([text])[0] for text in texts)])
