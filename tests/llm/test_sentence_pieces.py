@@ -1,8 +1,10 @@
 import hashlib
+import random
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -28,6 +30,33 @@ def test_ids_are_the_librarys(batch):
     assert [ids[low:high].tolist() for low, high in pairwise(offsets)] == LIBRARY.encode(batch)
 
 
+def unbroken(draw: random.Random) -> str:
+    """A made-up word of random letters and periodic runs, whose pieces depend on where each run starts."""
+    units = ["=", "-", " ", "a", "ab", "the", "ing", "*", ".", "=-", "ana", "_"]
+    parts = [draw.choice(units) * draw.randrange(1, 200) for _ in range(draw.randrange(5))]
+    parts += ["".join(draw.choices("etaoinsr", k=draw.randrange(300))) for _ in range(draw.randrange(3))]
+    return "".join(draw.sample(parts, len(parts)))
+
+
+@pytest.mark.parametrize(("window", "overlap"), [(sentence_pieces.WINDOW, sentence_pieces.OVERLAP), (21, 2), (9, 6)])
+def test_long_words_have_the_librarys_ids_wherever_their_windows_fall(monkeypatch, window, overlap):
+    monkeypatch.setattr(sentence_pieces, "WINDOW", window)
+    monkeypatch.setattr(sentence_pieces, "OVERLAP", overlap)
+    draw = random.Random(window)
+    batch = [unbroken(draw) for _ in range(100)]
+    ids, offsets = MODEL.encode(pa.array(batch).cast(pa.binary()))
+    assert [ids[low:high].tolist() for low, high in pairwise(offsets)] == LIBRARY.encode(batch)
+
+
+@pytest.mark.parametrize("unit", ["=", " ", "ana", "thering"])
+def test_the_rounds_of_a_periodic_word_do_not_grow_with_its_length(monkeypatch, unit):
+    rounds, pairs = [], sentence_pieces.PieceModel._pairs
+    monkeypatch.setattr(sentence_pieces.PieceModel, "_pairs", lambda *sides: rounds.append(1) or pairs(*sides))
+    text = "x" + unit * (100_001 // len(unit))
+    assert MODEL.encode(pa.array([text.encode()]))[0].tolist() == LIBRARY.encode(text)
+    assert len(rounds) < 20 * sentence_pieces.WINDOW
+
+
 any_id = st.sampled_from([0, 1, 2, 35, 198, 172, 259, 264, 28705]) | st.integers(0, 258) | st.integers(0, 31999)
 
 

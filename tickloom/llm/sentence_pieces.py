@@ -3,13 +3,17 @@
 A batch's distinct words become one flat array of symbols. In each round every word finds its
 best-ranked pair, the leftmost on a tie, all those pairs merge at once, and the array is compacted to
 the words that still have a pair. The ``sentencepiece`` package only reads the model file.
+
+A word takes a round for each merge, so a long one goes through the rounds as overlapping windows. That is
+exact: pieces are the encoding of their text just if every two neighbours are the encoding of theirs, so two
+encodings that have the same piece at the same place can be joined there.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,8 +31,8 @@ UNKNOWN_SURFACE = " ⁇ "
 CODE_POINTS = 0x110000
 NO_PAIR = 1 << 30
 SLOT_BITS = 19
-# A word takes a round for each merge. Longer ones merge in the same order from a heap.
-LONGEST_IN_ROUNDS = 256
+WINDOW, OVERLAP = 128, 40
+CACHED_WINDOWS = 1024
 
 
 class PieceModel:
@@ -119,12 +123,29 @@ class PieceModel:
 
     def _merge(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each final piece at the place of its first character, and -1 elsewhere."""
-        merged, lengths = symbols.copy(), np.diff(bounds)
-        for word in np.flatnonzero(lengths > LONGEST_IN_ROUNDS):
-            part = slice(bounds[word], bounds[word + 1])
-            merged[part] = self._merge_long(symbols[part])
-        short = (lengths > 1) & (lengths <= LONGEST_IN_ROUNDS)
-        places, lengths = np.flatnonzero(np.repeat(short, lengths)), lengths[short]
+        step = WINDOW - OVERLAP
+        counts = np.maximum(-(-(np.diff(bounds) - OVERLAP) // step), 1)
+        word_starts, within = np.repeat(bounds[:-1], counts), arrays.ranges(np.zeros_like(counts), counts) * step
+        lengths = np.minimum(np.repeat(np.diff(bounds), counts) - within, WINDOW)
+        places, offsets = arrays.ranges(word_starts + within, lengths), arrays.offsets_of(lengths)
+        windows, opening = self._rounds(symbols[places], lengths), np.repeat(within == 0, lengths)
+        merged = np.empty_like(symbols)
+        merged[places[opening]] = windows[opening]
+
+        @lru_cache(CACHED_WINDOWS)
+        def merge_again(content: bytes) -> np.ndarray:
+            window = np.frombuffer(content, symbols.dtype)
+            return self._rounds(window, np.array([len(window)]))
+
+        for later in np.flatnonzero(within):
+            word, window = slice(word_starts[later], None), windows[offsets[later] : offsets[later + 1]]
+            _extend(merged[word], symbols[word], int(within[later]), window, merge_again)
+        return merged
+
+    def _rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge consecutive words of these ``lengths``, each word's best pair in every round."""
+        merged = symbols.copy()
+        places, lengths = np.flatnonzero(np.repeat(lengths > 1, lengths)), lengths[lengths > 1]
         while len(places):
             symbols, offsets = merged[places], arrays.offsets_of(lengths)
             ranks, made = self._pairs(symbols, np.roll(symbols, -1))
@@ -138,31 +159,6 @@ class PieceModel:
             places, lengths = places[stays], lengths[merging] - 1
         return merged
 
-    def _merge_long(self, word: np.ndarray) -> list[int]:
-        symbols, heap = [*word.tolist(), -1], []
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        known: dict[tuple[int, int], tuple[int, int]] = {}
-
-        def offer(at: int) -> None:
-            pair = symbols[at], symbols[after[at]]
-            if pair not in known:
-                known[pair] = tuple(found.item() for found in self._pairs(*np.array(pair)[:, None]))
-            if pair[1] >= 0 and known[pair][0] != NO_PAIR:
-                heapq.heappush(heap, (known[pair][0], at, pair))
-
-        for at in range(len(word)):
-            offer(at)
-        while heap:
-            _, at, pair = heapq.heappop(heap)
-            if (symbols[at], symbols[after[at]]) == pair:
-                symbols[at], symbols[after[at]] = known[pair][1], -1
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                offer(at)
-                if at:
-                    offer(before[at])
-        return symbols[:-1]
-
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each row of ids. Each byte piece that is no part of a character becomes U+FFFD."""
         if len(ids) and ids.max() >= self.size:
@@ -179,6 +175,28 @@ class PieceModel:
         return ["".join(parts[low:high]) for low, high in pairwise(np.searchsorted(bounds, offsets).tolist())]
 
 
+def _extend(
+    merged: np.ndarray, symbols: np.ndarray, start: int, window: np.ndarray, merge: Callable[[bytes], np.ndarray]
+) -> None:
+    """Continue a word, ``merged`` up to ``OVERLAP`` places past ``start``, with the ``window`` from ``start`` on.
+
+    In a periodic text the two may be out of step and share no piece. The window is then merged again, from
+    the start of an ever earlier piece.
+    """
+    settled, end, back = start + OVERLAP, start + len(window), 0
+    while start:
+        known = merged[start:settled]
+        shared = np.flatnonzero((known == window[: len(known)]) & (known >= 0))
+        if len(shared):
+            start, window = start + shared[0], window[shared[0] :]
+            break
+        start, back = max(start - back, 0), 2 * back + 1
+        while merged[start] < 0:
+            start -= 1
+        window = merge(symbols[start:end].tobytes())
+    merged[start:end] = window
+
+
 def _readable(data: bytes) -> str:
     try:
         return data.decode()
