@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import threading
 from collections.abc import Callable
 from itertools import chain
 
@@ -84,10 +86,20 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.array([len(lines) - len(set(lines)) for lines in worded], np.int64)
 
 
+def _loaded(vocabulary: bytes) -> Tokenizer:
+    """One tokenizer for each file and worker, since every new one leaves a cache behind that is never freed."""
+    # Each task brings its own copy of this module, so only the worker's thread outlives it.
+    loaded = vars(threading.current_thread()).setdefault("tickloom_tokenizers", {})
+    key = hashlib.sha256(vocabulary).digest()
+    if key not in loaded:
+        loaded[key] = Tokenizer.from_buffer(vocabulary)
+    return loaded[key]
+
+
 def batch_encoder(vocabulary: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """From texts to their flat ids and offsets under a ``tokenizers`` file, without special tokens, on one core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer = _loaded(vocabulary)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
