@@ -120,6 +120,23 @@ def test_a_range_of_documents_opens_no_other_part_and_damage_is_noticed(spark, t
         list(token_files.segments(damaged[:20]))
 
 
+def test_one_file_is_read_by_many_tasks_wherever_the_splits_fall(spark, tmp_path):
+    rows = [(n, prose(n, 40)) for n in range(12)]
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        token_files.write(documents(spark, rows), str(tmp_path), VOCABULARY, segment_ids=250)
+    (content,) = (path.read_bytes() for path in tmp_path.glob("data/part-*"))
+    assert all(part.offsets[-1] <= 250 for part in token_files.segments(content))
+    whole, marker = stored(spark, tmp_path), content.index((tmp_path / "marker").read_bytes())
+    assert [(doc_id, ids) for doc_id, _, ids in whole] == [(n, [*library_ids(text), 0]) for n, text in rows]
+    for into_marker in (-300, 0, 1, 16, token_files.MARKER_BYTES - 1, token_files.MARKER_BYTES):
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": str(marker + into_marker)}):
+            split = token_files.read(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+        assert sorted((row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in split) == whole
+        assert len({row.task for row in split}) > 3
+    with pytest.raises(ValueError, match="damaged"):
+        list(token_files.segments(content[: marker - 1] + bytes([content[marker - 1] ^ 1]) + content[marker:]))
+
+
 def test_an_empty_table_bad_bytes_and_a_folder_in_use(spark, tmp_path):
     token_files.write(documents(spark, []), str(tmp_path / "none"), VOCABULARY)
     assert stored(spark, tmp_path / "none") == []

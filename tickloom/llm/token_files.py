@@ -2,15 +2,17 @@
 
 A folder holds ``data``, whose files give the documents by ascending ``doc_id``, and ``parts``, a table
 with one row for each writing task. ``parts`` is written last, so a folder without it is unfinished. A
-file is a run of segments that each decode on their own, with a line feed after each::
+file is a run of segments that each decode on their own, with the folder's random ``marker`` after each::
 
     header | doc_ids i64[] | where each document starts i64[] | where each block starts i64[] | blocks
 
+The markers let Spark split a file among tasks and read it a segment at a time, however large it is.
 The files go through Spark's committer, so they can lie on any store and a lost task leaves none behind.
 """
 
 from __future__ import annotations
 
+import secrets
 import struct
 import zlib
 from collections.abc import Iterator
@@ -31,7 +33,10 @@ from tickloom.sources import files
 MAGIC = b"PFOR"
 # Magic, CRC-32 of all after it, size of the body, part, start in the part, and counts of doc_ids, documents and blocks.
 CHECK, COUNTS = "<4sI", "<6Q"
-SEGMENTS_PER_FILE = 32
+HEADER_BYTES = struct.calcsize(CHECK) + struct.calcsize(COUNTS)
+MARKER_BYTES = 33
+SEGMENT_IDS = 1 << 16
+SEGMENTS_PER_FILE = 4096
 PART = "part int, documents long, n_tokens long, first_doc_id long, last_doc_id long"
 _LONGS = -(2**63), 2**63 - 1
 
@@ -58,21 +63,25 @@ class Segment:
         counts = struct.pack(COUNTS, len(body), self.part, self.start, *sizes)
         return struct.pack(CHECK, MAGIC, zlib.crc32(body, zlib.crc32(counts))) + counts + body
 
+    @classmethod
+    def from_bytes(cls, content: memoryview | pa.Buffer) -> Segment:
+        """The segment that is all of ``content``, without copying it."""
+        content = memoryview(content)
+        size, part, start, named, documents, blocks = _counts(content)
+        if struct.unpack_from(CHECK, content) != (MAGIC, zlib.crc32(content[struct.calcsize(CHECK) :])):
+            raise ValueError("a token file is damaged")
+        lists = np.frombuffer(content, "<i8", named + documents + blocks + 2, HEADER_BYTES)
+        data = np.frombuffer(content, np.uint8, size - lists.nbytes, HEADER_BYTES + lists.nbytes)
+        return cls(part, start, *np.split(lists, [named, named + documents + 1]), data)
+
 
 def segments(content: bytes | pa.Buffer) -> Iterator[Segment]:
     """The segments of one file, without copying them. A file that is cut off or damaged raises ``ValueError``."""
-    rest, checked_from = memoryview(content), struct.calcsize(CHECK)
-    header = checked_from + struct.calcsize(COUNTS)
+    rest = memoryview(content)
     while len(rest):
-        if len(rest) < header:
-            raise ValueError("a token file is cut off")
-        size, part, start, named, documents, blocks = struct.unpack_from(COUNTS, rest, checked_from)
-        if struct.unpack_from(CHECK, rest) != (MAGIC, zlib.crc32(rest[checked_from : header + size])):
-            raise ValueError("a token file is damaged")
-        lists = np.frombuffer(rest, "<i8", named + documents + blocks + 2, header)
-        data = np.frombuffer(rest, np.uint8, size - lists.nbytes, header + lists.nbytes)
-        yield Segment(part, start, *np.split(lists, [named, named + documents + 1]), data)
-        rest = rest[header + size + 1 :]
+        end = HEADER_BYTES + _counts(rest)[0]
+        yield Segment.from_bytes(rest[:end])
+        rest = rest[end + MARKER_BYTES :]
 
 
 def write(
@@ -82,14 +91,16 @@ def write(
     end_id: int = 0,
     percentile: float = patched_blocks.PERCENTILE,
     segments_per_file: int = SEGMENTS_PER_FILE,
+    segment_ids: int = SEGMENT_IDS,
 ) -> None:
     """Tokenize each row under a ``tokenizers`` file, append ``end_id`` and write the ids into a new ``folder``.
 
     A null text is empty and gives the end id alone. Bytes that are not UTF-8 count as U+FFFD. Rows with
     the same id are all written, in the order of a hash of their texts, and rows without one come last.
-    A segment holds about 2 MB of text, or one longer document. An empty table gives a folder without ids.
+    A segment holds up to ``segment_ids`` ids, or one longer document. An empty table gives a folder without ids.
     """
-    encoder = TextEncoder(vocabulary)
+    # The marker's first byte is in it only once, so that it cannot overlap itself.
+    encoder, marker = TextEncoder(vocabulary), "\n" + secrets.token_hex(MARKER_BYTES // 2)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder.open(), TaskContext.get().partitionId()
@@ -97,12 +108,14 @@ def write(
         for batch in arrays.slices(batches, "text"):
             ids, offsets = encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            blocks, index = patched_blocks.encode(ids, percentile)
-            doc_ids = batch["doc_id"].drop_null().to_numpy()
-            yield _row(Segment(part, tokens, doc_ids, offsets, index, blocks).to_bytes(), None)
-            documents, tokens = documents + len(batch), tokens + len(ids)
-            if len(doc_ids):
-                named = [*(named[:1] or [int(doc_ids[0])]), int(doc_ids[-1])]
+            for low, high in arrays.cuts(offsets, segment_ids):
+                blocks, index = patched_blocks.encode(ids[offsets[low] : offsets[high]], percentile)
+                doc_ids = batch["doc_id"][low:high].drop_null().to_numpy()
+                starts = offsets[low : high + 1] - offsets[low]
+                yield _row(Segment(part, tokens, doc_ids, starts, index, blocks).to_bytes(), None)
+                documents, tokens = documents + high - low, tokens + int(starts[-1])
+                if len(doc_ids):
+                    named = [*(named[:1] or [int(doc_ids[0])]), int(doc_ids[-1])]
         yield _row(None, [part, documents, tokens, *(named or [None, None])])
 
     order = F.asc_nulls_last("doc_id"), F.asc("tie")
@@ -113,7 +126,8 @@ def write(
     content = rows.observe(report, F.collect_set("totals").alias("parts")).where("segment IS NOT NULL")
     with scoped_settings(docs.sparkSession, frames.STORE_SETTINGS):
         writer = content.select(F.col("segment").cast("string")).write.option("maxRecordsPerFile", segments_per_file)
-        writer.text(files.join(folder, "data"), compression="none", lineSep="\n")
+        writer.text(files.join(folder, "data"), compression="none", lineSep=marker)
+    files.write_text(docs.sparkSession, files.join(folder, "marker"), marker)
     parts = sorted(report.get["parts"], key=lambda totals: totals[0])
     starts = accumulate((totals[2] for totals in parts), initial=0)
     listed = [(*totals, start) for totals, start in zip(parts, starts)]
@@ -130,7 +144,7 @@ def read(
     blocks of the wanted documents are decoded.
     """
     parts = spark.read.parquet(files.join(folder, "parts"))
-    stored = spark.read.format("binaryFile").load(files.join(folder, "data"))
+    stored = spark.read.text(files.join(folder, "data"), lineSep=files.read_text(spark, files.join(folder, "marker")))
     whole = first_doc_id is None and last_doc_id is None
     low, high = (default if bound is None else bound for bound, default in zip((first_doc_id, last_doc_id), _LONGS))
     if not whole:
@@ -139,8 +153,7 @@ def read(
     written_by = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("int")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content.as_buffer() for batch in batches for content in batch["content"])
-        for segment in (segment for content in contents for segment in segments(content)):
+        for segment in (Segment.from_bytes(row.as_buffer()) for batch in batches for row in batch["value"]):
             first, stop = 0, len(segment.offsets) - 1
             doc_ids = pa.concat_arrays([pa.array(segment.doc_ids), pa.nulls(stop - len(segment.doc_ids), pa.int64())])
             if not whole:
@@ -152,7 +165,13 @@ def read(
                 yield pa.record_batch([doc_ids[first:stop], start, ids], ["doc_id", "start", "ids"])
 
     wanted = stored.where(written_by.between(min(starts, default=0), max(starts, default=-1)))
-    return wanted.select("content").mapInArrow(expand, "doc_id long, start long, ids binary")
+    return wanted.select(F.col("value").cast("binary")).mapInArrow(expand, "doc_id long, start long, ids binary")
+
+
+def _counts(content: memoryview) -> tuple[int, ...]:
+    if len(content) < HEADER_BYTES:
+        raise ValueError("a token file is cut off")
+    return struct.unpack_from(COUNTS, content, struct.calcsize(CHECK))
 
 
 def _row(segment: bytes | None, totals: list | None) -> pa.RecordBatch:
