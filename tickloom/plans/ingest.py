@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from contextvars import copy_context
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -20,6 +23,7 @@ from tickloom.plans import sql_parts as sql
 from tickloom.plans.inputs import records_split_at
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import drills
@@ -371,6 +375,64 @@ FROM counted LEFT JOIN kept USING (day, ticker)
 """
 
 
+def trade_table_late_expiry(spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM) -> DataFrame:
+    """The one-minute candles of expired days, once the ticks that came after the expiry are merged into them.
+
+    The second expiry dies between writing the candles and deleting the ticks, and is run again.
+    """
+    warehouse, (early, later) = Warehouse.scratch(spark), _ticks_split_at(spark, data_dir, cutoff)
+    ticks, history, journal = warehouse.ticks.create(), warehouse.trade_history, warehouse.journal("retention")
+    ticks.append(early)
+    retention.expire(ticks, history, journal, cutoff)
+    ticks.append(later)
+    with suppress(drills.RehearsedCrash):
+        retention.expire(ticks, drills.crashing_after_write(history), journal, cutoff)
+    retention.expire(ticks, history, journal, cutoff)
+    return history.rows().drop("first_trade", "last_trade")
+
+
+TRADE_TABLE_LATE_EXPIRY_SQL = f"""
+WITH {sql.USABLE}
+SELECT ticker, make_timestamp({sql.floor_to("us", sql.MINUTE)}) AS bar_start, {sql.ohlcv()}, count(*) AS trades
+FROM usable WHERE {sql.day_of("us")} < '{RETAINED_FROM}' GROUP BY ALL
+"""
+
+
+def trade_table_snapshot_read(spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM) -> DataFrame:
+    """The ticks per day and ticker that two readers see: one that began ``before`` an append and an expiry, one after.
+
+    The first reads only once the append is done and the expiry has been started, and sees the effect of neither.
+    """
+    warehouse, (early, later) = Warehouse.scratch(spark), _ticks_split_at(spark, data_dir, cutoff)
+    ticks, history, journal = warehouse.ticks.create(), warehouse.trade_history, warehouse.journal("retention")
+
+    def seen(reader: str, table: Table) -> DataFrame:
+        totals = F.count("*").alias("trades"), F.sum("size").alias("total_size"), F.max("seq").alias("last_seq")
+        return materialize(table.read().groupBy(F.lit(reader).alias("reader"), "day", "ticker").agg(*totals))
+
+    ticks.append(early)
+    # Copied before the snapshot, so that the expiry has the owner of this thread's scratch folders but not its leases.
+    context = copy_context()
+    with ThreadPoolExecutor(1) as beside, ticks.snapshot() as first:
+        ticks.append(later)
+        expiry = beside.submit(context.run, retention.expire, ticks, history, journal, cutoff)
+        before = seen("before", first)
+    expiry.result()
+    with ticks.snapshot() as second:
+        return before.union(seen("after", second))
+
+
+TRADE_TABLE_SNAPSHOT_READ_SQL = f"""
+WITH dated AS (SELECT *, {sql.day_of('epoch_us("timestamp")')} AS day FROM trade_ticks)
+SELECT reader, day, ticker, count(*) AS trades, CAST(sum(size) AS BIGINT) AS total_size, max(seq) AS last_seq
+FROM (
+    SELECT 'before' AS reader, * FROM dated WHERE {sql.day_of("epoch_us(received_at)")} < '{RETAINED_FROM}'
+    UNION ALL SELECT 'after', * FROM dated WHERE day IS NULL OR day >= '{RETAINED_FROM}'
+)
+GROUP BY ALL
+"""
+
+
 def candle_history_rollup(spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM) -> DataFrame:
     """Hourly and daily candles over all of history, from what expiry left of old days and the trades of the others."""
     warehouse = Warehouse.scratch(spark)
@@ -430,6 +492,12 @@ GROUP BY ALL
 """
 
 
+def _ticks_split_at(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """The ticks that arrived before a day, and the others."""
+    ticks, is_early = datasets.read(spark, data_dir, "trade_ticks"), (utc_day("received_at") < day).eqNullSafe(True)
+    return ticks.where(is_early), ticks.where(~is_early)
+
+
 def _ingested(spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables, topic_records = IngestTables.of(warehouse), datasets.read_stream(spark, data_dir, "trade_records")

@@ -39,17 +39,23 @@ class LeaseLost(RuntimeError):
 
 
 @contextmanager
-def hold(spark: SparkSession, folder: str, names: Iterable[str] = (EVERYTHING,)) -> Iterator[None]:
+def hold(
+    spark: SparkSession, folder: str, names: Iterable[str] = (EVERYTHING,), shared: bool = False
+) -> Iterator[None]:
     """Wait until no other job holds any of ``names`` in ``folder``, and hold them all during the block.
 
-    Names that an enclosing block of the same thread holds are not claimed again.
+    Any number of jobs may hold a name ``shared``. Names that an enclosing block of the same thread holds
+    are not claimed again. Asking to hold alone what such a block shares would never end, and is refused.
     """
-    held = {name for claim in _HELD.get() if claim.folder == folder for name in claim.names}
+    own = [claim for claim in _HELD.get() if claim.folder == folder]
+    held = {name for claim in own if shared or not claim.shared for name in claim.names}
     wanted = set() if EVERYTHING in held else set(names) - held
     if not wanted:
         yield
         return
-    claim = _acquire(spark, folder, wanted)
+    if not shared and any(claim.shared and _overlap(claim.names, wanted) for claim in own):
+        raise RuntimeError(f"this thread shares a lease in {folder}, and would wait for itself")
+    claim = _acquire(spark, folder, wanted, shared)
     token = _HELD.set((*_HELD.get(), claim))
     try:
         yield
@@ -65,10 +71,14 @@ def confirm() -> None:
             raise LeaseLost(f"a lease in {claim.folder} was not renewed in time")
 
 
-def _acquire(spark: SparkSession, folder: str, names: set[str]) -> _Claim:
+def _overlap(names: set[str], others: Iterable[str]) -> bool:
+    return bool(names.intersection(others)) or EVERYTHING in names.union(others)
+
+
+def _acquire(spark: SparkSession, folder: str, names: set[str], shared: bool) -> _Claim:
     seconds, wait = float(spark.conf.get(SECONDS_SETTING, str(DEFAULT_SECONDS))), _FIRST_WAIT_SECONDS
     while True:
-        claim, alone = _Claim(spark, folder, names, seconds), False
+        claim, alone = _Claim(spark, folder, names, seconds, shared), False
         try:
             alone = not claim.has_rival()
         finally:
@@ -85,11 +95,12 @@ def _acquire(spark: SparkSession, folder: str, names: set[str]) -> _Claim:
 class _Claim:
     """A folder with the claimed names in ``terms``. Its newest file says when it was last renewed."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: set[str], seconds: float):
-        self.folder, self.names = folder, names
+    def __init__(self, spark: SparkSession, folder: str, names: set[str], seconds: float, shared: bool):
+        self.folder, self.names, self.shared = folder, names, shared
         self._spark, self._seconds, self._own = spark, seconds, Scratch(spark, "claim", parent=folder)
         self._renewed, self._released = time.monotonic(), threading.Event()
-        files.write_text(spark, self._own.path("terms"), json.dumps({"names": sorted(names), "seconds": seconds}))
+        terms = {"names": sorted(names), "seconds": seconds, "shared": shared}
+        files.write_text(spark, self._own.path("terms"), json.dumps(terms))
         self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
         self._renewer.start()
 
@@ -111,7 +122,7 @@ class _Claim:
         if written is None:
             return False
         terms = json.loads(written)
-        if not (self.names.intersection(terms["names"]) or EVERYTHING in self.names.union(terms["names"])):
+        if (self.shared and terms.get("shared")) or not _overlap(self.names, terms["names"]):
             return False
         now, renewed = (files.last_change(self._spark, claim) for claim in (self._own.path(), other))
         return renewed is not None and now - renewed <= terms["seconds"]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, field, fields
+from datetime import UTC, date, datetime
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -44,7 +44,8 @@ class Table:
 
     Plain file formats have no transactions, so writers take turns by day. An append writes its files aside
     and holds its days only while it moves them in. A job that rewrites rows is ``holding`` their days from
-    its last look at them until they are replaced. Readers take no lease, and may fail or miss rows meanwhile.
+    its last look at them until they are replaced. A plain read may fail or miss rows meanwhile, and one
+    of a ``snapshot`` cannot.
     """
 
     spark: SparkSession
@@ -94,7 +95,7 @@ class Table:
     def widen(self) -> Table:
         """Create the table, or add the trailing columns that it lacks. Stored rows read them as null."""
         stored = self.create().read().columns
-        added = [field for field in StructType.fromDDL(self.schema) if field.name not in stored]
+        added = [column for column in StructType.fromDDL(self.schema) if column.name not in stored]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         if self.read().columns != [*self.columns, *self.partition_columns]:
@@ -140,6 +141,26 @@ class Table:
                 rows = rows.where(F.col("ticker_key") == ticker_key(F.lit(ticker)))
         return rows.drop(*self.partition_columns)
 
+    @contextmanager
+    def snapshot(self, start: datetime | None = None, end: datetime | None = None) -> Iterator[Table]:
+        """The table as it is now, to read during a block. With bounds, only the days that they reach into.
+
+        Every read gives the same rows, with each append whole or not at all, and nothing is copied. Appends
+        wait only while the files are listed, and other readers not at all. Upkeep and snapshots wait for one
+        another, and after an interrupted rewrite there is ``UnfinishedUpkeep`` instead of wrong rows.
+        A table that takes no leases is given as it is.
+        """
+        if not self._takes_leases:
+            yield self
+            return
+        with self._lease("upkeep", [leases.EVERYTHING], shared=True):
+            check_in(self.spark, files.join(self._folder, ".journals"), None, "")
+            with self._lease("days", [leases.EVERYTHING], shared=True):
+                listed = self._listed(start, end)
+                leases.confirm()
+            yield _Snapshot(**{part.name: getattr(self, part.name) for part in fields(Table)}, listed=listed)
+            leases.confirm()
+
     def is_empty(self) -> bool:
         if self.partition_columns and self.format in FILE_FORMATS:
             return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
@@ -254,10 +275,22 @@ class Table:
     def _takes_leases(self) -> bool:
         return self.format in FILE_FORMATS and bool(self.day_of)
 
-    def _lease(self, kind: str, names: Sequence[str]) -> AbstractContextManager[None]:
+    def _listed(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows of the files that these days have now. Unlike the catalog, a read by path lists them once."""
+        days = [name for name in files.list_names(self.spark, self._folder) if name.startswith("day=")]
+        if start or end:
+            first, last = _day_folder(start or datetime.min), _day_folder(end or datetime.max)
+            days = [name for name in days if first <= name <= last]
+        schema = self.read().schema
+        if not days:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.format(self.format).schema(schema).option("basePath", self._folder)
+        return reader.load([files.as_glob(files.join(self._folder, name)) for name in days])
+
+    def _lease(self, kind: str, names: Sequence[str], shared: bool = False) -> AbstractContextManager[None]:
         if not self._takes_leases:
             return nullcontext()
-        return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names)
+        return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names, shared)
 
     @cached_property
     def _folder(self) -> str:
@@ -316,6 +349,23 @@ class Table:
         return rows.withColumn("_writer", writer).hint("rebalance", "day", "_writer").drop("_writer")
 
 
+@dataclass(frozen=True)
+class _Snapshot(Table):
+    listed: DataFrame = field(kw_only=True, compare=False)
+
+    def read(self) -> DataFrame:
+        return self.listed
+
+    def is_empty(self) -> bool:
+        return self.listed.isEmpty()
+
+    def clear_day(self, day: date) -> None:
+        raise ValueError(f"a snapshot of {self.name} cannot be changed")
+
+    def _insert(self, rows: DataFrame, rebalance: bool, overwrite: bool) -> None:
+        raise ValueError(f"a snapshot of {self.name} cannot be changed")
+
+
 def days_in(rows: DataFrame) -> set[date]:
     """The values of the column ``day`` other than null. The calendar bounds their number."""
     return {day for (day,) in rows.select("day").distinct().collect() if day}
@@ -343,6 +393,10 @@ def _day(time: Column | str) -> Column:
     return utc_day(within_calendar(time))
 
 
+def _day_folder(moment: datetime) -> str:
+    return f"day={(moment.astimezone(UTC) if moment.tzinfo else moment).date()}"
+
+
 def _partition_clause(folders: Sequence[str]) -> str:
     pairs = (folder.split("=") for folder in folders)
     values = (f"{name} = {'NULL' if value == _NULL_PARTITION else repr(value)}" for name, value in pairs)
