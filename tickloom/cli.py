@@ -22,7 +22,7 @@ from tickloom.plans import named_queries
 from tickloom.session import get_session
 from tickloom.sources.datasets import stream_files
 from tickloom.sources.scratch import owning_scratch
-from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
+from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Start, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.candles import MAX_LEAD, ClockGuard, start_candles, unfinished_candles
@@ -95,6 +95,11 @@ def run_mirror(spark: SparkSession, args: Namespace) -> None:
     start_mirror(source, destination, args.checkpoint, trigger=args.trigger).awaitTermination()
 
 
+def run_lag(spark: SparkSession, args: Namespace) -> None:
+    """Report how far a job is behind in each partition of a folder topic."""
+    _hand_over(FolderTopic(spark, args.topic).lag(args.checkpoint), args)
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run feed, ingest and candles together."""
     messages = stream_files(spark, args.messages, schemas.FEED_MESSAGE)
@@ -165,14 +170,14 @@ def run_expire(spark: SparkSession, args: Namespace) -> None:
 def run_history(spark: SparkSession, args: Namespace) -> None:
     """Build coarse candles over all of time, from the expired days' candles and the other days' trades."""
     warehouse = _warehouse(spark, args)
-    tables = warehouse.trade_history.create(), warehouse.trades.create()
-    _hand_over(retention.roll_up_history(*tables, args.resolutions), args)
+    with warehouse.trades.create().snapshot() as live, warehouse.trade_history.create().snapshot() as history:
+        _hand_over(retention.roll_up_history(history, live, args.resolutions), args)
 
 
 def run_read(spark: SparkSession, args: Namespace) -> None:
     """Read a table by a range of event time and an optional ticker."""
-    table = getattr(_warehouse(spark, args), args.table).create()
-    _hand_over(table.between(args.start, args.end, args.ticker), args)
+    with getattr(_warehouse(spark, args), args.table).create().snapshot(args.start, args.end) as table:
+        _hand_over(table.between(args.start, args.end, args.ticker), args)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +186,13 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
         _hand_over(named_queries()[args.name](spark, args.data), args)
 
 
+def start_position(text: str) -> Start:
+    """``latest``, ``earliest``, an ISO time, or offsets such as ``0=120,1=87``."""
+    if "=" in text:
+        return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
+    return text if text in START_POSITIONS else datetime.fromisoformat(text)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description="Market-trade ingest, candles and analytics on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -219,6 +231,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--checkpoint", required=True)
     command.set_defaults(start="earliest")
 
+    command = job("lag", run_lag, _output_option)
+    command.add_argument("--topic", required=True, help="folder of the topic")
+    command.add_argument("--checkpoint", required=True, help="of the job that reads it")
+
     command = job("publish", run_publish, _topic_options, _schema_options, _schema_id_option)
     command.add_argument("kind", choices=("trades", "news"))
     command.add_argument("--source", required=True)
@@ -311,7 +327,8 @@ def _schema_id_option(command: ArgumentParser) -> None:
 
 
 def _start_option(command: ArgumentParser) -> None:
-    command.add_argument("--start", choices=START_POSITIONS, default="latest", help="where a new checkpoint begins")
+    places = "where a new checkpoint begins: latest, earliest, a time of appending, or offsets such as 0=120,1=87"
+    command.add_argument("--start", type=start_position, default="latest", help=places)
 
 
 def _window_options(command: ArgumentParser) -> None:

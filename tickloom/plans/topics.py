@@ -21,11 +21,12 @@ from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import drills
 from tickloom.streaming.ingest import start_evolving_landing, start_landing
-from tickloom.streaming.mirror import start_mirror
+from tickloom.streaming.mirror import move_consumer, start_mirror
 from tickloom.streaming.runner import AT_ONCE, AVAILABLE_NOW
 
 SUBSCRIBED_AT = datetime(2025, 3, 9, tzinfo=UTC)
 UPGRADED_AT = datetime(2025, 3, 8, tzinfo=UTC)
+STOPPED_AT = datetime(2025, 3, 6, tzinfo=UTC)
 MIRROR_PARTITIONS = 4
 
 
@@ -208,6 +209,45 @@ FROM (SELECT *, partition_id - {sql.floor_to("partition_id", MIRROR_PARTITIONS)}
 """
 
 
+def topic_consumer_lag(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
+    """How far a job that stopped at a moment is behind in each partition, from its checkpoint and the topic."""
+    topic, checkpoint, _ = _stopped_consumer(spark, data_dir, stopped_at)
+    return topic.lag(checkpoint)
+
+
+TOPIC_CONSUMER_LAG_SQL = f"""
+SELECT partition_id, max(log_offset) + 1 AS end_offset,
+    coalesce(min(log_offset) FILTER (waits), max(log_offset) + 1) AS resume_offset, count(*) FILTER (waits) AS unread,
+    make_timestamp(min(epoch_us(appended_at)) FILTER (waits)) AS oldest_unread_at
+FROM (SELECT *, epoch_us(appended_at) >= {sql.micros_of(STOPPED_AT)} AS waits FROM trade_records) GROUP BY ALL
+"""
+
+
+def topic_consumer_failover(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
+    """Move a job that stopped at a moment to a mirror of its topic, and give the trades that it landed from each."""
+    topic, checkpoint, before = _stopped_consumer(spark, data_dir, stopped_at)
+    standby = Warehouse.scratch(spark)
+    mirror = FolderTopic(spark, Scratch(spark, "mirror").path(), partitions=MIRROR_PARTITIONS)
+    mirroring, moved = standby.checkpoint("mirror"), standby.checkpoint("landing")
+    start_mirror(topic.subscribe(mirroring, "earliest"), mirror, mirroring, trigger=AVAILABLE_NOW).awaitTermination()
+    after = _landed(move_consumer(topic, checkpoint, mirror, moved), standby, moved)
+    return before.select(F.lit("source").alias("topic"), "*").unionByName(after.withColumn("topic", F.lit("mirror")))
+
+
+TOPIC_CONSUMER_FAILOVER_SQL = f"""
+WITH {sql.DECODED}, mirrored AS (
+    SELECT partition_id, log_offset, mirror_partition, mirror_offset,
+        min(mirror_offset) FILTER (log_offset >= resume_offset) OVER (PARTITION BY mirror_partition) AS first_unread
+    FROM ({TOPIC_MIRROR_SQL}) JOIN ({TOPIC_CONSUMER_LAG_SQL}) USING (partition_id)
+)
+SELECT 'source' AS topic, partition_id, log_offset, make_timestamp(us) AS "timestamp", ticker, price, size, exchange
+FROM decoded WHERE appended_us < {sql.micros_of(STOPPED_AT)}
+UNION ALL
+SELECT 'mirror', mirror_partition, mirror_offset, make_timestamp(us), ticker, price, size, exchange
+FROM decoded JOIN mirrored USING (partition_id, log_offset) WHERE mirror_offset >= first_unread
+"""
+
+
 def trade_schema_evolution(spark: SparkSession, data_dir: str, upgraded_at: datetime = UPGRADED_AT) -> DataFrame:
     """Land the trade topic with a job that learns of a newer schema when it is restarted at a moment."""
     warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, upgraded_at)
@@ -256,3 +296,20 @@ FROM (SELECT DISTINCT topic, partition_id FROM lags)
     LEFT JOIN lags USING (topic, partition_id, hour_us)
 GROUP BY ALL
 """
+
+
+def _stopped_consumer(spark: SparkSession, data_dir: str, stopped_at: datetime) -> tuple[FolderTopic, str, DataFrame]:
+    """The whole trade topic, and the checkpoint and trades of a job that landed it up to a moment."""
+    warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, stopped_at)
+    topic, checkpoint = FolderTopic(spark, replay.path), warehouse.checkpoint("landing")
+    replay.release(0)
+    landed = _landed(topic.subscribe(checkpoint, "earliest"), warehouse, checkpoint)
+    replay.release(1)
+    return topic, checkpoint, landed
+
+
+def _landed(subscription: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataFrame:
+    tables = warehouse.landed_trades, warehouse.undecodable_trades
+    job = start_landing(subscription, *tables, checkpoint, schema=schemas.TRADE_AVRO, trigger=AVAILABLE_NOW)
+    job.awaitTermination()
+    return warehouse.landed_trades.rows()

@@ -10,21 +10,26 @@ from bisect import bisect_left
 from collections.abc import Mapping
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.clock import epoch_micros, instant
 from tickloom.session import scoped_settings
-from tickloom.sources import files, leases
+from tickloom.sources import checkpoints, files, leases
 from tickloom.sources.datasets import stream_files
 from tickloom.sources.offsets import HighWater, with_gapless_offsets
 from tickloom.sources.scratch import PARQUET_SETTINGS, Scratch
 
 START_POSITIONS = ("latest", "earliest")
+# One of those, the time of the first append to read, or the first offset to read of each partition.
+Start = str | datetime | Mapping[int, int]
 
 _RECEIPT = "_receipt.json"
+_SUBSCRIPTION = "subscription.json"
 
 
 class Batch(NamedTuple):
@@ -44,9 +49,12 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
-        """Stream the records. ``start`` applies only while the job's checkpoint is new."""
-        options = self._options(subscribe=self.name, startingOffsets=_checked(start))
+    def subscribe(self, checkpoint: str, start: Start = "latest") -> DataFrame:
+        """Stream the records. ``start`` applies only while the job's checkpoint is new.
+
+        Offsets must be given for every partition.
+        """
+        options = self._options(subscribe=self.name, **self._starting(start))
         return kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
@@ -56,6 +64,14 @@ class KafkaTopic:
     def last_batch(self, producer: str) -> None:
         """The connector keeps no account of batches."""
 
+    def _starting(self, start: Start) -> dict[str, str]:
+        if isinstance(start, datetime):
+            first_millisecond = -(-epoch_micros(start) // 1000)
+            return {"startingTimestamp": str(first_millisecond), "startingOffsetsByTimestampStrategy": "latest"}
+        if isinstance(start, Mapping):
+            return {"startingOffsets": json.dumps({self.name: dict(start)})}
+        return {"startingOffsets": _checked(start)}
+
     def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
@@ -87,24 +103,56 @@ class FolderTopic:
         schema = f"{schemas.RECORD}, {schemas.SOURCE_POSITION}" if with_sources else schemas.RECORD
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._existing_path())
 
-    def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
+    def subscribe(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         """Stream the records. ``start`` applies only while the job's checkpoint is new.
 
         From ``"latest"``, the topic's end is saved in the checkpoint, as the number of its batches and the
         high-water offsets of its other files. Both become filters of the scan. Earlier batches are never
         opened, and a record outside a batch counts only if it is beyond the mark.
+
+        A time or offsets are saved and reach the scan in the same way. A time without a zone is in UTC,
+        and a partition without an offset is read from its beginning.
         """
         records = stream_files(self.spark, self._existing_path(), schemas.RECORD, self.max_files_per_batch)
-        saved = files.join(checkpoint, "subscription.json")
+        start, saved = _checked(start), files.join(checkpoint, _SUBSCRIPTION)
         is_new = not any(files.exists(self.spark, path) for path in (saved, files.join(checkpoint, "offsets")))
-        if _checked(start) == "latest" and is_new:
-            mark = HighWater().raised_by(self.read().where(_batch_number().isNull()))
-            files.write_text(self.spark, saved, json.dumps({"batches": self._batches(), "mark": mark.to_json()}))
-        end = json.loads(files.read_text(self.spark, saved) or "null")
-        if not end:
-            return records
-        in_later_batch = F.coalesce(_batch_number() >= end["batches"], F.lit(True))
-        return records.where(in_later_batch).where(HighWater.from_json(end["mark"]).is_passed())
+        if is_new and (position := self._position(start)):
+            files.write_text(self.spark, saved, json.dumps(position))
+        return records.where(self._subscribed(checkpoint))
+
+    def lag(self, checkpoint: str) -> DataFrame:
+        """How far the job with this ``checkpoint`` is behind in each partition. It may be running or stopped.
+
+        Gives the ``end_offset`` after the last record, the ``resume_offset`` of the first that the job has yet
+        to finish, how many are ``unread`` and when the oldest of them came. Records before the job's start
+        are not unread, and those of a micro-batch that is not committed are. No value is read.
+        """
+
+        def if_subscribed(name: str) -> Column:
+            return F.when(subscribed, F.col(name))
+
+        def if_unread(name: str) -> Column:
+            return F.when(F.isnull("finished"), F.col(name))
+
+        subscribed, file = self._subscribed(checkpoint), checkpoints.file_key("_metadata.file_path")
+        per_file = self.read().groupBy("partition_id", file.alias("file")).agg(
+            F.max("log_offset").alias("last"),
+            F.min(if_subscribed("log_offset")).alias("first"),
+            F.min(if_subscribed("appended_at")).alias("oldest"),
+            F.count_if(subscribed).alias("records"),
+        )
+        finished = checkpoints.finished_files(self.spark, checkpoint).withColumn("finished", F.lit(True))
+        end = F.max("last") + 1
+        return per_file.join(finished, "file", "left").groupBy("partition_id").agg(
+            end.alias("end_offset"),
+            F.coalesce(F.min(if_unread("first")), end).alias("resume_offset"),
+            F.coalesce(F.sum(if_unread("records")), F.lit(0)).alias("unread"),
+            F.min(if_unread("oldest")).alias("oldest_unread_at"),
+        )
+
+    def resume_offsets(self, checkpoint: str) -> dict[int, int]:
+        """The offsets from which another job misses nothing that the one with this ``checkpoint`` has left."""
+        return dict(self.lag(checkpoint).select("partition_id", "resume_offset").dropna().collect())
 
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Add records given as ``log_offset``, ``appended_at``, ``value`` and optionally ``partition_id``.
@@ -130,6 +178,27 @@ class FolderTopic:
         known = self._receipt(self._batches())["producers"].get(producer)
         return known and Batch(*known)
 
+    def _position(self, start: Start) -> dict:
+        """Where ``start`` is now, in the form that a checkpoint keeps."""
+        if isinstance(start, datetime):
+            return {"from_us": epoch_micros(start)}
+        if isinstance(start, Mapping):
+            return {"mark": HighWater({partition: first - 1 for partition, first in start.items()}).to_json()}
+        if start == "earliest":
+            return {}
+        mark = HighWater().raised_by(self.read().where(_batch_number().isNull()))
+        return {"batches": self._batches(), "mark": mark.to_json()}
+
+    def _subscribed(self, checkpoint: str) -> Column:
+        """True for the records from the start that ``checkpoint`` has saved."""
+        saved = json.loads(files.read_text(self.spark, files.join(checkpoint, _SUBSCRIPTION)) or "{}")
+        wanted = HighWater.from_json(saved["mark"]).is_passed() if "mark" in saved else F.lit(True)
+        if "batches" in saved:
+            wanted &= F.coalesce(_batch_number() >= saved["batches"], F.lit(True))
+        if "from_us" in saved:
+            wanted &= F.col("appended_at") >= instant(saved["from_us"])
+        return wanted
+
     def _renumbered(self, records: DataFrame, keyed: bool, scratch: Scratch) -> tuple[DataFrame, list[int]]:
         moved = records.withColumnsRenamed({"partition_id": "source_partition", "log_offset": "source_offset"})
         partition = F.pmod("source_partition" if keyed else "source_offset", F.lit(self.partitions))
@@ -197,7 +266,7 @@ def _batch_number() -> Column:
     return F.regexp_extract("_metadata.file_path", r"/batch-(\d{12})/[^/]*$", 1).try_cast("bigint")
 
 
-def _checked(start: str) -> str:
-    if start not in START_POSITIONS:
-        raise ValueError(f"start must be one of {START_POSITIONS}, got {start!r}")
+def _checked(start: Start) -> Start:
+    if not isinstance(start, datetime | Mapping) and start not in START_POSITIONS:
+        raise ValueError(f"start must be one of {START_POSITIONS}, a time or offsets, got {start!r}")
     return start

@@ -24,6 +24,15 @@ def start_mirror(
     return runner.start(counted, lambda batch: batch.publish(destination, batch.rows), checkpoint, trigger, cache=True)
 
 
+def move_consumer(source: FolderTopic, checkpoint: str, mirror: FolderTopic, new_checkpoint: str) -> DataFrame:
+    """Subscribe to ``mirror`` where the stopped job with ``checkpoint`` left off in ``source``.
+
+    No record is missed. Some come again if the mirror is behind the job, or holds them after one that is unread.
+    Later runs subscribe to the mirror with ``new_checkpoint`` as usual, and no longer need the source.
+    """
+    return mirror.subscribe(new_checkpoint, translate_offsets(mirror, source.resume_offsets(checkpoint)))
+
+
 def translate_offsets(mirror: FolderTopic, consumed: Mapping[int, int]) -> dict[int, int]:
     """Where a consumer that has read each source partition up to an offset, exclusive, goes on in the mirror.
 
