@@ -74,6 +74,17 @@ def test_a_dead_expiry_is_reported_by_both_its_tables_until_it_is_rerun(spark, w
         assert live.is_empty() and numbers(kept, "volume") == [1]
 
 
+def test_an_expiry_that_waits_for_one_table_leaves_the_other_to_readers(spark, warehouse):
+    table, history = warehouse.ticks.create(), warehouse.trade_history.create()
+    table.append(ticks(spark, [tick(1, at(0))]))
+    with ThreadPoolExecutor(2) as threads, history.snapshot():
+        expiry = threads.submit(retention.expire, table, history, warehouse.journal("retention"), at(DAY).date())
+        assert not wait([expiry], timeout=3).done
+        assert threads.submit(read_now, table).result(timeout=60) == [1]
+    expiry.result()
+    assert read_now(table) == [] and numbers(history, "volume") == [1]
+
+
 def test_a_reader_can_neither_write_to_its_snapshot_nor_wait_for_itself(spark, warehouse):
     table = warehouse.ticks.create()
     with table.snapshot() as held:

@@ -13,7 +13,7 @@ from tickloom.operators.candles import SLIDE, WINDOW, sliding_candles
 from tickloom.operators.quality import usable_trades
 from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import Scratch, materialize
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, joint_upkeep
 
 _EPOCH = date(1970, 1, 1)
 _MERGE = "merge"
@@ -61,7 +61,7 @@ def backfill_from_table(
     if days:
         reach = timedelta(days=1, microseconds=micros(window))
         stored = stored.where(F.col("day").between(days[0], days[1] + reach))
-    with trades.upkeep():
+    with joint_upkeep(trades, table.create()):
         backfill_candles(stored, table, window=window, slide=slide, days=days, tie_break=("processed_at", "price_hash"))
 
 

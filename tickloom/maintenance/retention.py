@@ -13,7 +13,7 @@ from tickloom.operators.candles import PRICES, from_minutes
 from tickloom.operators.quality import usable_trades
 from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Table, days_in
+from tickloom.sources.tables import Table, days_in, joint_upkeep
 
 _EXPIRY = "expiry"
 _PRICE_BITS = 24
@@ -26,7 +26,7 @@ def expire(ticks: Table, history: Table, journal: Journal, cutoff: date) -> Data
     Rows without a timestamp never expire. Before any trade is deleted, the candles go to ``journal`` with the
     names of the files that they count. A run that finds them there adds what other files hold, and finishes.
     """
-    with ticks.create().upkeep(journal, _EXPIRY), history.create().upkeep(journal, _EXPIRY):
+    with joint_upkeep(ticks.create(), history.create(), journal, _EXPIRY):
         unfinished = journal.open_entries(_EXPIRY)
         begun = history.days_of(unfinished[0].rows()) if unfinished else set()
         days = begun | days_in(ticks.read().where(F.col("day") < cutoff))

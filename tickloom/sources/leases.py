@@ -38,14 +38,19 @@ class LeaseLost(RuntimeError):
     """A job stalled for so long that another may have taken its place."""
 
 
+class Taken(RuntimeError):
+    """Another job holds a name, and the caller would not wait for it."""
+
+
 @contextmanager
 def hold(
-    spark: SparkSession, folder: str, names: Iterable[str] = (EVERYTHING,), shared: bool = False
+    spark: SparkSession, folder: str, names: Iterable[str] = (EVERYTHING,), shared: bool = False, patient: bool = True
 ) -> Iterator[None]:
     """Wait until no other job holds any of ``names`` in ``folder``, and hold them all during the block.
 
     Any number of jobs may hold a name ``shared``. Names that an enclosing block of the same thread holds
     are not claimed again. Asking to hold alone what such a block shares would never end, and is refused.
+    A caller that is not ``patient`` gets ``Taken`` instead of waiting.
     """
     own = [claim for claim in _HELD.get() if claim.folder == folder]
     held = {name for claim in own if shared or not claim.shared for name in claim.names}
@@ -55,7 +60,7 @@ def hold(
         return
     if not shared and any(claim.shared and _overlap(claim.names, wanted) for claim in own):
         raise RuntimeError(f"this thread shares a lease in {folder}, and would wait for itself")
-    claim = _acquire(spark, folder, wanted, shared)
+    claim = _acquire(spark, folder, wanted, shared, patient)
     token = _HELD.set((*_HELD.get(), claim))
     try:
         yield
@@ -75,7 +80,7 @@ def _overlap(names: set[str], others: Iterable[str]) -> bool:
     return bool(names.intersection(others)) or EVERYTHING in names.union(others)
 
 
-def _acquire(spark: SparkSession, folder: str, names: set[str], shared: bool) -> _Claim:
+def _acquire(spark: SparkSession, folder: str, names: set[str], shared: bool, patient: bool) -> _Claim:
     seconds, wait = float(spark.conf.get(SECONDS_SETTING, str(DEFAULT_SECONDS))), _FIRST_WAIT_SECONDS
     while True:
         claim, alone = _Claim(spark, folder, names, seconds, shared), False
@@ -86,6 +91,8 @@ def _acquire(spark: SparkSession, folder: str, names: set[str], shared: bool) ->
                 claim.release()
         if alone:
             return claim
+        if not patient:
+            raise Taken(f"another job has a lease in {folder}")
         if wait == _FIRST_WAIT_SECONDS:
             logger.info("waiting for a lease in %s", folder)
         time.sleep(random.uniform(0, wait))

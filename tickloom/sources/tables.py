@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -187,13 +187,13 @@ class Table:
         return self._lease("days", names)
 
     @contextmanager
-    def upkeep(self, journal: Journal | None = None, label: str = "") -> Iterator[None]:
+    def upkeep(self, journal: Journal | None = None, label: str = "", patient: bool = True) -> Iterator[None]:
         """Keep all other jobs from rewriting or deleting rows during a block. Appends go on.
 
         A job names the ``journal`` and ``label`` from which a rerun would finish its work. While such work is
         unfinished the table may lack rows or hold them twice, so any other job gets ``UnfinishedUpkeep``.
         """
-        with self._lease("upkeep", [leases.EVERYTHING]):
+        with self._lease("upkeep", [leases.EVERYTHING], patient=patient):
             if self._takes_leases:
                 check_in(self.spark, files.join(self._folder, ".journals"), journal, label)
             yield
@@ -287,10 +287,10 @@ class Table:
         reader = self.spark.read.format(self.format).schema(schema).option("basePath", self._folder)
         return reader.load([files.as_glob(files.join(self._folder, name)) for name in days])
 
-    def _lease(self, kind: str, names: Sequence[str], shared: bool = False) -> AbstractContextManager[None]:
+    def _lease(self, kind: str, names: Sequence[str], **terms: bool) -> AbstractContextManager[None]:
         if not self._takes_leases:
             return nullcontext()
-        return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names, shared)
+        return leases.hold(self.spark, files.join(self._folder, ".leases", kind), names, **terms)
 
     @cached_property
     def _folder(self) -> str:
@@ -366,6 +366,20 @@ class _Snapshot(Table):
         raise ValueError(f"a snapshot of {self.name} cannot be changed")
 
 
+@contextmanager
+def joint_upkeep(one: Table, other: Table, journal: Journal | None = None, label: str = "") -> Iterator[None]:
+    """``upkeep`` of two tables. Neither is held while the other is awaited, so readers may take them in any order."""
+    while True:
+        with one.upkeep(journal, label), ExitStack() as second:
+            try:
+                second.enter_context(other.upkeep(journal, label, patient=False))
+            except leases.Taken:
+                one, other = other, one
+            else:
+                yield
+                return
+
+
 def days_in(rows: DataFrame) -> set[date]:
     """The values of the column ``day`` other than null. The calendar bounds their number."""
     return {day for (day,) in rows.select("day").distinct().collect() if day}
