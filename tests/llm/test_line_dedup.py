@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tickloom.llm import frames, line_dedup
+from tickloom.llm import frames, line_dedup, similarity_join
 
 
 def brute_force(rows, threshold=Fraction(4, 5), width=5):
@@ -66,12 +66,32 @@ def test_repeated_shingles_repeated_rows_and_a_full_prefix_of_new_tokens(spark):
 
 
 def test_lines_whose_hashes_collide_are_told_apart(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup._Join, "_token", lambda join, word, at: F.xxhash64(F.length(word)))
+    monkeypatch.setattr(similarity_join, "_hashed", lambda word, *later: F.xxhash64(F.length(word)))
     rows = [(1, "a b c d e"), (2, "v w x y z"), (3, "a b c d e")]
     result = line_dedup.remove_similar_lines(corpus.documents(spark, rows))
     assert sorted(map(tuple, result.collect())) == sorted(brute_force(rows))
 
 
+def test_common_tokens_are_searched_in_several_passes_and_blocks(spark, monkeypatch):
+    for name, small in {"GROWTH": 8, "BLOCK_HOLDERS": 16, "COMMON_TOKENS": 5}.items():
+        monkeypatch.setattr(similarity_join, name, small)
+    passes, verified = [], similarity_join._verified
+    monkeypatch.setattr(similarity_join, "_verified", lambda *given: passes.append(given) or verified(*given))
+    draw = random.Random(7)
+    rows = [(doc_id, " ".join(draw.choices("abcdefghijklmnop", k=draw.randrange(4, 14)))) for doc_id in range(400)]
+    result = line_dedup.remove_similar_lines(corpus.documents(spark, rows), shingle_words=1)
+    assert sorted(map(tuple, result.collect())) == sorted(brute_force(rows, width=1))
+    assert len(passes) == 4
+
+
+def test_prefixes_follow_the_true_counts(spark):
+    lines = [(0, "only rare rare usual common"), (1, "rare usual common"), (2, "usual usual common common common")]
+    similarity = similarity_join.Similarity(Fraction(1, 2), 1)
+    entries = similarity_join.prefixes(spark.createDataFrame(lines, "id long, line string"), similarity, None)
+    found = sorted(map(tuple, entries.select("id", "size", "position", "count").collect()))
+    assert found == [(0, 4, 1, 3), (0, 4, 2, 4), (1, 3, 0, 3), (1, 3, 1, 4), (2, 2, 0, 4), (2, 2, 1, 5)]
+
+
 def test_rows_that_share_an_id_keep_a_line_number_that_either_keeps(spark):
     rows = [(1, "old"), (2, "old\nold"), (2, "new\nold")]
     result = line_dedup.remove_similar_lines(corpus.documents(spark, rows))

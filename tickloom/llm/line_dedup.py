@@ -1,36 +1,29 @@
 """Removal of lines that resemble an earlier line, by an exact set-similarity join in Spark SQL.
 
-A line is the set of its word shingles. With the tokens of every line in one order, rarest first, two
-similar lines share a token among their first few, have similar sizes, and have enough tokens left
-after the first that they share (Xiao and others, 2008). Tokens are 64-bit hashes of the shingles.
-Pairs that pass are compared on all their tokens, and those found similar then on the shingles themselves.
-
-Equal lines become one before the join. The filters read only a line's size and a token's position, so
-they are applied to these shapes and not to lines. And a line needs only one earlier match, so it first
-tries the earliest line of each shape, which settles families of near copies. Only a line that this leaves
-unsettled is paired with every earlier line that passes the filters.
+A line is the set of its word shingles, and its tokens are their 64-bit hashes. Most lines of a corpus
+resemble no other, and ranking their tokens would shuffle every one of them. So the one pass over all lines
+counts only the tokens in one part of the hash range. A line with more unique tokens there than a similar line
+may lack has a prefix that nothing shares, and is cleared. Of all other lines, equal ones become one and enter
+``similarity_join``, so the size of that part changes the work but never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluate_once
 from tickloom.llm import frames
-from tickloom.operators.skew import join_spread
+from tickloom.llm.similarity_join import Similarity, later_matches
 from tickloom.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-RARITY_BUCKETS = 1 << 16
-LINES_PER_DOCUMENT = 1 << 31
-SHAPE = ["token", "size", "position"]
+# The part of the hash range that is counted first exceeds the part of a line that may differ by this much.
+MARGIN = Fraction(1, 8)
 
 
 def remove_similar_lines(
@@ -45,140 +38,68 @@ def remove_similar_lines(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
-    join = _Join(Fraction(threshold).limit_denominator(10_000), shingle_words)
+    similarity = Similarity(Fraction(threshold).limit_denominator(10_000), shingle_words)
     rows = frames.identified(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     with Scratch(docs.sparkSession, "lines") as work:
-        lines = frames.store(_distinct_lines(rows), work)
-        firsts = lines.join(join.matched(lines, work), "id", "left_anti")
-        survivors = frames.store(firsts.groupBy("doc_id").agg(F.collect_list("number").alias("stay")), scratch)
-
-    joined = rows.join(survivors, "doc_id", "left").select("doc_id", "stay", F.split("text", "\n").alias("lines"))
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    others = F.array_except(every, F.coalesce("stay", F.array().cast("array<int>")))
-    removed = F.filter(others, lambda number: F.get("lines", number).rlike(WORD))
-    joined = joined.select("doc_id", "lines", evaluate_once(removed).alias("removed_lines"))
-    left = F.transform(F.array_except(every, "removed_lines"), lambda number: F.get("lines", number))
+        cleared = frames.store(_cleared(rows, similarity), work)
+        lines = frames.store(_distinct_suspects(rows, cleared), work)
+        firsts = lines.join(later_matches(lines, similarity, work), "id", "left_anti")
+        staying = cleared.unionByName(firsts.select("doc_id", F.array("number").alias("stay")))
+        survivors = staying.groupBy("doc_id").agg(F.flatten(F.collect_list("stay")).alias("stay"))
+        survivors = frames.store(survivors, scratch)
+
+    removed = F.filter(_other_numbers(), lambda number: F.get("lines", number).rlike(WORD))
+    joined = _with_lines(rows, survivors).select("doc_id", "lines", evaluate_once(removed).alias("removed_lines"))
+    left = F.transform(F.array_except(_every_number(), "removed_lines"), lambda number: F.get("lines", number))
     return joined.select(
         "doc_id", F.array_join(left, "\n").alias("text"), F.size("lines").alias("n_lines"), "removed_lines"
     )
 
 
-def _distinct_lines(rows: DataFrame) -> DataFrame:
-    """Each distinct ``line`` of words between single spaces, with its first place, also as one number ``order``."""
-    text = F.col("text")
-    irregular = reduce(or_, (text.contains(space) for space in ("  ", "\t", "\v", "\f", "\r")))
-    spaced = F.when(irregular, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text)
-    lines = rows.select("doc_id", F.posexplode_outer(F.split(spaced, "\n")).alias("number", "line"))
-    lines = lines.withColumn("line", F.trim("line"))
-    order = F.col("doc_id").cast("decimal(19,0)") * LINES_PER_DOCUMENT + F.col("number")
-    first = lines.where(F.col("line") != "").groupBy("line").agg(F.min(order).alias("order"))
-    number = F.pmod("order", F.lit(LINES_PER_DOCUMENT)).cast("int")
-    return first.withColumn("number", number).select(
-        "*",
-        F.expr(f"(`order` - number) div {LINES_PER_DOCUMENT}").alias("doc_id"),
-        F.monotonically_increasing_id().alias("id"),
-    )
+def _cleared(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``doc_id``, the numbers of lines that ``stay`` because no line, earlier or later, can be similar."""
+    lines = rows.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.withColumn("line", evaluate_once(_single_spaced(F.col("line")))).where(F.col("line") != "")
+    last_counted = int(min(1 - similarity.threshold + MARGIN, 1) * 2**64) - 2**63 - 1
+    tokens = similarity.tokens(lines, "doc_id", "number").where(F.col("token") <= last_counted)
+    # The number and the slack share a field, since these rows are most of what the operator shuffles.
+    packed = F.shiftleft(F.col("number").cast("long"), 32) + similarity.slack(F.col("length"))
+    entries = tokens.select("token", "doc_id", packed.alias("line"))
+    holders = entries.groupBy("token").agg(*(F.max(name).alias(name) for name in ("doc_id", "line")), F.count("*"))
+    unshared = holders.toDF("token", "doc_id", "line", "holders").where("holders = 1").select("doc_id", "line")
+    counted = unshared.repartition("doc_id").groupBy("doc_id", "line").count()
+    alone = counted.where(F.col("count") > F.col("line").bitwiseAND(2**32 - 1))
+    stay = alone.groupBy("doc_id").agg(F.collect_list(F.shiftright("line", 32).cast("int")).alias("stay"))
+    # Where rows share an id, a number names several lines.
+    return stay.join(rows.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+
+
+def _distinct_suspects(rows: DataFrame, cleared: DataFrame) -> DataFrame:
+    """Each distinct ``line`` that is not cleared, with its first place and an ``id`` that ascends with that place."""
+    numbered = _with_lines(rows, cleared).select("doc_id", "lines", F.explode_outer(_other_numbers()).alias("number"))
+    lines = numbered.select("doc_id", "number", evaluate_once(_single_spaced(F.get("lines", "number"))).alias("line"))
+    # Unlike a struct, a decimal can be aggregated without sorting the lines.
+    order = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("number")
+    first = lines.where(F.col("line") != "").groupBy("line").agg(F.min(order).alias("place"))
+    first = first.withColumn("number", F.pmod("place", F.lit(2**31)).cast("int"))
+    placed = first.select(F.expr(f"(place - number) div {2**31}").alias("doc_id"), "number", "line")
+    return placed.orderBy("doc_id", "number", F.xxhash64("line")).withColumn("id", F.monotonically_increasing_id())
+
+
+def _single_spaced(line: Column) -> Column:
+    irregular = reduce(or_, (line.contains(space) for space in ("  ", "\t", "\v", "\f", "\r")))
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(line))
+
+
+def _with_lines(rows: DataFrame, staying: DataFrame) -> DataFrame:
+    return rows.join(staying, "doc_id", "left").select("doc_id", "stay", F.split("text", "\n").alias("lines"))
+
+
+def _every_number() -> Column:
+    return F.sequence(F.lit(0), F.size("lines") - 1)
 
 
-class _Join:
-    def __init__(self, threshold: Fraction, shingle_words: int):
-        self.top, self.bottom = threshold.as_integer_ratio()
-        self.width = shingle_words
-
-    def matched(self, lines: DataFrame, work: Scratch) -> DataFrame:
-        """The ``id`` of each line that an earlier one is similar to."""
-        with Scratch(lines.sparkSession, "prefixes") as early:
-            prefixes = frames.store(self._prefixes(lines), early)
-            entries = prefixes.select("id", "size", F.posexplode("prefix").alias("position", "token"))
-            shared = frames.store(entries.groupBy("token").count().where("count > 1").select("token"), early)
-            entries = entries.join(shared, "token", "left_semi").join(prefixes.select("id", "order"), "id")
-            entries = frames.store(entries, work)
-
-        first = F.min(F.struct("order", "id")).alias("first")
-        shapes = entries.groupBy(*SHAPE).agg(first, (F.count("*") > 1).alias("several"))
-        others = shapes.toDF("token", "other_size", "other_position", "first", "several")
-        fitting = frames.store(shapes.select(*SHAPE).join(others, "token").where(self._can_match()), work)
-        tries = join_spread(entries, fitting, SHAPE, "id").where(F.col("first.order") < F.col("order"))
-        tries = frames.store(tries.withColumn("other", F.col("first.id")).drop("first"), work)
-
-        other_shape = ["token", "other_size", "other_position"]
-        members = entries.select(*SHAPE, "id", "order").toDF(*other_shape, "other", "other_order")
-        tried = members.join(tries.select(*other_shape).distinct(), other_shape, "left_semi").select("other")
-        involved = lines.join(tries.select("id").union(tried).distinct(), "id", "left_semi")
-        sets = self._tokens(involved, "id", "line").withColumn("tokens", F.array_distinct("tokens"))
-        sets = frames.store(sets, work)
-        settled = frames.store(self._verified(tries, sets, work), work)
-        rest = tries.where("several").drop("other").join(settled, "id", "left_anti")
-        rest = join_spread(rest, members, other_shape, "id").where(F.col("other_order") < F.col("order"))
-        return settled.unionByName(self._verified(rest, sets, work))
-
-    def _token(self, word: Column, at: Column) -> Column:
-        """The hash of the shingle that starts with ``word``, which is ``at`` a place in ``words``."""
-        return F.xxhash64(word, *(F.get("words", at + step) for step in range(1, self.width)))
-
-    def _first_words(self) -> Column:
-        return F.slice("words", 1, F.greatest(F.size("words") - self.width + 1, F.lit(1)))
-
-    def _tokens(self, lines: DataFrame, *kept: str, ranked: Callable[[Column], Column] | None = None) -> DataFrame:
-        """Each line's ``tokens``, repeats included. Lambdas run interpreted, so they get a step of their own."""
-        tokens = F.transform(self._first_words(), lambda word, at: self._token(word, at))
-        tokens = F.transform(tokens, ranked) if ranked else tokens
-        return _words(lines, *kept).select(*kept, evaluate_once(tokens).alias("tokens"))
-
-    def _prefixes(self, lines: DataFrame) -> DataFrame:
-        """Each line's ``size`` and ``prefix``: its rarest tokens, of which a similar line must have one."""
-        levels = F.from_json(F.lit(str(self._commonness(lines))), "array<tinyint>")
-
-        def ranked(token: Column) -> Column:
-            level = F.get(levels, _bucket(token)).cast("long")
-            return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
-
-        tokens = self._tokens(lines, "id", "order", ranked=ranked)
-        sets = tokens.withColumn("tokens", evaluate_once(F.sort_array(F.array_distinct("tokens"))))
-        length = F.expr(f"size(tokens) * {self.bottom - self.top}L div {self.bottom} + 1").cast("int")
-        return sets.select("id", "order", F.size("tokens").alias("size"), F.slice("tokens", 1, length).alias("prefix"))
-
-    def _commonness(self, lines: DataFrame) -> list[int]:
-        """For each hash bucket of tokens, a level that grows with how far its count over all lines is above the usual.
-
-        Any one order keeps the join exact. This table has a fixed size, so no token is shuffled to be ranked.
-        """
-        starts = _words(lines).select("words", F.posexplode_outer(self._first_words()).alias("at", "word"))
-        counted = starts.groupBy(_bucket(self._token(F.col("word"), F.col("at")))).count().toArrow()
-        counts = np.zeros(RARITY_BUCKETS)
-        counts[counted[0].to_numpy()] = counted[1].to_numpy()
-        excess = np.maximum(counts - np.median(counts), 0)
-        return np.minimum(np.ceil(3 * np.log2(1 + excess)), 127).astype(int).tolist()
-
-    def _can_match(self) -> Column:
-        """The length and positional filters, for two shapes whose token is the first that the lines share."""
-        size, other = F.col("size").cast("long"), F.col("other_size").cast("long")
-        similar_length = F.least(size, other) * self.bottom >= F.greatest(size, other) * self.top
-        most_shared = F.least(size - F.col("position"), other - F.col("other_position"))
-        return similar_length & self._enough(most_shared, size + other)
-
-    def _enough(self, shared: Column, sizes: Column) -> Column:
-        return shared * (self.top + self.bottom) >= sizes * self.top
-
-    def _verified(self, pairs: DataFrame, sets: DataFrame, work: Scratch) -> DataFrame:
-        """The ``id`` of the lines that are similar to an ``other`` that they are paired with."""
-        pairs = frames.store(pairs.select("id", "other").distinct(), work)
-        paired = join_spread(pairs, sets.toDF("other", "other_line", "other_tokens"), ["other"], "id").join(sets, "id")
-        shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-        sizes = F.size("tokens").cast("long") + F.size("other_tokens")
-        likely = paired.where(self._enough(shared, sizes))
-        spelled = F.transform(self._first_words(), lambda _, at: F.concat_ws(" ", F.slice("words", at + 1, self.width)))
-        for side in ("", "other_"):
-            likely = likely.withColumn("words", evaluate_once(F.split(f"{side}line", " ")))
-            likely = likely.withColumn(f"{side}tokens", evaluate_once(F.array_distinct(spelled)))
-        return likely.where(self._enough(shared, sizes)).select("id").distinct()
-
-
-def _words(lines: DataFrame, *kept: str) -> DataFrame:
-    return lines.select(*kept, evaluate_once(F.split("line", " ")).alias("words"))
-
-
-def _bucket(token: Column) -> Column:
-    return token.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+def _other_numbers() -> Column:
+    return F.array_except(_every_number(), F.coalesce("stay", F.array().cast("array<int>")))
