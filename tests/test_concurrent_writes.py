@@ -14,7 +14,7 @@ from tests.jobs import local, run, stored
 from tests.test_tables import DAY, candle, candle_rows
 from tickloom.maintenance import candles, compaction, retention, trades
 from tickloom.session import scoped_settings
-from tickloom.sources import leases
+from tickloom.sources import files, leases
 from tickloom.sources.journal import UnfinishedUpkeep
 from tickloom.sources.tables import Table
 from tickloom.streaming.candles import start_candles
@@ -197,3 +197,26 @@ def test_a_table_that_the_catalog_places_takes_appends_too(spark, warehouse):
     for _ in range(2):
         table.append_missing(ticks(spark, [tick(1, at(0)), tick(2, None)]))
     assert numbers(table) == [1, 2]
+
+
+def test_new_sharers_queue_behind_a_waiting_writer_unless_they_hold_a_lease(spark, tmp_path, threads):
+    folder, entered = tmp_path / "leases", []
+
+    def enter(who, shared):
+        with leases.hold(spark, str(folder), shared=shared):
+            entered.append(who)
+
+    def enter_with_another_lease():
+        with leases.hold(spark, str(tmp_path / "elsewhere"), shared=True):
+            enter("reader of two tables", True)
+
+    with leases.hold(spark, str(folder), shared=True):
+        writer, deadline = threads.submit(enter, "writer", False), time.monotonic() + 60
+        while not any('"waiting": true' in str(files.read_text(spark, str(path))) for path in folder.glob("*/terms")):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        reader = threads.submit(enter, "reader", True)
+        threads.submit(enter_with_another_lease).result(timeout=60)
+        assert not wait([reader, writer], timeout=1).done
+    assert not wait([reader, writer], timeout=60).not_done
+    assert entered == ["reader of two tables", "writer", "reader"] and not list(folder.iterdir())

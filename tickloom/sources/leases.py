@@ -5,6 +5,10 @@ name at least one sees the other, withdraws and tries again. That needs no atomi
 that lists what has been written. A holder renews its claim in the background. One that has not been
 renewed for ``spark.tickloom.leaseSeconds``, by the store's own clock, is taken to be a dead job's and
 is ignored. Nobody removes a claim but the job that made it.
+
+A job that waits to hold a name alone says so in a claim of its own, and new sharers queue behind that, so
+readers that always overlap cannot keep it out. A thread that holds any lease does not queue, since the
+waiting job may in the end be waiting for that thread.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import random
 import threading
 import time
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
@@ -82,31 +86,37 @@ def _overlap(names: set[str], others: Iterable[str]) -> bool:
 
 def _acquire(spark: SparkSession, folder: str, names: set[str], shared: bool, patient: bool) -> _Claim:
     seconds, wait = float(spark.conf.get(SECONDS_SETTING, str(DEFAULT_SECONDS))), _FIRST_WAIT_SECONDS
-    while True:
-        claim, alone = _Claim(spark, folder, names, seconds, shared), False
-        try:
-            alone = not claim.has_rival()
-        finally:
-            if not alone:
-                claim.release()
-        if alone:
-            return claim
-        if not patient:
-            raise Taken(f"another job has a lease in {folder}")
-        if wait == _FIRST_WAIT_SECONDS:
-            logger.info("waiting for a lease in %s", folder)
-        time.sleep(random.uniform(0, wait))
-        wait = min(2 * wait, _LONGEST_WAIT_SECONDS)
+    with ExitStack() as queue:
+        while True:
+            claim, alone = _Claim(spark, folder, names, seconds, shared), False
+            try:
+                alone = not claim.has_rival()
+            finally:
+                if not alone:
+                    claim.release()
+            if alone:
+                return claim
+            if not patient:
+                raise Taken(f"another job has a lease in {folder}")
+            if wait == _FIRST_WAIT_SECONDS:
+                logger.info("waiting for a lease in %s", folder)
+                if not shared:
+                    queue.callback(_Claim(spark, folder, names, seconds, shared, waiting=True).release)
+            time.sleep(random.uniform(0, wait))
+            wait = min(2 * wait, _LONGEST_WAIT_SECONDS)
 
 
 class _Claim:
     """A folder with the claimed names in ``terms``. Its newest file says when it was last renewed."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: set[str], seconds: float, shared: bool):
+    def __init__(
+        self, spark: SparkSession, folder: str, names: set[str], seconds: float, shared: bool, waiting: bool = False
+    ):
         self.folder, self.names, self.shared = folder, names, shared
+        self._queues = shared and not _HELD.get()
         self._spark, self._seconds, self._own = spark, seconds, Scratch(spark, "claim", parent=folder)
         self._renewed, self._released = time.monotonic(), threading.Event()
-        terms = {"names": sorted(names), "seconds": seconds, "shared": shared}
+        terms = {"names": sorted(names), "seconds": seconds, "shared": shared, "waiting": waiting}
         files.write_text(spark, self._own.path("terms"), json.dumps(terms))
         self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
         self._renewer.start()
@@ -129,6 +139,8 @@ class _Claim:
         if written is None:
             return False
         terms = json.loads(written)
+        if terms.get("waiting") and not self._queues:
+            return False
         if (self.shared and terms.get("shared")) or not _overlap(self.names, terms["names"]):
             return False
         now, renewed = (files.last_change(self._spark, claim) for claim in (self._own.path(), other))
