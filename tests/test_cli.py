@@ -83,3 +83,16 @@ def test_a_mirrored_topic_feeds_guarded_jobs_whose_state_and_tables_can_be_read(
     assert [(row.accepted, row.held) for row in result("read", "ingest_ledger")] == [(1, 2)]
     assert {row.job for row in result("read", "job_progress")} == {"candles", "ingest"}
     assert [(row.origin, row.volume) for row in result("history", "--resolutions", "1d")] == [("history", 1)]
+
+
+def test_a_candle_job_is_handed_over_and_its_late_trade_is_repaired(tmp_path, topic, site):
+    warehouse, run = site
+    job = "candles", "--topic", topic.path, "--start", "earliest", "--slide", "1 minute", "--guard-clocks", "--once"
+    topic.add_values([trade_value(at(1), price=2.0), trade_value(at(600))], at(600))
+    run(*job)
+    topic.add_values([trade_value(at(0), price=5.0)], at(601))
+    old, new = warehouse.checkpoint("candles"), str(tmp_path / "wide")
+    cli.main(["handover", "--topic", topic.path, "--checkpoint", old, "--new-checkpoint", new])
+    run(*job, "--checkpoint", new, "--state-partitions", 3)
+    run("repair", "--topic", topic.path)
+    assert [row[3:] for row in warehouse.candles.rows().collect()] == [(5.0, 5.0, 2.0, 2.0, 2)]

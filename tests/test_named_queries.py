@@ -16,12 +16,14 @@ STAMPED = {"gated_ingest", "ingest_micro_batch_audit"}
 # These write a folder per day and ticker, which takes long on a local disk.
 MANY_FOLDERS = {
     "candle_checkpoint_inspect",
+    "candle_late_repair",
     "candle_stream_drift",
     "candle_table_merge",
     "candles_backfill",
     "feed_to_tables",
     "stream_candles",
     "stream_candles_late",
+    "stream_candles_rescale",
     "stream_candles_restart",
     "stream_job_metrics",
     "stream_time_quarantine",

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.maintenance import candles, compaction, publishing, retention, trades
+from tickloom.maintenance import candles, compaction, late_trades, publishing, retention, trades
 from tickloom.operators import quality
 from tickloom.operators.candles import RESOLUTIONS, SLIDE, WINDOW
 from tickloom.operators.feed import DEFAULT_EXCHANGE
@@ -24,7 +24,7 @@ from tickloom.sources.datasets import stream_files
 from tickloom.sources.scratch import owning_scratch
 from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Start, Topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import runner
+from tickloom.streaming import candle_state, runner
 from tickloom.streaming.candles import MAX_LEAD, ClockGuard, start_candles, unfinished_candles
 from tickloom.streaming.feed import start_feed
 from tickloom.streaming.ingest import IngestTables, start_ingest, start_landing
@@ -77,6 +77,7 @@ def run_candles(spark: SparkSession, args: Namespace) -> None:
         slide=args.slide,
         delay=args.delay,
         guard=ClockGuard(_warehouse(spark, args).mistimed_trades, args.max_lead) if args.guard_clocks else None,
+        state_partitions=args.state_partitions,
         strict=args.strict,
         trigger=args.trigger,
     ).awaitTermination()
@@ -88,6 +89,31 @@ def run_inspect(spark: SparkSession, args: Namespace) -> None:
     _hand_over(unfinished_candles(spark, checkpoint, args.batch), args)
 
 
+def run_handover(spark: SparkSession, args: Namespace) -> None:
+    """Let a stopped candle job go on from a new checkpoint, which may take other state partitions."""
+    candle_state.hand_over(FolderTopic(spark, args.topic), args.checkpoint, args.new_checkpoint)
+
+
+def run_repair(spark: SparkSession, args: Namespace) -> None:
+    """Put the late trades that the guarded candle job set aside into the candles that they missed."""
+    warehouse = _warehouse(spark, args)
+    checkpoint = args.checkpoint or warehouse.checkpoint("candles")
+    sliding = candle_state.pinned_windows(spark, checkpoint)
+    if sliding is None:
+        raise ValueError(f"no candle job has run from {checkpoint}")
+    actions = late_trades.repair_candles(
+        FolderTopic(spark, args.topic).read(),
+        warehouse.candles,
+        ClockGuard(warehouse.mistimed_trades, args.max_lead),
+        warehouse.journal("repair"),
+        schema=args.schema or schemas.TRADE_AVRO,
+        window=sliding.length,
+        slide=sliding.slide,
+        since=args.since,
+    )
+    actions.groupBy("action").count().show()
+
+
 def run_mirror(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic into a folder topic with another number of partitions and gapless offsets."""
     source = _topic(spark, args).subscribe(args.checkpoint, args.start)
@@ -220,6 +246,18 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--delay", default=runner.LATENESS, help="how long a window waits for late trades")
     command.add_argument("--guard-clocks", action="store_true", help="set future-dated and late trades aside")
     command.add_argument("--max-lead", default=MAX_LEAD, help="how far a guarded trade may be dated after its arrival")
+    command.add_argument("--state-partitions", type=int, help="of a new checkpoint; by default the session's")
+
+    command = job("handover", run_handover)
+    command.add_argument("--topic", required=True, help="folder of the topic")
+    command.add_argument("--checkpoint", required=True, help="of the stopped candle job")
+    command.add_argument("--new-checkpoint", required=True)
+
+    command = job("repair", run_repair, _warehouse_options, _schema_options)
+    command.add_argument("--topic", required=True, help="folder of the topic")
+    command.add_argument("--checkpoint", help="by default that of the candle job in the warehouse")
+    command.add_argument("--max-lead", default=MAX_LEAD, help="as given to the candle job")
+    command.add_argument("--since", type=datetime.fromisoformat, help="only for trades that came from this time on")
 
     command = job("inspect", run_inspect, _warehouse_options, _output_option)
     command.add_argument("--checkpoint", help="by default that of the candle job in the warehouse")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -44,6 +44,23 @@ def combine_trades(trades: DataFrame, slice_micros: int) -> DataFrame:
     return combined.withColumn("volume", volume).drop("upper_sum", "lower_sum")
 
 
+def merged_slices() -> list[Column]:
+    """Aggregates that merge rows of ``combine_trades``. The candle job's checkpoints hold them in this order."""
+    merges = {"first_trade": F.min, "high": F.max, "low": F.min, "last_trade": F.max, "volume": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
+def candle_values() -> list[Column]:
+    """Open, high, low, close and volume of merged slices. A volume that does not fit a long is null."""
+    return [
+        F.col("first_trade.price").alias("open"),
+        F.col("high"),
+        F.col("low"),
+        F.col("last_trade.price").alias("close"),
+        F.col("volume").try_cast("bigint").alias("volume"),
+    ]
+
+
 def _combine(batches: Iterator[pa.RecordBatch], slice_micros: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         tickers = pc.dictionary_encode(batch["ticker"], null_encoding="encode").indices.to_numpy()

@@ -11,6 +11,7 @@ from tickloom.functions.clock import interval_number
 from tickloom.operators import quality
 from tickloom.sources import datasets
 from tickloom.sources.replay import Replay
+from tickloom.sources.scratch import materialize
 
 
 def usable_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,14 @@ def records_split_at(spark: SparkSession, data_dir: str, moment: datetime) -> Re
     return Replay(datasets.read(spark, data_dir, "trade_records"), F.col("appended_at") >= F.lit(moment))
 
 
+def records_split_in_order(spark: SparkSession, data_dir: str, moment: datetime) -> Replay:
+    """The trade topic in two deliveries, with each partition cut at its first offset appended from ``moment`` on."""
+    records = datasets.read(spark, data_dir, "trade_records")
+    later = records.where(F.col("appended_at") >= F.lit(moment))
+    cuts = materialize(later.groupBy("partition_id").agg(F.min("log_offset").alias("cut")))
+    return Replay(records.join(cuts, "partition_id", "left"), F.expr("coalesce(log_offset >= cut, false)"))
+
+
 def records_by_day(spark: SparkSession, data_dir: str) -> Replay:
     """The trade topic with a delivery for each day of appending, numbered in days from the epoch."""
     return Replay(datasets.read(spark, data_dir, "trade_records"), interval_number("appended_at", "1 day"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.functions.clock import micros
+from tickloom.maintenance.late_trades import repair_candles
 from tickloom.operators import records
 from tickloom.operators.candles import drift, sliding_candles
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.inputs import records_by_day, records_split_at, ticks_by_arrival
+from tickloom.plans.inputs import records_by_day, records_split_at, records_split_in_order, ticks_by_arrival
 from tickloom.sources import datasets
 from tickloom.sources.scratch import Scratch, materialize
 from tickloom.sources.tables import Table
+from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import candles, drills, trades
+from tickloom.streaming import candle_state, candles, drills, trades
 from tickloom.streaming.runner import AT_ONCE, AVAILABLE_NOW, LATENESS
 
 RESTART_AT = datetime(2025, 3, 6, tzinfo=UTC)
@@ -87,6 +90,48 @@ def stream_candles_restart(spark: SparkSession, data_dir: str, restart_at: datet
 STREAM_CANDLES_RESTART_SQL = _final_candles_sql(f"appended_us >= {sql.micros_of(RESTART_AT)}")
 
 
+def stream_candles_rescale(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+    """The final candles when the job is stopped at a moment, and goes on with twice as many state partitions."""
+    warehouse, replay = Warehouse.scratch(spark), records_split_in_order(spark, data_dir, restart_at)
+    topic, narrow, wide = FolderTopic(spark, replay.path), warehouse.checkpoint("narrow"), warehouse.checkpoint("wide")
+    replay.release(0)
+    job = candles.start_candles(topic.subscribe(narrow, "earliest"), warehouse.candles, narrow, trigger=AVAILABLE_NOW)
+    job.awaitTermination()
+    replay.release(1)
+    # A job that has had no record has no state to hand over.
+    states = [state for progress in job.recentProgress for state in progress.stateOperators]
+    rest = candle_state.hand_over(topic, narrow, wide) if states else topic.subscribe(wide, "earliest")
+    doubled = 2 * states[-1].numShufflePartitions if states else None
+    job = candles.start_candles(rest, warehouse.candles, wide, state_partitions=doubled, trigger=AVAILABLE_NOW)
+    job.awaitTermination()
+    return warehouse.candles.rows()
+
+
+STREAM_CANDLES_RESCALE_SQL = _final_candles_sql(f"""coalesce(log_offset >= (
+    SELECT min(r.log_offset) FROM records r
+    WHERE r.partition_id = decoded.partition_id AND r.appended_us >= {sql.micros_of(RESTART_AT)}
+), false)""")
+
+
+def candle_late_repair(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+    """The guarded job's final candles from two deliveries, once those that late trades missed have been repaired."""
+    warehouse, replay = Warehouse.scratch(spark), records_split_at(spark, data_dir, restart_at)
+    guard = candles.ClockGuard(warehouse.mistimed_trades)
+    _run(partial(candles.start_candles, guard=guard), replay.stream(), warehouse.candles, replay)
+    topic_records = datasets.read(spark, data_dir, "trade_records")
+    repair_candles(topic_records, warehouse.candles, guard, warehouse.journal("repair"))
+    return warehouse.candles.rows()
+
+
+CANDLE_LATE_REPAIR_SQL = f"""
+WITH {sql.DECODED}, timely AS (SELECT * FROM decoded WHERE us <= appended_us + {2 * sql.SECOND})
+SELECT {sql.WINDOW_BOUNDS}, ticker, {sql.ohlcv(sql.LOG_ORDER)}
+FROM {sql.in_windows("timely")}
+WHERE start_us + {sql.MINUTE} <= (SELECT max(us) FROM timely) - {2 * sql.MINUTE}
+GROUP BY ALL
+"""
+
+
 def stream_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The future-dated and late trades that the guarded candle job sets aside when the topic comes day by day.
 

@@ -16,6 +16,12 @@ def last_commit(spark: SparkSession, checkpoint: str) -> int | None:
     return max((int(name) for name in names if name.isdigit()), default=None)
 
 
+def next_watermark(spark: SparkSession, checkpoint: str, batch: int) -> int:
+    """The watermark that a committed micro-batch left for the next, in microseconds."""
+    commit = files.read_text(spark, files.join(checkpoint, "commits", batch))
+    return 1000 * json.loads(commit.splitlines()[1])["nextBatchWatermarkMs"]
+
+
 def finished_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The ``file_key`` of each ``file`` in a committed micro-batch of a job whose first source is a file stream.
 

@@ -154,6 +154,20 @@ class FolderTopic:
         """The offsets from which another job misses nothing that the one with this ``checkpoint`` has left."""
         return dict(self.lag(checkpoint).select("partition_id", "resume_offset").dropna().collect())
 
+    def exact_resume_offsets(self, checkpoint: str) -> dict[int, int]:
+        """``resume_offsets`` for a job that must not see a record again.
+
+        Raises ``ValueError`` if files came out of order, so that finished records lie beyond unread ones.
+        """
+        offsets = self.resume_offsets(checkpoint)
+        beyond = HighWater({partition: first - 1 for partition, first in offsets.items()}).is_passed()
+        file, subscribed = checkpoints.file_key("_metadata.file_path").alias("file"), self._subscribed(checkpoint)
+        ahead = self.read().where(beyond).select(file, subscribed.alias("subscribed")).distinct()
+        finished = checkpoints.finished_files(self.spark, checkpoint).withColumn("finished", F.lit(True))
+        if not ahead.join(finished, "file", "left").where("finished OR subscribed IS NOT TRUE").isEmpty():
+            raise ValueError(f"no offsets divide what {checkpoint} has read from the rest; let its job catch up")
+        return offsets
+
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Add records given as ``log_offset``, ``appended_at``, ``value`` and optionally ``partition_id``.
 

@@ -15,20 +15,16 @@ from tickloom.operators import news, records
 from tickloom.operators.bars import merged_bars, merged_parts, ohlcv
 from tickloom.operators.candles import SLIDE, WINDOW, detailed_candles
 from tickloom.operators.quality import usable_trades
-from tickloom.operators.slices import PLACE, combine_trades
-from tickloom.sources import files
+from tickloom.operators.slices import candle_values, combine_trades, merged_slices
+from tickloom.sources import checkpoints
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner, windows
+from tickloom.streaming.candle_state import Inheritance, open_windows, pin_windows
 
 MAX_LEAD = "2 seconds"
 
 # By default Spark judges input by the watermark of the batch before, so lateness would depend on timing.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-# The aggregates of a window in the order in which the state holds them. A decimal sum keeps a flag beside it.
-_WINDOW_STATE = (
-    f"struct<first_trade: {PLACE}, high: double, low: double, last_trade: {PLACE}, "
-    "volume: decimal(38, 0), no_sizes: boolean>"
-)
 
 
 @dataclass(frozen=True)
@@ -57,6 +53,7 @@ def start_candles(
     slide: str = SLIDE,
     delay: str = runner.LATENESS,
     guard: ClockGuard | None = None,
+    state_partitions: int | None = None,
     strict: bool = False,
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
@@ -67,18 +64,24 @@ def start_candles(
     ahead closes every window up to it. Trades are not filtered; undecodable records are skipped, or
     stop the job with ``strict``. No other record can: a volume that does not fit a long is null.
 
-    The state is one row per open window and ticker, which ``unfinished_candles`` can read.
+    The state is one row per open window and ticker, which ``unfinished_candles`` can read. A checkpoint keeps
+    the windows and the ``state_partitions`` of its first start; ``candle_state.hand_over`` frees the latter.
     """
     sliding, trades = windows.SlidingWindows(window, slide), records.trades_in(topic_records, schema, strict)
-    start = partial(runner.start, checkpoint=checkpoint, trigger=trigger, large_state=True, settings=_ONE_WATERMARK)
-    final = _final_candles(trades.where(~guard.is_future()) if guard else trades, sliding, delay)
+    spark = topic_records.sparkSession
+    settings = _ONE_WATERMARK | ({runner.PARTITIONS: str(state_partitions)} if state_partitions else {})
+    start = partial(runner.start, checkpoint=checkpoint, trigger=trigger, large_state=True, settings=settings)
+    inherited = Inheritance.of(spark, checkpoint)
+    final = _final_candles(trades.where(~guard.is_future()) if guard else trades, sliding, delay, inherited)
+    pin_windows(spark, checkpoint, sliding)
     table.create()
     if not guard:
         return start(final, lambda batch: batch.append(table, batch.rows))
 
     def store_both(batch: runner.MicroBatch) -> None:
         time, future = F.col("timestamp_us"), F.col("reason") == "future"
-        missed = F.when(future, sliding.count(time)).otherwise(sliding.count(time, closed_by=batch.watermark))
+        watermark = max(batch.watermark, inherited.watermark if inherited else 0)
+        missed = F.when(future, sliding.count(time)).otherwise(sliding.count(time, closed_by=watermark))
         rows = batch.rows.withColumn("missed_windows", missed).where("reason IS NULL OR missed_windows > 0").persist()
         try:
             due = replace(batch, rows=rows)
@@ -98,23 +101,23 @@ def unfinished_candles(spark: SparkSession, checkpoint: str, batch_id: int | Non
 
     The checkpoint is only read, so the job may be running. Spark keeps the state of the last 100 batches.
     """
-    done = [int(name) for name in files.list_names(spark, files.join(checkpoint, "commits")) if name.isdigit()]
-    if not done:
+    last = checkpoints.last_commit(spark, checkpoint)
+    if last is None:
         return spark.createDataFrame([], schemas.CANDLE)
-    state = spark.read.format("statestore").option("batchId", max(done) if batch_id is None else batch_id)
-    held = state.load(checkpoint).select("key.*", F.col("value").cast(_WINDOW_STATE)).select("*", "value.*")
-    return _as_candles(held.withColumn("volume", F.when(~F.col("no_sizes"), F.col("volume"))))
+    return _as_candles(open_windows(spark, checkpoint, last if batch_id is None else batch_id))
 
 
-def _final_candles(trades: DataFrame, sliding: windows.SlidingWindows, delay: str) -> DataFrame:
+def _final_candles(
+    trades: DataFrame, sliding: windows.SlidingWindows, delay: str, inherited: Inheritance | None = None
+) -> DataFrame:
     # All trades of a slice share their windows, so its last stands for them in the watermark too.
     slices = combine_trades(trades, sliding.slice_micros).observe("candles", F.sum("trades").alias("trades"))
-    merges = {"first_trade": F.min, "high": F.max, "low": F.min, "last_trade": F.max, "volume": F.sum}
-    return _as_candles(
-        windows.watermarked(slices, F.col("last_trade.us"), delay)
-        .groupBy(sliding.of_clock(), "ticker")
-        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    )
+    if inherited:
+        slices = slices.unionByName(inherited.windows, allowMissingColumns=True)
+    timed, window = windows.watermarked(slices, F.col("last_trade.us"), delay), sliding.of_clock()
+    if inherited:
+        timed, window = timed.select("*", window).where(inherited.belongs_in_window()), F.col("window")
+    return _as_candles(timed.groupBy(window, "ticker").agg(*merged_slices()))
 
 
 def _as_candles(held: DataFrame) -> DataFrame:
@@ -122,11 +125,7 @@ def _as_candles(held: DataFrame) -> DataFrame:
     return held.select(
         *(windows.true_time(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")),
         "ticker",
-        F.col("first_trade.price").alias("open"),
-        "high",
-        "low",
-        F.col("last_trade.price").alias("close"),
-        F.col("volume").try_cast("bigint").alias("volume"),
+        *candle_values(),
     ).dropna(subset=["window_start", "window_end"])
 
 

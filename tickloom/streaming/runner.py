@@ -24,8 +24,8 @@ AVAILABLE_NOW = None
 # As a trigger: start each micro-batch as soon as there is input.
 AT_ONCE = "0 seconds"
 LATENESS = "2 minutes"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
 # Along with a stage that let no row through, this rule would discard the counts observed in it.
 _DROPS_EMPTY_STAGES = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
@@ -140,7 +140,7 @@ def start(
 def _job_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
     excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), _DROPS_EMPTY_STAGES])
     store = _ROCKSDB_STATE if large_state and not spark.conf.get(_STATE_PROVIDER, None) else {}
-    return {_PARTITIONS: _partition_count(spark), _EXCLUDED_RULES: ",".join(excluded), **store}
+    return {PARTITIONS: _partition_count(spark), _EXCLUDED_RULES: ",".join(excluded), **store}
 
 
 def _partition_count(spark: SparkSession) -> str:
@@ -149,9 +149,9 @@ def _partition_count(spark: SparkSession) -> str:
     Every partition of a stateful query commits a store of its own at each trigger, even if empty.
     """
     context = spark.sparkContext
-    if spark.conf.get(_PARTITIONS, None) is None and context.master.startswith("local"):
+    if spark.conf.get(PARTITIONS, None) is None and context.master.startswith("local"):
         return str(context.defaultParallelism)
-    return spark.conf.get(_PARTITIONS)
+    return spark.conf.get(PARTITIONS)
 
 
 def append_to(
