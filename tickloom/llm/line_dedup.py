@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import evaluate_once
 from tickloom.llm import frames
 from tickloom.llm.similarity_join import Similarity, later_matches
+from tickloom.session import scoped_settings
 from tickloom.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,7 +43,10 @@ def remove_similar_lines(
     rows = frames.identified(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    with Scratch(docs.sparkSession, "lines") as work:
+    # Joins skip their sort where Spark measures that every partition of one side is of the usual size.
+    usual_size = docs.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    hash_joins = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": usual_size}
+    with Scratch(docs.sparkSession, "lines") as work, scoped_settings(docs.sparkSession, hash_joins):
         cleared = frames.store(_cleared(rows, similarity), work)
         lines = frames.store(_distinct_suspects(rows, cleared), work)
         firsts = lines.join(later_matches(lines, similarity, work), "id", "left_anti")

@@ -30,6 +30,7 @@ COMMON_TOKENS = 1 << 16
 BLOCK_HOLDERS = 1 << 12
 # By this factor a line's share of a token's holders grows from one pass to the next.
 GROWTH = 64
+STEPS_PER_DOUBLING = 3
 
 SHAPE, OTHER_SHAPE = ["token", "size", "position"], ["token", "other_size", "other_position"]
 BITMAP = [f"bits_{part}" for part in range(4)]
@@ -89,22 +90,23 @@ def later_matches(lines: DataFrame, similarity: Similarity, work: Scratch) -> Da
 def prefixes(lines: DataFrame, similarity: Similarity, work: Scratch) -> DataFrame:
     """A row for each of a line's rarest tokens, of which a similar line must have one, unless it occurs only once.
 
-    It has the line's ``id`` and ``size``, and the token's ``position`` and exact ``count`` over all ``lines``.
+    It has the line's ``id`` and ``size``, and the token's ``position`` and ``count`` over all ``lines``. Counts are
+    exact up to 6 and then rounded up to three steps for each doubling, so that they fit the token's first byte.
     """
     tokens = similarity.tokens(lines, "id")
+    level = F.least(F.ceil(STEPS_PER_DOUBLING * F.log2("count")), F.lit(127))
+    ranked = F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned("token", 8))
     with Scratch(lines.sparkSession, "counts") as early:
         repeated = _with_counts(tokens, frames.store(tokens.groupBy("token").count().where("count > 1"), early))
-        listed = repeated.repartition("id").groupBy("id", "length").agg(F.collect_list(F.struct("count", "token")))
-        listed = listed.toDF("id", "length", "held").withColumn("unique", F.col("length") - F.size("held"))
-        # Unique tokens come first, so a line with too many of them has nothing else in its prefix.
-        listed = listed.where(F.col("unique") <= similarity.slack(F.col("length")))
-        size = F.col("unique") + F.size(F.array_distinct("held.token"))
-        sized = listed.withColumn("size", evaluate_once(size)).withColumn("slack", similarity.slack(F.col("size")))
-        with_repeats = F.col("slack") + 1 - F.col("unique") + F.col("length") - F.col("size")
-        leading = sized.select("id", "size", "unique", "slack", F.inline(F.slice(F.sort_array("held"), 1, with_repeats)))
-        position = F.col("unique") + F.dense_rank().over(Window.partitionBy("id").orderBy("count", "token")) - 1
-        placed = leading.withColumn("position", position).where(F.col("position") <= F.col("slack"))
-        return frames.store(placed.select("id", "count", *SHAPE).distinct(), work)
+        by_line = repeated.select("id", "length", ranked.alias("token")).repartition("id").groupBy("id", "length")
+        held = by_line.agg((F.col("length") - F.count("*")).alias("unique"), F.collect_set("token").alias("repeated"))
+        sized = held.withColumn("size", (F.col("unique") + F.size("repeated")).cast("int"))
+        # The unique tokens come first, and may fill the whole prefix.
+        room = F.greatest(similarity.slack(F.col("size")) + 1 - F.col("unique"), F.lit(0))
+        leading = sized.select("*", F.posexplode(F.slice(F.sort_array("repeated"), 1, room)).alias("at", "token"))
+        count = F.floor(F.pow(2, F.shiftright("token", 56) / STEPS_PER_DOUBLING))
+        entries = leading.withColumns({"position": F.col("unique") + F.col("at"), "count": count})
+        return frames.store(entries.select("id", "count", *SHAPE), work)
 
 
 def _with_counts(tokens: DataFrame, counts: DataFrame) -> DataFrame:
