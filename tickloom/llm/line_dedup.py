@@ -66,8 +66,7 @@ def _cleared(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``doc_id``, the numbers of lines that ``stay`` because no line, earlier or later, can be similar."""
     lines = rows.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
     lines = lines.withColumn("line", evaluate_once(_single_spaced(F.col("line")))).where(F.col("line") != "")
-    last_counted = int(min(1 - similarity.threshold + MARGIN, 1) * 2**64) - 2**63 - 1
-    tokens = similarity.tokens(lines, "doc_id", "number").where(F.col("token") <= last_counted)
+    tokens = similarity.tokens(lines, "doc_id", "number", share=1 - similarity.threshold + MARGIN)
     # The number and the slack share a field, since these rows are most of what the operator shuffles.
     packed = F.shiftleft(F.col("number").cast("long"), 32) + similarity.slack(F.col("length"))
     entries = tokens.select("token", "doc_id", packed.alias("line"))

@@ -43,16 +43,19 @@ class Similarity:
     threshold: Fraction
     width: int
 
-    def tokens(self, lines: DataFrame, *kept: str) -> DataFrame:
+    def tokens(self, lines: DataFrame, *kept: str, share: Fraction = Fraction(1)) -> DataFrame:
         """A row for each ``token`` of each line, repeats included, with their number as ``length``.
 
+        A ``share`` of all shingles is chosen by a hash of their first two words, and so alike in every line.
         Rows keep the hashing in generated code, where a lambda over an array would be interpreted.
         """
         words = lines.select(*kept, evaluate_once(F.split("line", " ")).alias("words"))
         words = words.withColumn("length", self._length(F.col("words")))
         starts = words.withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.col("length") - 1)))
-        token = _hashed(*(F.get("words", F.col("at") + step) for step in range(self.width)))
-        return starts.select(*kept, "length", token.alias("token"))
+        shingle = [F.get("words", F.col("at") + step) for step in range(self.width)]
+        if share < 1:
+            starts = starts.where(_hashed(*shingle[:2]) < int(share * 2**64) - 2**63)
+        return starts.select(*kept, "length", _hashed(*shingle).alias("token"))
 
     def shingles(self, words: str) -> Column:
         starts = F.sequence(F.lit(1), self._length(F.col(words)))
