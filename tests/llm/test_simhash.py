@@ -81,3 +81,12 @@ def test_the_named_query(spark, data_root):
     expected = brute_force(queries.read(spark, folder).select("doc_id", "text").collect())
     found = queries.simhash_groups(spark, folder).collect()
     assert sorted(map(tuple, found)) == sorted((doc_id, f"{value:016x}", group) for doc_id, value, group in expected)
+
+
+def test_the_visits_to_anchors_are_never_broadcast(spark, capsys):
+    with Scratch(spark) as work:
+        distinct = work.materialize(spark.range(50).selectExpr("xxhash64(id) AS fingerprint"))
+        pairs = simhash.near_pairs(distinct, 2, 1024, work)
+        pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

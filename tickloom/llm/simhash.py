@@ -141,7 +141,9 @@ def _compared(residents: DataFrame, visits: DataFrame, max_distance: int) -> Dat
     residents = residents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_SALTS - 1))))
     visits = visits.withColumn("salt", F.pmod(F.hash("high"), F.lit(VISITOR_SALTS)))
     near = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance)
-    return visits.join(residents, ["anchor", "salt"]).where(F.isnull("low") | near).select("low", "high")
+    # Spark takes both sides for as small as the fingerprints that they multiply, and would broadcast one.
+    met = visits.join(residents.hint("merge"), ["anchor", "salt"])
+    return met.where(F.isnull("low") | near).select("low", "high")
 
 
 class Covering:
