@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm import corpus
-from tickloom.llm import queries, simhash
+from tickloom.llm import frames, queries, simhash
 from tickloom.operators import components
 from tickloom.sources.scratch import Scratch
 
@@ -90,3 +90,16 @@ def test_the_visits_to_anchors_are_never_broadcast(spark, capsys):
         pairs.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_no_table_of_documents_or_fingerprints_is_broadcast_to_name_the_groups(spark, capsys, monkeypatch):
+    plans, store = [], frames.store
+
+    def explain_and_store(rows, scratch):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return store(rows, scratch)
+
+    monkeypatch.setattr(frames, "store", explain_and_store)
+    simhash.near_duplicates(corpus.documents(spark, [(n, corpus.prose(n, 20)) for n in range(5)]))
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans[-2:])

@@ -93,11 +93,12 @@ def near_duplicates(
         prints = frames.store(fingerprints(frames.identified(docs), shingle_words), work)
         distinct = frames.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), work)
         roots = components.roots(near_pairs(distinct, max_distance, crowd, work), work).toDF("fingerprint", "root")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        rooted = frames.store(rooted, work)
+        # These tables grow with the corpus, and a broadcast of one takes many times the size of its files.
+        rooted = distinct.hint("merge").join(roots, "fingerprint", "left")
+        rooted = frames.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), work)
         firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = join_spread(rooted, firsts, ["root"], "fingerprint").select("fingerprint", "component_id")
-        result = join_spread(prints, named, ["fingerprint"], "doc_id")
+        named = join_spread(rooted.hint("merge"), firsts, ["root"], "fingerprint").select("fingerprint", "component_id")
+        result = join_spread(prints.hint("merge"), named, ["fingerprint"], "doc_id")
         return frames.store(result.select("doc_id", "fingerprint", "component_id"), scratch)
 
 
