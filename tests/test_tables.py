@@ -290,3 +290,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_no_writer_of_a_compaction_gets_two_large_files(spark, warehouse):
+    table = warehouse.table(warehouse.raw, "ticks", schemas.TICK, "timestamp").create()
+    days = spark.sparkContext.defaultParallelism + 2
+    for _ in range(2):
+        table.append(ticks(spark, [tick(day, at(day * DAY)) for day in range(days)] + [tick(days, None)]))
+    largest = max(row.bytes for row in compaction.file_counts(table).collect())
+    compaction.compact(table, warehouse.journal("ticks"), target_file_bytes=largest)
+    writers = [Path(path).name.split("-")[1] for path in data_files(table)]
+    assert len(set(writers)) == len(writers) == days + 1

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import floor_div
 from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
@@ -16,6 +16,8 @@ from tickloom.sources.tables import Table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 BYTES_AT_ONCE = 1024 * TARGET_FILE_BYTES
 _COMPACTION = "compaction"
+# Starting a file costs a writer about as much as writing so many bytes.
+_FILE_COST = 1024 * 1024
 
 
 class CompactionError(RuntimeError):
@@ -56,14 +58,26 @@ def _compact(table: Table, journal: Journal, target_file_bytes: int, bytes_at_on
 
     before = materialize(file_counts(table))
     due = before.withColumn("_wanted", F.ceil(F.col("bytes") / target_file_bytes)).where("files > _wanted")
-    days = due.groupBy("day").agg(F.sum("bytes").alias("size"), F.max("_wanted").alias("most")).orderBy("day").collect()
+    due = _with_writers(due, table, target_file_bytes)
+    writers = F.max(F.col("_first") + F.greatest("_wanted", F.lit(1))).alias("writers")
+    days = due.groupBy("day").agg(F.sum("bytes").alias("size"), writers).orderBy("day").collect()
     for batch in _batches(days, bytes_at_once):
-        writers = max(math.ceil(sum(row.size for row in batch) / target_file_bytes), *(row.most for row in batch))
-        writers = max(writers, table.spark.sparkContext.defaultParallelism)
-        _rewrite(table, journal, due, [row.day for row in batch], writers)
+        _rewrite(table, journal, due, batch)
     return before
 
 
+def _with_writers(due: DataFrame, table: Table, target_file_bytes: int) -> DataFrame:
+    """Number the ``_first`` writer of each partition within its day, so that none gets more than the target size.
+
+    A file of half that size or more has a writer to itself. The smaller ones are laid end to end after those,
+    and a writer takes the files that start within one such half.
+    """
+    half = max(target_file_bytes // 2, 1)
+    load = F.least(F.col("bytes") + _FILE_COST, F.col("_wanted") * half)
+    so_far = F.sum(load).over(Window.partitionBy("day").orderBy(load.desc(), *table.partition_columns))
+    return due.withColumn("_first", floor_div(so_far - load, half))
+
+
 def with_file_counts(summary: DataFrame, table: Table, before: DataFrame) -> DataFrame:
     """Add ``files_before`` compaction and ``files_after`` to rows that have the table's partition columns."""
     for name, counts in (("files_before", before), ("files_after", file_counts(table))):
@@ -115,12 +129,14 @@ def _batches(days: Sequence[Row], limit: int) -> Iterator[list[Row]]:
         yield batch
 
 
-def _rewrite(table: Table, journal: Journal, due: DataFrame, days: Sequence[date | None], writers: int) -> None:
+def _rewrite(table: Table, journal: Journal, due: DataFrame, batch: Sequence[Row]) -> None:
+    days = [row.day for row in batch]
     dated = F.col("day").isin([day for day in days if day])
     on_days = dated | F.isnull("day") if None in days else dated
-    # A partition's files go to writers in a row, so that no writer gets two of them.
-    so_far = F.sum("_wanted").over(Window.partitionBy("day").orderBy(*table.partition_columns))
-    first = F.pmod(F.hash("day") + so_far, F.lit(writers))
+    # Each day has writers of its own, which follow those of the day before.
+    *starts, writers = accumulate((row.writers for row in batch), initial=0)
+    start_of = F.create_map(*(F.lit(part) for day, start in zip(days, starts) for part in (str(day or ""), start)))
+    first = start_of[F.coalesce(F.col("day").cast("string"), F.lit(""))] + F.col("_first")
     plan = due.where(on_days).select(*table.partition_columns, "_wanted", first.alias("_first"))
 
     def current() -> DataFrame:
@@ -136,7 +152,7 @@ def _rewrite(table: Table, journal: Journal, due: DataFrame, days: Sequence[date
                 entry.close()
                 raise CompactionError(f"a copy of {table.name} differs from it")
         entry.seal()
-        writer = (F.col("_first") + F.monotonically_increasing_id() % F.col("_wanted")) % writers
+        writer = F.col("_first") + F.monotonically_increasing_id() % F.col("_wanted")
         dealt = entry.rows().withColumn("_writer", writer.cast("int")).repartitionById(writers, "_writer")
         table.replace_partitions(dealt, rebalance=False)
         entry.close()
