@@ -323,3 +323,18 @@ def test_an_hour_waits_for_the_slower_of_trades_and_news(spark, warehouse, tick_
     headlines.add([(9, "wire", "", None, at(7320))])
     run(candles.start_news_candles, *arguments)
     assert stored(table, "hour_start", "headlines", "mean_score") == [(at(0), 2, 0.5), (at(3600), 1, None)]
+
+
+@pytest.mark.parametrize("gap", ["5 minutes", "4 minutes 60 seconds"])
+def test_sessions_of_a_busy_ticker_are_merged_from_a_few_rows(warehouse, tick_feed, checkpoint, gap):
+    busy = [tick(n, at(n), 1.0 + n, 2) for n in range(700)]
+    tick_feed.add([*busy, tick(700, at(999), 0.5, 3), tick(701, at(1299.000001), 4.0, 5), tick(702, at(5000))])
+    job = run(trades.start_sessions, tick_feed.stream(), warehouse.trading_sessions, checkpoint, gap=gap)
+    assert stored(warehouse.trading_sessions, "first_at", "last_at", "trades", "volume", "high", "low") == [
+        (at(0), at(999), 701, 1403, 700.0, 0.5),
+        (at(1299.000001), at(1299.000001), 1, 5, 4.0, 4.0),
+    ]
+    # The mean event time is that of the rows that were sorted, and not that of all the trades.
+    mean = datetime.fromisoformat(job.recentProgress[0].eventTime["avg"])
+    first = datetime.fromisoformat(job.recentProgress[0].eventTime["min"])
+    assert gap != "5 minutes" or (mean - first).total_seconds() > 400

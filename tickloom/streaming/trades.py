@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.functions.clock import micros
 from tickloom.operators import records
 from tickloom.operators.market import PRICE_BAND, is_outside
 from tickloom.operators.quality import usable_trades
 from tickloom.operators.series import ranged_blocks, with_preceding
+from tickloom.operators.slices import combine_trades
 from tickloom.session import scoped_settings
 from tickloom.sources.scratch import Scratch
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner, windows
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SESSION_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Older checkpoints hold the trades as a count. Spark stores a sum alike, but refuses it for being nullable.
+    "spark.sql.streaming.stateStore.stateSchemaCheck": "false",
+}
+# A gap of days is shorter when the clocks go forward, but never this short.
+_LONGEST_SLICE = "1 hour"
+_TOTALS = ("trades", "volume")
 
 
 def start_deduplication(
@@ -115,16 +124,35 @@ def start_sessions(
     """Append each stretch in which a ticker never paused for more than ``gap``, once it is over."""
     clock = runner.EventClock()
     sessions = (
-        clock.watermarked(usable_trades(ticks), "timestamp", delay)
+        clock.watermarked(_slice_ends(usable_trades(ticks), gap), "timestamp", delay)
         .groupBy("ticker", F.session_window("timestamp", gap))
         .agg(
             clock.true_time(F.max("timestamp")).alias("last_at"),
-            F.count("*").alias("trades"),
-            F.sum("size").alias("volume"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").alias("volume"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
         )
         .withColumn("first_at", clock.true_time("session_window.start"))
     )
-    with scoped_settings(ticks.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
+    with scoped_settings(ticks.sparkSession, _SESSION_SETTINGS):
         return runner.append_to(table, sessions, checkpoint, trigger)
+
+
+def _slice_ends(trades: DataFrame, gap: str) -> DataFrame:
+    """The first and last ``timestamp`` of each ticker in each slice of time, of which the first has the totals.
+
+    Spark sorts all rows of a task to merge their sessions. No pause within a slice can exceed the ``gap``,
+    so these rows make the same sessions as the trades, and a busier market does not make more of them.
+    """
+    try:
+        slice_micros = min(micros(gap), micros(_LONGEST_SLICE))
+    except ValueError:
+        # Spark reads more forms of a duration, and equal times fit within any of them.
+        slice_micros = 1
+    unplaced = (F.lit(0).alias(name) for name in schemas.LOG_POSITION)
+    trades = trades.select("ticker", "timestamp", F.col("price").cast("double"), F.col("size").cast("long"), *unplaced)
+    times = F.posexplode(F.array_distinct(F.array("first_trade.us", "last_trade.us"))).alias("end", "us")
+    ends = combine_trades(trades, slice_micros).select("*", times)
+    totals = (F.when(F.col("end") == 0, F.col(name).cast("long")).otherwise(0).alias(name) for name in _TOTALS)
+    return ends.select("ticker", F.timestamp_micros("us").alias("timestamp"), *totals, "high", "low")
