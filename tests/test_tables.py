@@ -301,3 +301,19 @@ def test_no_writer_of_a_compaction_gets_two_large_files(spark, warehouse):
     compaction.compact(table, warehouse.journal("ticks"), target_file_bytes=largest)
     writers = [Path(path).name.split("-")[1] for path in data_files(table)]
     assert len(set(writers)) == len(writers) == days + 1
+
+
+def test_compaction_starts_no_task_for_each_folder(spark, warehouse):
+    table, context = warehouse.candles.create(), spark.sparkContext
+    folders = 40 + 4 * context.defaultParallelism
+    for start in (0, 10):
+        table.append(candle_rows(spark, *(candle(start, f"T{number}") for number in range(folders))))
+    context.setJobGroup(table.name, "compaction")
+    try:
+        summary = compaction.candle_summary(table, compaction.compact(table, warehouse.journal("candles"))).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [(row.candles, row.files_before, row.files_after) for row in summary] == [(2, 2, 1)] * folders
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(table.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < folders

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div
+from tickloom.session import scoped_settings
 from tickloom.sources.journal import Journal
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
@@ -18,6 +19,8 @@ BYTES_AT_ONCE = 1024 * TARGET_FILE_BYTES
 _COMPACTION = "compaction"
 # Starting a file costs a writer about as much as writing so many bytes.
 _FILE_COST = 1024 * 1024
+# By default a task reads only 32 files however small they are, and writes yet another small file for their copy.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 class CompactionError(RuntimeError):
@@ -47,8 +50,9 @@ def compact(
     """
     if not table.day_of or not table.location:
         raise ValueError(f"{table.name} is not a folder of files partitioned by day")
-    with table.create().upkeep(journal, _COMPACTION):
-        return _compact(table, journal, target_file_bytes, bytes_at_once)
+    with table.create().upkeep(journal, _COMPACTION), table.listing_in_bulk():
+        with scoped_settings(table.spark, _MANY_FILES_PER_TASK):
+            return _compact(table, journal, target_file_bytes, bytes_at_once)
 
 
 def _compact(table: Table, journal: Journal, target_file_bytes: int, bytes_at_once: int) -> DataFrame:
@@ -114,7 +118,8 @@ def candle_summary(table: Table, before: DataFrame) -> DataFrame:
             F.max("window_start").alias("last_start"),
         )
     )
-    return with_file_counts(summary, table, before).drop("ticker_key")
+    with table.listing_in_bulk(), scoped_settings(table.spark, _MANY_FILES_PER_TASK):
+        return materialize(with_file_counts(summary, table, before).drop("ticker_key"))
 
 
 def _batches(days: Sequence[Row], limit: int) -> Iterator[list[Row]]:

@@ -111,11 +111,14 @@ class Table:
         """All current rows, without the partition columns."""
         rows = self.read().select(*self.columns)
         if len(self.partition_columns) > 1:
-            # Left to itself, Spark would start a task for each of the many folders just to list it.
-            with scoped_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            with self.listing_in_bulk():
                 rows.isEmpty()
         return rows
 
+    def listing_in_bulk(self) -> AbstractContextManager[None]:
+        """List folders in one task per core during a block. Left to itself, Spark starts a task for each folder."""
+        return scoped_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
+
     def between(
         self, start: datetime | None = None, end: datetime | None = None, ticker: str | None = None
     ) -> DataFrame:
