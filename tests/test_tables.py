@@ -246,6 +246,51 @@ def test_a_copy_that_differs_leaves_the_files_alone(warehouse, fragmented):
     assert data_files(fragmented) == before
 
 
+def after_each_copy(journal, step):
+    def write(label, rows):
+        entry = journal.write(label, rows)
+        step()
+        return entry
+
+    return SimpleNamespace(folder=journal.folder, open_entries=journal.open_entries, write=write)
+
+
+def test_compaction_opens_no_small_file_again_after_the_copy(spark, warehouse):
+    table = warehouse.candles.create()
+    odd = [candle(0, None, None), candle(0, ""), candle(0), candle(0), (None,) * len(table.columns)]
+    for _ in range(2):
+        table.append(candle_rows(spark, *odd))
+    before, small = contents(table), list(folder_of(table).rglob("*.parquet"))
+
+    def blank_small_files():
+        # Made-up damage that keeps each file's size, and fails any read.
+        for path in small:
+            path.write_bytes(bytes(path.stat().st_size))
+
+    compaction.compact(table, after_each_copy(warehouse.journal("candles"), blank_small_files))
+    assert contents(table) == before and files_per_day(table) == [1] * 4
+
+
+def test_an_undated_repeat_that_is_appended_during_the_copy_is_kept(spark, warehouse, fragmented):
+    before, waiting = contents(fragmented), [tick(21, None)]
+
+    def append_once():
+        if waiting:
+            fragmented.append(ticks(spark, [waiting.pop()]))
+
+    compaction.compact(fragmented, after_each_copy(warehouse.journal("ticks"), append_once))
+    assert contents(fragmented) == sorted([*before, tick(21, None)], key=repr)
+    assert files_per_day(fragmented) == [1, 1, 1]
+
+
+def test_compaction_passes_over_files_without_rows(spark, warehouse):
+    table = warehouse.candles.create()
+    for _ in range(2):
+        candle_rows(spark).write.mode("append").parquet(f"{table.location}/day=2025-03-05/ticker_key=BTCUSDT")
+    compaction.compact(table, warehouse.journal("candles"))
+    assert contents(table) == [] and files_per_day(table) == [2]
+
+
 def test_expiry_survives_a_stop_merges_late_trades_and_spares_other_days(spark, warehouse):
     table, history, journal = warehouse.ticks.create(), warehouse.trade_history, warehouse.journal("retention")
     table.append(ticks(spark, [tick(4, at(2 * DAY)), tick(5, None)]))

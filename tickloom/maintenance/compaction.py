@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div
 from tickloom.session import scoped_settings
-from tickloom.sources.journal import Journal
+from tickloom.sources.journal import Entry, Journal
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 
@@ -43,8 +43,9 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for, some whole days at a time.
 
-    They are copied to ``journal`` and compared with the copy before their files are replaced. If
-    the job dies while replacing them, the next run restores whatever is missing and carries on.
+    They are copied to ``journal`` and compared with the copy before their files are replaced. Their side of
+    that comparison is a checksum taken during the copy, so a small file is read again only after an append.
+    If the job dies while replacing them, the next run restores whatever is missing and carries on.
     Appends go on during the copy, and those to the same days wait from the comparison until the
     files are replaced. Returns the ``file_counts`` from before.
     """
@@ -147,13 +148,15 @@ def _rewrite(table: Table, journal: Journal, due: DataFrame, batch: Sequence[Row
     def current() -> DataFrame:
         return _joined_by_partition(table.read().where(on_days), plan, table).drop(*table.partition_columns)
 
-    entry = journal.write(_COMPACTION, current())
+    extent = table.extent(days)
+    entry, checksum = _copy(current(), journal)
     with table.holding(days):
-        if not same_rows(current(), entry.rows()):
+        untouched = table.extent(days) == extent
+        if not same_rows(current(), entry.rows(), checksum if untouched else None):
             # Rows were appended during the copy. None can be now, so a second copy has them all.
             entry.close()
-            entry = journal.write(_COMPACTION, current())
-            if not same_rows(current(), entry.rows()):
+            entry, checksum = _copy(current(), journal)
+            if not same_rows(current(), entry.rows(), checksum):
                 entry.close()
                 raise CompactionError(f"a copy of {table.name} differs from it")
         entry.seal()
@@ -163,6 +166,13 @@ def _rewrite(table: Table, journal: Journal, due: DataFrame, batch: Sequence[Row
         entry.close()
 
 
+def _copy(rows: DataFrame, journal: Journal) -> tuple[Entry, dict]:
+    """Copy ``rows`` to ``journal``, and take their checksum as they pass."""
+    passing = Observation()
+    entry = journal.write(_COMPACTION, rows.observe(passing, *_checksum(rows.columns)))
+    return entry, passing.get
+
+
 def _joined_by_partition(rows: DataFrame, facts: DataFrame, table: Table) -> DataFrame:
     """The rows whose partition is in ``facts``, with its other columns. An undated partition matches too."""
     names = {name: f"_{name}" for name in table.partition_columns}
@@ -170,8 +180,18 @@ def _joined_by_partition(rows: DataFrame, facts: DataFrame, table: Table) -> Dat
     return rows.join(facts.withColumnsRenamed(names), same).drop(*names.values())
 
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two DataFrames agree in their number of rows and in a sum of row hashes."""
-    row_hash = F.xxhash64(*one.columns, *(F.isnull(name) for name in one.columns)).cast("decimal(38, 0)")
-    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
-    return not any(signed.agg(F.sum("_sign"), F.sum(row_hash * F.col("_sign"))).first())
+def same_rows(one: DataFrame, other: DataFrame, checksum: dict | None = None) -> bool:
+    """Whether two DataFrames agree in their number of rows and in a sum of row hashes.
+
+    ``one`` is not read if those two figures are given as its ``checksum``.
+    """
+
+    def measured(rows: DataFrame) -> dict:
+        return rows.agg(*_checksum(one.columns)).first().asDict()
+
+    return (checksum or measured(one)) == measured(other)
+
+
+def _checksum(columns: Sequence[str]) -> list[Column]:
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns)).cast("decimal(38, 0)")
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]

@@ -54,6 +54,15 @@ def last_change(spark: SparkSession, folder: str) -> float | None:
         return None
 
 
+def extent(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files at any depth of a folder, and their bytes; none if it is missing."""
+    system, target = resolve(spark, folder)
+    if not system.exists(target):
+        return 0, 0
+    summary = system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = resolve(spark, folder)
     system.mkdirs(target)

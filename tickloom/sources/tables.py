@@ -184,9 +184,13 @@ class Table:
             return set()
         return {day for (day,) in rows.select(_day(self.day_of)).distinct().collect()}
 
+    def extent(self, days: Iterable[date | None]) -> list[tuple[int, int]]:
+        """The number of files and of bytes of each of these days, which any append to it raises."""
+        return [files.extent(self.spark, files.join(self._folder, _day_name(day))) for day in days]
+
     def holding(self, days: Iterable[date | None] | None = None) -> AbstractContextManager[None]:
         """Keep other writers off these days, by default all, during a block. Waits for those who hold them now."""
-        names = [leases.EVERYTHING] if days is None else [f"day={day or _NULL_PARTITION}" for day in days]
+        names = [leases.EVERYTHING] if days is None else [_day_name(day) for day in days]
         return self._lease("days", names)
 
     @contextmanager
@@ -410,6 +414,10 @@ def _day(time: Column | str) -> Column:
     return utc_day(within_calendar(time))
 
 
+def _day_name(day: date | None) -> str:
+    return f"day={day or _NULL_PARTITION}"
+
+
 def _day_folder(moment: datetime) -> str:
     return f"day={(moment.astimezone(UTC) if moment.tzinfo else moment).date()}"
 
