@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import START, at, tick, ticks
+from tests.jobs import spoil
 from tickloom import schemas
 from tickloom.maintenance import candles, compaction, retention, trades
 from tickloom.operators import quality
@@ -213,6 +214,18 @@ def test_compaction_by_day_and_ticker_spares_the_partitions_that_are_fine(spark,
     assert contents(table) == before and files_per_day(table) == [1] * 9 and lone <= data_files(table)
 
 
+def test_compaction_does_not_open_the_partitions_that_are_fine(spark, warehouse):
+    table = warehouse.candles.create()
+    table.append(candle_rows(spark, candle(0, "LONE"), (None, *candle(0, "LONE")[1:])))
+    spoil(folder_of(table).rglob("*.parquet"))
+    odd = [candle(0, None), candle(0, ""), (None,) * len(table.columns)]
+    for _ in range(2):
+        table.append(candle_rows(spark, *odd))
+    compaction.compact(table, warehouse.journal("candles"))
+    kept = table.read().where("ticker_key != 'LONE'").select(*table.columns).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(2 * odd, key=repr) and files_per_day(table) == [1] * 5
+
+
 def test_the_target_size_decides_the_number_of_files(warehouse, fragmented):
     largest = max(row.bytes for row in compaction.file_counts(fragmented).collect())
     compaction.compact(fragmented, warehouse.journal("ticks"), target_file_bytes=largest - 1)

@@ -175,9 +175,10 @@ def _copy(rows: DataFrame, journal: Journal) -> tuple[Entry, dict]:
 
 def _joined_by_partition(rows: DataFrame, facts: DataFrame, table: Table) -> DataFrame:
     """The rows whose partition is in ``facts``, with its other columns. An undated partition matches too."""
-    names = {name: f"_{name}" for name in table.partition_columns}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
-    return rows.join(facts.withColumnsRenamed(names), same).drop(*names.values())
+    # Spark skips the other partitions only for a join on plain equality, and within a struct nulls are equal.
+    partition = F.struct(*table.partition_columns)
+    keyed = facts.withColumn("_partition", partition).drop(*table.partition_columns)
+    return rows.withColumn("_partition", partition).join(keyed, "_partition").drop("_partition")
 
 
 def same_rows(one: DataFrame, other: DataFrame, checksum: dict | None = None) -> bool:
