@@ -99,6 +99,21 @@ def test_tables_and_state_follow_the_model_across_restarts(
     assert not aside or {row[1] for row in aside} == {"late", "future"}
 
 
+def test_an_uncounted_state_gives_the_same_tables_and_can_be_counted_later(spark, warehouse, topic, checkpoint):
+    model, guard, counts = Model(max_lead=2), ClockGuard(warehouse.mistimed_trades), []
+    for number, count_state in enumerate([False, False, True]):
+        rows = random_delivery(number)
+        model.deliver(topic, rows + rows[:5])
+        topic.add([(9, 2 * number, START, None), (9, 2 * number + 1, START, b"")])
+        options = {"guard": guard, "state_partitions": 2, "count_state": count_state}
+        job = run(start_candles, topic.stream(), warehouse.candles, checkpoint, **options)
+        counts.append(job.lastProgress.stateOperators[0].numRowsTotal)
+    assert counts == [0, 0, len(model.candles(final=False))]
+    assert listed(warehouse.candles.rows()) == model.candles(final=True)
+    assert listed(unfinished_candles(spark, checkpoint)) == model.candles(final=False)
+    assert stored(guard.side_table, "log_offset", "reason", "missed_windows", "timestamp_us") == sorted(model.aside)
+
+
 def test_lateness_does_not_depend_on_a_pause_between_batches(spark, warehouse, topic, checkpoint):
     model, guard = Model(max_lead=2), ClockGuard(warehouse.mistimed_trades)
     for number in range(3):

@@ -78,6 +78,7 @@ def run_candles(spark: SparkSession, args: Namespace) -> None:
         delay=args.delay,
         guard=ClockGuard(_warehouse(spark, args).mistimed_trades, args.max_lead) if args.guard_clocks else None,
         state_partitions=args.state_partitions,
+        count_state=args.record_progress,
         strict=args.strict,
         trigger=args.trigger,
     ).awaitTermination()

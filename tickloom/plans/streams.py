Count the candle job's state rows only where the count is read

Symptom: stream_time_quarantine spent over half of its JVM CPU in the stages that keep open windows in RocksDB.
Evidence: Those stages took 33.9 of 54.6 JVM CPU seconds on 809,600 records. To report a row count, Spark looks up every window that it writes, deletes or replays at a restart.
Fix: start_candles takes count_state, on by default. stream_time_quarantine, stream_candles_late and the candles command without --record-progress turn it off, as they never read the count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1207 -> 843 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1576 -> 1194 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1015 -> 869 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -57,7 +57,8 @@ STREAM_CANDLES_SQL = _final_candles_sql("0")
 def stream_candles_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final candles when the topic comes one day at a time, so that some trades are too late."""
     replay = records_by_day(spark, data_dir)
-    return _run(candles.start_candles, replay.stream(), Warehouse.scratch(spark).candles, replay)
+    start = partial(candles.start_candles, count_state=False)
+    return _run(start, replay.stream(), Warehouse.scratch(spark).candles, replay)
 
 
 STREAM_CANDLES_LATE_SQL = _final_candles_sql(sql.day_of("appended_us"))
@@ -142,7 +143,7 @@ def stream_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(table: Table, trigger: str | None) -> StreamingQuery:
         checkpoint = warehouse.checkpoint("candles")
-        return candles.start_candles(replay.stream(), table, checkpoint, guard=guard, trigger=trigger)
+        return candles.start_candles(replay.stream(), table, checkpoint, guard=guard, count_state=False, trigger=trigger)
 
     half = len(days) // 2
     replay.feed(start(warehouse.candles, AT_ONCE), days[:half])

@@ -25,6 +25,8 @@ MAX_LEAD = "2 seconds"
 
 # By default Spark judges input by the watermark of the batch before, so lateness would depend on timing.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# To count the rows of the state, Spark looks up each one that it writes, deletes or replays at a restart.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,7 @@ def start_candles(
     delay: str = runner.LATENESS,
     guard: ClockGuard | None = None,
     state_partitions: int | None = None,
+    count_state: bool = True,
     strict: bool = False,
     trigger: str | None = runner.TRIGGER,
 ) -> StreamingQuery:
@@ -66,10 +69,13 @@ def start_candles(
 
     The state is one row per open window and ticker, which ``unfinished_candles`` can read. A checkpoint keeps
     the windows and the ``state_partitions`` of its first start; ``candle_state.hand_over`` frees the latter.
+    Without ``count_state``, progress reports lack the number of those rows, which saves a lookup for each change.
     """
     sliding, trades = windows.SlidingWindows(window, slide), records.trades_in(topic_records, schema, strict)
     spark = topic_records.sparkSession
     settings = _ONE_WATERMARK | ({runner.PARTITIONS: str(state_partitions)} if state_partitions else {})
+    if not count_state:
+        settings |= _UNCOUNTED_STATE
     start = partial(runner.start, checkpoint=checkpoint, trigger=trigger, large_state=True, settings=settings)
     inherited = Inheritance.of(spark, checkpoint)
     final = _final_candles(trades.where(~guard.is_future()) if guard else trades, sliding, delay, inherited)
