@@ -1,6 +1,7 @@
 """Each named query against the SQL statement beside it, on sample data and on awkward data."""
 
 import sys
+from unittest.mock import patch
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests import builders
 from tests.comparison import assert_matches_sql, assert_same_table
 from tickloom.plans import named_queries
 from tickloom.session import scoped_settings
+from tickloom.streaming import candles
 
 QUERIES = named_queries()
 SHARED_STATEMENTS = {"candles_sliding": "SLIDING_CANDLES_SQL", "candles_backfill": "SLIDING_CANDLES_SQL"}
@@ -104,5 +106,11 @@ def test_empty_datasets_give_an_empty_result(spark, empty, name):
     assert QUERIES[name](spark, str(empty)).count() == (6 if name == "watermark_delay_loss" else 0)
 
 
+def test_late_candles_come_from_one_run_of_the_job_that_ends_with_the_query(spark, awkward):
+    with patch.object(candles, "start_candles", wraps=candles.start_candles) as start:
+        check(spark, "stream_candles_late", awkward)
+    assert start.call_count == 1 and not spark.streams.active
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -58,7 +58,7 @@ def stream_candles_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final candles when the topic comes one day at a time, so that some trades are too late."""
     replay = records_by_day(spark, data_dir)
     start = partial(candles.start_candles, count_state=False)
-    return _run(start, replay.stream(), Warehouse.scratch(spark).candles, replay)
+    return _run(start, replay.stream(), Warehouse.scratch(spark).candles, replay, restart=False)
 
 
 STREAM_CANDLES_LATE_SQL = _final_candles_sql(sql.day_of("appended_us"))
@@ -322,11 +322,32 @@ HAVING max(us) + {5 * sql.MINUTE} <= (SELECT {sql.floor_to("max(us)", 1000)} FRO
 
 
 def _run(
-    start_job: Callable[..., StreamingQuery], stream: DataFrame, table: Table, deliveries: Iterable = (0,)
+    start_job: Callable[..., StreamingQuery],
+    stream: DataFrame,
+    table: Table,
+    deliveries: Iterable = (0,),
+    restart: bool = True,
 ) -> DataFrame:
-    """Run a job to its end after each delivery, always from the same checkpoint."""
+    """Run a job to its end after each delivery, always from the same checkpoint.
+
+    Without ``restart`` it stays up in between, and so need not rebuild its state from the log of all changes.
+    """
     checkpoint = Scratch(table.spark, "checkpoint").path()
     table.create()
-    for _ in deliveries:
-        start_job(stream, table, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    if restart:
+        for _ in deliveries:
+            start_job(stream, table, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    else:
+        _keep_up(start_job(stream, table, checkpoint, trigger=AT_ONCE), deliveries)
     return table.rows()
+
+
+def _keep_up(job: StreamingQuery, deliveries: Iterable) -> None:
+    """Let a running job catch up after each delivery, and then stop it."""
+    try:
+        for _ in deliveries:
+            # The first wait may be ended by a trigger that looked before the delivery.
+            job.processAllAvailable()
+            job.processAllAvailable()
+    finally:
+        job.stop()
